@@ -42,7 +42,7 @@ class ModelFolder:
         """Make a model the folder's current one."""
         self.check_target()
         version = self._versions.reserve()
-        schemas = {name: table.schema.simpleString() for name, table in tables.items()}
+        schemas = {name: table.schema.toDDL() for name, table in tables.items()}
         description = json.dumps({"parameters": parameters, "tables": schemas}, allow_nan=False)
         self._versions.write_text(child(version, _DESCRIPTION), description)
         for name, table in tables.items():
