@@ -25,15 +25,13 @@ def bucket(keys: Sequence[str], seed: int | str, n_buckets: int) -> str:
     return f"int(bigint(conv(substr({digest(keys, seed)}, 1, 8), 16, 10)) % {n_buckets})"
 
 
-def split_name(keys: Sequence[str], seed: int | str, shares: Mapping[str, float]) -> str:
-    """The name of the row's split. Shares are relative weights, honoured to 1 in 10,000."""
+def split_name(split_bucket: str, shares: Mapping[str, float]) -> str:
+    """The split that owns a bucket out of ``SPLIT_BUCKETS``. Shares are relative weights."""
     total = sum(shares.values())
     if total <= 0 or min(shares.values()) < 0:
         raise ValueError(f"shares must not be negative or all zero, got {dict(shares)}")
-    ends = [round(SPLIT_BUCKETS * share / total) for share in accumulate(shares.values())]
-    # A constant with one name per bucket needs the digest once; a CASE would repeat it per branch.
-    names = ", ".join(
-        f"array_repeat({literals.string(name)}, {end - start})"
-        for name, start, end in zip(shares, [0, *ends], ends)
+    cases = (
+        f"WHEN {split_bucket} < {round(SPLIT_BUCKETS * end / total)} THEN {literals.string(name)}"
+        for name, end in zip(shares, accumulate(shares.values()))
     )
-    return f"concat({names})[{bucket(keys, seed, SPLIT_BUCKETS)}]"
+    return f"CASE {' '.join(cases)} END"

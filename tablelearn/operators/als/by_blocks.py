@@ -2,38 +2,43 @@
 
 The ratings are shuffled once, into blocks of whole users. In an iteration each task solves its
 users from the broadcast movie vectors and adds their ratings to the normal sums of the movies.
-Only those sums are shuffled, one row per task and movie, however popular the movie is. A user has
-at most one rating per movie, so no user outgrows a block. User vectors follow from the movie
-vectors and are stored for the final model alone.
+Only those sums leave the task, one set per movie however popular the movie is. A user has at most
+one rating per movie, so no user outgrows a block. User vectors follow from the movie vectors and
+are stored for the final model alone.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from tablelearn.operators.als import least_squares
-from tablelearn.operators.als.by_joins import summarise_errors
-from tablelearn.operators.als.least_squares import Stack
+from tablelearn.operators.als import block_tasks
+from tablelearn.operators.als.errors import Errors, collect_errors
 from tablelearn.operators.als.model import FactorModel
 from tablelearn.operators.als.settings import Method, Trial
-from tablelearn.operators.blocks import Block, Blocks, Columns, broadcast_value, to_vectors
+from tablelearn.operators.blocks import (
+    COLLECTED_BYTES,
+    Blocks,
+    block_count,
+    broadcast_value,
+    cached_blocks,
+    collect_blocks,
+    map_blocks,
+    to_vectors,
+    unpack_blocks,
+)
+from tablelearn.operators.concurrency import run_together
 from tablelearn.sources.scratch import materialize
 
-RATINGS_PER_BLOCK = 1_000_000
-_RATINGS_PER_PRODUCT = 16_384
-_BYTES_PER_SHARD = 16 << 20
+_RATINGS_PER_BLOCK = 1_000_000
 
-_ERROR_SUMS = (
-    "trial_no BIGINT, iteration BIGINT, part BIGINT, n_requested BIGINT, n_scored BIGINT, "
-    "absolute_error DOUBLE, squared_error DOUBLE, actual_sum DOUBLE, actual_squares DOUBLE, "
-    "actual_min DOUBLE, actual_max DOUBLE, squared_lengths DOUBLE"
-)
+# With fewer ratings than this, a task spends more on sending its sums than on finding them.
+_LEAST_RATINGS_PER_TASK = 120_000
 
 
 class Catalogue(NamedTuple):
@@ -48,25 +53,11 @@ def bytes_per_movie(trial: Trial, n_marks: int, method: Method) -> int:
     return np.dtype(method.precision).itemsize * (trial.n_sums + 2 * n_marks * trial.rank)
 
 
-def pack_ratings(movie_ids: np.ndarray, ratings: pa.Table) -> Block:
-    """A block of ratings in user order, with positions in place of ids."""
-    user_ids, users = np.unique(ratings["user_id"].to_numpy(), return_inverse=True)
-    movies = np.searchsorted(movie_ids, ratings["movie_id"].to_numpy())
-    order = np.argsort(users * len(movie_ids) + movies)
-    return {
-        "user_ids": user_ids,
-        "user": users[order].astype(np.int32),
-        "movie": movies[order].astype(np.int32),
-        "rating": ratings["rating"].to_numpy()[order],
-        "part": ratings["part"].to_numpy()[order].astype(np.int16),
-        "by_movie": np.argsort(movies[order], kind="stable").astype(np.int32),
-    }
-
-
 class BlockTrainer:
     """Fits as many trials in the same passes as ``max_bytes`` of memory per task allow."""
 
     def __init__(self, blocks: Blocks, catalogue: Catalogue, method: Method, max_bytes: int):
+        self._spark = blocks.frame.sparkSession
         self._blocks = blocks
         self._catalogue = catalogue
         self._n_movies = len(catalogue.movie_ids)
@@ -80,13 +71,9 @@ class BlockTrainer:
         if (trial, iterations) not in self._snapshots:
             self._alternate([trial], [iterations])
         before, after = self._snapshots[trial, iterations]
-        with broadcast_value(self._blocks.spark, before) as shared:
-            users = materialize(
-                self._blocks.to_frame(
-                    partial(_user_rows, trial, self._method, shared),
-                    "user_id BIGINT, n_ratings BIGINT, factors ARRAY<DOUBLE>",
-                )
-            )
+        with broadcast_value(self._spark, before) as shared:
+            solve = partial(block_tasks.user_rows, trial, self._method, shared)
+            users = materialize(unpack_blocks(self._blocks.frame, solve, block_tasks.USER_ROWS))
         counts = self._catalogue.counts[:, trial.training_parts].sum(axis=1)
         movies = pa.table(
             {
@@ -95,22 +82,22 @@ class BlockTrainer:
                 "factors": to_vectors(after[counts > 0]),
             }
         )
-        return FactorModel(trial.rank, users, self._blocks.spark.createDataFrame(movies))
+        return FactorModel(trial.rank, users, self._spark.createDataFrame(movies))
+
+    def errors(self, trials: Sequence[Trial], marks: Sequence[int]) -> Errors:
+        """The errors of every trial on every part after each marked number of iterations.
 
-    def errors(self, trials: Sequence[Trial], marks: Sequence[int]) -> DataFrame:
-        """The errors of every trial on every part after each marked number of iterations."""
-        reports = []
+        Where one pass leaves cores idle, the trials are shared out among several jobs at a time.
+        """
+        n_jobs = math.ceil(self._spark.sparkContext.defaultParallelism / self._blocks.n_tasks)
+        errors = Errors()
         for group in self._groups(trials, len(marks)):
-            self._alternate(group, marks)
-            snapshots = {
-                (trials.index(trial), mark): vectors
-                for (trial, mark), vectors in self._snapshots.items()
-            }
-            with broadcast_value(self._blocks.spark, snapshots) as shared:
-                measure = partial(_error_rows, trials, self._method, shared)
-                sums = self._blocks.to_frame(measure, _ERROR_SUMS)
-                reports.append(summarise_errors(sums, self._method))
-        return reduce(DataFrame.unionByName, reports)
+            self._snapshots.clear()
+            shares = [group[job::n_jobs] for job in range(min(n_jobs, len(group)))]
+            jobs = [partial(self._fit_and_measure, share, marks) for share in shares]
+            for measured in run_together(self._spark, *jobs):
+                errors.update(measured)
+        return errors
 
     def _groups(self, trials: Sequence[Trial], n_marks: int) -> Iterator[list[Trial]]:
         group, used = [], 0
@@ -123,10 +110,17 @@ class BlockTrainer:
             used += needed
         yield group
 
+    def _fit_and_measure(self, trials: Sequence[Trial], marks: Sequence[int]) -> Errors:
+        self._alternate(trials, marks)
+        snapshots = [{mark: self._snapshots[trial, mark] for mark in marks} for trial in trials]
+        with broadcast_value(self._spark, snapshots) as shared:
+            measure = partial(block_tasks.error_rows, trials, self._method, shared)
+            sums = unpack_blocks(self._blocks.frame, measure, block_tasks.ERROR_ROWS)
+            return collect_errors(sums, trials, self._method)
+
     def _alternate(self, trials: Sequence[Trial], marks: Sequence[int]) -> None:
         movie_ids, method = self._catalogue.movie_ids, self._method
         before = [method.start(movie_ids, trial.rank).astype(method.precision) for trial in trials]
-        self._snapshots = {}
         for iteration in range(1, max(marks) + 1):
             after = self._iterate(trials, before) if self._n_movies else before
             if iteration in marks:
@@ -136,142 +130,34 @@ class BlockTrainer:
 
     def _iterate(self, trials: Sequence[Trial], vectors: list[np.ndarray]) -> list[np.ndarray]:
         """The movie vectors one iteration later; NaN for movies without a training rating."""
-        spark, method = self._blocks.spark, self._method
-        sent = self._n_movies * sum(bytes_per_movie(trial, 0, method) for trial in trials)
+        blocks, method = self._blocks, self._method
+        task_bytes = self._n_movies * sum(bytes_per_movie(trial, 0, method) for trial in trials)
         n_shards = min(
-            math.ceil(self._blocks.n_tasks * sent / _BYTES_PER_SHARD),
-            spark.sparkContext.defaultParallelism,
-            self._n_movies,
+            math.ceil(blocks.n_tasks * task_bytes / COLLECTED_BYTES), max(2, blocks.n_tasks)
         )
-        with broadcast_value(spark, vectors) as shared:
-            solved = self._blocks.exchange(
-                partial(_send_movie_sums, trials, method, shared, n_shards),
-                partial(_solve_movies, trials, method, shared, n_shards),
-                n_shards,
-            )
-        result = [np.empty_like(matrix) for matrix in vectors]
-        for shard, shard_vectors in solved:
-            for matrix, rows in zip(result, shard_vectors):
-                matrix[shard::n_shards] = rows
+        with broadcast_value(self._spark, vectors) as shared:
+            add_up = partial(block_tasks.sum_by_movie, trials, method, shared, n_shards)
+            solve = partial(block_tasks.solve_movies, trials, method, shared, n_shards)
+            sums = map_blocks(blocks.frame, add_up, block_tasks.MOVIE_SUMS)
+            if n_shards == 1:
+                solved = list(solve(collect_blocks(sums)))
+            else:
+                by_shard = sums.repartitionById(n_shards, sums.shard.cast("int"))
+                solved = collect_blocks(map_blocks(by_shard, solve, block_tasks.MOVIE_VECTORS))
+        result = [np.full_like(matrix, np.nan) for matrix in vectors]
+        for share in solved:
+            result[share["trial_no"]][share["movies"]] = share["vectors"]
         return result
 
 
-def _stacks(block: Block, trials: Sequence[Trial], side: str) -> dict[tuple, list[Stack]]:
-    """The block's ratings grouped by user or by movie, for each training set of the trials."""
-    other, order = ("movie", slice(None)) if side == "user" else ("user", block["by_movie"])
-    owners, partners, ratings, parts = (
-        block[name][order] for name in (side, other, "rating", "part")
-    )
-    result = {}
-    for training_parts in {trial.training_parts for trial in trials}:
-        chosen = np.isin(parts, training_parts)
-        stacks = least_squares.stacks(owners[chosen], partners[chosen], ratings[chosen])
-        result[training_parts] = list(stacks)
-    return result
-
-
-def _solve_users(
-    block: Block, stacks: list[Stack], movies: np.ndarray, method: Method
-) -> np.ndarray:
-    """The vectors of the block's users; NaN for users without a training rating."""
-    users = np.full((len(block["user_ids"]), movies.shape[1]), np.nan, method.precision)
-    partners = least_squares.padded(movies)
-    for stack in stacks:
-        users[stack.owners] = least_squares.solve_stack(
-            stack, partners, method.penalty, method.nonnegative
-        )
-    return users
-
-
-def _send_movie_sums(
-    trials: Sequence[Trial],
-    method: Method,
-    vectors: Broadcast,
-    n_shards: int,
-    blocks: Iterator[Block],
-) -> Iterator[tuple[int, tuple]]:
-    n_movies = len(vectors.value[0])
-    totals = [np.zeros((n_movies, trial.n_sums), method.precision) for trial in trials]
-    for block in blocks:
-        by_user, by_movie = _stacks(block, trials, "user"), _stacks(block, trials, "movie")
-        for trial, movies, total in zip(trials, vectors.value, totals):
-            users = _solve_users(block, by_user[trial.training_parts], movies, method)
-            partners = least_squares.padded(users)
-            for stack in by_movie[trial.training_parts]:
-                total[stack.owners] += least_squares.normal_sums(stack, partners)
-    for shard in range(n_shards):
-        shares = [total[shard::n_shards] for total in totals]
-        rated = [np.flatnonzero(share[:, -1]) for share in shares]
-        yield shard, (shard, [(rows, share[rows]) for rows, share in zip(rated, shares)])
-
-
-def _solve_movies(
-    trials: Sequence[Trial],
-    method: Method,
-    vectors: Broadcast,
-    n_shards: int,
-    messages: Iterator[tuple],
-) -> tuple[int, list[np.ndarray]]:
-    height = math.ceil(len(vectors.value[0]) / n_shards)
-    totals = [np.zeros((height, trial.n_sums)) for trial in trials]
-    for shard, shares in messages:
-        for total, (rows, sums) in zip(totals, shares):
-            total[rows] += sums
-    result = []
-    for trial, movies, total in zip(trials, vectors.value, totals):
-        earlier, rated = movies[shard::n_shards], np.flatnonzero(total[:, -1])
-        solved = np.full_like(earlier, np.nan)
-        solved[rated] = least_squares.solve_sums(
-            total[rated], trial.rank, method.penalty, method.nonnegative, earlier[rated]
-        )
-        result.append(solved)
-    return shard, result
-
-
-def _user_rows(trial: Trial, method: Method, movies: Broadcast, block: Block) -> Iterator[Columns]:
-    stacks = _stacks(block, [trial], "user")[trial.training_parts]
-    users = _solve_users(block, stacks, movies.value, method)
-    counts = np.zeros(len(users), np.int64)
-    for stack in stacks:
-        counts[stack.owners] = stack.counts
-    yield {
-        "user_id": block["user_ids"][counts > 0],
-        "n_ratings": counts[counts > 0],
-        "factors": to_vectors(users[counts > 0]),
-    }
-
-
-def _error_rows(
-    trials: Sequence[Trial], method: Method, snapshots: Broadcast, block: Block
-) -> Iterator[Columns]:
-    by_user = _stacks(block, trials, "user")
-    parts = {int(part): np.flatnonzero(block["part"] == part) for part in np.unique(block["part"])}
-    rows = []
-    for (trial_no, iteration), (before, after) in snapshots.value.items():
-        users = _solve_users(block, by_user[trials[trial_no].training_parts], before, method)
-        for part, members in parts.items():
-            keys = {"trial_no": trial_no, "iteration": iteration, "part": part}
-            for start in range(0, len(members), _RATINGS_PER_PRODUCT):
-                chosen = members[start : start + _RATINGS_PER_PRODUCT]
-                pairs = users[block["user"][chosen]], after[block["movie"][chosen]]
-                rows.append(keys | _error_sums(block["rating"][chosen], *pairs))
-    yield {name: [row[name] for row in rows] for name in rows[0]}
-
-
-def _error_sums(ratings: np.ndarray, users: np.ndarray, movies: np.ndarray) -> dict:
-    """The sums of ``metrics.error_sums`` over many ratings, each given with its two vectors."""
-    errors = ratings - np.einsum("ij,ij->i", users, movies)
-    lengths = np.einsum("ij,ij->i", users, users) + np.einsum("ij,ij->i", movies, movies)
-    scored = ~np.isnan(errors)
-    errors, actual = errors[scored], ratings[scored]
-    return {
-        "n_requested": len(ratings),
-        "n_scored": len(actual),
-        "absolute_error": np.abs(errors).sum(),
-        "squared_error": errors @ errors,
-        "actual_sum": actual.sum(),
-        "actual_squares": actual @ actual,
-        "actual_min": actual.min(initial=np.inf),
-        "actual_max": actual.max(initial=-np.inf),
-        "squared_lengths": lengths[scored].sum(dtype=float),
-    }
+@contextmanager
+def open_block_trainer(
+    ratings: DataFrame, n_ratings: int, catalogue: Catalogue, method: Method, max_bytes: int
+) -> Iterator[BlockTrainer]:
+    """Pack the ratings into blocks, which stay cached while the trainer is open."""
+    n_cores = ratings.sparkSession.sparkContext.defaultParallelism
+    n_busy = max(2, min(n_cores, math.ceil(n_ratings / _LEAST_RATINGS_PER_TASK)))
+    n_blocks = block_count(n_ratings, _RATINGS_PER_BLOCK, n_busy)
+    pack = partial(block_tasks.pack_ratings, catalogue.movie_ids)
+    with cached_blocks(ratings, "user_id", n_blocks, pack, block_tasks.RATING_BLOCKS) as blocks:
+        yield BlockTrainer(blocks, catalogue, method, max_bytes)

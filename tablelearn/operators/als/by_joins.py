@@ -1,7 +1,6 @@
 """ALS as joins and aggregations, for catalogues of any size. Nothing is collected."""
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -12,20 +11,13 @@ from pyspark.sql import functions as F
 from tablelearn.functions.numeric import dot, entries
 from tablelearn.operators import metrics
 from tablelearn.operators.als import least_squares
+from tablelearn.operators.als.errors import Errors, collect_errors
 from tablelearn.operators.als.model import FactorModel
 from tablelearn.operators.als.settings import Method, Trial
 from tablelearn.operators.blocks import to_matrix, to_vectors
 from tablelearn.operators.lookup import join_lookup
 from tablelearn.sources.scratch import materialize
 
-MEASURE_KEYS = ["trial_no", "iteration", "part"]
-
-
-def summarise_errors(sums: DataFrame, method: Method) -> DataFrame:
-    """The errors of each trial, iteration and part, and what the part adds to the objective."""
-    objective = f"coalesce(sum(squared_error) + {method.penalty}D * sum(squared_lengths), 0)"
-    return materialize(metrics.rating_errors(sums, MEASURE_KEYS, f"{objective} AS objective"))
-
 
 def solve_side(
     ratings: DataFrame, owner: str, partners: DataFrame, rank: int, method: Method
@@ -38,14 +30,11 @@ def solve_side(
     partner = "movie_id" if owner == "user_id" else "user_id"
     terms = [*entries("factors", rank), "rating"]
     sums = [f"sum({terms[i]} * {terms[j]})" for i, j in zip(*least_squares.sum_positions(rank))]
-    sums[-1] = "double(count(*))"
+    sums.append("double(count(*))")
 
     @F.arrow_udf("ARRAY<DOUBLE>")
     def solve(owner_sums: pa.Array) -> pa.Array:
-        matrix = to_matrix(owner_sums, len(sums))
-        return to_vectors(
-            least_squares.solve_sums(matrix, rank, method.penalty, method.nonnegative)
-        )
+        return to_vectors(least_squares.solve_sums(to_matrix(owner_sums, len(sums)), rank, method))
 
     return (
         join_lookup(ratings, partners.select(partner, "factors"), partner)
@@ -61,20 +50,23 @@ class JoinTrainer:
     def __init__(self, ratings: DataFrame, method: Method):
         self._ratings = ratings
         self._method = method
+        self._measured: dict[tuple[Trial, int], FactorModel] = {}
 
     def model(self, trial: Trial, iterations: int) -> FactorModel:
-        """A trial's model after so many iterations."""
+        """A trial's model after so many iterations; it is fitted unless it was measured before."""
+        if (trial, iterations) in self._measured:
+            return self._measured[trial, iterations]
         return next(islice(self._alternate(trial), iterations - 1, None))
 
-    def errors(self, trials: Sequence[Trial], marks: Sequence[int]) -> DataFrame:
+    def errors(self, trials: Sequence[Trial], marks: Sequence[int]) -> Errors:
         """The errors of every trial on every part after each marked number of iterations."""
-        reports = [
-            self._measure(model, trial_no, iteration)
-            for trial_no, trial in enumerate(trials)
-            for iteration, model in zip(range(1, max(marks) + 1), self._alternate(trial))
-            if iteration in marks
-        ]
-        return reduce(DataFrame.unionByName, reports)
+        errors = Errors()
+        for trial in trials:
+            for iteration, model in enumerate(islice(self._alternate(trial), max(marks)), start=1):
+                if iteration in marks:
+                    self._measured[trial, iteration] = model
+                    errors.update(self._measure(model, trial, iteration))
+        return errors
 
     def _alternate(self, trial: Trial) -> Iterator[FactorModel]:
         method, rank = self._method, trial.rank
@@ -84,19 +76,20 @@ class JoinTrainer:
             return to_vectors(method.start(np.asarray(movie_ids), rank))
 
         training = self._ratings.where(trial.is_training)
-        movies = training.select("movie_id").distinct().withColumn("factors", start("movie_id"))
+        movie_ids = training.select("movie_id").distinct()
+        movies = materialize(movie_ids.withColumn("factors", start("movie_id")))
         while True:
             users = materialize(solve_side(training, "user_id", movies, rank, method))
             movies = materialize(solve_side(training, "movie_id", users, rank, method))
             yield FactorModel(rank, users, movies)
 
-    def _measure(self, model: FactorModel, trial_no: int, iteration: int) -> DataFrame:
+    def _measure(self, model: FactorModel, trial: Trial, iteration: int) -> Errors:
         components = [*entries("user_factors", model.rank), *entries("movie_factors", model.rank)]
         sums = model.with_vectors(self._ratings).selectExpr(
-            f"{trial_no} AS trial_no",
+            "0 AS trial_no",
             f"{iteration} AS iteration",
             "part",
             *metrics.error_sums("rating", "score"),
             f"{dot(components, components)} AS squared_lengths",
         )
-        return summarise_errors(sums, self._method)
+        return collect_errors(sums, [trial], self._method)

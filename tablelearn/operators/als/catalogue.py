@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from tablelearn.operators.als.fitting import catalogue_limit
 from tablelearn.operators.als.model import FactorModel
-from tablelearn.operators.blocks import block_count, broadcast_value, to_matrix
+from tablelearn.operators.blocks import block_count, to_matrix
 from tablelearn.operators.titles import LIST_LENGTH, best_per_user
 from tablelearn.sources.scratch import materialize
 
@@ -29,30 +29,37 @@ _LISTS = "user_id BIGINT, place INT, movie_id BIGINT, score DOUBLE, n_ratings BI
 
 
 def best_unrated(
-    model: FactorModel, rated: DataFrame, k: int = LIST_LENGTH, slack: float = 0.0
+    model: FactorModel, rated: DataFrame, k: int = LIST_LENGTH, exact_share: float = 1.0
 ) -> DataFrame:
     """Each user's ``k`` best films outside ``rated``, the pairs that the model was fitted to.
 
-    No film that is left out scores more than ``slack`` above a listed one: 0 gives the exact lists,
-    and more ends the search sooner. ``n_candidates`` counts the user's unrated films.
+    The search ends once the lists of ``exact_share`` of the users are proven. The others, who would
+    have kept it going longest, get the best films found by then. Scores are exact either way.
+    ``n_candidates`` counts the user's unrated films.
 
     A catalogue beyond ``tablelearn.als.maxCatalogueBytes`` is searched in slices of that size, and
     the lists of all slices are merged.
     """
+    context = rated.sparkSession.sparkContext
     n_movies, n_ratings = model.movies.selectExpr("count(*)", "coalesce(sum(n_ratings), 0)").first()
-    n_slices = max(1, math.ceil(n_movies * 8 * (model.rank + 1) / catalogue_limit(rated)))
-    n_blocks = block_count(n_ratings, _ROWS_PER_BLOCK)
+    n_slices = math.ceil(n_movies * 8 * (model.rank + 1) / catalogue_limit(rated))
+    n_blocks = block_count(n_ratings, _ROWS_PER_BLOCK, context.defaultParallelism)
+    unproven_share = (1 - exact_share) / max(1, n_slices)
     users = model.users.select("user_id", "n_ratings", "factors")
-    lists = []
-    for slice_no in range(n_slices):
-        in_slice = f"pmod(xxhash64(bigint(movie_id)), {n_slices}) = {slice_no}"
+
+    def search(in_slice: str) -> DataFrame:
         movies = model.movies.where(in_slice).select("movie_id", "factors").toArrow()
+        shared = context.broadcast(_longest_first(movies, model.rank))
         seen = rated.where(in_slice).selectExpr("user_id", "bigint(movie_id)")
         blocks = users.unionByName(seen, allowMissingColumns=True).repartition(n_blocks, "user_id")
-        with broadcast_value(rated.sparkSession, _longest_first(movies, model.rank)) as shared:
-            search = partial(_search_block, shared, k, slack)
-            lists.append(materialize(blocks.mapInArrow(search, _LISTS)))
-    best = lists[0] if n_slices == 1 else best_per_user(reduce(DataFrame.unionByName, lists), k)
+        return blocks.mapInArrow(partial(_search_block, shared, k, unproven_share), _LISTS)
+
+    if n_slices <= 1:
+        best = search("true")
+    else:
+        slice_no = f"pmod(xxhash64(bigint(movie_id)), {n_slices})"
+        lists = (materialize(search(f"{slice_no} = {number}")) for number in range(n_slices))
+        best = best_per_user(reduce(DataFrame.unionByName, lists), k)
     return best.selectExpr("* EXCEPT (n_ratings)", f"{n_movies}L - n_ratings AS n_candidates")
 
 
@@ -63,7 +70,7 @@ def _longest_first(movies: pa.Table, rank: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _search_block(
-    movies: Broadcast, k: int, slack: float, batches: Iterator[pa.RecordBatch]
+    movies: Broadcast, k: int, unproven_share: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The lists of a block of users, given as one row per user and one row per rated film."""
     if not (batches := list(batches)):
@@ -71,17 +78,20 @@ def _search_block(
     movie_ids, movie_vectors = movies.value
     rows = pa.Table.from_batches(batches).sort_by("user_id")
     users, rated = (rows.filter(rows[name].is_valid()) for name in ("factors", "movie_id"))
+    rated = rated.filter(pc.is_in(rated["user_id"], users["user_id"]))
     rated_by = rated["user_id"].to_numpy()
     rated_movie = pc.index_in(rated["movie_id"], pa.array(movie_ids)).fill_null(-1).to_numpy()
     for tile in users.to_batches(_USERS_PER_TILE):
         user_ids = tile["user_id"].to_numpy()
-        theirs = np.isin(rated_by, user_ids)
+        theirs = slice(
+            np.searchsorted(rated_by, user_ids[0]), np.searchsorted(rated_by, user_ids[-1], "right")
+        )
         scores, best_ids = _search_tile(
             to_matrix(tile["factors"], movie_vectors.shape[1]),
             (np.searchsorted(user_ids, rated_by[theirs]), rated_movie[theirs]),
             (movie_ids, movie_vectors),
             k,
-            slack,
+            unproven_share,
         )
         user, place = np.nonzero(scores > -np.inf)
         yield pa.record_batch(
@@ -100,7 +110,7 @@ def _search_tile(
     rated: tuple[np.ndarray, np.ndarray],
     movies: tuple[np.ndarray, np.ndarray],
     k: int,
-    slack: float,
+    unproven_share: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each user's best scores and their movie ids; -inf marks a place that no film fills."""
     (rated_by, rated_movie), (movie_ids, vectors) = rated, movies
@@ -109,8 +119,8 @@ def _search_tile(
     user_lengths = np.linalg.norm(users, axis=1)
     for start in range(0, len(movie_ids), _MOVIES_PER_TILE):
         highest_possible = user_lengths * np.linalg.norm(vectors[start]) * (1 + 1e-12)
-        searching = highest_possible >= best_scores[:, -1] + slack
-        if not searching.any():
+        searching = highest_possible >= best_scores[:, -1]
+        if searching.mean() <= unproven_share and best_scores.min() > -np.inf:
             break
         still_needed = searching[rated_by] & (rated_movie >= start)
         rated_by, rated_movie = rated_by[still_needed], rated_movie[still_needed]

@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tablelearn.operators.als.by_blocks import BlockTrainer, Catalogue
 from tablelearn.operators.als.by_joins import JoinTrainer, solve_side
 from tablelearn.operators.als.model import FactorModel
 from tablelearn.operators.als.settings import Method, Trial
-from tablelearn.operators.blocks import Blocks, block_count, to_matrix
+from tablelearn.operators.blocks import to_matrix
 from tablelearn.sources.scratch import materialize
 
 CATALOGUE_SETTING = "tablelearn.als.maxCatalogueBytes"
@@ -34,14 +33,13 @@ def open_trainer(
     """A trainer for clean ratings, which the SQL expression ``part`` divides into numbered parts.
 
     The catalogue is collected and broadcast only if it fits ``tablelearn.als.maxCatalogueBytes``
-    for each of the trials. Otherwise the same models are fitted by joins.
+    for each of the trials. Otherwise the same models are fitted by joins. Either way the ratings
+    are read more than once, so pass stored ones.
     """
     if min(marks) < 1 or min(trial.rank for trial in trials) < 1:
         raise ValueError("ranks and numbers of iterations must be positive")
-    ratings = materialize(
-        ratings.selectExpr(
-            "bigint(user_id)", "bigint(movie_id)", "double(rating)", f"int({part}) AS part"
-        )
+    ratings = ratings.selectExpr(
+        "bigint(user_id)", "bigint(movie_id)", "double(rating)", f"int({part}) AS part"
     )
     max_bytes = catalogue_limit(ratings)
     max_movies = max_bytes // max(by_blocks.bytes_per_movie(t, len(marks), method) for t in trials)
@@ -58,16 +56,15 @@ def open_trainer(
         yield JoinTrainer(ratings, method)
         return
     catalogue = Catalogue(movies["movie_id"].to_numpy(), to_matrix(movies["counts"], n_parts))
-    n_blocks = block_count(int(movies["n_ratings"].to_numpy().sum()), by_blocks.RATINGS_PER_BLOCK)
-    pack = partial(by_blocks.pack_ratings, catalogue.movie_ids)
-    with Blocks(ratings, "user_id", n_blocks, pack) as blocks:
-        yield BlockTrainer(blocks, catalogue, method, max_bytes)
+    n_ratings = int(movies["n_ratings"].to_numpy().sum())
+    with by_blocks.open_block_trainer(ratings, n_ratings, catalogue, method, max_bytes) as trainer:
+        yield trainer
 
 
 def fit_factors(
     clean: DataFrame, rank: int, iterations: int, method: Method = Method()
 ) -> FactorModel:
-    """Fit one model to ratings that hold each pair once."""
+    """Fit one model to stored ratings that hold each pair once."""
     trial = Trial(rank)
     with open_trainer(clean, "0", [trial], [iterations], method) as trainer:
         return trainer.model(trial, iterations)

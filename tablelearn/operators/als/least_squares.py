@@ -2,7 +2,8 @@
 
 An *owner* is the user or movie whose vector is sought, its *partners* are what it has ratings
 with. The owner's vector minimises its squared rating errors plus ``penalty`` times its rating
-count times its squared length.
+count times its squared length. The solvers keep the owners on the last axis of their arrays, so
+that each step is one vectorised operation over thousands of owners.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,13 +11,17 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tablelearn.operators.als.settings import Method
+
 # Ratings handled by one batched matrix product, and systems handled by one batched solve.
-_RATINGS_PER_STACK = 16_384
-_SYSTEMS_PER_SOLVE = 512
+_RATINGS_PER_STACK = 8_000
+_SYSTEMS_PER_SOLVE = 2_000
+
+# Up to this many ratings, one unknown per rating is cheaper than one per component.
+_FEW_RATINGS = 4
 
 _FULL_EXCHANGES = 12
-_MAX_EXCHANGES = 1_000
-_SIGN_TOLERANCE = 1e-9
+_MAX_EXCHANGES = 500
 
 
 class Stack(NamedTuple):
@@ -37,7 +42,7 @@ def stacks(owners: np.ndarray, partners: np.ndarray, ratings: np.ndarray) -> Ite
     for size_class in np.unique(size_classes):
         members = np.flatnonzero(size_classes == size_class)
         columns = np.arange(counts[members].max())
-        height = max(1, _RATINGS_PER_STACK // len(columns))
+        height = min(max(1, _RATINGS_PER_STACK // len(columns)), _SYSTEMS_PER_SOLVE)
         for rows in np.split(members, range(height, len(members), height)):
             cells = np.where(columns < counts[rows, None], starts[rows, None] + columns, -1)
             yield Stack(owners[starts[rows]], counts[rows], partners[cells], ratings[cells])
@@ -49,107 +54,132 @@ def padded(vectors: np.ndarray) -> np.ndarray:
 
 
 def sum_positions(rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which products make up an owner's *normal sums*.
+    """Which products make up an owner's *normal sums*, which end with its rating count.
 
     With a partner's vector at positions 0 to ``rank - 1`` and the rating at position ``rank``,
-    each sum adds the product of two positions over the owner's ratings. The last one holds the
-    rating count instead. Sums over parts of the ratings add up, so no owner needs a single task.
+    each sum adds the product of two positions over the owner's ratings. Sums over parts of the
+    ratings add up, so no owner needs a single task.
     """
-    return np.triu_indices(rank + 1)
+    return np.nonzero(np.arange(rank)[:, None] <= np.arange(rank + 1))
 
 
 def normal_sums(stack: Stack, partner_vectors: np.ndarray) -> np.ndarray:
     """The normal sums of each owner of a stack, given ``padded`` partner vectors."""
     terms = partner_vectors.take(stack.partners, axis=0)
     terms[:, :, -1] = stack.ratings
+    # For a single rating the matrix product is an outer one, which NumPy finds faster by itself.
+    product = np.multiply if terms.shape[1] == 1 else np.matmul
+    products = product(terms[:, :, :-1].mT, terms).reshape(len(terms), -1)
     first, second = sum_positions(terms.shape[2] - 1)
-    products = (terms.mT @ terms).reshape(len(terms), -1)
-    sums = products.take(first * terms.shape[2] + second, axis=1)
+    sums = products.take(np.append(first * terms.shape[2] + second, 0), axis=1)
     sums[:, -1] = stack.counts
     return sums
 
 
 def solve_sums(
-    sums: np.ndarray,
-    rank: int,
-    penalty: float,
-    nonnegative: bool,
-    guess: np.ndarray | None = None,
+    sums: np.ndarray, rank: int, method: Method, guess: np.ndarray | None = None
 ) -> np.ndarray:
     """The vector for each row of normal sums. A ``guess`` only saves time."""
     position = np.empty((rank + 1, rank + 1), dtype=int)
     first, second = sum_positions(rank)
     position[first, second] = position[second, first] = np.arange(len(first))
-    vectors = np.empty((len(sums), rank))
+    vectors = np.empty((len(sums), rank), sums.dtype)
+    free = np.ones(vectors.shape, bool) if guess is None else guess != 0
     for start in range(0, len(sums), _SYSTEMS_PER_SOLVE):
         rows = slice(start, start + _SYSTEMS_PER_SOLVE)
-        scaled = sums[rows] / (penalty * sums[rows, -1:].astype(float))
-        gram = scaled.take(position[:rank, :rank], axis=1)
-        target = scaled.take(position[:rank, rank:], axis=1)
-        if nonnegative:
-            free = np.ones((len(gram), rank), bool) if guess is None else guess[rows] > 0
-            vectors[rows] = _exchange_until_optimal(_pull_from_sums, (gram, target), free)
-        else:
-            vectors[rows] = _solve_with_ridge(gram, target)[:, :, 0]
+        scaled = np.divide(sums[rows].T, method.penalty * sums[rows, -1], order="C")
+        systems = _add_ridge(scaled[position[:rank]])
+        vectors[rows] = _minimise(_pull_from_sums, systems, free[rows].T, method).T
     return vectors
 
 
-def solve_stack(
-    stack: Stack, partner_vectors: np.ndarray, penalty: float, nonnegative: bool
-) -> np.ndarray:
-    """The vectors of owners whose ratings all lie in the stack, given ``padded`` partners."""
+def solve_stacks(
+    all_stacks: list[Stack], partner_vectors: np.ndarray, method: Method
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Owners whose ratings all lie in the stacks, with their vectors, given ``padded`` partners."""
     rank = partner_vectors.shape[1] - 1
-    if stack.partners.shape[1] >= rank:
-        return solve_sums(normal_sums(stack, partner_vectors), rank, penalty, nonnegative)
-    # With fewer ratings than components, one unknown per rating is the smaller system.
-    scale = (penalty * stack.counts)[:, None, None] ** -0.5
-    design = partner_vectors[stack.partners, :rank] * scale
-    ratings = stack.ratings[:, :, None] * scale
-    free = np.ones((len(design), rank), bool)
-    if nonnegative:
-        return _exchange_until_optimal(_pull_from_ratings, (design, ratings), free)
-    return _pull_from_ratings(design, ratings, free)
-
-
-def _solve_with_ridge(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Solve ``(matrix + identity) x = target``, using up the matrices."""
-    diagonals = np.einsum("nii->ni", matrices)
+    owners, sums = [], []
+    for stack in all_stacks:
+        if stack.partners.shape[1] <= _FEW_RATINGS:
+            yield stack.owners, _solve_few_ratings(stack, partner_vectors, method)
+            continue
+        owners.append(stack.owners)
+        sums.append(normal_sums(stack, partner_vectors))
+        if stack is all_stacks[-1] or sum(map(len, owners)) >= 4 * _SYSTEMS_PER_SOLVE:
+            yield np.concatenate(owners), solve_sums(np.concatenate(sums), rank, method)
+            owners, sums = [], []
+
+
+def _solve_few_ratings(stack: Stack, partner_vectors: np.ndarray, method: Method) -> np.ndarray:
+    terms = partner_vectors.take(stack.partners, axis=0)
+    terms[:, :, -1] = stack.ratings
+    scale = np.sqrt(method.penalty * stack.counts).astype(terms.dtype)
+    terms = np.divide(terms.transpose(1, 2, 0), scale, order="C")
+    free = np.ones((terms.shape[1] - 1, len(scale)), bool)
+    return _minimise(_pull_from_ratings, terms, free, method).T
+
+
+def _add_ridge(systems: np.ndarray) -> np.ndarray:
+    """Add the identity to the matrix of each system, in place."""
+    diagonals = np.einsum("iin->in", systems[:, :-1])
     # Beside an absurdly large rating, 1 alone would be rounded away and leave the system singular.
-    diagonals += np.maximum(1, 1e-12 * diagonals)
-    return np.linalg.solve(matrices, targets)
+    diagonals += np.maximum(1, 1_000 * np.finfo(systems.dtype).eps * diagonals)
+    return systems
+
+
+def _cholesky_solve(systems: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Solve matrices for the targets in their last column, holding all but ``free`` at zero."""
+    factor = np.empty_like(systems)
+    scale, solution = np.empty((2, *free.shape), systems.dtype)
+    for i in range(len(systems)):
+        row = systems[i, i:] - np.einsum("kn,kjn->jn", factor[:i, i], factor[:i, i:])
+        scale[i] = free[i] / np.sqrt(row[0])
+        np.multiply(row, scale[i], out=factor[i, i:])
+    for i in reversed(range(len(systems))):
+        known = np.einsum("jn,jn->n", factor[i, i + 1 : -1], solution[i + 1 :])
+        solution[i] = (factor[i, -1] - known) * scale[i]
+    return solution
 
 
-def _pull_from_sums(gram: np.ndarray, target: np.ndarray, free: np.ndarray) -> np.ndarray:
-    free = free[:, :, None].astype(float)
-    return (target - gram @ _solve_with_ridge(gram * free, target * free))[:, :, 0]
+def _pull_from_sums(systems: np.ndarray, free: np.ndarray) -> np.ndarray:
+    solution = _cholesky_solve(systems, free)
+    if free.all():
+        return solution
+    return solution + ~free * (systems[:, -1] - np.einsum("ijn,jn->in", systems[:, :-1], solution))
 
 
-def _pull_from_ratings(design: np.ndarray, ratings: np.ndarray, free: np.ndarray) -> np.ndarray:
-    residuals = _solve_with_ridge((design * free[:, None, :]) @ design.mT, ratings)
-    return (residuals.mT @ design)[:, 0, :]
+def _pull_from_ratings(terms: np.ndarray, free: np.ndarray) -> np.ndarray:
+    design, ratings = terms[:, :-1], terms[:, -1:]
+    systems = np.concatenate([np.einsum("ikn,jkn->ijn", design * free, design), ratings], axis=1)
+    residuals = _cholesky_solve(_add_ridge(systems), np.ones_like(ratings[:, 0]))
+    return np.einsum("ikn,in->kn", design, residuals)
 
 
-def _exchange_until_optimal(
-    pull_of: Callable[..., np.ndarray], systems: tuple[np.ndarray, ...], free: np.ndarray
+def _minimise(
+    pull_of: Callable[..., np.ndarray], problems: np.ndarray, free: np.ndarray, method: Method
 ) -> np.ndarray:
-    """Non-negative solutions by block principal pivoting (Judice and Pires, 1994).
+    """Solve each problem, non-negative ones by block principal pivoting (Judice and Pires, 1994).
 
     ``pull_of`` solves with all but the free components held at zero. Its result is the solution
     for a free component and the downhill direction for a held one, so a solution is optimal when
     exactly the free components have a positive pull. Exchanging all offenders is fast; exchanging
     only the first cannot cycle.
     """
-    vectors = np.empty(free.shape)
-    pending = np.arange(len(free))
+    if not method.nonnegative:
+        return pull_of(problems, np.ones(free.shape, bool))
+    tolerance = np.finfo(problems.dtype).eps ** 0.5
+    vectors = np.empty(free.shape, problems.dtype)
+    pending = np.arange(free.shape[1])
     for exchange in range(_MAX_EXCHANGES):
-        pull = pull_of(*systems, free)
-        vectors[pending] = np.where(free & (pull > 0), pull, 0)
-        offenders = np.where(free, -pull, pull) > _SIGN_TOLERANCE
-        unsolved = offenders.any(axis=1)
-        if not unsolved.any():
+        pull = pull_of(problems, free)
+        vectors[:, pending] = np.where(free & (pull > 0), pull, 0)
+        offenders = np.where(free, -pull, pull) > tolerance
+        unsolved = np.flatnonzero(offenders.any(axis=0))
+        if not len(unsolved):
             break
         if exchange >= _FULL_EXCHANGES:
-            offenders &= offenders.cumsum(axis=1) == 1
-        pending, free = pending[unsolved], (free ^ offenders)[unsolved]
-        systems = tuple(part[unsolved] for part in systems)
+            offenders &= offenders.cumsum(axis=0) == 1
+        pending, free, problems = (
+            part.take(unsolved, axis=-1) for part in (pending, free ^ offenders, problems)
+        )
     return vectors

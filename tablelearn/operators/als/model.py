@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelearn.functions.numeric import dot, entries
 from tablelearn.operators.lookup import join_lookup
 from tablelearn.sources.models import ModelFolder
+from tablelearn.sources.scratch import materialize
 
 _KIND = "factors"
 
@@ -26,6 +27,11 @@ class FactorModel:
         saved = ModelFolder(spark, path, _KIND).load()
         return cls(**saved.parameters, **saved.tables)
 
+    @staticmethod
+    def check_target(spark: SparkSession, path: str) -> None:
+        """Fail now, not after a long fit, if ``save`` would refuse the path."""
+        ModelFolder(spark, path, _KIND).check_target()
+
     def save(self, path: str) -> None:
         """Make this the current model of a folder that holds nothing but factor models."""
         folder = ModelFolder(self.users.sparkSession, path, _KIND)
@@ -55,4 +61,4 @@ class FactorModel:
     def for_users_of(self, pairs: DataFrame) -> Self:
         """The model cut down to the users of some pairs, which spares a few pairs a large join."""
         wanted = pairs.select("user_id").distinct()
-        return replace(self, users=join_lookup(self.users, wanted, "user_id"))
+        return replace(self, users=materialize(join_lookup(self.users, wanted, "user_id")))

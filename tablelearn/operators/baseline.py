@@ -29,15 +29,14 @@ def movie_scores(clean: DataFrame, damping: float = DAMPING) -> DataFrame:
     )
     overall = totals.selectExpr("try_divide(sum(total), sum(n_ratings))").first()[0]
     score = _damped_mean(literals.double(damping), literals.double(overall))
-    return totals.selectExpr(
-        "movie_id", f"{score} AS score", f"round({score}, {metrics.TIE_DECIMALS}) merit", "n_ratings"
-    )
+    merit = f"round({score}, {metrics.TIE_DECIMALS})"
+    return totals.selectExpr("movie_id", f"{score} AS score", f"{merit} AS merit", "n_ratings")
 
 
 def predict_held_out(split: DataFrame) -> DataFrame:
     """Each validation and test rating beside its film's training mean, if it has one."""
     split = materialize(split)
-    means = (
+    means = materialize(
         split.where("split_name = 'train'")
         .groupBy("movie_id")
         .agg(F.expr("avg(rating) AS prediction"), F.expr("count(*) AS n_support"))

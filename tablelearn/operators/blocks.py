@@ -1,153 +1,149 @@
-"""Training rows kept on the executors as blocks of NumPy arrays, for fits that pass over them often.
+"""Rows packed into blocks of NumPy arrays, for fits that pass over the same rows many times.
 
-Spark partitions the rows, keeps the blocks and shuffles what the tasks compute from them. Only
-results of the size of a model are collected.
+A block is one row of an ordinary DataFrame, with a whole array in each BINARY column. Spark
+partitions, caches and shuffles such rows like any others, and a task gets its arrays without
+converting them value by value in every pass.
 """
 
 import math
-import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import reduce
 from itertools import chain
-from typing import Any, Self
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.sources.scratch import materialize
 
-Block = dict[str, np.ndarray]
+Block = dict[str, Any]
 Columns = Mapping[str, Any]
 
-# Blocks come in multiples of this number. It does not depend on the cluster, so neither do results.
-_BLOCK_MULTIPLE = 8
-_TASKS_PER_CORE = 3
+_TASKS_PER_CORE = 2
 
-# More task results than this are first added up on the executors.
-_COLLECTED_RESULTS = 32
+# Partial sums up to this size in all are collected; larger ones are shuffled and added up first.
+COLLECTED_BYTES = 32 << 20
 
-_PARCELS = "shard INT, content BINARY"
 
+class Blocks(NamedTuple):
+    """A cached frame of blocks, and the number of tasks in a pass over it."""
 
-def block_count(n_rows: int, rows_per_block: int) -> int:
-    """Into how many blocks to divide so many rows."""
-    return _BLOCK_MULTIPLE * max(1, math.ceil(n_rows / (rows_per_block * _BLOCK_MULTIPLE)))
+    frame: DataFrame
+    n_tasks: int
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """An Arrow column of equally long vectors as a matrix."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), width)
+def block_count(n_rows: int, rows_per_block: int, multiple_of: int) -> int:
+    """Into how many blocks to divide rows, so that none is too large and they share out evenly."""
+    return multiple_of * max(1, math.ceil(n_rows / (rows_per_block * multiple_of)))
 
 
-def to_vectors(matrix: np.ndarray) -> pa.Array:
-    """A matrix as an Arrow column of ARRAY<DOUBLE>."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.astype(float).ravel())
+@contextmanager
+def cached_blocks(
+    rows: DataFrame, key: str, n_blocks: int, pack: Callable[[pa.Table], Block], schema: str
+) -> Iterator[Blocks]:
+    """Divide rows by a hash of their key, and pack each share into a block.
 
+    The blocks are checkpointed before they are cached, so a lost executor costs one read of them.
+    """
 
-@contextmanager
-def broadcast_value(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
-    """Share a value, whose size the caller has checked, with the jobs run inside the context."""
-    shared = spark.sparkContext.broadcast(value)
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield _encode(pack(pa.Table.from_batches(batches)))
+
+    n_tasks = min(n_blocks, _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    packed = materialize(rows.repartition(n_blocks, key).mapInArrow(pack_partition, schema))
+    frame = packed.coalesce(n_tasks).persist()
     try:
-        yield shared
+        yield Blocks(frame, n_tasks)
     finally:
-        shared.destroy()
-
+        frame.unpersist()
 
-class Blocks:
-    """Rows divided by a hash of their key, each share packed once into a dict of arrays.
 
-    The blocks are checkpointed and cached: a lost executor costs one read of its blocks. Use the
-    object as a context manager, which frees the cache.
-    """
-
-    def __init__(self, rows: DataFrame, key: str, n_blocks: int, pack: Callable[[pa.Table], Block]):
-        def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                yield _parcel(0, pack(pa.Table.from_batches(batches)))
+def map_blocks(
+    blocks: DataFrame, work: Callable[[Iterator[Block]], Iterable[Block]], schema: str
+) -> DataFrame:
+    """The blocks that ``work`` makes of the blocks of each partition that has any."""
 
-        self.spark = rows.sparkSession
-        self.n_tasks = min(n_blocks, _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
-        packed = materialize(rows.repartition(n_blocks, key).mapInArrow(pack_partition, _PARCELS))
-        self._packed = packed.coalesce(self.n_tasks).persist()
+    def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        incoming = _blocks_in(batches)
+        if first := next(incoming, None):
+            yield from map(_encode, work(chain([first], incoming)))
 
-    def __enter__(self) -> Self:
-        return self
+    return blocks.mapInArrow(map_partition, schema)
 
-    def __exit__(self, *_) -> None:
-        self._packed.unpersist()
 
-    def total(self, summarise: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """The sum over all blocks of an array of fixed size. There must be a block."""
+def unpack_blocks(
+    blocks: DataFrame, emit: Callable[[Block], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Ordinary rows again: the columns that ``emit`` yields for each block."""
 
-        def send(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-            yield TaskContext.get().partitionId(), _add_up(map(summarise, blocks))
+    def unpack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks_in(batches):
+            yield from map(pa.record_batch, emit(block))
 
-        if self.n_tasks <= _COLLECTED_RESULTS:
-            return _add_up(_collect(_run(self._packed, send)))
-        return _add_up(self.exchange(send, _add_up, math.isqrt(self.n_tasks)))
+    return blocks.mapInArrow(unpack_partition, schema)
 
-    def exchange(
-        self,
-        send: Callable[[Iterator[Block]], Iterable[tuple[int, Any]]],
-        receive: Callable[[Iterator[Any]], Any],
-        n_shards: int,
-    ) -> list:
-        """Shuffle messages from the blocks to shards, and collect one result per shard in use.
 
-        ``send`` gets the blocks of a task and yields a shard number with each message. ``receive``
-        gets the messages of a shard one by one.
-        """
-        shuffled = _run(self._packed, send).repartitionById(n_shards, "shard")
-        return _collect(_run(shuffled, lambda messages: [(0, receive(messages))]))
+def collect_blocks(blocks: DataFrame) -> list[Block]:
+    """Blocks that together have the size of a model, not of the data."""
+    return [_decode(row.asDict()) for row in blocks.collect()]
 
-    def of_one_block(self, summarise: Callable[[Block], Any]) -> Any:
-        """A summary of any one block, which is a fair sample of the keys."""
-        summaries = _run(self._packed, lambda blocks: [(0, summarise(next(blocks)))])
-        return pickle.loads(summaries.first().content)
 
-    def to_frame(self, emit: Callable[[Block], Iterable[Columns]], schema: str) -> DataFrame:
-        """A frame of the columns that ``emit`` yields for each block."""
+def sum_blocks(blocks: Blocks, summarise: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all blocks of a vector of ``size`` numbers."""
 
-        def emit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _contents(batches):
-                yield from map(pa.record_batch, emit(block))
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(summarise, _blocks_in(batches)), np.zeros(size))
+        yield pa.record_batch({"sums": to_vectors(total[None, :])})
 
-        return self._packed.mapInArrow(emit_partition, schema)
+    partial_sums = blocks.frame.mapInArrow(sum_partition, "sums ARRAY<DOUBLE>")
+    if blocks.n_tasks * size * 8 <= COLLECTED_BYTES:
+        return to_matrix(partial_sums.toArrow()["sums"], size).sum(axis=0)
+    totals = partial_sums.selectExpr("posexplode(sums)").groupBy("pos").sum("col")
+    return totals.toArrow().sort_by("pos")["sum(col)"].to_numpy()
 
 
-def _add_up(arrays: Iterable[np.ndarray]) -> np.ndarray:
-    return reduce(operator.add, arrays)
+@contextmanager
+def broadcast_value(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
+    """Share a value, whose size the caller has checked, with the jobs run inside the context."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
 
 
-def _parcel(shard: int, content: Any) -> pa.RecordBatch:
-    packed = pickle.dumps(content, pickle.HIGHEST_PROTOCOL)
-    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "content": [packed]})
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """An Arrow column of equally long vectors as a matrix."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy().reshape(len(vectors), width)
 
 
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
-    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["content"])
+def to_vectors(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column of ARRAY<DOUBLE>."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.astype(float).ravel())
 
 
-def _run(parcels: DataFrame, work: Callable[[Iterator], Iterable[tuple[int, Any]]]) -> DataFrame:
-    """Apply ``work`` to the contents of every partition that has any."""
+def _encode(block: Block) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            name: [pickle.dumps(cell, protocol=5) if isinstance(cell, np.ndarray) else cell]
+            for name, cell in block.items()
+        }
+    )
 
-    def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contents = _contents(batches)
-        first = next(contents, None)
-        if first is not None:
-            for shard, result in work(chain([first], contents)):
-                yield _parcel(shard, result)
 
-    return parcels.mapInArrow(run_partition, _PARCELS)
+def _decode(row: Mapping[str, Any]) -> Block:
+    return {
+        name: pickle.loads(cell) if isinstance(cell, bytes | bytearray) else cell
+        for name, cell in row.items()
+    }
 
 
-def _collect(parcels: DataFrame) -> list:
-    return [pickle.loads(row.content) for row in parcels.collect()]
+def _blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    return (_decode(row) for batch in batches for row in batch.to_pylist())

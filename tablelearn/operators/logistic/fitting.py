@@ -6,24 +6,18 @@ the tasks sum loss, gradient and Hessian of every unfinished model; a Newton ste
 those sums, whose size does not depend on the number of records.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tablelearn.operators.blocks import Block, Blocks, block_count, to_matrix
+from tablelearn.operators.blocks import Block, sum_blocks
 from tablelearn.operators.logistic import newton
+from tablelearn.operators.logistic.census import Census
 from tablelearn.operators.logistic.model import LogisticModel
-
-_RECORDS_PER_BLOCK = 200_000
+from tablelearn.operators.logistic.record_blocks import RecordBlocks, fold_rows, open_records
 
 MAX_ITERATIONS = 100
 
@@ -56,82 +50,6 @@ class Fit(NamedTuple):
     objective: float
 
 
-@dataclass(frozen=True)
-class Census:
-    """Count, mean, variance and range of the features for each fold and label that occur."""
-
-    groups: list[Row]
-
-    @classmethod
-    def of(cls, records: DataFrame) -> "Census":
-        """Take the census in one scan. Records without a ``fold`` column all lie in fold 0."""
-        summarizer = Summarizer.metrics("count", "mean", "variance", "min", "max")
-        summary = summarizer.summary(array_to_vector(F.col("features"))).alias("summary")
-        groups = _with_fold(records).groupBy("fold", "label").agg(summary)
-        return cls(sorted(groups.select("fold", "label", "summary.*").collect()))
-
-    def inside(self, fold: int) -> "Census":
-        """The census of one fold."""
-        return Census([group for group in self.groups if group.fold == fold])
-
-    def outside(self, fold: int | None) -> "Census":
-        """The census of all other folds."""
-        return Census([group for group in self.groups if group.fold != fold])
-
-    @property
-    def n_records(self) -> int:
-        """The number of records."""
-        return sum(group["count"] for group in self.groups)
-
-    @property
-    def n_positives(self) -> int:
-        """The number of records with label 1."""
-        return sum(group["count"] for group in self.groups if group.label == 1)
-
-    @property
-    def has_both_labels(self) -> bool:
-        """Whether there is anything to tell apart."""
-        return 0 < self.n_positives < self.n_records
-
-    def moments(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each feature's mean and sample standard deviation; exactly 0 for a constant one."""
-        counts = np.array([group["count"] for group in self.groups])
-        means, variances, lows, highs = (
-            np.array([group[name].toArray() for group in self.groups])
-            for name in ("mean", "variance", "min", "max")
-        )
-        mean = counts @ means / counts.sum()
-        squares = (counts - 1) @ variances + counts @ (means - mean) ** 2
-        varies = lows.min(axis=0) < highs.max(axis=0)
-        return mean, np.where(varies, np.sqrt(squares / max(counts.sum() - 1, 1)), 0)
-
-
-class RecordBlocks(NamedTuple):
-    """Records on the executors, their features standardised by ``centre`` and ``scale``."""
-
-    blocks: Blocks
-    census: Census
-    centre: np.ndarray
-    scale: np.ndarray
-
-    def to_model(self, weights: np.ndarray, fit_intercept: bool) -> LogisticModel:
-        """Weights of the standardised features and the constant, as a model of raw features."""
-        coefficients = weights[:-1] / self.scale
-        intercept = weights[-1] - coefficients @ self.centre if fit_intercept else 0
-        return LogisticModel(float(intercept), coefficients.tolist())
-
-
-@contextmanager
-def open_records(records: DataFrame, census: Census) -> Iterator[RecordBlocks]:
-    """Pack records, of which there must be some, for repeated passes."""
-    centre, deviation = census.moments()
-    scale = np.where(deviation > 0, deviation, 1)
-    rows = _with_fold(records).select("line_id", "fold", "label", "features")
-    n_blocks = block_count(census.n_records, _RECORDS_PER_BLOCK)
-    with Blocks(rows, "line_id", n_blocks, partial(_pack, centre, scale)) as blocks:
-        yield RecordBlocks(blocks, census, centre, scale)
-
-
 def fit_logistic(
     records: DataFrame, settings: Sequence[Setting], census: Census | None = None
 ) -> list[Fit]:
@@ -156,7 +74,7 @@ class Descent:
         self._problems = problems
         self._iteration = -1
         reg_param, elastic_net, fit_intercept = np.array([p.setting for p in problems], float).T
-        training = {p.held_out: records.census.outside(p.held_out) for p in problems}
+        training = {fold: records.census.outside(fold) for fold in {p.held_out for p in problems}}
         deviations = {fold: census.moments()[1] for fold, census in training.items()}
         self._n_records = np.array([training[p.held_out].n_records for p in problems])
         n_positives = np.array([training[p.held_out].n_positives for p in problems])
@@ -204,9 +122,11 @@ class Descent:
         """The objective at some models' proposals, and the derivatives of its smooth part."""
         weights, effect, ridge = self._proposal[live], self._effect[live], self._ridge[live]
         held_out = [self._problems[position].held_out for position in live]
-        sums = self._records.blocks.total(partial(_sums, np.matvec(effect, weights), held_out))
         width = weights.shape[1]
-        loss, gradients, hessians = newton.split_sums(sums / self._n_records[live, None], width)
+        summarise = partial(_sums, np.matvec(effect, weights), held_out)
+        sums = sum_blocks(self._records.blocks, summarise, len(live) * newton.n_sums(width))
+        means = sums.reshape(len(live), -1) / self._n_records[live, None]
+        loss, gradients, hessians = newton.split_sums(means, width)
         return (
             loss + np.vecdot(self._lasso[live], np.abs(weights)) + np.vecdot(ridge, weights**2) / 2,
             np.vecmat(gradients, effect) + ridge * weights,
@@ -214,30 +134,11 @@ class Descent:
         )
 
 
-def fold_rows(block: Block) -> Iterator[tuple[int, slice]]:
-    """The folds that a block has records of, and where those lie."""
-    for fold, start, size in zip(*np.unique(block["fold"], return_index=True, return_counts=True)):
-        yield int(fold), slice(start, start + size)
-
-
-def _with_fold(records: DataFrame) -> DataFrame:
-    return records if "fold" in records.columns else records.selectExpr("*", "0 AS fold")
-
-
-def _pack(centre: np.ndarray, scale: np.ndarray, records: pa.Table) -> Block:
-    records = records.sort_by([("fold", "ascending"), ("line_id", "ascending")])
-    standardised = (to_matrix(records["features"], len(centre)) - centre) / scale
-    return {
-        "design": np.column_stack([standardised, np.ones(len(records))]),
-        "label": records["label"].to_numpy().astype(np.int8),
-        "fold": records["fold"].to_numpy().astype(np.int16),
-    }
-
-
 def _sums(weights: np.ndarray, held_out: Sequence[int | None], block: Block) -> np.ndarray:
-    total = 0
+    """Each model's ``loss_sums`` over the block's records outside its held-out fold."""
+    total = np.zeros((len(weights), newton.n_sums(weights.shape[1])))
     for fold, rows in fold_rows(block):
         trains = np.array([fold != excluded for excluded in held_out])
-        sums = newton.loss_sums(block["design"][rows], block["label"][rows], weights)
-        total = total + sums * trains[:, None]
-    return total
+        design, labels = block["design"][rows], block["labels"][rows]
+        total[trains] += newton.loss_sums(design, labels, weights[trains])
+    return total.ravel()

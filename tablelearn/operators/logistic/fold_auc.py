@@ -15,14 +15,20 @@ import pyarrow as pa
 from pyspark import Broadcast
 
 from tablelearn.operators import roc
-from tablelearn.operators.blocks import Block, Columns, broadcast_value
-from tablelearn.operators.logistic.fitting import RecordBlocks, fold_rows
+from tablelearn.operators.blocks import (
+    Block,
+    Columns,
+    broadcast_value,
+    collect_blocks,
+    map_blocks,
+    unpack_blocks,
+)
 from tablelearn.operators.logistic.model import LogisticModel
-from tablelearn.sources.scratch import materialize
+from tablelearn.operators.logistic.record_blocks import RecordBlocks, fold_rows
 
 SCORES_PER_RANGE = 250_000
 
-# The cuts between ranges are interpolated from these quantiles of a sample's distinct scores.
+# A score's range is interpolated from these quantiles of a sample's distinct scores.
 _LEVELS = np.linspace(0, 1, 1025)
 
 _TALLY = np.dtype([("score", "f8"), ("positives", "i4"), ("negatives", "i4")])
@@ -44,15 +50,16 @@ def held_out_areas(
     # A large fold is cut into ranges; with small folds, several models share a shuffle group.
     n_ranges = math.ceil(fold_size / scores_per_range)
     models_per_share = max(1, scores_per_range // fold_size)
-    quantiles = records.blocks.of_one_block(partial(_quantiles, distinct)) if n_ranges > 1 else None
-    with broadcast_value(records.blocks.spark, (distinct, quantiles)) as shared:
+    quantiles = _sample_quantiles(records, distinct) if n_ranges > 1 else None
+    with broadcast_value(records.blocks.frame.sparkSession, (distinct, quantiles)) as shared:
+        cut = partial(_pieces, shared, n_ranges, models_per_share)
         ranges = (
-            records.blocks.to_frame(partial(_pieces, shared, n_ranges, models_per_share), _PIECES)
+            unpack_blocks(records.blocks.frame, cut, _PIECES)
             .groupBy("share", "range_no")
             .applyInArrow(_count_pairs, _RANGES)
         )
-        areas = roc.area_from_ranges(materialize(ranges), ["model_no"], "range_no")
-    area_of = dict(areas.select("model_no", "auc").collect())
+        areas = roc.area_from_ranges(ranges, ["model_no"])
+        area_of = dict(areas.select("model_no", "auc").collect())
     return [area_of.get(model_no) for model_no in model_nos]
 
 
@@ -60,7 +67,7 @@ def _tallies(models: np.ndarray, block: Block) -> Iterator[tuple[int, np.ndarray
     """Per model, its distinct scores on the block's share of its fold, ascending, with counts."""
     for fold, rows in fold_rows(block):
         model_nos = np.flatnonzero(models[:, 0] == fold)
-        labels = block["label"][rows]
+        labels = block["labels"][rows]
         # Term by term, unlike a matrix product, so that equal features give exactly equal scores.
         scores = np.zeros((len(model_nos), len(labels)))
         for weights, feature in zip(models[model_nos, 1:].T, block["design"][rows].T):
@@ -74,11 +81,17 @@ def _tallies(models: np.ndarray, block: Block) -> Iterator[tuple[int, np.ndarray
             yield model_no, tally
 
 
-def _quantiles(models: np.ndarray, block: Block) -> np.ndarray:
-    quantiles = np.zeros((len(models), len(_LEVELS)))
-    for model_no, tally in _tallies(models, block):
-        quantiles[model_no] = np.quantile(tally["score"], _LEVELS)
-    return quantiles
+def _sample_quantiles(records: RecordBlocks, models: np.ndarray) -> np.ndarray:
+    """Each model's score quantiles in any one block, which is a fair sample of the records."""
+
+    def of_first_block(blocks: Iterator[Block]) -> Iterator[Block]:
+        quantiles = np.zeros((len(models), len(_LEVELS)))
+        for model_no, tally in _tallies(models, next(blocks)):
+            quantiles[model_no] = np.quantile(tally["score"], _LEVELS, method="nearest")
+        yield {"quantiles": quantiles}
+
+    samples = map_blocks(records.blocks.frame, of_first_block, "quantiles BINARY")
+    return collect_blocks(samples.limit(1))[0]["quantiles"]
 
 
 def _pieces(
@@ -87,14 +100,13 @@ def _pieces(
     models, quantiles = shared.value
     pieces = []
     for model_no, tally in _tallies(models, block):
-        ends = []
+        range_nos, starts = [0], [0]
         if n_ranges > 1:
-            cuts = np.interp(np.arange(1, n_ranges) / n_ranges, _LEVELS, quantiles[model_no])
-            ends = np.searchsorted(tally["score"], np.sort(cuts))
+            levels = np.interp(tally["score"], quantiles[model_no], _LEVELS)
+            range_nos, starts = np.unique((levels * n_ranges).astype(int), return_index=True)
         pieces += [
             (model_no // models_per_share, range_no, model_no, piece.tobytes())
-            for range_no, piece in enumerate(np.split(tally, ends))
-            if len(piece)
+            for range_no, piece in zip(range_nos, np.split(tally, starts[1:]))
         ]
     if pieces:
         yield dict(zip(["share", "range_no", "model_no", "tallies"], map(list, zip(*pieces))))

@@ -2,16 +2,21 @@
 
 import numpy as np
 
-_ROWS_PER_PRODUCT = 1_024
+_ROWS_PER_PRODUCT = 250
 _MAX_PIVOTS = 500
 _PULL_TOLERANCE = 1e-12
 
 
+def n_sums(width: int) -> int:
+    """How many numbers make up the loss, the gradient and the Hessian of so many weights."""
+    return (width + 1) * (width + 2) // 2
+
+
 def loss_sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each row of weights, the summed log loss of some records with its two derivatives."""
     width = design.shape[1]
     first, second = np.triu_indices(width)
-    sums = np.zeros((len(weights), 1 + width + len(first)))
+    sums = np.zeros((len(weights), n_sums(width)))
     for start in range(0, len(design), _ROWS_PER_PRODUCT):
         rows = slice(start, start + _ROWS_PER_PRODUCT)
         against = design[rows] * (1.0 - 2.0 * labels[rows, None])

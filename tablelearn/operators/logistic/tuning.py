@@ -8,16 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tablelearn.operators import metrics
-from tablelearn.operators.logistic.fitting import (
-    Census,
-    Descent,
-    Problem,
-    RecordBlocks,
-    Setting,
-    open_records,
-)
+from tablelearn.operators.logistic.census import Census
+from tablelearn.operators.logistic.fitting import Descent, Problem, Setting
 from tablelearn.operators.logistic.fold_auc import held_out_areas
 from tablelearn.operators.logistic.model import LogisticModel
+from tablelearn.operators.logistic.record_blocks import RecordBlocks, open_records
 from tablelearn.sources.tables import small_table
 
 _REPORT = (
@@ -60,11 +55,7 @@ def search_by_folds(records: DataFrame, grid: Grid = Grid()) -> Search:
     A fold counts if both labels occur inside it and outside it.
     """
     census = Census.of(records)
-    folds = [
-        fold
-        for fold in sorted({group.fold for group in census.groups})
-        if census.inside(fold).has_both_labels and census.outside(fold).has_both_labels
-    ]
+    folds = census.usable_folds()
     candidates = list(product(grid.max_iters, grid.settings()))
     outcomes = dict.fromkeys(candidates, _Outcome(None, None))
     if folds:

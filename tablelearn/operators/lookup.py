@@ -5,14 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablelearn.sources.scratch import materialize
-
 BROADCAST_SETTING = "tablelearn.broadcast.maxBytes"
 _BROADCAST_BYTES = 64 << 20
 
-# A key with this share of the rows is spread over this many tasks. There are at most 1,000.
+# A key with this share of the rows is spread over all tasks. There are at most 1,000 such keys.
 _HOT_SHARE = 0.001
-_SALTS = 512
 
 
 def join_lookup(
@@ -20,14 +17,13 @@ def join_lookup(
 ) -> DataFrame:
     """Add the columns of ``lookup`` to ``rows`` by an inner or left join.
 
-    The lookup table is computed once and measured. Up to ``tablelearn.broadcast.maxBytes`` it is
-    broadcast, and the rows stay where they are. Beyond that both sides are shuffled, with the
-    frequent keys salted; finding those reads the rows once more.
+    The lookup table is measured first, so pass a stored one unless it is cheap to compute. Up to
+    ``tablelearn.broadcast.maxBytes`` it is broadcast, and the rows stay where they are. Beyond that
+    both sides are shuffled, with the frequent keys salted; finding those reads the rows once more.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, got {how!r}")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    lookup = materialize(lookup)
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
     if _size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
@@ -55,10 +51,11 @@ def _size_in_bytes(frame: DataFrame) -> int:
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     key_types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'CAST(`{key}` AS {key_types[key]})' for key in keys)})"
+    key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {key_types[key]})' for key in keys)})"
     frequent = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
-    salts = f"if({key_hash} IN ({', '.join(map(str, frequent)) or 'NULL'}), {_SALTS}, 1)"
-    # The salt follows from the row's content, so a task that is run again sends it the same way.
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
+    n_tasks = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    salts = f"if({key_hash} IN ({', '.join(map(str, frequent)) or 'NULL'}), {n_tasks}, 1)"
+    # The partition tells copies of a row apart, and stays the same when a task is run again.
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64(spark_partition_id(), *), {salts})) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

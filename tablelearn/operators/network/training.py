@@ -15,18 +15,30 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tablelearn.operators.blocks import Block, Blocks, block_count, to_matrix
+from tablelearn.operators.blocks import (
+    Block,
+    Blocks,
+    block_count,
+    cached_blocks,
+    sum_blocks,
+    to_matrix,
+)
 from tablelearn.operators.classes import collect_classes
 from tablelearn.operators.metrics import PROBABILITY_FLOOR
 from tablelearn.operators.network.layers import Layers, adam_epoch, forward, initial_layers
 from tablelearn.operators.network.model import Network
 
+# The number of blocks does not depend on the cluster, so neither does the trained net.
 _ROWS_PER_BLOCK = 250_000
+_BLOCK_MULTIPLE = 8
+_BLOCKS = "features BINARY, labels BINARY"
+
 _STEPS_PER_EPOCH = 32
 _SMALLEST_BATCH = 2
 
 # A normal distribution is this many standard deviations wide between its 10% and 90% quantiles.
 _DECILE_SPAN = 2.563
+_QUANTILES = (0, 0.1, 0.5, 0.9, 1)
 
 
 @dataclass(frozen=True)
@@ -73,9 +85,11 @@ def train_network(
     classes = [row[label] for row in class_rows]
     n_train = sum(row.n_rows for row in class_rows)
     rows = train.selectExpr(f"{key} AS key", f"{label} AS label", "features")
-    n_blocks = block_count(n_train, _ROWS_PER_BLOCK)
-    with Blocks(rows, "key", n_blocks, partial(_pack, classes, n_features)) as blocks:
-        centre, scale = _standardisation(blocks.total(_spread_sums) / n_train)
+    n_blocks = block_count(n_train, _ROWS_PER_BLOCK, _BLOCK_MULTIPLE)
+    pack = partial(_pack, classes, n_features)
+    with cached_blocks(rows, "key", n_blocks, pack, _BLOCKS) as blocks:
+        quantiles = sum_blocks(blocks, _spread_sums, len(_QUANTILES) * n_features) / n_train
+        centre, scale = _standardisation(quantiles.reshape(-1, n_features))
         layers = initial_layers([n_features, *training.hidden_units, len(classes)], training.seed)
         layers, history = _descend(blocks, n_train, (centre, scale), layers, training)
     # Fold the standardisation into the first layer, so that the net applies to raw features.
@@ -89,8 +103,8 @@ def _descend(
 ) -> tuple[Layers, list[Iteration]]:
     def run_pass(layers: Layers, number: int, rate: float) -> tuple[Iteration, Layers]:
         work = partial(_pass_sums, layers, standardisation, rate, (training.seed, number))
-        means = blocks.total(work) / n_train
         ends = np.cumsum([layer.size for layer in layers])
+        means = sum_blocks(blocks, work, 2 + ends[-1]) / n_train
         pieces = zip(np.split(means[2:], ends), layers)
         measured = Iteration(number, n_train, *means[:2].tolist())
         return measured, [piece.reshape(layer.shape) for piece, layer in pieces]
@@ -112,13 +126,13 @@ def _pack(classes: list[str], n_features: int, rows: pa.Table) -> Block:
     rows = rows.sort_by("key")
     return {
         "features": to_matrix(rows["features"], n_features),
-        "label": pc.index_in(rows["label"], pa.array(classes, rows["label"].type)).to_numpy(),
+        "labels": pc.index_in(rows["label"], pa.array(classes, rows["label"].type)).to_numpy(),
     }
 
 
 def _spread_sums(block: Block) -> np.ndarray:
-    features = block["features"]
-    return len(features) * np.quantile(features, [0, 0.1, 0.5, 0.9, 1], axis=0, method="nearest")
+    quantiles = np.quantile(block["features"], _QUANTILES, axis=0, method="nearest")
+    return len(block["features"]) * quantiles.ravel()
 
 
 def _standardisation(quantiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +147,7 @@ def _pass_sums(
 ) -> np.ndarray:
     """A block's summed loss and hits, then its net after one more epoch, weighted by its size."""
     centre, scale = standardisation
-    features, labels = (block["features"] - centre) / scale, block["label"]
+    features, labels = (block["features"] - centre) / scale, block["labels"]
     n_batches = max(1, min(_STEPS_PER_EPOCH, len(labels) // _SMALLEST_BATCH))
     batches = np.array_split(np.random.default_rng(seed).permutation(len(labels)), n_batches)
     measures = sum(_loss_and_hits(layers, features, labels, batches))

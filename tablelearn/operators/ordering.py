@@ -65,7 +65,7 @@ def running_totals(
     ranges = Window.partitionBy(*group_by).orderBy("_range")
     earlier_ranges = ranges.rowsBetween(Window.unboundedPreceding, -1)
     all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    offsets = materialize(
         ranged.groupBy(*in_range)
         .agg(*(F.sum(name).alias(name) for name in columns))
         .select(

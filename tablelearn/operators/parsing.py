@@ -3,7 +3,10 @@
 The same functions serve tables and streams, so training and scoring read numbers alike.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -35,6 +38,26 @@ class Checked:
         """All other rows as they came, with the reason."""
         return self.rows.where("reason IS NOT NULL").select(*self.rejected_columns, "reason")
 
+    def with_status(self) -> DataFrame:
+        """Both kinds of rows in one table, each with nulls in the columns of the other kind."""
+        typed, raw = self.accepted_columns, self.rejected_columns
+        return self.rows.selectExpr(
+            *(name for name in typed if name in raw),
+            *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in typed if name not in raw),
+            *(f"if(reason IS NULL, NULL, {name}) AS {name}" for name in raw if name not in typed),
+            "reason",
+            "if(reason IS NULL, 'accepted', 'quarantined') AS status",
+        )
+
+    @contextmanager
+    def cached(self) -> Iterator[Self]:
+        """The same rows, parsed only once however often they are read inside the context."""
+        rows = self.with_status().persist()
+        try:
+            yield replace(self, rows=rows)
+        finally:
+            rows.unpersist()
+
 
 def first_fault(requirements: dict[str, str]) -> str:
     """SQL for the reason of the first requirement that a row fails; null if it meets them all."""
@@ -127,8 +150,8 @@ def unlabelled_messages(lines: DataFrame, separator: str | None = None) -> DataF
         tokens = f"transform({text.fields('line_text', separator)}, t -> {text.trimmed('t')})"
     return (
         lines.selectExpr("line_id", f"{tokens} AS tokens")
-        .selectExpr("line_id", "slice(tokens, 2, size(tokens)) AS tokens")
-        .selectExpr("line_id", "binary(array_join(tokens, ' ')) AS payload", "size(tokens) n_tokens")
+        .selectExpr("line_id", "slice(tokens, 2, size(tokens)) AS rest")
+        .selectExpr("line_id", "binary(array_join(rest, ' ')) AS payload", "size(rest) AS n_tokens")
     )
 
 

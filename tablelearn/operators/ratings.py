@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from tablelearn.functions.numeric import is_finite
 from tablelearn.operators.lookup import join_lookup
 from tablelearn.operators.parsing import Checked, first_fault
-from tablelearn.operators.splitting import hash_folds, hash_split
+from tablelearn.operators.splitting import hash_folds, hash_split, split_names
 from tablelearn.sources.scratch import materialize
-from tablelearn.sources.tables import small_table
 
 PAIR = ["user_id", "movie_id"]
 
@@ -137,10 +136,9 @@ def split_coverage(split: DataFrame) -> DataFrame:
         "if(known, 0, cold) AS n_cold_both",
     )
     by_movie = movies.selectExpr("inline(splits)").selectExpr("split_name", "int(n > 0) n_movies")
-    names = small_table(split.sparkSession, ({"split_name": s} for s in SHARES), "split_name STRING")
     return (
         by_user.unionByName(by_movie, allowMissingColumns=True)
-        .unionByName(names, allowMissingColumns=True)
+        .unionByName(split_names(split.sparkSession, SHARES), allowMissingColumns=True)
         .groupBy("split_name")
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in by_user.columns[1:]))
     )
@@ -151,7 +149,7 @@ def mark_known(pairs: DataFrame, clean: DataFrame) -> DataFrame:
     rated = materialize(clean.select(*PAIR))
     marked = pairs
     for key, flag in [("movie_id", "movie_known"), ("user_id", "user_known")]:
-        known = rated.select(key).distinct().withColumn(flag, F.lit(True))
+        known = materialize(rated.select(key).distinct()).withColumn(flag, F.lit(True))
         marked = join_lookup(marked, known, key, "left")
     marked = marked.join(rated.withColumn("rated_elsewhere", F.lit(True)), PAIR, "left")
     flags = ["user_known", "movie_known", "rated_elsewhere"]

@@ -20,16 +20,16 @@ def fold_records(records: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -
     return hash_folds(records, ["line_id"], n_folds, seed)
 
 
-def with_fold_sizes(folded: DataFrame) -> DataFrame:
-    """Add how many records, and how many with label 1, lie in each record's fold.
+def folds_with_sizes(records: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
+    """Each record's ``fold``, with how many records, and how many with label 1, lie in it.
 
-    The sizes are looked up, because a window would bring a whole fold to one task.
+    The sizes are broadcast, one row per fold. A window would bring a whole fold to one task.
     """
-    folded = materialize(folded)
+    folded = materialize(fold_records(records.select("line_id", "label"), n_folds, seed))
     sizes = folded.groupBy("fold").agg(
         F.expr("count(*) AS fold_records"), F.expr("count_if(label = 1) AS fold_positives")
     )
-    return join_lookup(folded, sizes, "fold").select(*folded.columns, *sizes.columns[1:])
+    return folded.join(F.broadcast(sizes), "fold").select(*folded.columns, *sizes.columns[1:])
 
 
 def shared_records(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def shared_records(train: DataFrame, test: DataFrame) -> DataFrame:
     sides = train.select("features", "label").unionByName(
         test.select("features"), allowMissingColumns=True
     )
-    shared = (
+    shared = materialize(
         sides.groupBy("features")
         .agg(
             F.expr("count_if(label = 0) AS zeros"),

@@ -21,24 +21,28 @@ ESTIMATE_ERROR = 2 * (0.5 / _N_QUANTILES + 1 / _SKETCH_ACCURACY)
 
 
 def exact_area(scored: DataFrame, score: str, group_by: Sequence[str] = ()) -> DataFrame:
-    """``n_positives``, ``n_negatives`` and ``auc`` per group; null unless both labels occur."""
-    tied = _count_by_score(scored, score, group_by).selectExpr(
-        "*", "double(positives) * negatives / 2 AS won"
+    """``n_positives``, ``n_negatives`` and ``auc`` per group; null unless both labels occur.
+
+    The distinct scores are cut into ranges, which are reduced to one row each in parallel.
+    """
+    ties = (
+        _count_by_score(scored, score, group_by)
+        .repartitionByRange(*group_by, score)
+        .selectExpr("*", "spark_partition_id() AS range_no", "0.5D * positives * negatives AS won")
     )
-    return area_from_ranges(tied, group_by, score)
+    return area_from_ranges(_concatenate(ties, [*group_by, "range_no"], score), group_by)
 
 
-def area_from_ranges(ranges: DataFrame, group_by: Sequence[str], order_by: str) -> DataFrame:
-    """The area from ascending score ranges with ``positives``, ``negatives`` and pairs ``won``."""
-    won = "sum(won + double(positives) * (running_negatives - negatives))"
-    return (
-        running_totals(ranges, group_by, [order_by], ["negatives"])
-        .groupBy(*group_by)
-        .agg(
-            F.expr("coalesce(sum(positives), 0) AS n_positives"),
-            F.expr("coalesce(sum(negatives), 0) AS n_negatives"),
-            F.expr(f"try_divide({won}, double(sum(positives)) * sum(negatives)) AS auc"),
-        )
+def area_from_ranges(ranges: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """The area from score ranges that ascend with ``range_no``.
+
+    A range has its ``positives`` and ``negatives``, and the pairs ``won`` among them.
+    """
+    return _concatenate(ranges, group_by, "range_no").selectExpr(
+        *group_by,
+        "coalesce(positives, 0) AS n_positives",
+        "coalesce(negatives, 0) AS n_negatives",
+        "try_divide(won, double(positives) * negatives) AS auc",
     )
 
 
@@ -89,6 +93,21 @@ def curve(scored: DataFrame, score: str, group_by: Sequence[str] = ()) -> DataFr
     )
 
 
+def _concatenate(ranges: DataFrame, group_by: Sequence[str], order_by: str) -> DataFrame:
+    """Each group's ranges as one: a positive also beats all negatives of the ranges below it."""
+    ascending = Window.partitionBy(*group_by).orderBy(order_by)
+    below = F.sum("negatives").over(ascending.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.withColumn("below", below)
+        .groupBy(*group_by)
+        .agg(
+            F.expr("sum(positives) AS positives"),
+            F.expr("sum(negatives) AS negatives"),
+            F.expr("sum(won + double(positives) * coalesce(below, 0)) AS won"),
+        )
+    )
+
+
 def _count_by_score(scored: DataFrame, score: str, group_by: Sequence[str]) -> DataFrame:
     return scored.groupBy(*group_by, score).agg(
         F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")

@@ -4,19 +4,27 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions import hashing
 from tablelearn.operators.ordering import number_rows
 from tablelearn.sources.scratch import materialize
+from tablelearn.sources.tables import small_table
 
 
 def hash_split(
     rows: DataFrame, keys: Sequence[str], shares: Mapping[str, float], seed: int | str
 ) -> DataFrame:
     """Add a ``split_name`` that depends on nothing but the seed and the row's key. No shuffle."""
-    return rows.selectExpr("*", f"{hashing.split_name(keys, seed, shares)} AS split_name")
+    hashed = rows.selectExpr("*", f"{hashing.bucket(keys, seed, hashing.SPLIT_BUCKETS)} AS _bucket")
+    name = hashing.split_name("_bucket", shares)
+    return hashed.selectExpr("* EXCEPT (_bucket)", f"{name} AS split_name")
+
+
+def split_names(spark: SparkSession, shares: Mapping[str, float]) -> DataFrame:
+    """One row per split, for reports that list the empty ones too."""
+    return small_table(spark, ({"split_name": name} for name in shares), "split_name STRING")
 
 
 def hash_folds(rows: DataFrame, keys: Sequence[str], n_folds: int, seed: int | str) -> DataFrame:

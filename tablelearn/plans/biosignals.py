@@ -213,9 +213,8 @@ def mortality_train_publish_score(
 ) -> DataFrame:
     """The whole chain: fit and save a model, publish the test file, and score that stream."""
     outputs = Outputs(spark, output_dir)
-    train = parse_records(read_input(spark, data_dir, TRAIN))
-    outputs.quarantine(TRAIN, train.rejected)
-    fits = fit_logistic(train.accepted, [RIDGE])
+    train = outputs.load("records", parse_records(read_input(spark, data_dir, TRAIN)))
+    fits = fit_logistic(train, [RIDGE])
     if not fits:
         schema = "line_id BIGINT, features ARRAY<DOUBLE>, probability DOUBLE, prediction INT"
         return small_table(spark, [], schema)

@@ -44,24 +44,24 @@ _FIXED_START = Method(start=fixed_start)
 _FIXED_RANK = len(FIXED_START_MODULI)
 _FIXED_ITERATIONS = 5
 
-# How much better a film may be than a listed one, and still be missed by the approximate search.
-_APPROXIMATE_SLACK = 5e-5
+# The share of users whose lists the approximate search proves to be the best.
+_EXACT_SHARE = 0.95
 
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and film vectors of a rank-8 model of all clean ratings."""
-    return fit_factors(read_clean(spark, data_dir), RANK, ITERATIONS).vectors()
+    return fit_factors(_stored_clean(spark, data_dir), RANK, ITERATIONS).vectors()
 
 
 def als_nonnegative_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors of a rank-8 model in which no component, and so no score, is negative."""
-    clean = read_clean(spark, data_dir)
+    clean = _stored_clean(spark, data_dir)
     return fit_factors(clean, RANK, ITERATIONS, Method(nonnegative=True)).vectors()
 
 
 def als_fixed_start_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors of a rank-4 model after five iterations from fixed start values."""
-    return _fit_from_fixed_start(read_clean(spark, data_dir)).vectors()
+    return _fit_from_fixed_start(_stored_clean(spark, data_dir)).vectors()
 
 
 def als_predict_pairs(
@@ -82,20 +82,20 @@ def als_predict_pairs(
 
 def als_grid_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation errors of 28 settings, and the test errors of the best."""
-    with tuning.search_on_validation(read_split(spark, data_dir)) as search:
+    with tuning.search_on_validation(materialize(read_split(spark, data_dir))) as search:
         return search.report
 
 
 def als_grid_cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of 28 non-negative settings in three-fold cross-validation."""
-    train = read_split(spark, data_dir).where("split_name = 'train'")
+    train = materialize(read_split(spark, data_dir).where("split_name = 'train'"))
     with tuning.search_by_folds(train) as search:
         return search.report
 
 
 def als_error_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objective, training error and validation error after each of twenty iterations."""
-    split = read_split(spark, data_dir)
+    split = materialize(read_split(spark, data_dir))
     curve = tuning.learning_curve(split, _FIXED_RANK, max(tuning.ITERATIONS), _FIXED_START)
     return curve.withColumnRenamed("iteration", "round_no")
 
@@ -104,7 +104,7 @@ def als_recommend_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every user's five best films among all that they have not rated, with titles."""
-    clean = materialize(read_clean(spark, data_dir).drop("n_rows"))
+    clean = _stored_clean(spark, data_dir)
     best = best_unrated(fit_factors(clean, RANK, ITERATIONS), clean)
     titled = titles.with_titles(best, read_titles(spark, data_dir))
     return Outputs(spark, output_dir).write(
@@ -114,16 +114,16 @@ def als_recommend_catalogue(
 
 
 def als_catalogue_top5_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's five best unrated films, from a search that does not chase near ties."""
-    clean = materialize(read_clean(spark, data_dir).drop("n_rows"))
-    best = best_unrated(_fit_from_fixed_start(clean), clean, slack=_APPROXIMATE_SLACK)
+    """Five good unrated films for every user, and provably the five best for 95% of them."""
+    clean = _stored_clean(spark, data_dir)
+    best = best_unrated(_fit_from_fixed_start(clean), clean, exact_share=_EXACT_SHARE)
     return best.select("user_id", "place", "movie_id", "score")
 
 
 def als_new_user_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five films from the personal list of each user whom the model lacks, without a new fit."""
     lists = materialize(highest_per_pair(read_input(spark, data_dir, "personal_ratings")))
-    model = _fit_from_fixed_start(read_clean(spark, data_dir))
+    model = _fit_from_fixed_start(_stored_clean(spark, data_dir))
     newcomers = fold_in_users(model, lists.where("rating <> 0"))
     scored = newcomers.score(lists.where("rating = 0").select(*PAIR)).where("score IS NOT NULL")
     best = titles.best_per_user(scored, by=f"round(score, {TIE_DECIMALS})")
@@ -137,7 +137,7 @@ def als_stream_score_candidates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit a model, then score the unrated films of the personal lists as they stream in."""
-    model = _fit_from_fixed_start(read_clean(spark, data_dir))
+    model = _fit_from_fixed_start(_stored_clean(spark, data_dir))
     lists = stream_input(spark, data_dir, "personal_ratings")
     return run_candidate_scorer(lists, model, Outputs(spark, output_dir).path("scores"))
 
@@ -156,5 +156,9 @@ def run_candidate_scorer(
     )
 
 
+def _stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(read_clean(spark, data_dir).drop("n_rows"))
+
+
 def _fit_from_fixed_start(clean: DataFrame) -> FactorModel:
     return fit_factors(clean, _FIXED_RANK, _FIXED_ITERATIONS, _FIXED_START)

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tablelearn.operators import classes, metrics, profiling
 from tablelearn.operators.nearest_mean import NearestMean
 from tablelearn.operators.parsing import check_flowers
-from tablelearn.operators.splitting import exact_split, hash_split
+from tablelearn.operators.splitting import exact_split, hash_split, split_names
 from tablelearn.plans.outputs import Outputs
 from tablelearn.sources.inputs import read_input
 from tablelearn.sources.schemas import MEASURES
-from tablelearn.sources.tables import small_table
 
 __all__ = [
     "flowers_load",
@@ -35,11 +34,9 @@ _BY_MEASURE_PAIR = ["species", "x_name", "y_name"]
 
 def flowers_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the valid flowers as feature vectors, quarantine the others, and list them all."""
-    outputs = Outputs(spark, output_dir)
-    checked = check_flowers(read_input(spark, data_dir, "flowers"))
-    valid = outputs.write("flowers", checked.accepted)
-    invalid = outputs.quarantine("flowers", checked.rejected)
-    return valid.unionByName(invalid, allowMissingColumns=True).selectExpr(
+    checked = check_flowers(read_input(spark, data_dir, "flowers")).with_status()
+    stored = Outputs(spark, output_dir).write("flowers", checked, partition_by=["status"])
+    return stored.selectExpr(
         "sample_id", "features", "species", "reason IS NULL AS is_valid", "reason"
     )
 
@@ -117,9 +114,7 @@ def split_flowers(flowers: DataFrame) -> DataFrame:
 
 def metrics_by_split(classified: DataFrame, species: list[str]) -> DataFrame:
     """The class metrics of both splits, even of an empty one."""
-    names = ({"split_name": name} for name in SHARES)
-    splits = small_table(classified.sparkSession, names, "split_name STRING")
-    both = metrics.with_empty_groups(classified, splits)
+    both = metrics.with_empty_groups(classified, split_names(classified.sparkSession, SHARES))
     return metrics.class_metrics(both, "species", species, ["split_name"])
 
 

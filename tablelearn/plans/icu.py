@@ -51,8 +51,7 @@ def icu_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def icu_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training record's cross-validation fold, with that fold's records and deaths."""
-    folded = records.fold_records(read_records(spark, data_dir, TRAIN))
-    return records.with_fold_sizes(folded.select("line_id", "label", "fold"))
+    return records.folds_with_sizes(read_records(spark, data_dir, TRAIN))
 
 
 def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,10 +67,8 @@ def read_both(spark: SparkSession, data_dir: str) -> Checked:
 def load_records(
     train_lines: DataFrame, test_lines: DataFrame, outputs: Outputs
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Store the records of both files by ``source_name``, and report how many each has."""
-    checked = _parse_both(train_lines, test_lines)
-    outputs.quarantine("lines", checked.rejected)
-    stored = outputs.write("records", checked.accepted)
+    """Load both files into one table by ``source_name``, and report how many records each has."""
+    stored = outputs.load("records", _parse_both(train_lines, test_lines))
     counts = dict.fromkeys(SOURCES, 0) | dict(stored.groupBy("source_name").count().collect())
     outputs.report_rows(
         "record_counts",

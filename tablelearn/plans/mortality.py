@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators import metrics, records, roc
-from tablelearn.operators.logistic.fitting import Census, Setting, fit_logistic
+from tablelearn.operators.concurrency import run_together
+from tablelearn.operators.logistic.census import Census
+from tablelearn.operators.logistic.fitting import Setting, fit_logistic
 from tablelearn.operators.logistic.model import LogisticModel, ModelHistory
 from tablelearn.operators.logistic.tuning import Grid, search_by_folds
 from tablelearn.plans.icu import SOURCES, TEST, TRAIN, load_records, read_both, read_records
@@ -77,13 +79,17 @@ def run_training(
     search.model.save(spark, model_dir)
 
     scored = search.model.score(test)
-    area = roc.exact_area(scored, "risk", ["source_name"]).first()
+    confusion, area = run_together(
+        spark,
+        metrics.confusion_counts(scored).first,
+        roc.exact_area(scored, "risk", ["source_name"]).first,
+    )
     winner = {
         "n_train": counts[TRAIN],
         "n_test": counts[TEST],
         **search.best,
         **asdict(search.model),
-        **metrics.confusion_counts(scored).first().asDict(),
+        **confusion.asDict(),
         "test_auc": area and area.auc,
     }
     return outputs.report_rows("winner", [winner], _WINNER)

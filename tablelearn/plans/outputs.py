@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelearn.operators.parsing import Checked
 from tablelearn.sources.files import child
 from tablelearn.sources.scratch import new_folder
 from tablelearn.sources.tables import Table, small_table
@@ -29,8 +30,17 @@ class Outputs:
         _log.info("wrote %s", self.path(name))
         return stored
 
+    def load(self, name: str, checked: Checked) -> DataFrame:
+        """Store a parsed input, and return its accepted rows.
+
+        The typed rows go to the partition ``status=accepted`` and all others, with their reason, to
+        ``status=quarantined``. So the input is parsed once, and both are replaced at one instant.
+        """
+        stored = self.write(name, checked.with_status(), partition_by=["status"])
+        return stored.where("status = 'accepted'").select(*checked.accepted_columns)
+
     def quarantine(self, name: str, rejected: DataFrame) -> DataFrame:
-        """Store the rejected rows of an input under ``quarantine/``."""
+        """Store rejected rows by themselves, under ``quarantine/``."""
         return self.write(child("quarantine", name), rejected)
 
     def report(self, name: str, figures: DataFrame) -> DataFrame:

@@ -37,8 +37,7 @@ def rating_lines_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every well-formed rating line as a typed row, and quarantine the others."""
-    outputs = Outputs(spark, output_dir)
-    return outputs.write("ratings", _well_formed(spark, data_dir, "rating_lines", outputs))
+    return _load(spark, data_dir, "rating_lines", Outputs(spark, output_dir))
 
 
 def personal_lines_load(
@@ -46,7 +45,7 @@ def personal_lines_load(
 ) -> DataFrame:
     """Store the personal lists, one row per user and film, marking the films not rated yet."""
     outputs = Outputs(spark, output_dir)
-    lists = highest_per_pair(_well_formed(spark, data_dir, "personal_lines", outputs))
+    lists = highest_per_pair(_load(spark, data_dir, "personal_lines", outputs))
     return outputs.write(
         "personal_lists",
         lists.selectExpr(*PAIR, "rating", "n_rows AS n_lines", "rating = 0 AS is_candidate"),
@@ -58,7 +57,7 @@ def movie_lines_load(
 ) -> DataFrame:
     """Store one title and genre per film, taken from its last line in the titles file."""
     outputs = Outputs(spark, output_dir)
-    movies = _well_formed(spark, data_dir, "movie_lines", outputs)
+    movies = _load(spark, data_dir, "movie_lines", outputs)
     return outputs.write("titles", latest_titles(movies))
 
 
@@ -68,7 +67,11 @@ def recommender_rejected_lines(
     """Quarantine the malformed lines of all three files, and report how many each file has."""
     outputs = Outputs(spark, output_dir)
     lines = {name: read_input(spark, data_dir, name) for name in PARSERS}
-    rejected = outputs.quarantine("lines", rejected_lines(lines))
+    malformed = (
+        PARSERS[name](rows).rejected.selectExpr(f"'{name}' AS source_name", "*")
+        for name, rows in lines.items()
+    )
+    rejected = outputs.quarantine("lines", reduce(DataFrame.unionByName, malformed))
     # Every line counts as accepted, and each quarantined one takes that back. No second parse.
     tallies = [
         *(rows.selectExpr(f"'{name}'", "count(*)", "0L") for name, rows in lines.items()),
@@ -89,8 +92,7 @@ def rating_lines_stream_merge(
 ) -> DataFrame:
     """Build the clean ratings by upserting the rating lines batch by batch, as a stream."""
     outputs = Outputs(spark, output_dir)
-    lines = read_input(spark, data_dir, "rating_lines")
-    stream = stream_in_batches(lines, n_batches, outputs.path("arrivals"))
+    stream = stream_in_batches(spark, data_dir, "rating_lines", n_batches, outputs.path("arrivals"))
     return run_rating_merge(stream, outputs.path("merge"))
 
 
@@ -99,31 +101,21 @@ def run_rating_merge(lines: DataFrame, folder: str, schedule: Schedule | None =
 
     Pairs rated 0 stay in the stored table, since they decide what a later line makes of the pair.
     """
-    pairs = MergedTable(lines.sparkSession, child(folder, "pairs"), _PAIR_TOTALS, _merge_pairs)
-    quarantine = BatchTable(lines.sparkSession, child(folder, "quarantine"))
+    spark = lines.sparkSession
+    pairs = MergedTable(spark, child(folder, "pairs"), _PAIR_TOTALS, _merge_pairs)
+    quarantine = BatchTable(spark, child(folder, "quarantine"))
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        checked = parsing.parse_rating_lines(batch)
-        quarantine.append(batch_no, checked.rejected)
-        pairs.upsert(batch_no, checked.accepted.selectExpr(*PAIR, "rating", "1L AS n_lines"))
+        with parsing.parse_rating_lines(batch).cached() as checked:
+            quarantine.append(batch_no, checked.rejected)
+            pairs.upsert(batch_no, checked.accepted.selectExpr(*PAIR, "rating", "1L AS n_lines"))
 
     run_stream(lines.writeStream.foreachBatch(upsert), folder, schedule)
     return pairs.read().where("rating <> 0")
 
 
-def rejected_lines(lines: dict[str, DataFrame]) -> DataFrame:
-    """The malformed lines of the inputs, which are keyed like ``PARSERS``, in one table."""
-    parts = (
-        PARSERS[name](rows).rejected.selectExpr(f"'{name}' AS source_name", "*")
-        for name, rows in lines.items()
-    )
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _well_formed(spark: SparkSession, data_dir: str, name: str, outputs: Outputs) -> DataFrame:
-    checked = PARSERS[name](read_input(spark, data_dir, name))
-    outputs.quarantine(name, checked.rejected)
-    return checked.accepted
+def _load(spark: SparkSession, data_dir: str, name: str, outputs: Outputs) -> DataFrame:
+    return outputs.load(name, PARSERS[name](read_input(spark, data_dir, name)))
 
 
 def _merge_pairs(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.operators import ratings
+from tablelearn.operators.concurrency import run_together
 from tablelearn.plans.outputs import Outputs
 from tablelearn.sources.inputs import read_input
 from tablelearn.sources.tables import Table
@@ -26,8 +27,12 @@ def ratings_clean(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Store one usable rating per user and film, and quarantine rows that lack an id or rating."""
     outputs = Outputs(spark, output_dir)
     raw = read_input(spark, data_dir, "ratings")
-    outputs.quarantine("ratings", ratings.check_ratings(raw).rejected)
-    return outputs.write("clean_ratings", ratings.clean_ratings(raw))
+    clean, _ = run_together(
+        spark,
+        lambda: outputs.write("clean_ratings", ratings.clean_ratings(raw)),
+        lambda: outputs.quarantine("ratings", ratings.check_ratings(raw).rejected),
+    )
+    return clean
 
 
 def ratings_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelearn.functions import literals
 from tablelearn.operators import ratings, titles
 from tablelearn.operators.als import tuning
+from tablelearn.operators.als.model import FactorModel
 from tablelearn.operators.als.settings import Method
+from tablelearn.operators.concurrency import run_together
 from tablelearn.plans import factors
 from tablelearn.plans.outputs import Outputs
-from tablelearn.plans.rating_files import PARSERS, rejected_lines
+from tablelearn.plans.rating_files import PARSERS
 from tablelearn.sources.inputs import input_path, read_input, read_lines
+from tablelearn.sources.scratch import materialize
 
 __all__ = ["recommender_holdout_job", "recommender_cv_job", "recommend_from_tables"]
 
@@ -77,21 +80,27 @@ def run_recommender(
     """Read the three ``::`` inputs, tune a factor model, test it, and recommend ``k`` films each.
 
     ``search`` is ``tuning.search_on_validation`` or ``tuning.search_by_folds``; bind other ranks or
-    iteration counts to it with ``functools.partial``. Malformed lines go to ``quarantine/lines``.
+    iteration counts to it with ``functools.partial``. Each input is stored as typed rows, with
+    its malformed lines quarantined beside them.
     """
     outputs = Outputs(spark, output_dir)
-    paths = [ratings_path, personal_path, movies_path]
-    lines = {name: read_lines(spark, path) for name, path in zip(PARSERS, paths)}
-    outputs.quarantine("lines", rejected_lines(lines))
-    rated, personal, movies = (PARSERS[name](rows).accepted for name, rows in lines.items())
+    FactorModel.check_target(spark, outputs.path("model"))
 
+    def load(name: str, path: str) -> DataFrame:
+        return outputs.load(name, PARSERS[name](read_lines(spark, path)))
+
+    rated, personal, movies = run_together(
+        spark,
+        lambda: load("rating_lines", ratings_path),
+        lambda: load("personal_lines", personal_path),
+        lambda: load("movie_lines", movies_path),
+    )
     split = outputs.write("splits", ratings.split_ratings(ratings.clean_ratings(rated)))
     counts = outputs.report("counts", _count_split(split)).first().asDict()
     with search(split) as searched:
         outputs.report("settings", searched.report)
         winner = searched.fit_winner()
-    figures = _keep_winner(winner, searched.iterations, outputs)
-    lists = _recommend(winner, personal, titles.latest_titles(movies), k, outputs)
+    lists, figures = _deliver(winner, personal, titles.latest_titles(movies), k, outputs)
     return Recommended(lists, counts | figures)
 
 
@@ -111,16 +120,16 @@ def run_recommender_on_tables(
     ``{"user_id": "customer"}``. Ids are whole numbers of up to 64 bits.
     """
     outputs = Outputs(rated.sparkSession, output_dir)
+    FactorModel.check_target(rated.sparkSession, outputs.path("model"))
 
     def pick(table: DataFrame, *names: str) -> DataFrame:
         return table.select(*(table[(columns or {}).get(name, name)].alias(name) for name in names))
 
     rated, personal = (pick(table, *ratings.PAIR, "rating") for table in (rated, personal))
-    split = ratings.split_ratings(ratings.clean_ratings(rated))
+    split = materialize(ratings.split_ratings(ratings.clean_ratings(rated)))
     winner = tuning.fit_and_test(split, rank, iterations, Method(nonnegative=True))
-    figures = _keep_winner(winner, iterations, outputs)
     movie_titles = titles.smallest_titles(pick(movies, "movie_id", "title"))
-    return Recommended(_recommend(winner, personal, movie_titles, k, outputs), figures)
+    return _deliver(winner, personal, movie_titles, k, outputs)
 
 
 def _count_split(split: DataFrame) -> DataFrame:
@@ -132,10 +141,21 @@ def _count_split(split: DataFrame) -> DataFrame:
     )
 
 
-def _keep_winner(winner: tuning.Winner, iterations: int, outputs: Outputs) -> dict:
+def _deliver(
+    winner: tuning.Winner, personal: DataFrame, movie_titles: DataFrame, k: int, outputs: Outputs
+) -> Recommended:
+    lists, figures = run_together(
+        personal.sparkSession,
+        lambda: _recommend(winner.model, personal, movie_titles, k, outputs),
+        lambda: _keep_winner(winner, outputs),
+    )
+    return Recommended(lists, figures)
+
+
+def _keep_winner(winner: tuning.Winner, outputs: Outputs) -> dict:
     """Save the model, and report its setting with its errors and the pairs it could not score."""
     winner.model.save(outputs.path("model"))
-    figures = {"model_rank": winner.model.rank, "iterations": iterations}
+    figures = {"model_rank": winner.model.rank, "iterations": winner.iterations}
     columns = ["model_rank INT, iterations INT"]
     for name, errors in [("validation", winner.validation), ("test", winner.test)]:
         figures |= {
@@ -151,10 +171,10 @@ def _keep_winner(winner: tuning.Winner, iterations: int, outputs: Outputs) -> di
 
 
 def _recommend(
-    winner: tuning.Winner, personal: DataFrame, movie_titles: DataFrame, k: int, outputs: Outputs
+    model: FactorModel, personal: DataFrame, movie_titles: DataFrame, k: int, outputs: Outputs
 ) -> DataFrame:
     """Store the best of each user's unrated films, and report how many could be scored."""
-    candidates = outputs.write("candidates", winner.model.score(ratings.unrated_pairs(personal)))
+    candidates = outputs.write("candidates", model.score(ratings.unrated_pairs(personal)))
     coverage = candidates.selectExpr("count(*) AS n_requested", "count(score) AS n_scored")
     outputs.report("candidates", coverage)
     scored = candidates.where("score IS NOT NULL")

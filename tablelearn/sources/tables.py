@@ -2,10 +2,10 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablelearn.functions import literals
 from tablelearn.sources.files import COMPLETE_MARKER, Folder, VersionedFolder, child
 
 Schema = StructType | str
@@ -90,8 +90,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A report of a few rows as a frame. Absent values are null, and extra ones are ignored."""
-    constant = literals.nested([dict(row) for row in rows], f"ARRAY<STRUCT<{schema}>>")
-    return spark.sql(f"SELECT inline({constant})")
+    rows, columns = list(rows), StructType.fromDDL(schema)
+    values = pa.table({name: [row.get(name) for row in rows] for name in columns.names})
+    return spark.createDataFrame(values, columns)
 
 
 def _read_parquet(spark: SparkSession, paths: Iterable[str], schema: Schema | None) -> DataFrame:

@@ -6,27 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.sources import schemas
 from tablelearn.sources.files import child
+from tablelearn.sources.inputs import read_input
 from tablelearn.sources.tables import Table
 
+# A batch takes at most this much input per core, so a failure repeats a bounded amount of work.
+_BYTES_PER_CORE = 256 << 20
+_FILES_PER_CORE = 8
+
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table of a data folder as a stream, read where it lies."""
-    # A file stream takes a folder or a pattern. The braces make a pattern, which fits a file too.
-    pattern = child(data_dir, f"{{{name}.parquet}}")
-    return spark.readStream.schema(schemas.INPUT_TABLES[name]).parquet(pattern)
+    reader = spark.readStream.schema(schemas.INPUT_TABLES[name])
+    batch_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(_pattern(data_dir, name))
 
 
-def stream_in_batches(table: DataFrame, n_batches: int, folder: str) -> DataFrame:
-    """A table as a stream of about so many batches, so that a failure repeats only one of them.
+def stream_in_batches(
+    spark: SparkSession, data_dir: str, name: str, n_batches: int, folder: str
+) -> DataFrame:
+    """An input table as a stream of at least so many batches, if it has that many rows.
 
-    A stream takes whole files, so the rows are first laid out in enough files in ``folder``. A
-    later call finds them there and reads the same files.
+    A stream takes whole files, so a table of too few files is first copied to more in ``folder``.
+    A later call finds them there and reads the same files.
     """
-    spark = table.sparkSession
-    layout = Table(spark, folder)
-    if not layout.exists():
-        rows_per_file = max(1, math.ceil(table.count() / n_batches))
-        layout.write(table, maxRecordsPerFile=rows_per_file)
-    files_per_batch = max(1, math.ceil(len(layout.read(table.schema).inputFiles()) / n_batches))
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(layout.location())
+    table, path = read_input(spark, data_dir, name), _pattern(data_dir, name)
+    copy = Table(spark, folder)
+    if not copy.exists() and len(table.inputFiles()) < n_batches:
+        copy.write(table, maxRecordsPerFile=max(1, math.ceil(table.count() / n_batches)))
+    if copy.exists():
+        table, path = copy.read(table.schema), copy.location()
+    most_files = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_files = min(most_files, max(1, len(table.inputFiles()) // n_batches))
+    reader = spark.readStream.schema(table.schema)
+    return reader.option("maxFilesPerTrigger", batch_files).parquet(path)
+
+
+def _pattern(data_dir: str, name: str) -> str:
+    # A file stream takes a folder or a pattern. The braces make a pattern, which fits a file too.
+    return child(data_dir, f"{{{name}.parquet}}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tablelearn.operators.ordering import number_rows
 from tablelearn.sources.files import child
 from tablelearn.sources.tables import Table
-from tablelearn.streaming.runs import Schedule, run_stream
+from tablelearn.streaming.runs import Schedule, follow, start_stream
 from tablelearn.streaming.topics import Topic
 
 
@@ -56,7 +56,8 @@ def replay(
 
     clock = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=pace.messages_per_batch)
     schedule = Schedule(pace.batch_seconds, run_seconds)
-    run_stream(clock.writeStream.foreachBatch(deliver), folder, schedule, finished.is_set)
+    query = start_stream(clock.writeStream.foreachBatch(deliver), folder, schedule)
+    follow(query, schedule, finished.is_set)
 
 
 def _timetable(messages: DataFrame, table: Table, pace: Pace) -> DataFrame:

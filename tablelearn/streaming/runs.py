@@ -1,8 +1,7 @@
 """Starting a streaming query, letting it run, and stopping it between batches."""
 
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,17 +26,31 @@ class Schedule:
     stop_when_idle: bool = False
 
 
-def run_stream(
-    writer: DataStreamWriter,
-    folder: str,
-    schedule: Schedule | None = None,
-    is_done: Callable[[], bool] = lambda: False,
-) -> None:
+def run_stream(writer: DataStreamWriter, folder: str, schedule: Schedule | None = None) -> None:
     """Run a query whose progress is kept in ``folder``, and raise its error if it fails.
 
     Without a schedule the query catches up: it takes everything that has arrived and then ends.
     """
-    with started(writer, folder, schedule) as query:
+    follow(start_stream(writer, folder, schedule), schedule)
+
+
+def start_stream(
+    writer: DataStreamWriter, folder: str, schedule: Schedule | None
+) -> StreamingQuery:
+    """Start a query, or resume it from the progress that ``folder`` holds."""
+    if schedule is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        milliseconds = round(schedule.interval_seconds * 1000)
+        writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
+    return writer.start(checkpointLocation=child(folder, "progress"))
+
+
+def follow(
+    query: StreamingQuery, schedule: Schedule | None, is_done: Callable[[], bool] = lambda: False
+) -> None:
+    """Wait until a started query's run is over. The query is stopped however the wait ends."""
+    try:
         if schedule is None:
             query.awaitTermination()
             return
@@ -52,21 +65,6 @@ def run_stream(
             _GRACE_SECONDS,
             lambda: not query.status["isTriggerActive"] or _last_batch_no(query) != under_way,
         )
-
-
-@contextmanager
-def started(
-    writer: DataStreamWriter, folder: str, schedule: Schedule | None
-) -> Iterator[StreamingQuery]:
-    """A running query that is stopped when the context ends, however it ends."""
-    if schedule is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        milliseconds = round(schedule.interval_seconds * 1000)
-        writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
-    query = writer.start(checkpointLocation=child(folder, "progress"))
-    try:
-        yield query
     finally:
         query.stop()
 

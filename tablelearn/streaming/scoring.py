@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablelearn.operators.logistic.model import LogisticModel
 from tablelearn.operators.parsing import parse_messages
 from tablelearn.sources.files import Folder, child
-from tablelearn.streaming.runs import Schedule, started
+from tablelearn.streaming.runs import Schedule, start_stream
 from tablelearn.streaming.sinks import append_rows, appended_rows_path
 
 _SHOWN_ROWS = 20
@@ -22,15 +22,9 @@ def score_messages(messages: DataFrame, model: LogisticModel) -> DataFrame:
     A ``scored`` message has ``features``, ``probability`` and ``prediction``. A ``rejected`` one
     keeps its ``payload`` byte for byte, with a ``reason``.
     """
-    carried = [name for name in messages.columns if name != "payload"]
-    parsed = parse_messages(messages, len(model.coefficients)).rows.selectExpr(
-        *carried,
-        "if(reason IS NULL, NULL, payload) AS payload",
-        "reason",
-        "if(reason IS NULL, features, NULL) AS features",
-    )
+    parsed = parse_messages(messages, len(model.coefficients)).with_status()
     return model.score(parsed).selectExpr(
-        "* EXCEPT (risk, margin)", "if(reason IS NULL, 'scored', 'rejected') AS outcome"
+        "* EXCEPT (status, risk, margin)", "if(reason IS NULL, 'scored', 'rejected') AS outcome"
     )
 
 
@@ -82,6 +76,9 @@ def _showing_scores(spark: SparkSession, folder: str) -> Iterator[None]:
         outcomes.where("outcome = 'scored'").drop("outcome").show(_SHOWN_ROWS)
 
     display = committed.writeStream.foreachBatch(print_batch)
-    with started(display, child(folder, "display"), _DISPLAY_SCHEDULE) as query:
+    query = start_stream(display, child(folder, "display"), _DISPLAY_SCHEDULE)
+    try:
         yield
         query.processAllAvailable()
+    finally:
+        query.stop()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.sources.files import child
 from tablelearn.sources.tables import BatchTable, Schema, Table
-from tablelearn.streaming.runs import Schedule, run_stream
+from tablelearn.streaming.runs import Schedule, follow, run_stream, start_stream
 
 # How many superseded versions of its own totals a run keeps for readers that are still at work.
 _KEPT_FOR_READERS = 32
@@ -66,9 +66,11 @@ def keep_totals(totals: DataFrame, folder: str, schedule: Schedule | None = None
         table.write(current)
         table.prune(_KEPT_FOR_READERS)
 
+    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
     with _shuffle_partitions(spark, _STATE_PARTITIONS):
-        run_stream(totals.writeStream.outputMode("complete").foreachBatch(store), folder, schedule)
-    return table.read(totals.schema)
+        query = start_stream(writer, folder, schedule)
+    follow(query, schedule)
+    return table.read(totals.schema) if table.exists() else spark.createDataFrame([], totals.schema)
 
 
 @contextmanager
