@@ -1,5 +1,6 @@
 """Building data folders, asking DuckDB about them, and comparing results."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -7,11 +8,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablelearn.sources.schemas import INPUT_TABLES
+from tablelearn.sources.tables import small_table
 
 _FILES_PER_TABLE = 3
 
@@ -62,6 +64,24 @@ def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
         assert found == wanted or found == tuple(map(_roughly, wanted))
 
 
+def assert_same_rows(frame: DataFrame, expected: pd.DataFrame) -> None:
+    """Like ``assert_same_table``, for the frame's columns out of a pandas frame of any types."""
+    schema = to_arrow_schema(frame.schema)
+    columns = [pa.array(list(expected[f.name]), f.type, from_pandas=True) for f in schema]
+    assert_same_table(frame, pa.table(columns, schema.names))
+
+
+def to_pandas(frame: DataFrame) -> pd.DataFrame:
+    """A result for calculating further with pandas."""
+    return frame.toArrow().to_pandas()
+
+
+def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A frame of a few tuples."""
+    names = StructType.fromDDL(schema).names
+    return small_table(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan that Spark starts from."""
     return frame._jdf.queryExecution().executedPlan().toString()
