@@ -34,8 +34,7 @@ def movie_scores(clean: DataFrame, damping: float = DAMPING) -> DataFrame:
 
 
 def predict_held_out(split: DataFrame) -> DataFrame:
-    """Each validation and test rating beside its film's training mean, if it has one."""
-    split = materialize(split)
+    """Each held-out rating of a stored split beside its film's training mean, if it has one."""
     means = materialize(
         split.where("split_name = 'train'")
         .groupBy("movie_id")
@@ -45,6 +44,23 @@ def predict_held_out(split: DataFrame) -> DataFrame:
     return held_out.select(*PAIR, "split_name", "rating", "prediction", "n_support")
 
 
+def compare_by_user_history(scored: DataFrame, train: DataFrame) -> DataFrame:
+    """The errors of a model's ``score`` and the film-mean ``prediction``, by how active users are.
+
+    Users are banded by their training ratings, from ``least_ratings`` to just under twice that.
+    """
+    histories = materialize(train.groupBy("user_id").agg(F.expr("count(*) AS n_rated")))
+    return (
+        join_lookup(scored, histories, "user_id")
+        .groupBy(F.expr("shiftleft(1L, length(bin(n_rated)) - 1) AS least_ratings"))
+        .agg(
+            F.expr("count(*) AS n_scored"),
+            F.expr("avg(abs(rating - score)) AS model_mae"),
+            F.expr("avg(abs(rating - prediction)) AS film_mean_mae"),
+        )
+    )
+
+
 def errors_by_split(split: DataFrame) -> DataFrame:
     """Coverage, mean absolute error and R2 of the plain training means on each split."""
     errors = _errors(split, "split_name", ["split_name = 'train'"], [0])

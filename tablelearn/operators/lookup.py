@@ -10,6 +10,7 @@ _BROADCAST_BYTES = 64 << 20
 
 # A key with this share of the rows is spread over all tasks. There are at most 1,000 such keys.
 _HOT_SHARE = 0.001
+_SALTS_PER_TASK = 16
 
 
 def join_lookup(
@@ -53,8 +54,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     key_types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {key_types[key]})' for key in keys)})"
     frequent = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
-    n_tasks = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    salts = f"if({key_hash} IN ({', '.join(map(str, frequent)) or 'NULL'}), {n_tasks}, 1)"
+    n_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = f"if({key_hash} IN ({', '.join(map(str, frequent)) or 'NULL'}), {n_salts}, 1)"
     # The partition tells copies of a row apart, and stays the same when a task is run again.
     salted = rows.selectExpr("*", f"int(pmod(xxhash64(spark_partition_id(), *), {salts})) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")

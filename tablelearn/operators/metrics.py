@@ -86,6 +86,16 @@ def confusion_cells(scored: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, group_by: Sequence[str], n_bands: int = 10) -> DataFrame:
+    """The mean ``probability`` beside the share of label 1, in equally wide bands of the former."""
+    band = F.expr(f"int(least(floor(probability * {n_bands}), {n_bands - 1})) AS band")
+    return scored.groupBy(*group_by, band).agg(
+        F.expr("count(*) AS n_records"),
+        F.expr("avg(probability) AS mean_probability"),
+        F.expr("avg(label) AS positive_share"),
+    )
+
+
 def class_metrics(
     classified: DataFrame, label: str, classes: Sequence[str], group_by: Sequence[str]
 ) -> DataFrame:

@@ -148,10 +148,8 @@ def unlabelled_messages(lines: DataFrame, separator: str | None = None) -> DataF
         tokens = text.tokens("line_text")
     else:
         tokens = f"transform({text.fields('line_text', separator)}, t -> {text.trimmed('t')})"
-    return (
-        lines.selectExpr("line_id", f"{tokens} AS tokens")
-        .selectExpr("line_id", "slice(tokens, 2, size(tokens)) AS rest")
-        .selectExpr("line_id", "binary(array_join(rest, ' ')) AS payload", "size(rest) AS n_tokens")
+    return lines.selectExpr("line_id", f"{tokens} AS tokens").selectExpr(
+        "line_id", "binary(array_join(slice(tokens, 2, size(tokens)), ' ')) AS payload"
     )
 
 

@@ -54,6 +54,34 @@ def summarise(values: DataFrame, group_by: Sequence[str], count_as: str) -> Data
     )
 
 
+def feature_drift(train: DataFrame, live: DataFrame) -> DataFrame:
+    """Each feature's mean in training and in live rows, and how the live values differ.
+
+    ``mean_shift`` is the move of the mean and ``spread_ratio`` the live standard deviation, both in
+    training standard deviations.
+    """
+    both = train.selectExpr("features", "false AS is_live").unionByName(
+        live.selectExpr("features", "true AS is_live")
+    )
+    moments = (
+        F.expr(f"{moment}(value) FILTER (WHERE {condition}) AS {side}_{moment}")
+        for side, condition in [("train", "NOT is_live"), ("live", "is_live")]
+        for moment in ("mean", "std")
+    )
+    return (
+        by_position(both, ["is_live"])
+        .groupBy("feature_no")
+        .agg(*moments)
+        .selectExpr(
+            "feature_no",
+            "train_mean",
+            "live_mean",
+            "try_divide(live_mean - train_mean, train_std) AS mean_shift",
+            "try_divide(live_std, train_std) AS spread_ratio",
+        )
+    )
+
+
 def estimate_quartiles(values: DataFrame, group_by: Sequence[str], count_as: str) -> DataFrame:
     """The exact count and sketched quartiles of ``value``; each is a value that occurs."""
     sketch = f"percentile_approx(value, array(0.25D, 0.5D, 0.75D), {_QUARTILE_ACCURACY})"

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelearn.functions import text
 from tablelearn.operators import metrics, profiling
 from tablelearn.operators.logistic.fitting import fit_logistic
 from tablelearn.operators.parsing import parse_messages, parse_records, unlabelled_messages
-from tablelearn.plans.icu import TEST, TRAIN
+from tablelearn.plans.icu import TEST, TRAIN, read_records
 from tablelearn.plans.mortality import RIDGE, read_history
 from tablelearn.plans.outputs import Outputs
 from tablelearn.sources.inputs import input_path, read_input, read_lines
@@ -30,6 +31,7 @@ __all__ = [
     "biosignal_stream_model_switch",
     "biosignal_stream_profile",
     "biosignal_stream_hourly_risk",
+    "biosignal_drift",
     "mortality_stream_accuracy",
     "mortality_train_publish_score",
 ]
@@ -59,7 +61,7 @@ def run_replay(
     run_seconds: float = math.inf,
 ) -> None:
     """Like ``run_publisher``, but paced and in file order. ``folder`` keeps the progress."""
-    messages = unlabelled_messages(read_lines(spark, lines_path), separator).drop("n_tokens")
+    messages = unlabelled_messages(read_lines(spark, lines_path), separator)
     replay(messages, topic, folder, pace, run_seconds)
 
 
@@ -86,8 +88,9 @@ def biosignal_publish_job(
     """Publish the test file as unlabelled messages to a folder topic, and list what it holds."""
     topic = FolderTopic(Outputs(spark, output_dir).path("topic"))
     run_publisher(spark, input_path(data_dir, TEST), topic)
-    delivered = topic.delivered(spark, headers=["line_id", "n_tokens"])
-    return delivered.selectExpr("line_id", "payload", "int(n_tokens)")
+    return topic.delivered(spark, headers=["line_id"]).selectExpr(
+        "line_id", "payload", f"size({text.tokens('string(payload)')}) AS n_tokens"
+    )
 
 
 def biosignal_paced_replay(
@@ -196,6 +199,12 @@ def biosignal_stream_hourly_risk(
     return keep_totals(scoring.hourly_risk(outcomes), folder, schedule)
 
 
+def biosignal_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each biosignal of the messages has moved from the training file: a cue to retrain."""
+    live = parse_messages(read_input(spark, data_dir, _MESSAGES)).accepted
+    return profiling.feature_drift(read_records(spark, data_dir, TRAIN), live)
+
+
 def mortality_stream_accuracy(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,6 @@
 """What the outputs of the biosignal streams hold in the end, in DuckDB's SQL."""
 
+from tablelearn.plans.icu_sql import WITH_RECORDS
 from tablelearn.plans.mortality_sql import IS_CURRENT_MODEL, SCORE_COLUMNS, WITH_SCORES
 from tablelearn.plans.text_sql import number, tokens
 
@@ -60,6 +61,18 @@ FROM (SELECT unnest(range(21)) AS feature_no, unnest(features) AS x FROM readabl
 GROUP BY feature_no
 """
 
+FEATURE_DRIFT = f"""{WITH_RECORDS},
+trained AS (
+    SELECT feature_no::INT AS feature_no, avg(x) AS train_mean, stddev_samp(x) AS train_std
+    FROM (SELECT unnest(range(21)) AS feature_no, unnest(features) AS x FROM train)
+    GROUP BY feature_no
+)
+SELECT feature_no, train_mean, mean_value AS live_mean,
+       (live_mean - train_mean) / nullif(train_std, 0) AS mean_shift,
+       std_value / nullif(train_std, 0) AS spread_ratio
+FROM trained FULL JOIN ({MESSAGE_PROFILE}) USING (feature_no)
+"""
+
 HOURLY_RISK = f"""{_WITH_MESSAGES}
 SELECT date_trunc('hour', sent_at) AS hour_start, count(*) AS n_messages,
        count(features) AS n_scored, count(*) FILTER (prediction = 1) AS n_flagged,

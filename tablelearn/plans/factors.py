@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators import titles
+from tablelearn.operators import baseline, titles
 from tablelearn.operators.als import tuning
 from tablelearn.operators.als.catalogue import best_unrated
 from tablelearn.operators.als.fitting import fit_factors, fold_in_users
@@ -29,6 +29,7 @@ __all__ = [
     "als_grid_holdout_report",
     "als_grid_cv_report",
     "als_error_by_round",
+    "als_error_by_user_history",
     "als_recommend_catalogue",
     "als_catalogue_top5_approx",
     "als_new_user_top5",
@@ -100,6 +101,14 @@ def als_error_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.withColumnRenamed("iteration", "round_no")
 
 
+def als_error_by_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From how many ratings of a user on the model beats the film means on the validation set."""
+    split = materialize(read_split(spark, data_dir).where("split_name <> 'test'"))
+    train = split.where("split_name = 'train'")
+    scored = fit_factors(train, RANK, ITERATIONS).score(baseline.predict_held_out(split))
+    return baseline.compare_by_user_history(scored, train)
+
+
 def als_recommend_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

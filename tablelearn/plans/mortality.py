@@ -24,6 +24,7 @@ __all__ = [
     "mortality_model_save_load",
     "mortality_batch_scores",
     "mortality_confusion_matrix",
+    "mortality_calibration",
     "mortality_auc_exact",
     "mortality_auc_approx",
     "mortality_roc_curve",
@@ -169,6 +170,12 @@ def mortality_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_counts(every_model, ["model_id"])
 
 
+def mortality_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved model's probabilities hold: predicted against observed test deaths."""
+    scored = read_history(spark, data_dir).score_with_each(read_records(spark, data_dir, TEST))
+    return metrics.calibration(scored, ["model_id"])
+
+
 def mortality_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under ROC of every saved model on the test file."""
     history = read_history(spark, data_dir)

@@ -51,6 +51,12 @@ SELECT model_id, count(label) AS n_records,
 FROM mortality_models LEFT JOIN test_scores USING (model_id) GROUP BY model_id
 """
 
+CALIBRATION_BANDS = f"""{WITH_SCORES}
+SELECT model_id, least(floor(10 * probability), 9)::INT AS band, count(*) AS n_records,
+       avg(probability) AS mean_probability, avg(label) AS positive_share
+FROM test_scores GROUP BY model_id, band
+"""
+
 TEST_AREAS = f"""{WITH_SCORES}
 SELECT model_id, coalesce(positives, 0)::BIGINT AS n_positives,
        coalesce(negatives, 0)::BIGINT AS n_negatives, auc

@@ -38,7 +38,8 @@ def read_flowers(spark: SparkSession, path: str) -> DataFrame:
     """
     if _is_parquet(path):
         return spark.read.schema(schemas.FLOWERS).parquet(str(path))
-    flower = F.from_csv("line_text", schemas.FLOWER_FIELDS).alias("flower")
+    line = F.btrim("line_text", F.lit("\r"))
+    flower = F.from_csv(line, schemas.FLOWER_FIELDS).alias("flower")
     lines = read_lines(spark, path).select(F.col("line_id").alias("sample_id"), flower)
     return lines.select("sample_id", "flower.*")
 

@@ -71,9 +71,13 @@ class BatchTable:
         """The highest number among the stored batches, or -1."""
         return max(self._stored(), default=-1)
 
+    def locations(self) -> list[str]:
+        """The plain Parquet folders of all stored batches."""
+        return list(self._stored().values())
+
     def read(self, schema: Schema | None = None) -> DataFrame:
         """The rows of all stored batches."""
-        return _read_parquet(self._spark, self._stored().values(), schema)
+        return _read_parquet(self._spark, self.locations(), schema)
 
     def _stored(self) -> dict[int, str]:
         markers = (path.split("/") for path in self._folder.find(f"batch-*/*/{COMPLETE_MARKER}"))

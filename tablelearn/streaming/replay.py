@@ -2,15 +2,16 @@
 
 import math
 import threading
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tablelearn.operators.ordering import number_rows
-from tablelearn.sources.files import child
+from tablelearn.sources.files import Folder, child
 from tablelearn.sources.tables import Table
 from tablelearn.streaming.runs import Schedule, follow, start_stream
-from tablelearn.streaming.topics import Topic
+from tablelearn.streaming.topics import Delivery, Topic
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,7 @@ def replay(
     spark = messages.sparkSession
     timetable = _timetable(messages, Table(spark, child(folder, "timetable")), pace)
     n_messages = timetable.count()
+    sender = _sender(Folder(spark, folder))
     finished = threading.Event()
 
     def deliver(ticks: DataFrame, batch_no: int) -> None:
@@ -50,7 +52,8 @@ def replay(
             return
         first, last = ticks.selectExpr("min(value)", "max(value)").first()
         if first < n_messages:
-            topic.publish(timetable.where(f"sequence_no BETWEEN {first} AND {last}"), batch_no)
+            due = timetable.where(f"sequence_no BETWEEN {first} AND {last}")
+            topic.publish(due, Delivery(sender, batch_no))
         if last + 1 >= n_messages:
             finished.set()
 
@@ -60,6 +63,13 @@ def replay(
     follow(query, schedule, finished.is_set)
 
 
+def _sender(folder: Folder) -> str:
+    """A name for the replay that stays the same when it is resumed."""
+    if not folder.find("sender-*"):
+        folder.write_text(f"sender-{uuid.uuid4().hex}")
+    return folder.find("sender-*")[0]
+
+
 def _timetable(messages: DataFrame, table: Table, pace: Pace) -> DataFrame:
     if table.exists():
         return table.read()

@@ -6,16 +6,25 @@ read from the earliest message, as ``partition_no``, ``msg_offset``, ``sent_at``
 the headers asked for.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.sources import schemas
-from tablelearn.sources.files import Folder
+from tablelearn.sources.files import Folder, child
 from tablelearn.sources.tables import BatchTable
 
 
+class Delivery(NamedTuple):
+    """Names one batch of one sender, so that a topic can tell when it is offered again."""
+
+    sender: str
+    batch_no: int
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. The session needs Spark's ``spark-sql-kafka-0-10`` package."""
@@ -24,10 +33,10 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, messages: DataFrame, delivery_no: int | None = None) -> None:
+    def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
         """Send from all tasks, and return once all in-sync replicas have confirmed everything.
 
-        Kafka does not recognise a repeated ``delivery_no``, so delivery is at least once.
+        Kafka does not recognise a repeated ``delivery``, so a message arrives at least once.
         """
         to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()
 
@@ -54,26 +63,28 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet messages with one publisher.
+    """A folder of Parquet messages.
 
-    Each delivery is a partition of the topic, and a message's ``line_id`` is its offset there.
+    Each sender gets a partition of its own, and a message's ``line_id`` is its offset there.
     """
 
     path: str
 
-    def publish(self, messages: DataFrame, delivery_no: int | None = None) -> None:
+    def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
         """Store messages, and return once they are committed. A repeated delivery is ignored."""
-        deliveries = BatchTable(messages.sparkSession, self.path)
-        if delivery_no is None:
-            delivery_no = deliveries.last_batch_no() + 1
+        spark = messages.sparkSession
+        sender, batch_no = delivery or Delivery(uuid.uuid4().hex, 0)
+        senders = [name.split("-", 2)[2] for name in self._partitions(spark)]
+        partition_no = [*senders, sender].index(sender)
         stamped = messages.selectExpr(
-            f"int({delivery_no}) AS partition_no",
+            f"int({partition_no}) AS partition_no",
             "bigint(line_id) AS msg_offset",
             f"{_in_utc('current_timestamp()')} AS sent_at",
             "payload",
             *(f"bigint({name})" for name in _headers(messages)),
         )
-        deliveries.append(delivery_no, stamped)
+        partition = child(self.path, f"partition-{partition_no:06d}-{sender}")
+        BatchTable(spark, partition).append(batch_no, stamped)
 
     def stream(self, spark: SparkSession, headers: Sequence[str] = ()) -> DataFrame:
         """The messages as a stream, which may start before the first delivery."""
@@ -83,7 +94,12 @@ class FolderTopic:
 
     def delivered(self, spark: SparkSession, headers: Sequence[str] = ()) -> DataFrame:
         """All messages delivered so far, as a table."""
-        return BatchTable(spark, self.path).read(_message_schema(headers))
+        partitions = (BatchTable(spark, child(self.path, name)) for name in self._partitions(spark))
+        batches = [location for partition in partitions for location in partition.locations()]
+        return spark.read.schema(_message_schema(headers)).parquet(*batches)
+
+    def _partitions(self, spark: SparkSession) -> list[str]:
+        return Folder(spark, self.path).find("partition-*-*")
 
 
 Topic = KafkaTopic | FolderTopic

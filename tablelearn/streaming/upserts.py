@@ -36,6 +36,8 @@ class MergedTable:
 
     def upsert(self, batch_no: int, changes: DataFrame) -> None:
         """Merge in a batch. Batches count from 0 without gaps; a repeated one changes nothing."""
+        if self._pieces.batch(batch_no).exists():
+            return
         absorbed = set(_live_pieces(batch_no - 1)) - set(_live_pieces(batch_no))
         rows = [changes, *(self._pieces.batch(piece).read(self._schema) for piece in absorbed)]
         merged = self._merge(reduce(DataFrame.unionByName, rows))

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 from tests import odd_tables
 from tests.support import write_data_folder
 
+# Tests run many short jobs, on which the JVM's optimising compiler does not pay off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         # Half an hour off UTC and with summer time, so that any conversion of times would show.
         .config("spark.sql.session.timeZone", "America/St_Johns")

@@ -48,6 +48,7 @@ STATEMENTS = {
     mortality.mortality_model_save_load: mortality_sql.MODEL_WEIGHTS,
     mortality.mortality_batch_scores: mortality_sql.TEST_SCORES,
     mortality.mortality_confusion_matrix: mortality_sql.CONFUSION_MATRICES,
+    mortality.mortality_calibration: mortality_sql.CALIBRATION_BANDS,
     mortality.mortality_auc_exact: mortality_sql.TEST_AREAS,
     mortality.mortality_roc_curve: mortality_sql.ROC_CURVE,
     mortality.mortality_best_model_by_folds: mortality_sql.AREAS_OVER_FOLDS,
@@ -60,6 +61,7 @@ STATEMENTS = {
     biosignals.biosignal_stream_model_switch: biosignals_sql.SCORES_BY_MODEL_IN_USE,
     biosignals.biosignal_stream_profile: biosignals_sql.MESSAGE_PROFILE,
     biosignals.biosignal_stream_hourly_risk: biosignals_sql.HOURLY_RISK,
+    biosignals.biosignal_drift: biosignals_sql.FEATURE_DRIFT,
     biosignals.mortality_stream_accuracy: biosignals_sql.CONFUSION_CELLS,
     flowers.flowers_load: flowers_sql.CHECKED_FLOWERS,
     flowers.flower_species_index: flowers_sql.SPECIES_INDEX,

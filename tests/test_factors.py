@@ -121,6 +121,19 @@ def test_learning_curve_follows_every_iteration(spark, data_dir):
     assert_same_rows(found, pd.DataFrame(rows, columns=found.columns))
 
 
+def test_errors_by_user_history(spark, odd_dir):
+    train, validation, _ = splits_of(odd_dir)
+    scored = seeded_models(train, 8, 10)[-1].score(validation).dropna()
+    film_means = scored.movie_id.map(train.groupby("movie_id").rating.mean())
+    misses = scored.assign(
+        least_ratings=2 ** np.log2(scored.user_id.map(train.user_id.value_counts())).astype(int),
+        model_mae=(scored.rating - scored.score).abs(),
+        film_mean_mae=(scored.rating - film_means).abs(),
+    ).groupby("least_ratings")
+    wanted = misses[["model_mae", "film_mean_mae"]].mean().assign(n_scored=misses.size())
+    assert_same_rows(factors.als_error_by_user_history(spark, odd_dir), wanted.reset_index())
+
+
 def test_validation_search_equals_28_separate_fits(spark, odd_dir):
     train, validation, test = splits_of(odd_dir)
     report = sorted(factors.als_grid_holdout_report(spark, odd_dir).collect())

@@ -46,7 +46,7 @@ def test_training_and_scoring_read_numbers_alike(spark):
 def test_delimiters_and_separators_are_plain_text(spark):
     lines = frame_of(spark, [(1, "1|2 | 3.5")], LINES)
     assert rows_of(parsing.parse_rating_lines(lines, delimiter="|").accepted) == [(1, 1, 2, 3.5)]
-    assert rows_of(parsing.unlabelled_messages(lines, separator="|")) == [(1, b"2 3.5", 2)]
+    assert rows_of(parsing.unlabelled_messages(lines, separator="|")) == [(1, b"2 3.5")]
 
 
 def test_text_files_are_numbered_in_order_across_files_and_splits(spark, tmp_path, configure):

@@ -28,7 +28,8 @@ def crash_before_last_commit(output_dir):
 
 
 def messages(spark, line_ids):
-    return frame_of(spark, [(i, str(i).encode()) for i in line_ids], "line_id BIGINT, payload BINARY")
+    rows = [(line_id, str(line_id).encode()) for line_id in line_ids]
+    return frame_of(spark, rows, "line_id BIGINT, payload BINARY")
 
 
 @pytest.mark.parametrize(
@@ -103,24 +104,27 @@ def test_a_live_scorer_shows_its_batches_and_stops_on_time(spark, tmp_path, caps
 
 
 def test_a_replay_keeps_order_and_pace_and_resumes_after_a_failure(spark, tmp_path):
-    class FailingTopic(FolderTopic):
-        def publish(self, batch, delivery_no=None):
-            super().publish(batch, delivery_no)
-            if delivery_no == 1:
+    offered = []
+
+    class ShakyTopic(FolderTopic):
+        def publish(self, batch, delivery=None):
+            super().publish(batch, delivery)
+            offered.append([line_id for (line_id,) in rows_of(batch.select("line_id"))])
+            if len(offered) == 2:
                 raise ConnectionError("made to fail")
 
-    line_ids, path = [50, 7, 9, 8, 30, 31, 90, 2, 3, 4, 100], f"{tmp_path}/topic"
+    line_ids, topic = [50, 7, 9, 8, 30, 31, 90, 2, 3, 4, 100], ShakyTopic(f"{tmp_path}/topic")
     pace = Pace(speedup=4, messages_per_batch=2)
     with pytest.raises(StreamingQueryException, match="made to fail"):
-        replay(messages(spark, line_ids), FailingTopic(path), f"{tmp_path}/replay", pace)
-    assert FolderTopic(path).delivered(spark).count() == 4
+        replay(messages(spark, line_ids), topic, f"{tmp_path}/replay", pace)
+    assert topic.delivered(spark).count() == 4
     started = time.monotonic()
-    replay(messages(spark, line_ids), FolderTopic(path), f"{tmp_path}/replay", pace)
+    replay(messages(spark, line_ids), topic, f"{tmp_path}/replay", pace)
     assert time.monotonic() - started >= 3 * pace.batch_seconds
-    delivered = FolderTopic(path).delivered(spark, ["line_id", "sequence_no", "due_second"])
-    assert rows_of(delivered.select("line_id", "partition_no", "sequence_no", "due_second")) == [
-        (line_id, number // 2, number, 2 * number) for number, line_id in enumerate(sorted(line_ids))
-    ]
+    assert offered == [[2, 3], [4, 7], [4, 7], [8, 9], [30, 31], [50, 90], [100]]
+    headers = ["line_id", "sequence_no", "due_second"]
+    wanted = [(line_id, number, 2 * number) for number, line_id in enumerate(sorted(line_ids))]
+    assert rows_of(topic.delivered(spark, headers).select(headers)) == wanted
 
 
 def test_kafka_is_read_from_the_start_and_written_with_full_confirmation():
