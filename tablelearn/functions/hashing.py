@@ -4,8 +4,9 @@ A row's place follows from an MD5 of the seed and the row's key. It is therefore
 run and cluster and stays put when rows are added, none of which holds for ``randomSplit``.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from tablelearn.functions import literals
 
@@ -25,13 +26,19 @@ def bucket(keys: Sequence[str], seed: int | str, n_buckets: int) -> str:
     return f"int(bigint(conv(substr({digest(keys, seed)}, 1, 8), 16, 10)) % {n_buckets})"
 
 
-def split_name(split_bucket: str, shares: Mapping[str, float]) -> str:
-    """The split that owns a bucket out of ``SPLIT_BUCKETS``. Shares are relative weights."""
+def split_name(keys: Sequence[str], seed: int | str, shares: Mapping[str, float]) -> str:
+    """The split that owns a key's bucket out of ``SPLIT_BUCKETS``. Shares are relative weights.
+
+    The name is looked up in an array of equal steps. With a CASE instead, a filter on the name
+    would compute the digest once for every split.
+    """
     total = sum(shares.values())
     if total <= 0 or min(shares.values()) < 0:
         raise ValueError(f"shares must not be negative or all zero, got {dict(shares)}")
-    cases = (
-        f"WHEN {split_bucket} < {round(SPLIT_BUCKETS * end / total)} THEN {literals.string(name)}"
-        for name, end in zip(shares, accumulate(shares.values()))
+    ends = [round(SPLIT_BUCKETS * end / total) for end in accumulate(shares.values())]
+    step = math.gcd(*ends)
+    steps = (
+        f"array_repeat({literals.string(name)}, {(end - start) // step})"
+        for name, (start, end) in zip(shares, pairwise([0, *ends]))
     )
-    return f"CASE {' '.join(cases)} END"
+    return f"concat({', '.join(steps)})[int({bucket(keys, seed, SPLIT_BUCKETS)} div {step})]"

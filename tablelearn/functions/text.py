@@ -10,6 +10,9 @@ from tablelearn.functions import literals
 
 WHITE_SPACE = " \t\r\n\v\f"
 
+_INTEGER_CHARACTERS = "0123456789+-"
+_NUMBER_CHARACTERS = "0123456789+-.eE"
+
 
 def tokens(text: str) -> str:
     """The non-empty runs between white space; no tokens for a null text."""
@@ -32,15 +35,29 @@ def field(pieces: str, position: int) -> str:
 
 
 def integer(text: str) -> str:
-    """The BIGINT that the text spells with an optional sign and digits, else null."""
-    return f"if({text} RLIKE '[^0-9+-]', NULL, try_cast({text} AS BIGINT))"
+    """The BIGINT that the text spells with an optional sign and digits, else null.
+
+    Here and in ``number``, white space at either end does not matter.
+    """
+    return f"if({_consists_of(text, _INTEGER_CHARACTERS)}, try_cast({text} AS BIGINT), NULL)"
 
 
 def number(text: str) -> str:
     """The DOUBLE that the text spells in decimal notation, else null. Overflow gives infinity."""
-    return f"if({text} RLIKE '[^0-9.eE+-]', NULL, try_cast({text} AS DOUBLE))"
+    return f"if({_consists_of(text, _NUMBER_CHARACTERS)}, try_cast({text} AS DOUBLE), NULL)"
 
 
 def numbers(text: str, text_tokens: str) -> str:
     """``number`` for all tokens of a text; the array or an entry is null if one is no number."""
-    return rf"if({text} RLIKE r'[^0-9.eE+\s-]', NULL, try_cast({text_tokens} AS ARRAY<DOUBLE>))"
+    values = f"try_cast({text_tokens} AS ARRAY<DOUBLE>)"
+    return f"if({_consists_of(text, _NUMBER_CHARACTERS)}, {values}, NULL)"
+
+
+def _consists_of(text: str, characters: str) -> str:
+    """Whether the text holds nothing but these characters and white space.
+
+    The JVM compiles a class of listed characters to one bit set. With ranges or a negation, the
+    same test takes fifteen times as long, which is more than all the rest of parsing a line.
+    """
+    pattern = rf"\A[{re.escape(characters + WHITE_SPACE)}]*+\z"
+    return f"{text} RLIKE {literals.string(pattern)}"

@@ -1,13 +1,16 @@
 """What the tasks of a blockwise fit do with their blocks, and the schemas of what they return.
 
-Inside a block a movie is its position in the catalogue, and a user its position in ``user_ids``.
-The movie at position p belongs to shard ``p % n_shards``.
+Inside a block a movie is its position in the catalogue, which lists the most rated movies first,
+and a user is its position in ``user_ids``.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from tablelearn.operators.als import least_squares
@@ -18,7 +21,7 @@ from tablelearn.operators.blocks import Block, Columns, to_vectors
 RATING_BLOCKS = (
     "user_ids BINARY, users BINARY, movies BINARY, ratings BINARY, parts BINARY, by_movie BINARY"
 )
-MOVIE_SUMS = "shard BIGINT, trial_no BIGINT, movies BINARY, sums BINARY"
+MOVIE_EVIDENCE = "group_no BIGINT, summed BOOLEAN, movies BINARY, evidence BINARY"
 MOVIE_VECTORS = "trial_no BIGINT, movies BINARY, vectors BINARY"
 USER_ROWS = "user_id BIGINT, n_ratings BIGINT, factors ARRAY<DOUBLE>"
 ERROR_ROWS = (
@@ -30,10 +33,25 @@ ERROR_ROWS = (
 _RATINGS_PER_PRODUCT = 16_384
 
 
+class Step(NamedTuple):
+    """What all tasks of one iteration share.
+
+    ``vectors`` holds each trial's movie vectors. The first ``n_popular`` movies are *popular* and
+    the others *rare*. The movie at position p belongs to shard ``p % n_shards``, and one shard of
+    one trial is a *group*, which is solved by one task.
+    """
+
+    trials: Sequence[Trial]
+    method: Method
+    vectors: Broadcast
+    n_popular: int
+    n_shards: int
+
+
 def pack_ratings(movie_ids: np.ndarray, ratings: pa.Table) -> Block:
     """Ratings in user order; ``by_movie`` puts them in movie order."""
     user_ids, users = np.unique(ratings["user_id"].to_numpy(), return_inverse=True)
-    movies = np.searchsorted(movie_ids, ratings["movie_id"].to_numpy())
+    movies = pc.index_in(ratings["movie_id"], pa.array(movie_ids)).to_numpy().astype(np.int64)
     order = np.argsort(users * len(movie_ids) + movies)
     users, movies = users[order], movies[order]
     return {
@@ -46,52 +64,55 @@ def pack_ratings(movie_ids: np.ndarray, ratings: pa.Table) -> Block:
     }
 
 
-def sum_by_movie(
-    trials: Sequence[Trial],
-    method: Method,
-    vectors: Broadcast,
-    n_shards: int,
-    blocks: Iterable[Block],
-) -> Iterator[Block]:
-    """Solve the users of some blocks, and add up the normal sums of the movies they rated."""
-    n_movies = len(vectors.value[0])
-    totals = [np.zeros((n_movies, trial.n_sums), method.precision) for trial in trials]
+def movie_evidence(step: Step, blocks: Iterable[Block]) -> Iterator[Block]:
+    """Solve the users of some blocks, and send each group what it needs to solve its movies.
+
+    For a popular movie that is one row of normal sums over all the blocks. For a rare one it is a
+    row per rating, the user's vector followed by the rating, since those are fewer numbers.
+    """
+
+    def send(trial_no: int, shard: int, **content) -> Block:
+        return {"group_no": trial_no * step.n_shards + shard, **content}
+
+    totals = [np.zeros((step.n_popular, t.n_sums), step.method.precision) for t in step.trials]
     for block in blocks:
-        by_user, by_movie = _stacks(block, trials, "users"), _stacks(block, trials, "movies")
-        for trial, movies, total in zip(trials, vectors.value, totals):
-            users = _solve_users(block, by_user[trial.training_parts], movies, method)
-            partners = least_squares.padded(users)
-            for stack in by_movie[trial.training_parts]:
-                total[stack.owners] += least_squares.normal_sums(stack, partners)
+        for trial_nos, training in _training_sets(block, step.trials):
+            by_user = _user_stacks(block, training)
+            by_popular_movie = _movie_stacks(block, training & (block["movies"] < step.n_popular))
+            rare = _by_shard(block, training & (block["movies"] >= step.n_popular), step.n_shards)
+            for trial_no in trial_nos:
+                solved = _solve_users(block, by_user, step.vectors.value[trial_no], step.method)
+                partners = least_squares.padded(solved)
+                for stack in by_popular_movie:
+                    totals[trial_no][stack.owners] += least_squares.normal_sums(stack, partners)
+                for shard, users, movies, ratings in rare:
+                    terms = least_squares.rating_terms(users, ratings, partners)
+                    yield send(trial_no, shard, summed=False, movies=movies, evidence=terms)
     for trial_no, total in enumerate(totals):
-        for shard in range(min(n_shards, n_movies)):
-            rated = shard + n_shards * np.flatnonzero(total[shard::n_shards, -1])
-            yield {"shard": shard, "trial_no": trial_no, "movies": rated, "sums": total[rated]}
-
-
-def solve_movies(
-    trials: Sequence[Trial],
-    method: Method,
-    vectors: Broadcast,
-    n_shards: int,
-    partial_sums: Iterable[Block],
-) -> Iterator[Block]:
-    """Add up what all tasks have sent to one shard, and solve its movies."""
-    shard, height = 0, len(vectors.value[0][::n_shards])
-    totals = [np.zeros((height, trial.n_sums), method.precision) for trial in trials]
-    for sent in partial_sums:
-        shard = sent["shard"]
-        totals[sent["trial_no"]][sent["movies"] // n_shards] += sent["sums"]
-    for trial_no, (trial, earlier, total) in enumerate(zip(trials, vectors.value, totals)):
-        rows = np.flatnonzero(total[:, -1])
-        movies = shard + n_shards * rows
-        solved = least_squares.solve_sums(total[rows], trial.rank, method, earlier[movies])
-        yield {"trial_no": trial_no, "movies": movies, "vectors": solved}
+        for shard in range(min(step.n_shards, step.n_popular)):
+            rated = shard + step.n_shards * np.flatnonzero(total[shard :: step.n_shards, -1])
+            yield send(trial_no, shard, summed=True, movies=rated, evidence=total[rated])
+
+
+def solve_movies(step: Step, arriving: Iterable[Block]) -> Iterator[Block]:
+    """Solve the movies of some groups from what all tasks have sent them."""
+    totals, rare = {}, defaultdict(list)
+    for sent in arriving:
+        group_no, evidence = sent["group_no"], sent["evidence"]
+        if not sent["summed"]:
+            rare[group_no].append(sent)
+            continue
+        if group_no not in totals:
+            height = step.n_popular // step.n_shards + 1
+            totals[group_no] = np.zeros((height, evidence.shape[1]), evidence.dtype)
+        totals[group_no][sent["movies"] // step.n_shards] += evidence
+    yield from (_solve_popular(step, *group) for group in totals.items())
+    yield from (_solve_rare(step, *group) for group in rare.items())
 
 
 def user_rows(trial: Trial, method: Method, movies: Broadcast, block: Block) -> Iterator[Columns]:
     """The vectors of those users of a block who have a training rating."""
-    stacks = _stacks(block, [trial], "users")[trial.training_parts]
+    stacks = _user_stacks(block, np.isin(block["parts"], trial.training_parts))
     users = _solve_users(block, stacks, movies.value, method)
     counts = np.zeros(len(users), np.int64)
     for stack in stacks:
@@ -107,28 +128,68 @@ def error_rows(
     trials: Sequence[Trial], method: Method, snapshots: Broadcast, block: Block
 ) -> Iterator[Columns]:
     """A block's error sums by trial, marked iteration and part."""
-    by_user, pieces = _stacks(block, trials, "users"), list(_pieces_by_part(block))
-    rows = []
-    for trial_no, trial in enumerate(trials):
-        for iteration, (before, after) in snapshots.value[trial_no].items():
-            solved = _solve_users(block, by_user[trial.training_parts], before, method)
-            rows += (
-                {"trial_no": trial_no, "iteration": iteration, "part": part}
-                | _error_sums(ratings, solved.take(users, axis=0), after.take(movies, axis=0))
-                for part, users, movies, ratings in pieces
-            )
+    rows, pieces = [], list(_pieces_by_part(block))
+    for trial_nos, training in _training_sets(block, trials):
+        by_user = _user_stacks(block, training)
+        for trial_no in trial_nos:
+            for iteration, (before, after) in snapshots.value[trial_no].items():
+                solved = _solve_users(block, by_user, before, method)
+                rows += (
+                    {"trial_no": trial_no, "iteration": iteration, "part": part}
+                    | _error_sums(ratings, solved.take(users, axis=0), after.take(movies, axis=0))
+                    for part, users, movies, ratings in pieces
+                )
     yield {name: [row[name] for row in rows] for name in rows[0]}
 
 
-def _stacks(block: Block, trials: Sequence[Trial], side: str) -> dict[tuple, list[Stack]]:
-    """The block's ratings grouped by user or by movie, for each training set of the trials."""
-    other, order = ("movies", slice(None)) if side == "users" else ("users", block["by_movie"])
-    *columns, parts = (block[name][order] for name in (side, other, "ratings", "parts"))
-    result = {}
-    for training_parts in {trial.training_parts for trial in trials}:
-        chosen = np.flatnonzero(np.isin(parts, training_parts, kind="sort"))
-        result[training_parts] = list(least_squares.stacks(*(c[chosen] for c in columns)))
-    return result
+def _training_sets(block: Block, trials: Sequence[Trial]) -> Iterator[tuple[list[int], np.ndarray]]:
+    """The numbers of the trials that share a training set, and which ratings belong to it."""
+    sharing = defaultdict(list)
+    for trial_no, trial in enumerate(trials):
+        sharing[trial.training_parts].append(trial_no)
+    for parts, trial_nos in sharing.items():
+        yield trial_nos, np.isin(block["parts"], parts, kind="sort")
+
+
+def _ratings_at(block: Block, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return block["users"][rows], block["movies"][rows], block["ratings"][rows]
+
+
+def _user_stacks(block: Block, chosen: np.ndarray) -> list[Stack]:
+    return list(least_squares.stacks(*_ratings_at(block, np.flatnonzero(chosen))))
+
+
+def _movie_stacks(block: Block, chosen: np.ndarray) -> list[Stack]:
+    order = block["by_movie"]
+    users, movies, ratings = _ratings_at(block, order.compress(chosen[order]))
+    return list(least_squares.stacks(movies, users, ratings))
+
+
+def _by_shard(block: Block, chosen: np.ndarray, n_shards: int) -> list[tuple]:
+    """The chosen ratings in pieces of one shard each: the shard, then users, movies and ratings."""
+    rows = np.flatnonzero(chosen)
+    rows = rows[np.argsort(block["movies"][rows] % n_shards, kind="stable")]
+    shards, starts = np.unique(block["movies"][rows] % n_shards, return_index=True)
+    pieces = zip(shards.tolist(), np.split(rows, starts[1:]))
+    return [(shard, *_ratings_at(block, piece)) for shard, piece in pieces]
+
+
+def _solve_popular(step: Step, group_no: int, sums: np.ndarray) -> Block:
+    trial_no, shard = divmod(group_no, step.n_shards)
+    rated = np.flatnonzero(sums[:, -1])
+    movies = shard + step.n_shards * rated
+    earlier = step.vectors.value[trial_no][movies]
+    vectors = least_squares.solve_sums(sums[rated], earlier.shape[1], step.method, earlier)
+    return {"trial_no": trial_no, "movies": movies, "vectors": vectors}
+
+
+def _solve_rare(step: Step, group_no: int, pieces: list[Block]) -> Block:
+    movies, terms = (np.concatenate([p[name] for p in pieces]) for name in ("movies", "evidence"))
+    order = np.argsort(movies, kind="stable")
+    stacks = list(least_squares.stacks(movies[order], order, terms[order, -1]))
+    solved = least_squares.solve_stacks(stacks, least_squares.padded(terms[:, :-1]), step.method)
+    movies, vectors = map(np.concatenate, zip(*solved))
+    return {"trial_no": group_no // step.n_shards, "movies": movies, "vectors": vectors}
 
 
 def _solve_users(
@@ -146,8 +207,7 @@ def _pieces_by_part(block: Block) -> Iterator[tuple]:
     for part in np.unique(block["parts"]).tolist():
         members = np.flatnonzero(block["parts"] == part)
         for start in range(0, len(members), _RATINGS_PER_PRODUCT):
-            chosen = members[start : start + _RATINGS_PER_PRODUCT]
-            yield part, block["users"][chosen], block["movies"][chosen], block["ratings"][chosen]
+            yield part, *_ratings_at(block, members[start : start + _RATINGS_PER_PRODUCT])
 
 
 def _error_sums(ratings: np.ndarray, users: np.ndarray, movies: np.ndarray) -> dict:

@@ -1,10 +1,12 @@
 """ALS for any number of ratings and users, when the catalogue is small enough to broadcast.
 
-The ratings are shuffled once, into blocks of whole users. In an iteration each task solves its
-users from the broadcast movie vectors and adds their ratings to the normal sums of the movies.
-Only those sums leave the task, one set per movie however popular the movie is. A user has at most
-one rating per movie, so no user outgrows a block. User vectors follow from the movie vectors and
-are stored for the final model alone.
+The ratings are shuffled once, into blocks of whole users. An iteration is then two stages. In the
+first, each task solves its users from the broadcast movie vectors and adds their ratings to the
+normal sums of the movies. Only those sums are shuffled, one set per task and movie however popular
+the movie is, and the second stage solves the movies from them.
+
+A user has at most one rating per movie, so no user outgrows the catalogue, whose size is checked.
+User vectors follow from the movie vectors and are stored for the final model alone.
 """
 
 import math
@@ -16,13 +18,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablelearn.operators.als import block_tasks
 from tablelearn.operators.als.errors import Errors, collect_errors
 from tablelearn.operators.als.model import FactorModel
 from tablelearn.operators.als.settings import Method, Trial
 from tablelearn.operators.blocks import (
-    COLLECTED_BYTES,
     Blocks,
     block_count,
     broadcast_value,
@@ -32,17 +34,19 @@ from tablelearn.operators.blocks import (
     to_vectors,
     unpack_blocks,
 )
-from tablelearn.operators.concurrency import run_together
 from tablelearn.sources.scratch import materialize
 
 _RATINGS_PER_BLOCK = 1_000_000
 
-# With fewer ratings than this, a task spends more on sending its sums than on finding them.
-_LEAST_RATINGS_PER_TASK = 120_000
+# A task's sums are cut into no more shards than leave each about this large.
+_LEAST_SHARD_BYTES = 128 << 10
+
+# A movie is rare if its ratings are fewer numbers than its sums from all tasks, or from this many.
+_MOST_SUMS_SPARED = 8
 
 
 class Catalogue(NamedTuple):
-    """The rated movies in id order, and their rating counts with one column per part."""
+    """The rated movies, the most rated first, and their rating counts with one column per part."""
 
     movie_ids: np.ndarray
     counts: np.ndarray
@@ -85,30 +89,23 @@ class BlockTrainer:
         return FactorModel(trial.rank, users, self._spark.createDataFrame(movies))
 
     def errors(self, trials: Sequence[Trial], marks: Sequence[int]) -> Errors:
-        """The errors of every trial on every part after each marked number of iterations.
-
-        Where one pass leaves cores idle, the trials are shared out among several jobs at a time.
-        """
-        n_jobs = math.ceil(self._spark.sparkContext.defaultParallelism / self._blocks.n_tasks)
+        """The errors of every trial on every part after each marked number of iterations."""
         errors = Errors()
-        for group in self._groups(trials, len(marks)):
+        for together in self._within_memory(trials, len(marks)):
             self._snapshots.clear()
-            shares = [group[job::n_jobs] for job in range(min(n_jobs, len(group)))]
-            jobs = [partial(self._fit_and_measure, share, marks) for share in shares]
-            for measured in run_together(self._spark, *jobs):
-                errors.update(measured)
+            errors.update(self._fit_and_measure(together, marks))
         return errors
 
-    def _groups(self, trials: Sequence[Trial], n_marks: int) -> Iterator[list[Trial]]:
-        group, used = [], 0
+    def _within_memory(self, trials: Sequence[Trial], n_marks: int) -> Iterator[list[Trial]]:
+        together, used = [], 0
         for trial in trials:
             needed = self._n_movies * bytes_per_movie(trial, n_marks, self._method)
-            if group and used + needed > self._max_bytes:
-                yield group
-                group, used = [], 0
-            group.append(trial)
+            if together and used + needed > self._max_bytes:
+                yield together
+                together, used = [], 0
+            together.append(trial)
             used += needed
-        yield group
+        yield together
 
     def _fit_and_measure(self, trials: Sequence[Trial], marks: Sequence[int]) -> Errors:
         self._alternate(trials, marks)
@@ -132,23 +129,26 @@ class BlockTrainer:
         """The movie vectors one iteration later; NaN for movies without a training rating."""
         blocks, method = self._blocks, self._method
         task_bytes = self._n_movies * sum(bytes_per_movie(trial, 0, method) for trial in trials)
-        n_shards = min(
-            math.ceil(blocks.n_tasks * task_bytes / COLLECTED_BYTES), max(2, blocks.n_tasks)
-        )
+        n_solvers = min(blocks.n_tasks, math.ceil(task_bytes / _LEAST_SHARD_BYTES))
+        n_shards = math.ceil(n_solvers / len(trials))
         with broadcast_value(self._spark, vectors) as shared:
-            add_up = partial(block_tasks.sum_by_movie, trials, method, shared, n_shards)
-            solve = partial(block_tasks.solve_movies, trials, method, shared, n_shards)
-            sums = map_blocks(blocks.frame, add_up, block_tasks.MOVIE_SUMS)
-            if n_shards == 1:
-                solved = list(solve(collect_blocks(sums)))
-            else:
-                by_shard = sums.repartitionById(n_shards, sums.shard.cast("int"))
-                solved = collect_blocks(map_blocks(by_shard, solve, block_tasks.MOVIE_VECTORS))
+            step = block_tasks.Step(trials, method, shared, self._n_popular(trials), n_shards)
+            evidence = map_blocks(
+                blocks.frame, partial(block_tasks.movie_evidence, step), block_tasks.MOVIE_EVIDENCE
+            )
+            by_group = evidence.repartitionById(n_solvers, F.expr("int(group_no)"))
+            solve = partial(block_tasks.solve_movies, step)
+            solved = collect_blocks(map_blocks(by_group, solve, block_tasks.MOVIE_VECTORS))
         result = [np.full_like(matrix, np.nan) for matrix in vectors]
         for share in solved:
             result[share["trial_no"]][share["movies"]] = share["vectors"]
         return result
 
+    def _n_popular(self, trials: Sequence[Trial]) -> int:
+        ratings_per_sums = sum(t.n_sums for t in trials) / sum(t.rank + 1 for t in trials)
+        most_rare = ratings_per_sums * min(self._blocks.n_tasks, _MOST_SUMS_SPARED)
+        return int(np.count_nonzero(self._catalogue.counts.sum(axis=1) > most_rare))
+
 
 @contextmanager
 def open_block_trainer(
@@ -156,8 +156,7 @@ def open_block_trainer(
 ) -> Iterator[BlockTrainer]:
     """Pack the ratings into blocks, which stay cached while the trainer is open."""
     n_cores = ratings.sparkSession.sparkContext.defaultParallelism
-    n_busy = max(2, min(n_cores, math.ceil(n_ratings / _LEAST_RATINGS_PER_TASK)))
-    n_blocks = block_count(n_ratings, _RATINGS_PER_BLOCK, n_busy)
+    n_blocks = block_count(n_ratings, _RATINGS_PER_BLOCK, n_cores)
     pack = partial(block_tasks.pack_ratings, catalogue.movie_ids)
     with cached_blocks(ratings, "user_id", n_blocks, pack, block_tasks.RATING_BLOCKS) as blocks:
         yield BlockTrainer(blocks, catalogue, method, max_bytes)

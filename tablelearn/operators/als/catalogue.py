@@ -1,29 +1,25 @@
 """Each user's best unrated films of the whole catalogue, without scoring all pairs.
 
-A score is at most the product of the two vectors' lengths. Films are therefore tried from the
-longest vector down, and a user is done once no shorter vector could make the list (Teflioudi,
-Gemulla and Mykytiuk, 2015). Most users are done after a few percent of the films.
+One shuffle brings each user's vector and rated films to the same block. The film vectors are
+broadcast, and bounds on the scores settle most lists after a few percent of the films.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from tablelearn.operators.als import top_products
 from tablelearn.operators.als.fitting import catalogue_limit
 from tablelearn.operators.als.model import FactorModel
-from tablelearn.operators.blocks import block_count, to_matrix
+from tablelearn.operators.blocks import block_count, group_into_blocks, to_matrix
 from tablelearn.operators.titles import LIST_LENGTH, best_per_user
 from tablelearn.sources.scratch import materialize
 
 _ROWS_PER_BLOCK = 1_000_000
-_USERS_PER_TILE = 4_096
-_MOVIES_PER_TILE = 128
 
 _LISTS = "user_id BIGINT, place INT, movie_id BIGINT, score DOUBLE, n_ratings BIGINT"
 
@@ -40,19 +36,24 @@ def best_unrated(
     A catalogue beyond ``tablelearn.als.maxCatalogueBytes`` is searched in slices of that size, and
     the lists of all slices are merged.
     """
-    context = rated.sparkSession.sparkContext
+    context, rank = rated.sparkSession.sparkContext, model.rank
     n_movies, n_ratings = model.movies.selectExpr("count(*)", "coalesce(sum(n_ratings), 0)").first()
-    n_slices = math.ceil(n_movies * 8 * (model.rank + 1) / catalogue_limit(rated))
+    n_slices = math.ceil(n_movies * 8 * (rank + 1) / catalogue_limit(rated))
     n_blocks = block_count(n_ratings, _ROWS_PER_BLOCK, context.defaultParallelism)
     unproven_share = (1 - exact_share) / max(1, n_slices)
     users = model.users.select("user_id", "n_ratings", "factors")
 
     def search(in_slice: str) -> DataFrame:
-        movies = model.movies.where(in_slice).select("movie_id", "factors").toArrow()
-        shared = context.broadcast(_longest_first(movies, model.rank))
-        seen = rated.where(in_slice).selectExpr("user_id", "bigint(movie_id)")
-        blocks = users.unionByName(seen, allowMissingColumns=True).repartition(n_blocks, "user_id")
-        return blocks.mapInArrow(partial(_search_block, shared, k, unproven_share), _LISTS)
+        movies = model.movies.where(in_slice).selectExpr("bigint(movie_id)", "factors").toArrow()
+        shared = context.broadcast(movies.sort_by("movie_id"))
+        # Empty, not null: Spark takes quadratic time to convert a run of null arrays to Arrow.
+        seen = rated.where(in_slice).selectExpr("user_id", "bigint(movie_id)", "array() AS factors")
+        rows = users.unionByName(seen, allowMissingColumns=True)
+
+        def search_block(block: pa.Table) -> pa.Table:
+            return _lists_of(block, shared.value, rank, k, unproven_share)
+
+        return group_into_blocks(rows, "user_id", n_blocks).applyInArrow(search_block, _LISTS)
 
     if n_slices <= 1:
         best = search("true")
@@ -63,89 +64,32 @@ def best_unrated(
     return best.selectExpr("* EXCEPT (n_ratings)", f"{n_movies}L - n_ratings AS n_candidates")
 
 
-def _longest_first(movies: pa.Table, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    vectors = to_matrix(movies["factors"], rank)
-    order = np.argsort(-np.linalg.norm(vectors, axis=1))
-    return movies["movie_id"].to_numpy()[order], vectors[order]
-
-
-def _search_block(
-    movies: Broadcast, k: int, unproven_share: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _lists_of(
+    block: pa.Table, movies: pa.Table, rank: int, k: int, unproven_share: float
+) -> pa.Table:
     """The lists of a block of users, given as one row per user and one row per rated film."""
-    if not (batches := list(batches)):
-        return
-    movie_ids, movie_vectors = movies.value
-    rows = pa.Table.from_batches(batches).sort_by("user_id")
-    users, rated = (rows.filter(rows[name].is_valid()) for name in ("factors", "movie_id"))
-    rated = rated.filter(pc.is_in(rated["user_id"], users["user_id"]))
-    rated_by = rated["user_id"].to_numpy()
-    rated_movie = pc.index_in(rated["movie_id"], pa.array(movie_ids)).fill_null(-1).to_numpy()
-    for tile in users.to_batches(_USERS_PER_TILE):
-        user_ids = tile["user_id"].to_numpy()
-        theirs = slice(
-            np.searchsorted(rated_by, user_ids[0]), np.searchsorted(rated_by, user_ids[-1], "right")
-        )
-        scores, best_ids = _search_tile(
-            to_matrix(tile["factors"], movie_vectors.shape[1]),
-            (np.searchsorted(user_ids, rated_by[theirs]), rated_movie[theirs]),
-            (movie_ids, movie_vectors),
-            k,
-            unproven_share,
-        )
-        user, place = np.nonzero(scores > -np.inf)
-        yield pa.record_batch(
-            {
-                "user_id": user_ids[user],
-                "place": (place + 1).astype(np.int32),
-                "movie_id": best_ids[user, place],
-                "score": scores[user, place],
-                "n_ratings": tile["n_ratings"].take(user),
-            }
-        )
-
-
-def _search_tile(
-    users: np.ndarray,
-    rated: tuple[np.ndarray, np.ndarray],
-    movies: tuple[np.ndarray, np.ndarray],
-    k: int,
-    unproven_share: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each user's best scores and their movie ids; -inf marks a place that no film fills."""
-    (rated_by, rated_movie), (movie_ids, vectors) = rated, movies
-    best_scores = np.full((len(users), k), -np.inf)
-    best_ids = np.zeros((len(users), k), np.int64)
-    user_lengths = np.linalg.norm(users, axis=1)
-    for start in range(0, len(movie_ids), _MOVIES_PER_TILE):
-        highest_possible = user_lengths * np.linalg.norm(vectors[start]) * (1 + 1e-12)
-        searching = highest_possible >= best_scores[:, -1]
-        if searching.mean() <= unproven_share and best_scores.min() > -np.inf:
-            break
-        still_needed = searching[rated_by] & (rated_movie >= start)
-        rated_by, rated_movie = rated_by[still_needed], rated_movie[still_needed]
-        end = start + _MOVIES_PER_TILE
-        scores = users[searching] @ vectors[start:end].T
-        row_of, hidden = np.cumsum(searching) - 1, rated_movie < end
-        scores[row_of[rated_by[hidden]], rated_movie[hidden] - start] = -np.inf
-        improves = scores.max(axis=1) >= best_scores[searching, -1]
-        changed = np.flatnonzero(searching)[improves]
-        best_scores[changed], best_ids[changed] = _merge(
-            best_scores[changed], best_ids[changed], scores[improves], movie_ids[start:end]
-        )
-    return best_scores, best_ids
-
-
-def _merge(
-    best_scores: np.ndarray, best_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The lists after weighing further films, by score and then by lower id."""
-    k, rows, by_id = best_scores.shape[1], np.arange(len(scores)), np.argsort(ids)
-    scores, ids = scores.take(by_id, axis=1), ids[by_id]
-    for _ in range(min(k, len(ids))):
-        column = scores.argmax(axis=1)
-        best_scores = np.column_stack([best_scores, scores[rows, column]])
-        best_ids = np.column_stack([best_ids, ids[column]])
-        scores[rows, column] = -np.inf
-    order = np.lexsort((best_ids, -best_scores))[:, :k]
-    return np.take_along_axis(best_scores, order, 1), np.take_along_axis(best_ids, order, 1)
+    users = block.filter(block["movie_id"].is_null())
+    rated = block.select(["user_id", "movie_id"]).drop_null()
+    positions = pa.table(
+        {
+            "user": pc.index_in(rated["user_id"], users["user_id"]),
+            "movie": pc.index_in(rated["movie_id"], movies["movie_id"]),
+        }
+    ).drop_null()
+    best = top_products.search(
+        to_matrix(users["factors"], rank),
+        (positions["user"].to_numpy(), positions["movie"].to_numpy()),
+        to_matrix(movies["factors"], rank),
+        k,
+        unproven_share,
+    )
+    user, place = np.nonzero(best.scores > -np.inf)
+    return pa.table(
+        {
+            "user_id": users["user_id"].take(user),
+            "place": (place + 1).astype(np.int32),
+            "movie_id": movies["movie_id"].take(best.movies[user, place]),
+            "score": best.scores[user, place],
+            "n_ratings": users["n_ratings"].take(user),
+        }
+    )

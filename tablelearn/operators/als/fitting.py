@@ -18,6 +18,9 @@ from tablelearn.sources.scratch import materialize
 CATALOGUE_SETTING = "tablelearn.als.maxCatalogueBytes"
 _CATALOGUE_BYTES = 384 << 20
 
+# The squares of larger ratings would drown the penalty in float32, or overflow it.
+_LARGEST_SINGLE_PRECISION_RATING = 100
+
 Trainer = BlockTrainer | JoinTrainer
 
 
@@ -42,19 +45,18 @@ def open_trainer(
         "bigint(user_id)", "bigint(movie_id)", "double(rating)", f"int({part}) AS part"
     )
     max_bytes = catalogue_limit(ratings)
-    max_movies = max_bytes // max(by_blocks.bytes_per_movie(t, len(marks), method) for t in trials)
+
+    def most_movies(method: Method) -> int:
+        return max_bytes // max(by_blocks.bytes_per_movie(t, len(marks), method) for t in trials)
+
     n_parts = 1 + max(max(trial.training_parts) for trial in trials)
-    counts = ", ".join(f"count_if(part = {number})" for number in range(n_parts))
-    movies = (
-        ratings.groupBy("movie_id")
-        .agg(F.expr("count(*) AS n_ratings"), F.expr(f"array({counts}) AS counts"))
-        .limit(max_movies + 1)
-        .toArrow()
-        .sort_by("movie_id")
-    )
-    if len(movies) > max_movies:
+    movies = _count_by_movie(ratings, n_parts).limit(most_movies(method) + 1).toArrow()
+    if movies["largest"].to_numpy().max(initial=0) > _LARGEST_SINGLE_PRECISION_RATING:
+        method = replace(method, precision="float64")
+    if len(movies) > most_movies(method):
         yield JoinTrainer(ratings, method)
         return
+    movies = movies.sort_by([("n_ratings", "descending"), ("movie_id", "ascending")])
     catalogue = Catalogue(movies["movie_id"].to_numpy(), to_matrix(movies["counts"], n_parts))
     n_ratings = int(movies["n_ratings"].to_numpy().sum())
     with by_blocks.open_block_trainer(ratings, n_ratings, catalogue, method, max_bytes) as trainer:
@@ -74,3 +76,12 @@ def fold_in_users(model: FactorModel, clean: DataFrame, method: Method = Method(
     """A model of the users whom ``model`` lacks, solved from their ratings of movies it knows."""
     solved = solve_side(clean, "user_id", model.movies, model.rank, method)
     return replace(model, users=materialize(solved.join(model.users, "user_id", "left_anti")))
+
+
+def _count_by_movie(ratings: DataFrame, n_parts: int) -> DataFrame:
+    counts = ", ".join(f"count_if(part = {number})" for number in range(n_parts))
+    return ratings.groupBy("movie_id").agg(
+        F.expr("count(*) AS n_ratings"),
+        F.expr(f"array({counts}) AS counts"),
+        F.expr("max(abs(rating)) AS largest"),
+    )

@@ -53,6 +53,15 @@ def padded(vectors: np.ndarray) -> np.ndarray:
     return np.pad(vectors, ((0, 1), (0, 1)))
 
 
+def rating_terms(
+    partners: np.ndarray, ratings: np.ndarray, partner_vectors: np.ndarray
+) -> np.ndarray:
+    """For each rating, its partner's vector followed by the rating, given ``padded`` vectors."""
+    terms = partner_vectors.take(partners, axis=0)
+    terms[..., -1] = ratings
+    return terms
+
+
 def sum_positions(rank: int) -> tuple[np.ndarray, np.ndarray]:
     """Which products make up an owner's *normal sums*, which end with its rating count.
 
@@ -65,8 +74,7 @@ def sum_positions(rank: int) -> tuple[np.ndarray, np.ndarray]:
 
 def normal_sums(stack: Stack, partner_vectors: np.ndarray) -> np.ndarray:
     """The normal sums of each owner of a stack, given ``padded`` partner vectors."""
-    terms = partner_vectors.take(stack.partners, axis=0)
-    terms[:, :, -1] = stack.ratings
+    terms = rating_terms(stack.partners, stack.ratings, partner_vectors)
     # For a single rating the matrix product is an outer one, which NumPy finds faster by itself.
     product = np.multiply if terms.shape[1] == 1 else np.matmul
     products = product(terms[:, :, :-1].mT, terms).reshape(len(terms), -1)
@@ -111,8 +119,7 @@ def solve_stacks(
 
 
 def _solve_few_ratings(stack: Stack, partner_vectors: np.ndarray, method: Method) -> np.ndarray:
-    terms = partner_vectors.take(stack.partners, axis=0)
-    terms[:, :, -1] = stack.ratings
+    terms = rating_terms(stack.partners, stack.ratings, partner_vectors)
     scale = np.sqrt(method.penalty * stack.counts).astype(terms.dtype)
     terms = np.divide(terms.transpose(1, 2, 0), scale, order="C")
     free = np.ones((terms.shape[1] - 1, len(scale)), bool)

@@ -1,12 +1,11 @@
 """Rows packed into blocks of NumPy arrays, for fits that pass over the same rows many times.
 
-A block is one row of an ordinary DataFrame, with a whole array in each BINARY column. Spark
-partitions, caches and shuffles such rows like any others, and a task gets its arrays without
-converting them value by value in every pass.
+A block is one row of an ordinary DataFrame, with a whole array in each BINARY column, stored as an
+Arrow tensor. Spark partitions, caches and shuffles such rows like any others, and a task reads its
+arrays in place instead of converting them value by value in every pass.
 """
 
 import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import chain
@@ -15,13 +14,14 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from tablelearn.sources.scratch import materialize
 
 Block = dict[str, Any]
 Columns = Mapping[str, Any]
 
+# A task sends one set of sums however many blocks it has, so a pass takes few and long tasks.
 _TASKS_PER_CORE = 2
 
 # Partial sums up to this size in all are collected; larger ones are shuffled and added up first.
@@ -40,6 +40,14 @@ def block_count(n_rows: int, rows_per_block: int, multiple_of: int) -> int:
     return multiple_of * max(1, math.ceil(n_rows / (rows_per_block * multiple_of)))
 
 
+def group_into_blocks(rows: DataFrame, key: str, n_blocks: int) -> GroupedData:
+    """Rows grouped by ``block_no``, a hash of their key. Every task gets equally many blocks."""
+    spark = rows.sparkSession
+    most_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _tasks_per_pass(spark))
+    numbered = rows.selectExpr("*", f"pmod(hash({key}), {n_blocks}) AS block_no")
+    return numbered.repartitionById(min(n_blocks, most_tasks), "block_no").groupBy("block_no")
+
+
 @contextmanager
 def cached_blocks(
     rows: DataFrame, key: str, n_blocks: int, pack: Callable[[pa.Table], Block], schema: str
@@ -49,12 +57,11 @@ def cached_blocks(
     The blocks are checkpointed before they are cached, so a lost executor costs one read of them.
     """
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield _encode(pack(pa.Table.from_batches(batches)))
+    def pack_group(group: pa.Table) -> pa.Table:
+        return pa.table(_encode(pack(group)))
 
-    n_tasks = min(n_blocks, _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-    packed = materialize(rows.repartition(n_blocks, key).mapInArrow(pack_partition, schema))
+    packed = materialize(group_into_blocks(rows, key, n_blocks).applyInArrow(pack_group, schema))
+    n_tasks = min(n_blocks, _tasks_per_pass(rows.sparkSession))
     frame = packed.coalesce(n_tasks).persist()
     try:
         yield Blocks(frame, n_tasks)
@@ -89,7 +96,7 @@ def unpack_blocks(
 
 def collect_blocks(blocks: DataFrame) -> list[Block]:
     """Blocks that together have the size of a model, not of the data."""
-    return [_decode(row.asDict()) for row in blocks.collect()]
+    return list(_blocks_in(blocks.toArrow().to_batches()))
 
 
 def sum_blocks(blocks: Blocks, summarise: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
@@ -129,21 +136,31 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.astype(float).ravel())
 
 
+def _tasks_per_pass(spark: SparkSession) -> int:
+    return _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def _encode(block: Block) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            name: [pickle.dumps(cell, protocol=5) if isinstance(cell, np.ndarray) else cell]
-            for name, cell in block.items()
-        }
-    )
+    return pa.record_batch({name: _to_column(cell) for name, cell in block.items()})
+
+
+def _to_column(cell: Any) -> pa.Array:
+    if not isinstance(cell, np.ndarray):
+        return pa.array([cell])
+    tensor = pa.Tensor.from_numpy(np.ascontiguousarray(cell))
+    content = pa.allocate_buffer(pa.ipc.get_tensor_size(tensor))
+    pa.ipc.write_tensor(tensor, pa.FixedSizeBufferWriter(content))
+    offsets = pa.py_buffer(np.array([0, content.size], np.int32))
+    return pa.Array.from_buffers(pa.binary(), 1, [None, offsets, content])
 
 
-def _decode(row: Mapping[str, Any]) -> Block:
-    return {
-        name: pickle.loads(cell) if isinstance(cell, bytes | bytearray) else cell
-        for name, cell in row.items()
-    }
+def _from_cell(cell: pa.Scalar) -> Any:
+    if isinstance(cell, pa.BinaryScalar):
+        return pa.ipc.read_tensor(pa.BufferReader(cell.as_buffer())).to_numpy()
+    return cell.as_py()
 
 
-def _blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    return (_decode(row) for batch in batches for row in batch.to_pylist())
+def _blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            yield dict(zip(batch.column_names, map(_from_cell, cells)))

@@ -53,7 +53,7 @@ class Fit(NamedTuple):
 def fit_logistic(
     records: DataFrame, settings: Sequence[Setting], census: Census | None = None
 ) -> list[Fit]:
-    """One converged model per setting; none at all unless both labels occur."""
+    """One converged model of stored records per setting; none at all unless both labels occur."""
     census = census or Census.of(records)
     if not census.has_both_labels:
         return []

@@ -4,15 +4,19 @@ This is a sample sort on arrays instead of rows, because there are as many score
 there are settings. The score axis of every model is cut into ranges. Blocks send each range its
 distinct scores with their counts, the range counts the rightly ordered pairs within it, and the
 pairs across ranges follow from the ranges' totals.
+
+A fold that needs more ranges than a sample can place evenly is left to Spark's own sort.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.sql import functions as F
 
 from tablelearn.operators import roc
 from tablelearn.operators.blocks import (
@@ -27,12 +31,15 @@ from tablelearn.operators.logistic.model import LogisticModel
 from tablelearn.operators.logistic.record_blocks import RecordBlocks, fold_rows
 
 SCORES_PER_RANGE = 250_000
+_MODELS_PER_BATCH = 32
 
 # A score's range is interpolated from these quantiles of a sample's distinct scores.
 _LEVELS = np.linspace(0, 1, 1025)
+_MOST_RANGES = len(_LEVELS) // 2
 
 _TALLY = np.dtype([("score", "f8"), ("positives", "i4"), ("negatives", "i4")])
 _PIECES = "share BIGINT, range_no BIGINT, model_no BIGINT, tallies BINARY"
+_COUNTS = "model_no BIGINT, score DOUBLE, positives INT, negatives INT"
 _RANGES = "model_no BIGINT, range_no BIGINT, positives BIGINT, negatives BIGINT, won DOUBLE"
 
 
@@ -47,33 +54,53 @@ def held_out_areas(
     # A fit that has converged is the same model at every later iteration limit.
     distinct, model_nos = np.unique(np.column_stack([folds, weights]), axis=0, return_inverse=True)
     fold_size = max(records.census.inside(fold).n_records for fold in set(folds))
-    # A large fold is cut into ranges; with small folds, several models share a shuffle group.
     n_ranges = math.ceil(fold_size / scores_per_range)
-    models_per_share = max(1, scores_per_range // fold_size)
-    quantiles = _sample_quantiles(records, distinct) if n_ranges > 1 else None
-    with broadcast_value(records.blocks.frame.sparkSession, (distinct, quantiles)) as shared:
+    if n_ranges > _MOST_RANGES:
+        area_of = _areas_from_rows(records, distinct)
+    else:
+        # With small folds, several models share a shuffle group.
+        models_per_share = max(1, scores_per_range // fold_size)
+        area_of = _areas_from_arrays(records, distinct, n_ranges, models_per_share)
+    return [area_of.get(model_no) for model_no in model_nos]
+
+
+def _areas_from_arrays(
+    records: RecordBlocks, models: np.ndarray, n_ranges: int, models_per_share: int
+) -> dict[int, float]:
+    quantiles = _sample_quantiles(records, models) if n_ranges > 1 else None
+    with broadcast_value(records.blocks.frame.sparkSession, (models, quantiles)) as shared:
         cut = partial(_pieces, shared, n_ranges, models_per_share)
         ranges = (
             unpack_blocks(records.blocks.frame, cut, _PIECES)
             .groupBy("share", "range_no")
             .applyInArrow(_count_pairs, _RANGES)
         )
-        areas = roc.area_from_ranges(ranges, ["model_no"])
-        area_of = dict(areas.select("model_no", "auc").collect())
-    return [area_of.get(model_no) for model_no in model_nos]
+        return dict(roc.area_from_ranges(ranges, ["model_no"]).select("model_no", "auc").collect())
+
+
+def _areas_from_rows(records: RecordBlocks, models: np.ndarray) -> dict[int, float]:
+    def count_by_score(block: Block) -> Iterator[Columns]:
+        for model_no, tally in _tallies(models, block):
+            columns = {name: tally[name].copy() for name in _TALLY.names}
+            yield {"model_no": np.full(len(tally), model_no), **columns}
+
+    counts = (
+        unpack_blocks(records.blocks.frame, count_by_score, _COUNTS)
+        .groupBy("model_no", "score")
+        .agg(F.expr("sum(positives) AS positives"), F.expr("sum(negatives) AS negatives"))
+    )
+    areas = roc.area_from_counts(counts, "score", ["model_no"])
+    return dict(areas.select("model_no", "auc").collect())
 
 
 def _tallies(models: np.ndarray, block: Block) -> Iterator[tuple[int, np.ndarray]]:
     """Per model, its distinct scores on the block's share of its fold, ascending, with counts."""
     for fold, rows in fold_rows(block):
-        model_nos = np.flatnonzero(models[:, 0] == fold)
-        labels = block["labels"][rows]
-        # Term by term, unlike a matrix product, so that equal features give exactly equal scores.
-        scores = np.zeros((len(model_nos), len(labels)))
-        for weights, feature in zip(models[model_nos, 1:].T, block["design"][rows].T):
-            scores += np.outer(weights, feature)
-        for model_no, model_scores in zip(model_nos, scores):
-            distinct, position = np.unique(model_scores, return_inverse=True)
+        labels, features = block["labels"][rows], block["design"][rows, :-1].T.copy()
+        for model_no in np.flatnonzero(models[:, 0] == fold):
+            # Term by term, unlike a matrix product, so that equal features give equal scores.
+            scores = sum(map(np.multiply, models[model_no, 1:], features))
+            distinct, position = np.unique(scores, return_inverse=True)
             tally = np.empty(len(distinct), _TALLY)
             tally["score"] = distinct
             tally["positives"] = np.bincount(position, labels)
@@ -98,17 +125,17 @@ def _pieces(
     shared: Broadcast, n_ranges: int, models_per_share: int, block: Block
 ) -> Iterator[Columns]:
     models, quantiles = shared.value
-    pieces = []
-    for model_no, tally in _tallies(models, block):
-        range_nos, starts = [0], [0]
-        if n_ranges > 1:
-            levels = np.interp(tally["score"], quantiles[model_no], _LEVELS)
-            range_nos, starts = np.unique((levels * n_ranges).astype(int), return_index=True)
-        pieces += [
-            (model_no // models_per_share, range_no, model_no, piece.tobytes())
-            for range_no, piece in zip(range_nos, np.split(tally, starts[1:]))
-        ]
-    if pieces:
+    for some_models in batched(_tallies(models, block), _MODELS_PER_BATCH):
+        pieces = []
+        for model_no, tally in some_models:
+            range_nos, starts = [0], [0]
+            if n_ranges > 1:
+                levels = np.interp(tally["score"], quantiles[model_no], _LEVELS)
+                range_nos, starts = np.unique((levels * n_ranges).astype(int), return_index=True)
+            pieces += [
+                (model_no // models_per_share, range_no, model_no, piece.tobytes())
+                for range_no, piece in zip(range_nos, np.split(tally, starts[1:]))
+            ]
         yield dict(zip(["share", "range_no", "model_no", "tallies"], map(list, zip(*pieces))))
 
 

@@ -52,7 +52,8 @@ class _Outcome(NamedTuple):
 def search_by_folds(records: DataFrame, grid: Grid = Grid()) -> Search:
     """Cross-validate every setting on records with a ``fold``, and pick the highest mean area.
 
-    A fold counts if both labels occur inside it and outside it.
+    A fold counts if both labels occur inside it and outside it. The records are read twice, so
+    pass stored ones.
     """
     census = Census.of(records)
     folds = census.usable_folds()

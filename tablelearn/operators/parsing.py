@@ -75,9 +75,9 @@ def parse_rating_lines(
     parsed = _compute_once(
         lines.selectExpr("*", f"{text.fields('line_text', delimiter)} AS pieces"),
         n_fields="size(pieces)",
-        user_id=text.integer(text.field("pieces", 0)),
-        movie_id=text.integer(text.field("pieces", 1)),
-        rating=text.number(text.field("pieces", 2)),
+        user_id=text.integer("get(pieces, 0)"),
+        movie_id=text.integer("get(pieces, 1)"),
+        rating=text.number("get(pieces, 2)"),
     )
     reason = first_fault(
         {
@@ -101,7 +101,7 @@ def parse_movie_lines(lines: DataFrame, delimiter: str = FIELD_DELIMITER) -> Che
     parsed = _compute_once(
         lines.selectExpr("*", f"{text.fields('line_text', delimiter)} AS pieces"),
         n_fields="size(pieces)",
-        movie_id=text.integer(text.field("pieces", 0)),
+        movie_id=text.integer("get(pieces, 0)"),
         title=text.field("pieces", 1),
         genre=text.field("pieces", 2),
     )

@@ -9,6 +9,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.functions.numeric import entries
 from tablelearn.operators.lookup import join_lookup
 from tablelearn.sources.scratch import materialize
 
@@ -104,13 +105,22 @@ def count_in_bins(
     )
 
 
-def correlate(pairs: DataFrame, group_by: Sequence[str], count_as: str) -> DataFrame:
-    """Pearson's ``correlation`` of ``x`` and ``y``; null where one of them is constant."""
-    coefficient = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    return pairs.groupBy(*group_by).agg(
-        F.expr(f"count(*) AS {count_as}"),
-        F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {coefficient}, NULL) AS correlation"),
-    )
+def correlate(
+    rows: DataFrame, names: Sequence[str], group_by: Sequence[str], count_as: str
+) -> DataFrame:
+    """Pearson's ``correlation`` of every two entries of ``features``, by ``x_name`` and ``y_name``.
+
+    It is null where one of the two is constant.
+    """
+    cells = [
+        f"""struct('{x_name}' AS x_name, '{y_name}' AS y_name, count(*) AS {count_as},
+                   if(min({x}) < max({x}) AND min({y}) < max({y}),
+                      try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})),
+                      NULL) AS correlation)"""
+        for (x_name, x), (y_name, y) in combinations(zip(names, entries("features", len(names))), 2)
+    ]
+    by_group = rows.groupBy(*group_by).agg(F.expr(f"array({', '.join(cells)}) AS cells"))
+    return by_group.selectExpr(*group_by, "inline(cells)")
 
 
 def density_curves(values: DataFrame, group_by: Sequence[str], n_points: int = 200) -> DataFrame:

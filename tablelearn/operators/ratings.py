@@ -13,7 +13,7 @@ from tablelearn.functions.numeric import is_finite
 from tablelearn.operators.lookup import join_lookup
 from tablelearn.operators.parsing import Checked, first_fault
 from tablelearn.operators.splitting import hash_folds, hash_split, split_names
-from tablelearn.sources.scratch import materialize
+from tablelearn.sources.scratch import materialize, store
 
 PAIR = ["user_id", "movie_id"]
 
@@ -121,7 +121,7 @@ def split_coverage(split: DataFrame) -> DataFrame:
 
     Users are settled by grouping, so only the movies need a lookup.
     """
-    split = materialize(split.select(*PAIR, "split_name"))
+    split = store(split.select(*PAIR, "split_name"))
     movies = materialize(_counts_per_split(split, "movie_id", n="true"))
     marked = join_lookup(split, movies.selectExpr("movie_id", "known AS movie_known"), "movie_id")
     users = _counts_per_split(marked, "user_id", warm="movie_known", cold="NOT movie_known")
@@ -146,7 +146,7 @@ def split_coverage(split: DataFrame) -> DataFrame:
 
 def mark_known(pairs: DataFrame, clean: DataFrame) -> DataFrame:
     """Say of each pair whether its user, its movie and the pair itself have a clean rating."""
-    rated = materialize(clean.select(*PAIR))
+    rated = store(clean.select(*PAIR))
     marked = pairs
     for key, flag in [("movie_id", "movie_known"), ("user_id", "user_known")]:
         known = materialize(rated.select(key).distinct()).withColumn(flag, F.lit(True))

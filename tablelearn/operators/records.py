@@ -38,6 +38,7 @@ def shared_records(train: DataFrame, test: DataFrame) -> DataFrame:
     Both sides are first counted by feature vector, so copies never multiply, and only the few
     vectors that both sides have are joined back to the test records.
     """
+    test = materialize(test.select("line_id", "label", "features"))
     sides = train.select("features", "label").unionByName(
         test.select("features"), allowMissingColumns=True
     )

@@ -21,14 +21,17 @@ ESTIMATE_ERROR = 2 * (0.5 / _N_QUANTILES + 1 / _SKETCH_ACCURACY)
 
 
 def exact_area(scored: DataFrame, score: str, group_by: Sequence[str] = ()) -> DataFrame:
-    """``n_positives``, ``n_negatives`` and ``auc`` per group; null unless both labels occur.
+    """``n_positives``, ``n_negatives`` and ``auc`` per group; null unless both labels occur."""
+    return area_from_counts(_count_by_score(scored, score, group_by), score, group_by)
 
-    The distinct scores are cut into ranges, which are reduced to one row each in parallel.
+
+def area_from_counts(counts: DataFrame, score: str, group_by: Sequence[str]) -> DataFrame:
+    """The area from the ``positives`` and ``negatives`` of each distinct score.
+
+    The scores are cut into ranges, which are reduced to one row each in parallel.
     """
-    ties = (
-        _count_by_score(scored, score, group_by)
-        .repartitionByRange(*group_by, score)
-        .selectExpr("*", "spark_partition_id() AS range_no", "0.5D * positives * negatives AS won")
+    ties = counts.repartitionByRange(*group_by, score).selectExpr(
+        "*", "spark_partition_id() AS range_no", "0.5D * positives * negatives AS won"
     )
     return area_from_ranges(_concatenate(ties, [*group_by, "range_no"], score), group_by)
 

@@ -85,8 +85,7 @@ def flower_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two measurements by species, and overall under the species ''."""
     flowers = read_valid(spark, data_dir)
     twice = flowers.selectExpr("features", "explode(array(species, '')) AS species")
-    pairs = profiling.by_name_pair(twice, MEASURES, ["species"])
-    return profiling.correlate(pairs, _BY_MEASURE_PAIR, "n_flowers")
+    return profiling.correlate(twice, MEASURES, ["species"], "n_flowers")
 
 
 def flower_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:

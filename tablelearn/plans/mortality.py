@@ -14,6 +14,7 @@ from tablelearn.operators.logistic.tuning import Grid, search_by_folds
 from tablelearn.plans.icu import SOURCES, TEST, TRAIN, load_records, read_both, read_records
 from tablelearn.plans.outputs import Outputs
 from tablelearn.sources.inputs import input_path, read_input, read_lines
+from tablelearn.sources.scratch import materialize
 from tablelearn.sources.tables import small_table
 
 __all__ = [
@@ -98,7 +99,7 @@ def run_training(
 
 def logistic_ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One converged model of the training file with a small squared penalty."""
-    train = read_records(spark, data_dir, TRAIN)
+    train = materialize(read_records(spark, data_dir, TRAIN))
     census = Census.of(train)
     counts = {"n_records": census.n_records, "n_positives": census.n_positives}
     rows = (
@@ -112,7 +113,7 @@ def logistic_ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converged models for the sixteen penalties of the grid, showing what each one keeps."""
     settings = Grid(fit_intercepts=[True]).settings()
-    fits = fit_logistic(read_records(spark, data_dir, TRAIN), settings)
+    fits = fit_logistic(materialize(read_records(spark, data_dir, TRAIN)), settings)
     rows = (
         {
             "setting_no": setting_no,
@@ -133,7 +134,8 @@ def logistic_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean area under ROC of 128 settings in ten-fold cross-validation."""
-    return search_by_folds(records.fold_records(read_records(spark, data_dir, TRAIN))).report
+    folded = materialize(records.fold_records(read_records(spark, data_dir, TRAIN)))
+    return search_by_folds(folded).report
 
 
 def mortality_model_save_load(

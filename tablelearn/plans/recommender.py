@@ -19,7 +19,7 @@ from tablelearn.plans import factors
 from tablelearn.plans.outputs import Outputs
 from tablelearn.plans.rating_files import PARSERS
 from tablelearn.sources.inputs import input_path, read_input, read_lines
-from tablelearn.sources.scratch import materialize
+from tablelearn.sources.scratch import store
 
 __all__ = ["recommender_holdout_job", "recommender_cv_job", "recommend_from_tables"]
 
@@ -96,10 +96,16 @@ def run_recommender(
         lambda: load("movie_lines", movies_path),
     )
     split = outputs.write("splits", ratings.split_ratings(ratings.clean_ratings(rated)))
-    counts = outputs.report("counts", _count_split(split)).first().asDict()
-    with search(split) as searched:
-        outputs.report("settings", searched.report)
-        winner = searched.fit_winner()
+
+    def tune() -> tuning.Winner:
+        with search(split) as searched:
+            outputs.report("settings", searched.report)
+            return searched.fit_winner()
+
+    def count() -> dict:
+        return outputs.report("counts", _count_split(split)).first().asDict()
+
+    winner, counts = run_together(spark, tune, count)
     lists, figures = _deliver(winner, personal, titles.latest_titles(movies), k, outputs)
     return Recommended(lists, counts | figures)
 
@@ -126,7 +132,7 @@ def run_recommender_on_tables(
         return table.select(*(table[(columns or {}).get(name, name)].alias(name) for name in names))
 
     rated, personal = (pick(table, *ratings.PAIR, "rating") for table in (rated, personal))
-    split = materialize(ratings.split_ratings(ratings.clean_ratings(rated)))
+    split = store(ratings.split_ratings(ratings.clean_ratings(rated)))
     winner = tuning.fit_and_test(split, rank, iterations, Method(nonnegative=True))
     movie_titles = titles.smallest_titles(pick(movies, "movie_id", "title"))
     return _deliver(winner, personal, movie_titles, k, outputs)
@@ -176,17 +182,20 @@ def _recommend(
     """Store the best of each user's unrated films, and report how many could be scored."""
     candidates = outputs.write("candidates", model.score(ratings.unrated_pairs(personal)))
     coverage = candidates.selectExpr("count(*) AS n_requested", "count(score) AS n_scored")
-    outputs.report("candidates", coverage)
     scored = candidates.where("score IS NOT NULL")
     # Counted apart from the ranking, so that both are reduced before a long list is shuffled.
     sizes = scored.groupBy("user_id").count().withColumnRenamed("count", "n_candidates")
-    best = titles.best_per_user(scored, k).join(sizes, "user_id")
-    return outputs.write(
-        "recommendations",
-        titles.with_titles(best, movie_titles)
+    best = (
+        titles.with_titles(titles.best_per_user(scored, k).join(sizes, "user_id"), movie_titles)
         .select("user_id", "place", "movie_id", "title", "score", "n_candidates")
-        .sortWithinPartitions("user_id", "place"),
+        .sortWithinPartitions("user_id", "place")
+    )
+    lists, _ = run_together(
+        personal.sparkSession,
+        lambda: outputs.write("recommendations", best),
+        lambda: outputs.report("candidates", coverage),
     )
+    return lists
 
 
 def _with_figures(result: Recommended, schema: str, keep: Sequence[str] = ()) -> DataFrame:

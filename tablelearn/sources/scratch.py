@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tablelearn-")
     if in_use is None or urlparse(folder).path not in in_use:
@@ -34,3 +34,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and continue from a reliable checkpoint of it."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table in the shared folder.
+
+    That pays for many narrow rows that are read several times: a reader skips the columns it does
+    not need, and decodes the others in batches instead of row by row.
+    """
+    path = new_folder(frame.sparkSession, "stored")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

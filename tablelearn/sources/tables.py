@@ -31,11 +31,11 @@ class Table:
             raise FileNotFoundError(f"{self._versions.path} holds no complete table")
         return child(self._versions.path, version)
 
-    def write(self, frame: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
-        """Replace the content and return the stored rows. Options go to the Parquet writer."""
+    def write(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the content and return the stored rows."""
         version = self._versions.reserve()
         path = child(self._versions.path, version)
-        writer = frame.write.options(**options, **_MARK_COMPLETION)
+        writer = frame.write.options(**_MARK_COMPLETION)
         writer.parquet(path, partitionBy=list(partition_by) or None)
         self._versions.written(version)
         return _read_parquet(self._spark, [path], frame.schema)

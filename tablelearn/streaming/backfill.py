@@ -1,8 +1,7 @@
 """Stored tables as streams, to run a streaming job over what arrived before it was started."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tablelearn.sources import schemas
 from tablelearn.sources.files import child
@@ -14,29 +13,33 @@ _BYTES_PER_CORE = 256 << 20
 _FILES_PER_CORE = 8
 
 
+def file_stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that works through any backlog of files in batches of bounded size."""
+    batch_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table of a data folder as a stream, read where it lies."""
-    reader = spark.readStream.schema(schemas.INPUT_TABLES[name])
-    batch_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(_pattern(data_dir, name))
+    return file_stream_reader(spark, schemas.INPUT_TABLES[name]).parquet(_pattern(data_dir, name))
 
 
 def stream_in_batches(
     spark: SparkSession, data_dir: str, name: str, n_batches: int, folder: str
 ) -> DataFrame:
-    """An input table as a stream of at least so many batches, if it has that many rows.
+    """An input table as a stream of at least so many batches, unless it has hardly any rows.
 
-    A stream takes whole files, so a table of too few files is first copied to more in ``folder``.
-    A later call finds them there and reads the same files.
+    A stream takes whole files, so a table of too few files is first copied to more in ``folder``,
+    one for each batch and core. A later call finds them there and reads the same files.
     """
     table, path = read_input(spark, data_dir, name), _pattern(data_dir, name)
+    n_cores = spark.sparkContext.defaultParallelism
     copy = Table(spark, folder)
     if not copy.exists() and len(table.inputFiles()) < n_batches:
-        copy.write(table, maxRecordsPerFile=max(1, math.ceil(table.count() / n_batches)))
+        copy.write(table.repartition(n_batches * n_cores))
     if copy.exists():
         table, path = copy.read(table.schema), copy.location()
-    most_files = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    batch_files = min(most_files, max(1, len(table.inputFiles()) // n_batches))
+    batch_files = min(_FILES_PER_CORE * n_cores, max(1, len(table.inputFiles()) // n_batches))
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", batch_files).parquet(path)
 

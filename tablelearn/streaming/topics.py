@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelearn.sources import schemas
 from tablelearn.sources.files import Folder, child
 from tablelearn.sources.tables import BatchTable
+from tablelearn.streaming.backfill import file_stream_reader
+
+# A Kafka partition with more new messages than this is read by several tasks, and a batch takes no
+# more than this per core.
+_MESSAGES_PER_TASK = 500_000
 
 
 class Delivery(NamedTuple):
@@ -42,8 +47,9 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, headers: Sequence[str] = ()) -> DataFrame:
         """The messages as a stream."""
-        records = spark.readStream.format("kafka").options(**self.read_options()).load()
-        return from_kafka_records(records, headers)
+        batch_size = _MESSAGES_PER_TASK * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_size)
+        return from_kafka_records(reader.options(**self.read_options()).load(), headers)
 
     def write_options(self) -> dict[str, str]:
         """The options of Spark's Kafka sink."""
@@ -57,6 +63,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
         }
         return own | dict(self.options)
 
@@ -89,7 +96,7 @@ class FolderTopic:
     def stream(self, spark: SparkSession, headers: Sequence[str] = ()) -> DataFrame:
         """The messages as a stream, which may start before the first delivery."""
         Folder(spark, self.path).make()
-        reader = spark.readStream.schema(_message_schema(headers))
+        reader = file_stream_reader(spark, _message_schema(headers))
         return reader.parquet(str(self.path), recursiveFileLookup=True)
 
     def delivered(self, spark: SparkSession, headers: Sequence[str] = ()) -> DataFrame:

@@ -30,9 +30,9 @@ def test_recommend(run, tmp_path, capsys):
     ratings = (f"{user}::{movie}::{movie}" for user in range(30) for movie in range(1, 5))
     (tmp_path / "ratings.txt").write_text("\n".join(ratings))
     (tmp_path / "mine.txt").write_text("3::1::0\n3::4::0\n3::2::5\n")
-    (tmp_path / "movies.dat").write_text("1::Dull::Drama\n4::Splendid::Drama\n")
+    (tmp_path / "titles.txt").write_text("1::Dull::Drama\n4::Splendid::Drama\n")
     run(
-        "recommend --ratings ~/ratings.txt --personal ~/mine.txt --movies ~/movies.dat "
+        "recommend --ratings ~/ratings.txt --personal ~/mine.txt --movies ~/titles.txt "
         "--output ~/out --search folds --ranks 2 --iterations 1 2 --top 1"
     )
     printed = capsys.readouterr().out

@@ -61,15 +61,43 @@ def test_fixed_start_vectors_equal_plain_alternation(spark, data_dir):
     assert_same_rows(found, as_table(fixed_model(clean), clean))
 
 
-def test_many_blocks_per_task_and_shuffled_sums_change_nothing(spark, odd_dir, monkeypatch):
+@pytest.mark.parametrize("sums_spared", [0, 3, 16], ids=["all popular", "mixed", "mostly rare"])
+def test_many_blocks_per_task_and_many_shards_change_nothing(
+    spark, odd_dir, monkeypatch, sums_spared
+):
     monkeypatch.setattr(by_blocks, "_RATINGS_PER_BLOCK", 8)
-    monkeypatch.setattr(by_blocks, "COLLECTED_BYTES", 12_000)
+    monkeypatch.setattr(by_blocks, "_LEAST_SHARD_BYTES", 1_000)
+    monkeypatch.setattr(by_blocks, "_MOST_SUMS_SPARED", sums_spared)
     clean = clean_of(odd_dir)
     ratings = spark.createDataFrame(run_sql(ratings_sql.CLEAN_RATINGS, odd_dir))
     model = fit_factors(ratings, 4, 2, Method(start=fixed_start))
     assert_same_rows(model.vectors(), as_table(fixed_model(clean, 2), clean))
 
 
+def test_ratings_too_large_for_single_precision_are_all_scored(spark, odd_dir):
+    split = spark.createDataFrame(run_sql(ratings_sql.SPLIT_RATINGS, odd_dir))
+    absurd = split.withColumn("rating", split.rating * 1e30)
+    with tuning.search_on_validation(absurd, ranks=[3], iterations=[2]) as search:
+        (found,) = search.report.collect()
+    train, validation, _ = splits_of(odd_dir)
+    scorable = validation.user_id.isin(train.user_id) & validation.movie_id.isin(train.movie_id)
+    assert found.n_scored == scorable.sum()
+    assert np.isfinite(found.validation_mae)
+
+
+def test_a_fit_goes_on_from_its_checkpoint_when_the_cache_is_lost(spark, odd_dir, monkeypatch):
+    collect_blocks = by_blocks.collect_blocks
+
+    def collect_after_a_loss(blocks):
+        spark.catalog.clearCache()
+        return collect_blocks(blocks)
+
+    monkeypatch.setattr(by_blocks, "collect_blocks", collect_after_a_loss)
+    clean = clean_of(odd_dir)
+    found = factors.als_fixed_start_factors(spark, odd_dir)
+    assert_same_rows(found, as_table(fixed_model(clean), clean))
+
+
 def test_a_catalogue_too_large_to_broadcast_is_fitted_by_joins(spark, odd_dir, configure):
     configure(CATALOGUE_SETTING, 100)
     configure(BROADCAST_SETTING, 0)

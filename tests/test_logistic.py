@@ -8,9 +8,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
 from tablelearn.operators import blocks
+from tablelearn.operators.logistic import fold_auc
 from tablelearn.operators.logistic.census import Census
 from tablelearn.operators.logistic.fitting import Setting, fit_logistic
-from tablelearn.operators.logistic.fold_auc import held_out_areas
 from tablelearn.operators.logistic.model import LogisticModel
 from tablelearn.operators.logistic.record_blocks import open_records
 from tablelearn.operators.records import SharedRecordsError
@@ -111,15 +111,19 @@ def test_cross_validation_equals_separate_fits(spark, data_dir):
             assert row.cv_auc == pytest.approx(np.mean(areas), abs=2e-5)
 
 
-@pytest.mark.parametrize("scores_per_range", [3, 1_000])
-def test_held_out_areas_are_exact_however_the_scores_are_cut(spark, odd_dir, scores_per_range):
+@pytest.mark.parametrize(("scores_per_range", "as_rows"), [(3, False), (1_000, False), (3, True)])
+def test_held_out_areas_are_exact_however_the_scores_are_cut(
+    spark, odd_dir, monkeypatch, scores_per_range, as_rows
+):
+    if as_rows:
+        monkeypatch.setattr(fold_auc, "_MOST_RANGES", 1)
     features, labels, folds = arrays_of(TRAIN, odd_dir)
     records = spark.createDataFrame(run_sql(TRAIN, odd_dir))
     census = Census.of(records)
     models = [LogisticModel(0, row[-1]) for row in odd_tables.TABLES["mortality_models"]]
     cases = list(product(models, census.usable_folds()))
     with open_records(records, census) as packed:
-        found = held_out_areas(packed, *zip(*cases), scores_per_range)
+        found = fold_auc.held_out_areas(packed, *zip(*cases), scores_per_range)
     for area, (model, fold) in zip(found, cases, strict=True):
         scores = brute_force.margins(features[folds == fold], 0, model.coefficients)
         assert area == pytest.approx(brute_force.area(labels[folds == fold], scores))

@@ -34,6 +34,20 @@ def test_number_fields(spark):
     assert rows_of(accepted.select("line_id", "rating")) == numbers_by_position()
 
 
+def test_only_ascii_white_space_may_pad_a_field(spark):
+    pads = [chr(code) for code in [*range(0x21), 0x7F, 0x85, 0xA0, 0x2028]]
+    templates = ["{0}1::2::3", "1::2{0}::3", "1::2::{0}3{0}"]
+    texts = [template.format(pad) for pad, template in product(pads, templates)]
+    accepted = parsing.parse_rating_lines(frame_of(spark, enumerate(texts), LINES)).accepted
+    wanted = [(i, 1, 2, 3) for i in range(len(texts)) if pads[i // 3] in " \t\r\n\v\f"]
+    assert rows_of(accepted) == wanted
+
+
+def test_white_space_may_not_split_a_field(spark):
+    texts = ["1 1::2::3", "1::- 2::3", "1::2::3 .5", "1::2::1e 1", " ::2::3", "1::2:: "]
+    assert parsing.parse_rating_lines(frame_of(spark, enumerate(texts), LINES)).accepted.isEmpty()
+
+
 def test_training_and_scoring_read_numbers_alike(spark):
     lines = lines_of(spark, "1\t{}")
     records = parsing.parse_records(lines, n_features=1)

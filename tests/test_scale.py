@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.operators import ordering
+from tablelearn.operators.blocks import group_into_blocks
 from tablelearn.operators.lookup import BROADCAST_SETTING, collect_bounded, join_lookup
 from tablelearn.operators.parsing import parse_records
 from tablelearn.plans import (
@@ -84,6 +85,18 @@ def test_cleaning_and_splitting_read_three_columns_and_shuffle_once(spark, odd_d
     assert "PushedFilters: [IsNotNull(" in plan
 
 
+def test_a_filter_on_the_split_hashes_each_row_once(spark, odd_dir):
+    test = ratings.read_split(spark, odd_dir).where("split_name = 'test'").drop("split_name")
+    assert str(test._jdf.queryExecution().optimizedPlan()).count("md5(") == 1
+
+
+def test_blocks_are_grouped_by_one_shuffle_however_many_they_are(spark):
+    sizes = group_into_blocks(spark.range(100_000), "id", 1_000).count()
+    assert plan_of(sizes).count("Exchange") == 1
+    assert [block_no for block_no, _ in rows_of(sizes)] == list(range(1_000))
+    assert sizes.rdd.getNumPartitions() < 1_000
+
+
 def test_a_line_is_cut_into_tokens_once(spark, odd_dir):
     records = parse_records(read_input(spark, odd_dir, icu.TRAIN)).accepted
     assert plan_of(records).count("regexp_extract_all") == 1

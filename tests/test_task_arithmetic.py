@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tablelearn.operators.als import least_squares
+from tablelearn.operators.als import least_squares, top_products
 from tablelearn.operators.als.settings import Method, seeded_start
 from tablelearn.operators.logistic import newton
 from tablelearn.operators.network import layers
@@ -55,6 +55,26 @@ def test_a_fit_without_penalty_is_refused():
         Method(penalty=0)
 
 
+@pytest.mark.parametrize("k", [1, 5, 40])
+@pytest.mark.parametrize("kind", ["tied", "any direction", "one direction", "opposed"])
+def test_bounded_search_equals_sorting_all_scores(monkeypatch, kind, k):
+    monkeypatch.setattr(top_products, "_USERS_PER_CONE", 20)
+    monkeypatch.setattr(top_products, "_MOVIES_PER_PRODUCT", 16)
+    random = np.random.default_rng(k)
+    users, movies = {
+        "tied": random.integers(-1, 2, (2, 300, 3)) / 2,
+        "any direction": random.normal(0, 1, (2, 300, 3)),
+        "one direction": random.normal(1, 0.1, (2, 300, 3)),
+        "opposed": random.normal([[[1]], [[-1]]], 0.1, (2, 300, 3)),
+    }[kind]
+    is_rated = random.random((300, 300)) < np.linspace(0, 1, 300)[:, None]
+    scores = np.where(is_rated, -np.inf, users @ movies.T)
+    wanted = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    found = top_products.search(users, np.nonzero(is_rated), movies, k)
+    assert found.scores == pytest.approx(np.take_along_axis(scores, wanted, 1))
+    assert (found.movies == wanted)[found.scores > -np.inf].all()
+
+
 def slopes(function, point, step=1e-6):
     steps = step * np.eye(point.size).reshape(-1, *point.shape)
     return np.array([(function(point + s) - function(point - s)) / (2 * step) for s in steps])
