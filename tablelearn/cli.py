@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.operators.als import tuning
+from tablelearn.operators.records import SharedRecordsError
 from tablelearn.operators.titles import LIST_LENGTH
 from tablelearn.plans import (
     baseline,
@@ -57,7 +58,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tablelearn").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"tablelearn {options.command}")
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
-    result = options.run(spark, options)
+    try:
+        result = options.run(spark, options)
+    except (FileNotFoundError, FileExistsError, SharedRecordsError) as refusal:
+        raise SystemExit(f"tablelearn: error: {refusal}") from None
     if result is not None:
         result.show(options.rows, truncate=60)
 
@@ -70,6 +74,12 @@ def recommend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return result.lists.orderBy("user_id", "place")
 
 
+def suggest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the best unrated films of new personal lists with a saved factor model."""
+    paths = options.model, options.personal, options.movies, options.output
+    return recommender.run_saved_recommender(spark, *paths, options.top).orderBy("user_id", "place")
+
+
 def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Tune a logistic mortality model by cross-validation, save it and test it."""
     paths = options.train, options.test, options.output, options.model
@@ -103,6 +113,11 @@ def classify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return flower_net.run_flower_classifier(spark, options.flowers, options.output, options.model)
 
 
+def identify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Name the species of new flowers with a saved net."""
+    return flower_net.run_saved_classifier(spark, options.flowers, options.model, options.output)
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a named query on a data folder."""
     function = QUERIES[options.name]
@@ -119,6 +134,12 @@ def _topic(options: argparse.Namespace) -> Topic:
     return KafkaTopic(options.brokers, options.topic)
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
+    return int(text)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -142,19 +163,20 @@ def _parser() -> argparse.ArgumentParser:
         return own.add_argument
 
     output, topic = "the folder for results and progress", "a Kafka topic or a folder"
-    labelled = "lines of a label and 21 biosignals"
-
-    add = command(
-        recommend,
-        ratings="lines of user::movie::rating",
-        personal="lines of user::movie::rating, where 0 marks a film to consider",
-        movies="lines of movie::title::genre",
-        output=output,
-    )
+    labelled, model = "lines of a label and 21 biosignals", "the folder of a saved model"
+    films = {
+        "personal": "lines of user::movie::rating, where 0 marks a film to consider",
+        "movies": "lines of movie::title::genre",
+    }
+
+    add = command(recommend, ratings="lines of user::movie::rating", **films, output=output)
     add("--search", choices=_SEARCHES, default="validation", help="how settings are compared")
-    add("--ranks", type=int, nargs="+", default=tuning.RANKS)
-    add("--iterations", type=int, nargs="+", default=tuning.ITERATIONS)
-    add("--top", type=int, default=LIST_LENGTH, help="films per user")
+    add("--ranks", type=_count, nargs="+", default=tuning.RANKS)
+    add("--iterations", type=_count, nargs="+", default=tuning.ITERATIONS)
+    add("--top", type=_count, default=LIST_LENGTH, help="films per user")
+
+    add = command(suggest, model=model, **films, output=output)
+    add("--top", type=_count, default=LIST_LENGTH, help="films per user")
 
     add = command(train, train=labelled, test=labelled, output=output)
     add("--model", help="the model's folder, if not below the output")
@@ -165,10 +187,10 @@ def _parser() -> argparse.ArgumentParser:
     add = command(replay, lines=labelled, topic=topic, output=output)
     add("--seconds-per-message", type=int, default=Pace.seconds_per_message)
     add("--speedup", type=float, default=Pace.speedup)
-    add("--batch-size", type=int, default=Pace.messages_per_batch)
+    add("--batch-size", type=_count, default=Pace.messages_per_batch)
     add("--seconds", type=float, default=math.inf, help="stop after this time")
 
-    add = command(score, topic=topic, model="the folder of a saved model", output=output)
+    add = command(score, topic=topic, model=model, output=output)
     add("--interval", type=float, default=Schedule.interval_seconds, help="seconds per batch")
     add("--seconds", type=float, default=Schedule.run_seconds, help="stop after this time")
     add("--catch-up", action="store_true", help="score what has arrived, then stop")
@@ -177,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     add = command(classify, flowers="lines of four measurements and a species", output=output)
     add("--model", help="the net's folder, if not below the output")
 
+    command(identify, flowers="lines of four measurements", model=model, output=output)
+
     add = command(query, data="the folder of the input tables")
     add("name", choices=QUERIES, metavar="NAME", help="one of those that the list command prints")
     add("--output", help="the folder for the result and all that the query stores")

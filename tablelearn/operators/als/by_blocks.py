@@ -38,6 +38,9 @@ from tablelearn.sources.scratch import materialize
 
 _RATINGS_PER_BLOCK = 1_000_000
 
+# With fewer ratings than this, counted once per trial, a task takes longer to start than to run.
+_LEAST_WORK_PER_TASK = 120_000
+
 # A task's sums are cut into no more shards than leave each about this large.
 _LEAST_SHARD_BYTES = 128 << 10
 
@@ -46,10 +49,14 @@ _MOST_SUMS_SPARED = 8
 
 
 class Catalogue(NamedTuple):
-    """The rated movies, the most rated first, and their rating counts with one column per part."""
+    """The rated movies, the most rated first, and their rating counts with one column per part.
+
+    ``n_ratings`` also counts the parts that no trial is fitted to, which may have no column.
+    """
 
     movie_ids: np.ndarray
     counts: np.ndarray
+    n_ratings: int
 
 
 def bytes_per_movie(trial: Trial, n_marks: int, method: Method) -> int:
@@ -152,11 +159,12 @@ class BlockTrainer:
 
 @contextmanager
 def open_block_trainer(
-    ratings: DataFrame, n_ratings: int, catalogue: Catalogue, method: Method, max_bytes: int
+    ratings: DataFrame, catalogue: Catalogue, n_trials: int, method: Method, max_bytes: int
 ) -> Iterator[BlockTrainer]:
     """Pack the ratings into blocks, which stay cached while the trainer is open."""
     n_cores = ratings.sparkSession.sparkContext.defaultParallelism
-    n_blocks = block_count(n_ratings, _RATINGS_PER_BLOCK, n_cores)
+    n_busy = max(2, min(n_cores, math.ceil(catalogue.n_ratings * n_trials / _LEAST_WORK_PER_TASK)))
+    n_blocks = block_count(catalogue.n_ratings, _RATINGS_PER_BLOCK, n_busy)
     pack = partial(block_tasks.pack_ratings, catalogue.movie_ids)
     with cached_blocks(ratings, "user_id", n_blocks, pack, block_tasks.RATING_BLOCKS) as blocks:
         yield BlockTrainer(blocks, catalogue, method, max_bytes)

@@ -7,8 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.operators.als import by_blocks
-from tablelearn.operators.als.by_blocks import BlockTrainer, Catalogue
+from tablelearn.operators.als.by_blocks import (
+    BlockTrainer,
+    Catalogue,
+    bytes_per_movie,
+    open_block_trainer,
+)
 from tablelearn.operators.als.by_joins import JoinTrainer, solve_side
 from tablelearn.operators.als.model import FactorModel
 from tablelearn.operators.als.settings import Method, Trial
@@ -47,7 +51,7 @@ def open_trainer(
     max_bytes = catalogue_limit(ratings)
 
     def most_movies(method: Method) -> int:
-        return max_bytes // max(by_blocks.bytes_per_movie(t, len(marks), method) for t in trials)
+        return max_bytes // max(bytes_per_movie(trial, len(marks), method) for trial in trials)
 
     n_parts = 1 + max(max(trial.training_parts) for trial in trials)
     movies = _count_by_movie(ratings, n_parts).limit(most_movies(method) + 1).toArrow()
@@ -57,9 +61,12 @@ def open_trainer(
         yield JoinTrainer(ratings, method)
         return
     movies = movies.sort_by([("n_ratings", "descending"), ("movie_id", "ascending")])
-    catalogue = Catalogue(movies["movie_id"].to_numpy(), to_matrix(movies["counts"], n_parts))
-    n_ratings = int(movies["n_ratings"].to_numpy().sum())
-    with by_blocks.open_block_trainer(ratings, n_ratings, catalogue, method, max_bytes) as trainer:
+    catalogue = Catalogue(
+        movies["movie_id"].to_numpy(),
+        to_matrix(movies["counts"], n_parts),
+        int(movies["n_ratings"].to_numpy().sum()),
+    )
+    with open_block_trainer(ratings, catalogue, len(trials), method, max_bytes) as trainer:
         yield trainer
 
 

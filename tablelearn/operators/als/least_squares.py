@@ -7,6 +7,7 @@ that each step is one vectorised operation over thousands of owners.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -50,7 +51,9 @@ def stacks(owners: np.ndarray, partners: np.ndarray, ratings: np.ndarray) -> Ite
 
 def padded(vectors: np.ndarray) -> np.ndarray:
     """Partner vectors with a zero row for partner -1 and a spare column for the rating."""
-    return np.pad(vectors, ((0, 1), (0, 1)))
+    result = np.zeros(np.add(vectors.shape, 1), vectors.dtype)
+    result[:-1, :-1] = vectors
+    return result
 
 
 def rating_terms(
@@ -77,27 +80,24 @@ def normal_sums(stack: Stack, partner_vectors: np.ndarray) -> np.ndarray:
     terms = rating_terms(stack.partners, stack.ratings, partner_vectors)
     # For a single rating the matrix product is an outer one, which NumPy finds faster by itself.
     product = np.multiply if terms.shape[1] == 1 else np.matmul
-    products = product(terms[:, :, :-1].mT, terms).reshape(len(terms), -1)
-    first, second = sum_positions(terms.shape[2] - 1)
-    sums = products.take(np.append(first * terms.shape[2] + second, 0), axis=1)
-    sums[:, -1] = stack.counts
-    return sums
+    products = product(terms[:, :, :-1].mT, terms)
+    triangle = [products[:, i, i:] for i in range(products.shape[1])]
+    return np.concatenate([*triangle, stack.counts[:, None]], axis=1, dtype=products.dtype)
 
 
 def solve_sums(
     sums: np.ndarray, rank: int, method: Method, guess: np.ndarray | None = None
 ) -> np.ndarray:
     """The vector for each row of normal sums. A ``guess`` only saves time."""
-    position = np.empty((rank + 1, rank + 1), dtype=int)
-    first, second = sum_positions(rank)
-    position[first, second] = position[second, first] = np.arange(len(first))
     vectors = np.empty((len(sums), rank), sums.dtype)
-    free = np.ones(vectors.shape, bool) if guess is None else guess != 0
     for start in range(0, len(sums), _SYSTEMS_PER_SOLVE):
         rows = slice(start, start + _SYSTEMS_PER_SOLVE)
-        scaled = np.divide(sums[rows].T, method.penalty * sums[rows, -1], order="C")
-        systems = _add_ridge(scaled[position[:rank]])
-        vectors[rows] = _minimise(_pull_from_sums, systems, free[rows].T, method).T
+        systems = sums[rows, :-1].T.copy()
+        systems /= method.penalty * sums[rows, -1]
+        free = np.ones((rank, systems.shape[1]), bool)
+        if method.nonnegative and guess is not None:
+            free &= guess[rows].T != 0
+        vectors[rows] = _minimise(_pull_from_sums, systems, free, method).T
     return vectors
 
 
@@ -126,39 +126,32 @@ def _solve_few_ratings(stack: Stack, partner_vectors: np.ndarray, method: Method
     return _minimise(_pull_from_ratings, terms, free, method).T
 
 
-def _add_ridge(systems: np.ndarray) -> np.ndarray:
-    """Add the identity to the matrix of each system, in place."""
-    diagonals = np.einsum("iin->in", systems[:, :-1])
-    # Beside an absurdly large rating, 1 alone would be rounded away and leave the system singular.
-    diagonals += np.maximum(1, 1_000 * np.finfo(systems.dtype).eps * diagonals)
-    return systems
-
-
-def _cholesky_solve(systems: np.ndarray, free: np.ndarray) -> np.ndarray:
-    """Solve matrices for the targets in their last column, holding all but ``free`` at zero."""
-    factor = np.empty_like(systems)
-    scale, solution = np.empty((2, *free.shape), systems.dtype)
-    for i in range(len(systems)):
-        row = systems[i, i:] - np.einsum("kn,kjn->jn", factor[:i, i], factor[:i, i:])
-        scale[i] = free[i] / np.sqrt(row[0])
-        np.multiply(row, scale[i], out=factor[i, i:])
-    for i in reversed(range(len(systems))):
-        known = np.einsum("jn,jn->n", factor[i, i + 1 : -1], solution[i + 1 :])
-        solution[i] = (factor[i, -1] - known) * scale[i]
-    return solution
-
-
 def _pull_from_sums(systems: np.ndarray, free: np.ndarray) -> np.ndarray:
-    solution = _cholesky_solve(systems, free)
-    if free.all():
-        return solution
-    return solution + ~free * (systems[:, -1] - np.einsum("ijn,jn->in", systems[:, :-1], solution))
+    """Solve normal sums with 1 added to their diagonal, by symmetric Gaussian elimination."""
+    size, n_systems = free.shape
+    # Beside an absurdly large rating, 1 alone would be rounded away and leave the system singular.
+    least_share = 1_000 * np.finfo(systems.dtype).eps
+    reduced = np.empty((size, size + 1, n_systems), systems.dtype)
+    inverse_pivots, remainders, solution = np.empty((3, size, n_systems), systems.dtype)
+    for i in range(size):
+        row, systems = systems[: size + 1 - i], systems[size + 1 - i :]
+        explained = np.einsum("kn,kjn->jn", reduced[:i, i] * inverse_pivots[:i], reduced[:i, i:])
+        np.subtract(row, explained, out=reduced[i, i:])
+        inverse_pivots[i] = free[i] / (reduced[i, i] + np.maximum(1, least_share * row[0]))
+    for i in reversed(range(size)):
+        explained = np.einsum("jn,jn->n", reduced[i, i + 1 : -1], solution[i + 1 :])
+        remainders[i] = reduced[i, -1] - explained
+        solution[i] = remainders[i] * inverse_pivots[i]
+    return solution if free.all() else solution + ~free * remainders
 
 
 def _pull_from_ratings(terms: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """The same result from the dual system, which has one unknown per rating."""
     design, ratings = terms[:, :-1], terms[:, -1:]
-    systems = np.concatenate([np.einsum("ikn,jkn->ijn", design * free, design), ratings], axis=1)
-    residuals = _cholesky_solve(_add_ridge(systems), np.ones_like(ratings[:, 0]))
+    masked = design if free.all() else design * free
+    rows = [(np.einsum("kn,jkn->jn", masked[i], design[i:]), ratings[i]) for i in range(len(terms))]
+    systems = np.concatenate(list(chain.from_iterable(rows)))
+    residuals = _pull_from_sums(systems, np.ones(ratings[:, 0].shape, bool))
     return np.einsum("ikn,in->kn", design, residuals)
 
 
@@ -172,15 +165,13 @@ def _minimise(
     exactly the free components have a positive pull. Exchanging all offenders is fast; exchanging
     only the first cannot cycle.
     """
+    vectors = pull = pull_of(problems, free)
     if not method.nonnegative:
-        return pull_of(problems, np.ones(free.shape, bool))
+        return vectors
     tolerance = np.finfo(problems.dtype).eps ** 0.5
-    vectors = np.empty(free.shape, problems.dtype)
     pending = np.arange(free.shape[1])
     for exchange in range(_MAX_EXCHANGES):
-        pull = pull_of(problems, free)
-        vectors[:, pending] = np.where(free & (pull > 0), pull, 0)
-        offenders = np.where(free, -pull, pull) > tolerance
+        offenders = (free & (pull < -tolerance)) | (~free & (pull > tolerance))
         unsolved = np.flatnonzero(offenders.any(axis=0))
         if not len(unsolved):
             break
@@ -189,4 +180,5 @@ def _minimise(
         pending, free, problems = (
             part.take(unsolved, axis=-1) for part in (pending, free ^ offenders, problems)
         )
-    return vectors
+        vectors[:, pending] = pull = pull_of(problems, free)
+    return np.maximum(vectors, 0)

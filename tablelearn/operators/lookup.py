@@ -1,5 +1,6 @@
 """Joining many rows to a table with one row per key, at any size and with any skew."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_SETTING = "tablelearn.broadcast.maxBytes"
 _BROADCAST_BYTES = 64 << 20
 
-# A key with this share of the rows is spread over all tasks. There are at most 1,000 such keys.
+# A key with this share of the rows is salted. There are at most 1,000 such keys.
 _HOT_SHARE = 0.001
-_SALTS_PER_TASK = 16
+
+# The salts of all hot keys together. Each key gets its share, so the lookup table hardly grows.
+_SALTS_PER_TASK = 64
 
 
 def join_lookup(
@@ -53,10 +56,24 @@ def _size_in_bytes(frame: DataFrame) -> int:
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     key_types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {key_types[key]})' for key in keys)})"
-    frequent = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
-    n_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = f"if({key_hash} IN ({', '.join(map(str, frequent)) or 'NULL'}), {n_salts}, 1)"
+    salts = _salt_counts(rows, key_hash)
     # The partition tells copies of a row apart, and stays the same when a task is run again.
     salted = rows.selectExpr("*", f"int(pmod(xxhash64(spark_partition_id(), *), {salts})) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt_counts(rows: DataFrame, key_hash: str) -> str:
+    """SQL for how many salts a key needs, from a sketch of the most frequent keys."""
+    sketch = f"approx_top_k({key_hash}, {round(1 / _HOT_SHARE)})"
+    n_rows, frequent = rows.selectExpr("count(*)", sketch).first()
+    n_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {
+        f"{key}L": math.ceil(n_salts * count / n_rows)
+        for key, count in frequent
+        if count >= _HOT_SHARE * n_rows
+    }
+    if not hot:
+        return "1"
+    by_key = ", ".join(f"{key}, {n}" for key, n in hot.items())
+    return f"if({key_hash} IN ({', '.join(hot)}), element_at(map({by_key}), {key_hash}), 1)"

@@ -118,6 +118,12 @@ def class_metrics(
     )
 
 
+def class_confusion(classified: DataFrame, label: str) -> DataFrame:
+    """How many rows of each label got each ``predicted_class``, and their share of the label."""
+    cells = classified.groupBy(label, "predicted_class").agg(F.expr("count(*) AS n_rows"))
+    return cells.selectExpr("*", f"n_rows / sum(n_rows) OVER (PARTITION BY {label}) AS label_share")
+
+
 def with_empty_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Add a row of nulls for every expected group, so that an aggregation reports them all."""
     return rows.unionByName(groups, allowMissingColumns=True)

@@ -16,9 +16,6 @@ from tablelearn.sources.schemas import MEASURES, N_BIOSIGNALS
 
 FIELD_DELIMITER = "::"
 
-_MEASURED = {f"{name} is missing or not finite": is_finite(name) for name in MEASURES}
-_FLOWER_FEATURES = f"array({', '.join(MEASURES)}) AS features"
-
 
 @dataclass(frozen=True)
 class Checked:
@@ -153,17 +150,18 @@ def unlabelled_messages(lines: DataFrame, separator: str | None = None) -> DataF
     )
 
 
-def check_flowers(flowers: DataFrame) -> Checked:
-    """Accept flowers with four finite measurements and a species, and give them ``features``."""
-    reason = first_fault(_MEASURED | {"species is missing": "species <> ''"})
-    rows = flowers.selectExpr("*", _FLOWER_FEATURES, f"{reason} AS reason")
-    return Checked(rows, ["sample_id", "features", "species"], flowers.columns)
-
+def check_flowers(flowers: DataFrame, need_species: bool = True) -> Checked:
+    """Accept flowers with four finite measurements, and give them ``features``.
 
-def measured_flowers(flowers: DataFrame) -> DataFrame:
-    """The flowers that can be classified, whether or not their species is known."""
-    measured = flowers.where(" AND ".join(_MEASURED.values()))
-    return measured.selectExpr("sample_id", _FLOWER_FEATURES, "species")
+    A flower to learn from needs a species too, and one that is only to be classified does not.
+    """
+    requirements = {f"{name} is missing or not finite": is_finite(name) for name in MEASURES}
+    if need_species:
+        requirements["species is missing"] = "species <> ''"
+    rows = flowers.selectExpr(
+        "*", f"array({', '.join(MEASURES)}) AS features", f"{first_fault(requirements)} AS reason"
+    )
+    return Checked(rows, ["sample_id", "features", "species"], flowers.columns)
 
 
 def _read_numbers(rows: DataFrame, source: str) -> DataFrame:

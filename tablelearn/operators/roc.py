@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelearn.functions import literals
 from tablelearn.operators.ordering import running_totals
 
 # An estimate keeps this many quantiles per label, each within 1 / _SKETCH_ACCURACY of its rank.
@@ -96,6 +97,26 @@ def curve(scored: DataFrame, score: str, group_by: Sequence[str] = ()) -> DataFr
     )
 
 
+def alarm_levels(
+    scored: DataFrame, score: str, sensitivities: Sequence[float], group_by: Sequence[str] = ()
+) -> DataFrame:
+    """For each wanted share of label 1, the highest score whose alarm catches it, and its cost."""
+    wanted = f"explode({literals.nested(list(sensitivities), 'ARRAY<DOUBLE>')})"
+    return (
+        curve(scored, score, group_by)
+        .selectExpr("*", f"{wanted} AS wanted_sensitivity")
+        .where("true_positive_rate >= wanted_sensitivity")
+        .groupBy(*group_by, "wanted_sensitivity")
+        .agg(
+            F.expr(f"max({score}) AS least_{score}"),
+            F.expr("min(true_positives + false_positives) AS n_alarms"),
+            F.expr("min(true_positives) / min(true_positives + false_positives) AS precision"),
+            F.expr("min(true_positive_rate) AS true_positive_rate"),
+            F.expr("min(false_positive_rate) AS false_positive_rate"),
+        )
+    )
+
+
 def _concatenate(ranges: DataFrame, group_by: Sequence[str], order_by: str) -> DataFrame:
     """Each group's ranges as one: a positive also beats all negatives of the ranges below it."""
     ascending = Window.partitionBy(*group_by).orderBy(order_by)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators import baseline, titles
+from tablelearn.operators import baseline, ranking, titles
 from tablelearn.operators.als import tuning
 from tablelearn.operators.als.catalogue import best_unrated
 from tablelearn.operators.als.fitting import fit_factors, fold_in_users
@@ -30,6 +30,7 @@ __all__ = [
     "als_grid_cv_report",
     "als_error_by_round",
     "als_error_by_user_history",
+    "als_list_quality",
     "als_recommend_catalogue",
     "als_catalogue_top5_approx",
     "als_new_user_top5",
@@ -103,10 +104,14 @@ def als_error_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_error_by_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From how many ratings of a user on the model beats the film means on the validation set."""
-    split = store(read_split(spark, data_dir).where("split_name <> 'test'"))
-    train = split.where("split_name = 'train'")
-    scored = fit_factors(train, RANK, ITERATIONS).score(baseline.predict_held_out(split))
-    return baseline.compare_by_user_history(scored, train)
+    return baseline.compare_by_user_history(*_score_validation(spark, data_dir))
+
+
+def als_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether users like the model's five picks from their validation films more than others."""
+    scored, _ = _score_validation(spark, data_dir)
+    rankers = {"factor_model": "score", "film_mean": "prediction", "most_rated": "n_support"}
+    return ranking.list_quality(scored, rankers)
 
 
 def als_recommend_catalogue(
@@ -171,3 +176,11 @@ def _stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_from_fixed_start(clean: DataFrame) -> FactorModel:
     return fit_factors(clean, _FIXED_RANK, _FIXED_ITERATIONS, _FIXED_START)
+
+
+def _score_validation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The validation ratings that both a model and the film means can score, and train."""
+    split = store(read_split(spark, data_dir).where("split_name <> 'test'"))
+    train = split.where("split_name = 'train'")
+    scored = fit_factors(train, RANK, ITERATIONS).score(baseline.predict_held_out(split))
+    return scored.where("score IS NOT NULL"), train

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelearn.operators.metrics import class_confusion
 from tablelearn.operators.network.model import LAYER_SCHEMA, Network
 from tablelearn.operators.network.training import Trained, Training, train_network
-from tablelearn.operators.parsing import check_flowers, measured_flowers
+from tablelearn.operators.parsing import check_flowers
 from tablelearn.plans.flowers import metrics_by_split, read_valid, split_flowers
 from tablelearn.plans.outputs import Outputs
 from tablelearn.sources.inputs import input_path, read_flowers, read_input
@@ -14,6 +15,7 @@ from tablelearn.sources.tables import small_table
 __all__ = [
     "flower_classifier_job",
     "flower_net_predictions",
+    "flower_net_confusion",
     "flower_net_history",
     "flower_net_layers",
 ]
@@ -78,11 +80,28 @@ def run_flower_classifier(
     return outputs.report_rows("summary", [summary], _SUMMARY)
 
 
+def run_saved_classifier(
+    spark: SparkSession, flowers_path: str, model_dir: str, output_dir: str | None
+) -> DataFrame:
+    """Classify new flowers with a saved net, and store the ``predictions``.
+
+    The flowers need no species. Those that lack a measurement are quarantined.
+    """
+    outputs, network = Outputs(spark, output_dir), Network.load(spark, model_dir)
+    checked = check_flowers(read_flowers(spark, flowers_path), need_species=False)
+    outputs.quarantine("flowers", checked.rejected)
+    classified = network.classify(checked.accepted)
+    return outputs.write(
+        "predictions", classified.withColumnRenamed("predicted_class", "predicted_species")
+    )
+
+
 def flower_net_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train and save the net, then classify every measured flower with it loaded back."""
-    flowers = split_flowers(measured_flowers(read_input(spark, data_dir, "flowers")))
+    measured = check_flowers(read_input(spark, data_dir, "flowers"), need_species=False).accepted
+    flowers = split_flowers(measured)
     trained = _train(read_valid(spark, data_dir))
     if trained is None:
         classified = flowers.selectExpr(
@@ -101,6 +120,14 @@ def flower_net_predictions(
     )
 
 
+def flower_net_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which species the net mistakes for which on the test flowers, which accuracy hides."""
+    test = flower_net_predictions(spark, data_dir).where("split_name = 'test'")
+    classified = test.selectExpr("species", "predicted_species AS predicted_class")
+    cells = class_confusion(classified, "species")
+    return cells.toDF("species", "predicted_species", "n_flowers", "species_share")
+
+
 def flower_net_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net's learning curves: training loss and accuracy after every iteration."""
     return _history(spark, _train(read_valid(spark, data_dir)))

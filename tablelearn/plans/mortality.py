@@ -29,12 +29,16 @@ __all__ = [
     "mortality_auc_exact",
     "mortality_auc_approx",
     "mortality_roc_curve",
+    "mortality_alarm_levels",
     "mortality_best_model_by_folds",
 ]
 
 # The setting that is fitted when none is searched for.
 RIDGE = Setting(reg_param=0.01)
 
+# The shares of all deaths that an alarm might be asked to catch.
+SENSITIVITIES = (0.5, 0.8, 0.9, 0.95, 0.99)
+
 _WEIGHTS = "intercept DOUBLE, coefficients ARRAY<DOUBLE>"
 _WINNER = (
     "n_train BIGINT, n_test BIGINT, max_iter INT, reg_param DOUBLE, fit_intercept BOOLEAN, "
@@ -202,6 +206,12 @@ def mortality_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.curve(named, "margin", ["model_id"]).drop("model_id")
 
 
+def mortality_alarm_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which margin each saved model catches 50 to 99% of test deaths, and its false alarms."""
+    scored = read_history(spark, data_dir).score_with_each(read_records(spark, data_dir, TEST))
+    return roc.alarm_levels(scored, "margin", SENSITIVITIES, ["model_id"])
+
+
 def mortality_best_model_by_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved models' areas under ROC over ten folds of the training file, and the best one."""
     history = read_history(spark, data_dir)

@@ -72,6 +72,24 @@ SELECT DISTINCT dense_rank() OVER falling AS point_no, margin,
 FROM current_scores WINDOW falling AS (ORDER BY margin DESC)
 """
 
+ALARM_LEVELS = f"""{WITH_SCORES},
+deaths AS (
+    SELECT model_id, margin, cume_dist() OVER (PARTITION BY model_id ORDER BY margin DESC) AS caught
+    FROM test_scores WHERE label = 1
+),
+levels AS (
+    SELECT model_id, wanted_sensitivity, max(margin) AS least_margin
+    FROM (SELECT *, unnest([0.5, 0.8, 0.9, 0.95, 0.99])::DOUBLE AS wanted_sensitivity FROM deaths)
+    WHERE caught >= wanted_sensitivity GROUP BY model_id, wanted_sensitivity
+)
+SELECT model_id, wanted_sensitivity, least_margin,
+       count(*) FILTER (margin >= least_margin) AS n_alarms,
+       avg(label) FILTER (margin >= least_margin) AS "precision",
+       avg((margin >= least_margin)::INT) FILTER (label = 1) AS true_positive_rate,
+       avg((margin >= least_margin)::INT) FILTER (label = 0) AS false_positive_rate
+FROM levels JOIN test_scores USING (model_id) GROUP BY model_id, wanted_sensitivity, least_margin
+"""
+
 AREAS_OVER_FOLDS = f"""{WITH_SCORES}
 SELECT model_id, count(auc)::INT AS n_folds,
        avg(auc) AS mean_auc, min(auc) AS min_auc, max(auc) AS max_auc,

@@ -5,6 +5,7 @@ A run leaves ``recommendations``, the ``model`` and several ``reports/`` in its
 
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,15 +86,12 @@ def run_recommender(
     """
     outputs = Outputs(spark, output_dir)
     FactorModel.check_target(spark, outputs.path("model"))
-
-    def load(name: str, path: str) -> DataFrame:
-        return outputs.load(name, PARSERS[name](read_lines(spark, path)))
-
-    rated, personal, movies = run_together(
+    rated, personal, movies = _load(
         spark,
-        lambda: load("rating_lines", ratings_path),
-        lambda: load("personal_lines", personal_path),
-        lambda: load("movie_lines", movies_path),
+        outputs,
+        rating_lines=ratings_path,
+        personal_lines=personal_path,
+        movie_lines=movies_path,
     )
     split = outputs.write("splits", ratings.split_ratings(ratings.clean_ratings(rated)))
 
@@ -138,6 +136,29 @@ def run_recommender_on_tables(
     return _deliver(winner, personal, movie_titles, k, outputs)
 
 
+def run_saved_recommender(
+    spark: SparkSession,
+    model_dir: str,
+    personal_path: str,
+    movies_path: str,
+    output_dir: str | None,
+    k: int = titles.LIST_LENGTH,
+) -> DataFrame:
+    """Recommend ``k`` films from new personal lists with the model that an earlier run saved."""
+    outputs, model = Outputs(spark, output_dir), FactorModel.load(spark, model_dir)
+    personal, movies = _load(spark, outputs, personal_lines=personal_path, movie_lines=movies_path)
+    return _recommend(model, personal, titles.latest_titles(movies), k, outputs)
+
+
+def _load(spark: SparkSession, outputs: Outputs, **paths: str) -> list[DataFrame]:
+    """Parse and store text inputs side by side, and return their accepted rows."""
+
+    def load(name: str) -> DataFrame:
+        return outputs.load(name, PARSERS[name](read_lines(spark, paths[name])))
+
+    return run_together(spark, *(partial(load, name) for name in paths))
+
+
 def _count_split(split: DataFrame) -> DataFrame:
     return split.selectExpr(
         "count(*) AS n_ratings",

@@ -72,7 +72,8 @@ class KafkaTopic:
 class FolderTopic:
     """A folder of Parquet messages.
 
-    Each sender gets a partition of its own, and a message's ``line_id`` is its offset there.
+    Each sender gets a partition of its own, and a message's ``line_id`` is its offset there. As on
+    Kafka, a stream may get a message twice if its sender dies just while it is being committed.
     """
 
     path: str

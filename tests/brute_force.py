@@ -86,6 +86,23 @@ def top_five(scored: pd.DataFrame) -> pd.DataFrame:
     return ranked[ranked.place <= 5]
 
 
+def list_quality(held_out: pd.DataFrame, merits: dict[str, pd.Series], k: int) -> pd.DataFrame:
+    """Per ranker, the mean quality of its ``k`` picks for the users who have more ratings."""
+
+    def gain(ratings) -> float:
+        return sum(max(rating, 0) / np.log2(i + 2) for i, rating in enumerate(ratings[:k]))
+
+    rows = []
+    for ranker, merit in {**merits, "ideal": held_out.rating}.items():
+        ranked = held_out.assign(merit=-merit.round(9)).sort_values(["merit", "movie_id"])
+        lists = [own.to_numpy() for _, own in ranked.groupby("user_id").rating if len(own) > k]
+        if lists:
+            picks = np.array([own[:k] for own in lists])
+            ndcg = [gain(own) / gain(np.sort(own)[::-1]) for own in lists if own.max() > 0]
+            rows.append((ranker, len(lists), picks.mean(), (picks >= 4).mean(), np.mean(ndcg)))
+    return pd.DataFrame(rows, columns=["ranker", "n_users", "mean_rating", "liked_share", "ndcg"])
+
+
 def area(labels: np.ndarray, scores: np.ndarray) -> float:
     """The area under ROC from all pairs of a positive and a negative."""
     return (np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])).mean() + 1) / 2

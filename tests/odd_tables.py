@@ -126,7 +126,7 @@ _MOVIES = [
 
 _TWENTY = " ".join(["50"] * 19 + ["7"])
 _ODD_FEATURES = [
-    *(f"{first} {_TWENTY}" for first in ["0", "-0", "0.00", "+5.", ".85", "12e-1", "999", "1e-999"]),
+    *(f"{first} {_TWENTY}" for first in "0 -0 0.00 +5. .85 12e-1 999 1e-999".split()),
     f"\t 1.50\v\f{_TWENTY}  \r",
     *(f"{first} {_TWENTY}" for first in "NA NaN Infinity 1e999 -1e999 4.1f 3,5 - 1.2.3".split()),
     f"1 {_TWENTY}",

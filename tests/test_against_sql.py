@@ -51,6 +51,7 @@ STATEMENTS = {
     mortality.mortality_calibration: mortality_sql.CALIBRATION_BANDS,
     mortality.mortality_auc_exact: mortality_sql.TEST_AREAS,
     mortality.mortality_roc_curve: mortality_sql.ROC_CURVE,
+    mortality.mortality_alarm_levels: mortality_sql.ALARM_LEVELS,
     mortality.mortality_best_model_by_folds: mortality_sql.AREAS_OVER_FOLDS,
     biosignals.biosignal_publish_job: biosignals_sql.UNLABELLED_MESSAGES,
     biosignals.biosignal_paced_replay: biosignals_sql.REPLAY_TIMETABLE,

@@ -1,5 +1,8 @@
 """The commands, from plain text files to stored results."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tablelearn import cli
@@ -20,13 +23,19 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert listed.keys() == cli.QUERIES.keys()
 
 
+def test_every_query_is_documented():
+    guide = Path(__file__).parents[1] / "docs" / "queries.md"
+    documented = re.findall(r"^\| `(\w+)`[^|]*\| (?!One row per)", guide.read_text(), re.MULTILINE)
+    assert documented == list(cli.QUERIES)
+
+
 def test_a_named_query_stores_its_result(spark, run, odd_dir, tmp_path):
     run(f"query flowers_load --data {odd_dir} --output ~")
     for name in ("result", "flowers"):
         assert read_table(spark, f"{tmp_path}/{name}").count() == len(odd_tables.TABLES["flowers"])
 
 
-def test_recommend(run, tmp_path, capsys):
+def test_recommend_and_suggest_with_the_saved_model(run, tmp_path, capsys):
     ratings = (f"{user}::{movie}::{movie}" for user in range(30) for movie in range(1, 5))
     (tmp_path / "ratings.txt").write_text("\n".join(ratings))
     (tmp_path / "mine.txt").write_text("3::1::0\n3::4::0\n3::2::5\n")
@@ -38,6 +47,11 @@ def test_recommend(run, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "Splendid" in printed and "Dull" not in printed
 
+    (tmp_path / "later.txt").write_text("3::1::0\n3::4::5\n")
+    run("suggest --model ~/out/model --personal ~/later.txt --movies ~/titles.txt --output ~/later")
+    printed = capsys.readouterr().out
+    assert "Dull" in printed and "Splendid" not in printed
+
 
 def test_train_publish_replay_and_score(spark, run, tmp_path):
     (tmp_path / "train.txt").write_text("\n".join(odd_tables.stay_lines(150, seed=1)))
@@ -50,9 +64,23 @@ def test_train_publish_replay_and_score(spark, run, tmp_path):
     assert rows_of(outcomes) == [("rejected", 2), ("scored", 18)]
 
 
-def test_classify(spark, run, tmp_path):
+def test_classify_and_identify_with_the_saved_net(spark, run, tmp_path):
     lines = (f"{size},{size},{size},{size},kind {size}" for size in [1, 2, 3] * 50)
     (tmp_path / "flowers.csv").write_text("\n".join(lines))
     run("classify --flowers ~/flowers.csv --output ~/out")
     summary = read_table(spark, f"{tmp_path}/out/reports/summary").first()
     assert (summary.n_weights, summary.test_accuracy) == (1795, 1)
+
+    (tmp_path / "new.csv").write_text("3,3,3,3\n1,1,1\n1,1,1,1\n")
+    run("identify --flowers ~/new.csv --model ~/out/model --output ~/new")
+    found = read_table(spark, f"{tmp_path}/new/predictions")
+    assert rows_of(found.select("sample_id", "predicted_species")) == [(1, "kind 3"), (3, "kind 1")]
+    assert read_table(spark, f"{tmp_path}/new/quarantine/flowers").first().sample_id == 2
+
+
+def test_mistakes_end_with_a_message_instead_of_a_traceback(run, capsys):
+    with pytest.raises(SystemExit, match="holds no complete network model"):
+        run("identify --flowers ~/new.csv --model ~/absent --output ~/out")
+    with pytest.raises(SystemExit):
+        run("suggest --model ~/m --personal ~/p --movies ~/t --output ~/out --top 0")
+    assert "--top: '0' is not a positive whole number" in capsys.readouterr().err

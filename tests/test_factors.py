@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from tablelearn.operators.als import by_blocks, tuning
 from tablelearn.operators.als.catalogue import best_unrated
@@ -12,6 +13,8 @@ from tablelearn.operators.als.fitting import CATALOGUE_SETTING, fit_factors
 from tablelearn.operators.als.model import FactorModel
 from tablelearn.operators.als.settings import Method, fixed_start, seeded_start
 from tablelearn.operators.lookup import BROADCAST_SETTING
+from tablelearn.operators.ranking import list_quality
+from tablelearn.operators.ratings import PAIR
 from tablelearn.plans import factors, ratings_sql
 from tablelearn.sources.tables import read_table
 from tests import brute_force
@@ -162,6 +165,44 @@ def test_errors_by_user_history(spark, odd_dir):
     assert_same_rows(factors.als_error_by_user_history(spark, odd_dir), wanted.reset_index())
 
 
+@on("odd", "small", "empty")
+def test_list_quality_equals_ranking_each_user_by_hand(spark, data_dir):
+    train, validation, _ = splits_of(data_dir)
+    by_film = train.groupby("movie_id").rating
+    scored = seeded_models(train, 8, 10)[-1].score(validation).dropna()
+    merits = {
+        "factor_model": scored.score,
+        "film_mean": scored.movie_id.map(by_film.mean()),
+        "most_rated": scored.movie_id.map(by_film.size()),
+    }
+    wanted = brute_force.list_quality(scored, merits, 5)
+    assert_same_rows(factors.als_list_quality(spark, data_dir), wanted)
+
+
+def test_list_quality_with_ties_short_lists_and_nothing_to_gain(spark):
+    ratings = {1: [1.0, 5.0, 4.0, 0.5], 2: [5.0, 5.0], 3: [-1.0, -1.0, -2.0], 4: [2.0, -1.0, 10.0]}
+    rows = [(u, m, rating, m // 2) for u, own in ratings.items() for m, rating in enumerate(own)]
+    scored = frame_of(spark, rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE, score BIGINT")
+    held_out = to_pandas(scored)
+    wanted = brute_force.list_quality(held_out, {"model": held_out.score}, 2)
+    assert wanted.n_users.tolist() == [3, 3]
+    assert_same_rows(list_quality(scored, {"model": "score"}, 2), wanted)
+
+
+def test_the_held_out_error_is_as_low_as_that_of_spark_ml(spark, medium_dir):
+    split = sql_frame(ratings_sql.SPLIT_RATINGS, medium_dir)
+    small_ids = {name: split[name].rank(method="dense").astype(int) for name in PAIR}
+    split = spark.createDataFrame(split.assign(**small_ids)).cache()
+    ours = tuning.fit_and_test(split, 8, 10, Method()).validation
+    als = ALS(rank=8, userCol="user_id", itemCol="movie_id", coldStartStrategy="drop", seed=0)
+    model = als.setNumBlocks(2).fit(split.where("split_name = 'train'"))
+    scored = model.transform(split.where("split_name = 'validation'"))
+    n_scored, mae = scored.selectExpr("count(*)", "avg(abs(rating - prediction))").first()
+    split.unpersist()
+    assert ours["n_scored"] == n_scored
+    assert ours["mae"] < 1.02 * mae
+
+
 def test_validation_search_equals_28_separate_fits(spark, odd_dir):
     train, validation, test = splits_of(odd_dir)
     report = sorted(factors.als_grid_holdout_report(spark, odd_dir).collect())

@@ -6,7 +6,7 @@ import pytest
 from tablelearn.operators.network.training import Training, train_network
 from tablelearn.plans import flower_net, flowers, flowers_sql
 from tablelearn.sources.tables import read_table
-from tests.support import on, rows_of, sql_frame, to_pandas, write_data_folder
+from tests.support import assert_same_rows, on, rows_of, sql_frame, to_pandas, write_data_folder
 
 MEASURED = f"""
 SELECT sample_id, flowers.species, species_index, coalesce(split_name, 'unlabelled') AS split_name,
@@ -63,6 +63,11 @@ def test_all_reports_describe_the_same_net(spark, data_dir, tmp_path):
     assert np.stack(found.probabilities) == pytest.approx(chances, abs=1e-9)
     assert found.predicted_species.tolist() == [classes[i] for i in chances.argmax(axis=1)]
 
+    cells = found[found.split_name == "test"].value_counts(["species", "predicted_species"])
+    cells = cells.rename("n_flowers").reset_index()
+    cells["species_share"] = cells.n_flowers / cells.species.map(test.species.value_counts())
+    assert_same_rows(flower_net.flower_net_confusion(spark, data_dir), cells)
+
     if len(train) >= 1_000:
         yardstick = sql_frame(flowers_sql.NEAREST_MEAN_METRICS, data_dir).set_index("split_name")
         assert history[-1].loss < history[0].loss
@@ -90,5 +95,6 @@ def test_without_training_flowers_there_is_no_net(spark, tmp_path):
     assert flower_net.flower_classifier_job(spark, data_dir).isEmpty()
     assert flower_net.flower_net_history(spark, data_dir).isEmpty()
     assert flower_net.flower_net_layers(spark, data_dir).isEmpty()
+    assert flower_net.flower_net_confusion(spark, data_dir).isEmpty()
     predictions = flower_net.flower_net_predictions(spark, data_dir)
     assert rows_of(predictions) == [(1, "unlabelled", None, [], None)]

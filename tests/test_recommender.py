@@ -45,13 +45,15 @@ def test_jobs_on_text_files(spark, medium_dir, tmp_path, job):
     assert len(settings) == 28
     assert_same_rows(found.select(found.columns[:5]), wanted)
     figures = found.columns[5:]
-    assert rows_of(found.select(figures).distinct()) == [pytest.approx(tuple(wanted[figures].max()))]
+    repeated = rows_of(found.select(figures).distinct())
+    assert repeated == [pytest.approx(tuple(wanted[figures].max()))]
     assert (wanted.test_mae < 0.85 * wanted.test_mae_of_mean).all()
     assert (wanted.validation_mae < 0.85 * wanted.validation_mae_of_mean).all()
 
     counts = read_table(spark, f"{tmp_path}/reports/counts").first()
     assert (counts.n_users, counts.n_movies) == (split.user_id.nunique(), split.movie_id.nunique())
-    for name, lines in sql_frame(rating_files_sql.MALFORMED_LINES, medium_dir).groupby("source_name"):
+    malformed = sql_frame(rating_files_sql.MALFORMED_LINES, medium_dir)
+    for name, lines in malformed.groupby("source_name"):
         quarantined = read_table(spark, f"{tmp_path}/{name}").where("status = 'quarantined'")
         assert_same_rows(quarantined.select("line_id", "line_text", "reason"), lines)
 

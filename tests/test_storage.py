@@ -53,7 +53,8 @@ def test_a_load_replaces_the_earlier_one_and_keeps_every_line(spark, small_dir,
     for data_dir in (small_dir, odd_dir):
         icu.icu_records_load(spark, data_dir, str(tmp_path))
     stored = read_table(spark, f"{tmp_path}/records")
-    for status, statement in [("accepted", icu_sql.RECORDS), ("quarantined", icu_sql.INVALID_LINES)]:
+    statements = {"accepted": icu_sql.RECORDS, "quarantined": icu_sql.INVALID_LINES}
+    for status, statement in statements.items():
         wanted = run_sql(statement, odd_dir)
         assert_same_table(stored.where(stored.status == status).select(wanted.column_names), wanted)
     counts = f"SELECT source_name, count(*) AS n_records FROM ({icu_sql.RECORDS}) GROUP BY ALL"
