@@ -5,6 +5,7 @@ Arrow tensor. Spark partitions, caches and shuffles such rows like any others, a
 arrays in place instead of converting them value by value in every pass.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -75,6 +76,7 @@ def map_blocks(
     """The blocks that ``work`` makes of the blocks of each partition that has any."""
 
     def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _settle_worker()
         incoming = _blocks_in(batches)
         if first := next(incoming, None):
             yield from map(_encode, work(chain([first], incoming)))
@@ -103,6 +105,7 @@ def sum_blocks(blocks: Blocks, summarise: Callable[[Block], np.ndarray], size: i
     """The sum over all blocks of a vector of ``size`` numbers."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _settle_worker()
         total = sum(map(summarise, _blocks_in(batches)), np.zeros(size))
         yield pa.record_batch({"sums": to_vectors(total[None, :])})
 
@@ -140,6 +143,15 @@ def _tasks_per_pass(spark: SparkSession) -> int:
     return _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
 
 
+def _settle_worker() -> None:
+    """Exempt what a Python worker has loaded so far, mostly libraries, from garbage collection.
+
+    The worker collects after every task, and walking those objects takes as long as a short pass.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _encode(block: Block) -> pa.RecordBatch:
     return pa.record_batch({name: _to_column(cell) for name, cell in block.items()})
 

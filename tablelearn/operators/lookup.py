@@ -31,7 +31,7 @@ def join_lookup(
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
     if _size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    return _shuffled_join(rows, lookup, keys, how)
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -53,27 +53,28 @@ def _size_in_bytes(frame: DataFrame) -> int:
     return frame.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").collect()[0][0]
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _shuffled_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     key_types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {key_types[key]})' for key in keys)})"
-    salts = _salt_counts(rows, key_hash)
+    hot = _salts_of_hot_keys(rows, key_hash)
+    if not hot:
+        return rows.join(lookup.hint("merge"), keys, how)
+    is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
+    by_key = f"map({', '.join(f'{key}L, {n_salts}' for key, n_salts in hot.items())})"
+    salts = f"if({is_hot}, element_at({by_key}, {key_hash}), 1)"
     # The partition tells copies of a row apart, and stays the same when a task is run again.
     salted = rows.selectExpr("*", f"int(pmod(xxhash64(spark_partition_id(), *), {salts})) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _salt_counts(rows: DataFrame, key_hash: str) -> str:
-    """SQL for how many salts a key needs, from a sketch of the most frequent keys."""
+def _salts_of_hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """How many salts each hot key needs, by its hash, from a sketch of the most frequent keys."""
     sketch = f"approx_top_k({key_hash}, {round(1 / _HOT_SHARE)})"
     n_rows, frequent = rows.selectExpr("count(*)", sketch).first()
     n_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = {
-        f"{key}L": math.ceil(n_salts * count / n_rows)
+    return {
+        key: math.ceil(n_salts * count / n_rows)
         for key, count in frequent
         if count >= _HOT_SHARE * n_rows
     }
-    if not hot:
-        return "1"
-    by_key = ", ".join(f"{key}, {n}" for key, n in hot.items())
-    return f"if({key_hash} IN ({', '.join(hot)}), element_at(map({by_key}), {key_hash}), 1)"

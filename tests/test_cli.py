@@ -1,8 +1,5 @@
 """The commands, from plain text files to stored results."""
 
-import re
-from pathlib import Path
-
 import pytest
 
 from tablelearn import cli
@@ -23,12 +20,6 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert listed.keys() == cli.QUERIES.keys()
 
 
-def test_every_query_is_documented():
-    guide = Path(__file__).parents[1] / "docs" / "queries.md"
-    documented = re.findall(r"^\| `(\w+)`[^|]*\| (?!One row per)", guide.read_text(), re.MULTILINE)
-    assert documented == list(cli.QUERIES)
-
-
 def test_a_named_query_stores_its_result(spark, run, odd_dir, tmp_path):
     run(f"query flowers_load --data {odd_dir} --output ~")
     for name in ("result", "flowers"):

@@ -42,6 +42,14 @@ def test_copies_of_a_hot_row_are_spread_when_the_lookup_is_large(spark, configur
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
 
 
+@pytest.mark.parametrize("n_rows", [0, 50_000])
+def test_a_large_lookup_is_not_copied_when_no_key_is_hot(spark, configure, n_rows):
+    configure(BROADCAST_SETTING, 0)
+    joined = join_lookup(spark.range(n_rows), spark.range(100).selectExpr("id", "-id found"), "id")
+    assert "explode" not in plan_of(joined) and "Broadcast" not in plan_of(joined)
+    assert rows_of(joined) == [(key, -key) for key in range(min(n_rows, 100))]
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

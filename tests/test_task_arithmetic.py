@@ -1,9 +1,13 @@
 """The arithmetic that runs inside tasks, checked without Spark."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
-from tablelearn.operators.als import least_squares, top_products
+from tablelearn.operators.als import block_tasks, least_squares, top_products
 from tablelearn.operators.als.settings import Method, seeded_start
 from tablelearn.operators.logistic import newton
 from tablelearn.operators.network import layers
@@ -12,6 +16,13 @@ from tests import brute_force
 RATING_COUNTS = [1, 1, 2, 3, 4, 5, 6, 9, 23, 24, 70, 9_000]
 
 
+def test_task_code_loads_without_importing_the_package(tmp_path):
+    tasks = [block_tasks.movie_evidence, top_products.search, newton.loss_sums, layers.adam_epoch]
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer); exit('tablelearn' in sys.modules)"
+    command = [sys.executable, "-c", load]
+    subprocess.run(command, input=cloudpickle.dumps(tasks), cwd=tmp_path, check=True, timeout=120)
+
+
 def solve_all(owners, partners, ratings, vectors, method):
     stacks = list(least_squares.stacks(owners, partners, ratings))
     padded = least_squares.padded(vectors.astype(method.precision))
