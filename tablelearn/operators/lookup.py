@@ -31,7 +31,7 @@ def join_lookup(
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
     if _size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
-    return _shuffled_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how)
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -53,7 +53,8 @@ def _size_in_bytes(frame: DataFrame) -> int:
     return frame.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").collect()[0][0]
 
 
-def _shuffled_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """The shuffled form of ``join_lookup``, for a lookup table that is known to be large."""
     key_types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {key_types[key]})' for key in keys)})"
     hot = _salts_of_hot_keys(rows, key_hash)
