@@ -26,6 +26,14 @@ def dot(left: Iterable[str], right: Iterable[str]) -> str:
     return "(" + " + ".join(f"{a} * {b}" for a, b in zip(left, right, strict=True)) + ")"
 
 
+def last_not_above(ascending: str, value: str) -> str:
+    """The position of the last entry of a sorted array that is at most the value, or else -1."""
+    powers = f"sequence(int(log2(greatest(size({ascending}), 1) + 0.5)), 0, -1)"
+    further = "_found + shiftleft(1, _power)"
+    step = f"(_found, _power) -> if(get({ascending}, {further}) <= {value}, {further}, _found)"
+    return f"aggregate({powers}, -1, {step})"
+
+
 def sigmoid(margin: str) -> str:
     """The probability that belongs to a log-odds margin."""
     return f"(1D / (1D + exp(-({margin}))))"

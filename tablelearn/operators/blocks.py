@@ -5,7 +5,6 @@ Arrow tensor. Spark partitions, caches and shuffles such rows like any others, a
 arrays in place instead of converting them value by value in every pass.
 """
 
-import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -22,8 +21,10 @@ from tablelearn.sources.scratch import materialize
 Block = dict[str, Any]
 Columns = Mapping[str, Any]
 
-# A task sends one set of sums however many blocks it has, so a pass takes few and long tasks.
+# A task sends one set of sums however many blocks it has, so a pass takes few and long tasks,
+# but none so long that repeating it would cost much.
 _TASKS_PER_CORE = 2
+_MOST_BLOCKS_PER_TASK = 32
 
 # Partial sums up to this size in all are collected; larger ones are shuffled and added up first.
 COLLECTED_BYTES = 32 << 20
@@ -62,7 +63,8 @@ def cached_blocks(
         return pa.table(_encode(pack(group)))
 
     packed = materialize(group_into_blocks(rows, key, n_blocks).applyInArrow(pack_group, schema))
-    n_tasks = min(n_blocks, _tasks_per_pass(rows.sparkSession))
+    least_tasks = math.ceil(n_blocks / _MOST_BLOCKS_PER_TASK)
+    n_tasks = min(n_blocks, max(least_tasks, _tasks_per_pass(rows.sparkSession)))
     frame = packed.coalesce(n_tasks).persist()
     try:
         yield Blocks(frame, n_tasks)
@@ -76,7 +78,6 @@ def map_blocks(
     """The blocks that ``work`` makes of the blocks of each partition that has any."""
 
     def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _settle_worker()
         incoming = _blocks_in(batches)
         if first := next(incoming, None):
             yield from map(_encode, work(chain([first], incoming)))
@@ -105,7 +106,6 @@ def sum_blocks(blocks: Blocks, summarise: Callable[[Block], np.ndarray], size: i
     """The sum over all blocks of a vector of ``size`` numbers."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _settle_worker()
         total = sum(map(summarise, _blocks_in(batches)), np.zeros(size))
         yield pa.record_batch({"sums": to_vectors(total[None, :])})
 
@@ -143,15 +143,6 @@ def _tasks_per_pass(spark: SparkSession) -> int:
     return _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def _settle_worker() -> None:
-    """Exempt what a Python worker has loaded so far, mostly libraries, from garbage collection.
-
-    The worker collects after every task, and walking those objects takes as long as a short pass.
-    """
-    if not gc.get_freeze_count():
-        gc.freeze()
-
-
 def _encode(block: Block) -> pa.RecordBatch:
     return pa.record_batch({name: _to_column(cell) for name, cell in block.items()})
 

@@ -1,24 +1,15 @@
-"""Class labels: numbering and one-hot encoding them, and predicting them from ``features``.
+"""Class labels: numbering and one-hot encoding them.
 
 Classes are ordered by their UTF-8 bytes, so the numbering depends on neither frequency nor row
 order. Learn it from the training rows alone and apply it to all others.
 """
 
-from collections.abc import Callable, Sequence
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions import literals
-from tablelearn.operators.blocks import to_matrix, to_vectors
-from tablelearn.operators.lookup import collect_bounded, join_lookup
+from tablelearn.operators.lookup import join_lookup
 from tablelearn.operators.ordering import Numbered, number_rows
 
-# A classifier has parameters and a probability for every class, and is sent to every task.
-MAX_CLASSES = 4_096
-
 
 def number_classes(rows: DataFrame, label: str) -> Numbered:
     """Each distinct label with its ``class_index``, from 0, and its ``n_rows``."""
@@ -34,28 +25,3 @@ def one_hot(rows: DataFrame, label: str, classes: Numbered) -> DataFrame:
         "*",
         f"transform(array_repeat(0, {classes.n_rows}), (zero, i) -> int(i = class_index)) one_hot",
     )
-
-
-def collect_classes(rows: DataFrame, label: str, *aggregates: str) -> list[Row]:
-    """One row per class, in class order: the label, ``n_rows`` and further aggregates."""
-    classes = rows.groupBy(label).agg(*map(F.expr, ["count(*) AS n_rows", *aggregates]))
-    return sorted(collect_bounded(classes, MAX_CLASSES, "classes"), key=lambda row: row[0].encode())
-
-
-def classify(
-    rows: DataFrame,
-    classes: Sequence[str],
-    n_features: int,
-    probabilities_of: Callable[[np.ndarray], np.ndarray],
-) -> DataFrame:
-    """Add ``probabilities`` in class order, and the first most probable as ``predicted_class``."""
-
-    @F.arrow_udf("ARRAY<DOUBLE>")
-    def probabilities(features: pa.Array) -> pa.Array:
-        matrix = to_matrix(features, n_features)
-        return to_vectors(probabilities_of(matrix) if classes else matrix[:, :0])
-
-    best = "int(array_position(probabilities, array_max(probabilities))) - 1"
-    return rows.withColumn("probabilities", probabilities("features")).selectExpr(
-        "*", f"get({literals.nested(list(classes), 'ARRAY<STRING>')}, {best}) AS predicted_class"
-    )

@@ -1,160 +1,55 @@
 """The exact area under ROC of hundreds of models, each on the fold that it was not fitted to.
 
-This is a sample sort on arrays instead of rows, because there are as many scores per record as
-there are settings. The score axis of every model is cut into ranges. Blocks send each range its
-distinct scores with their counts, the range counts the rightly ordered pairs within it, and the
-pairs across ranges follow from the ranges' totals.
-
-A fold that needs more ranges than a sample can place evenly is left to Spark's own sort.
+Each block of records scores its own share of every fold and counts equal scores. Spark then sorts
+those counts once, for all models together.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import functions as F
 
 from tablelearn.operators import roc
-from tablelearn.operators.blocks import (
-    Block,
-    Columns,
-    broadcast_value,
-    collect_blocks,
-    map_blocks,
-    unpack_blocks,
-)
+from tablelearn.operators.blocks import Block, Columns, unpack_blocks
 from tablelearn.operators.logistic.model import LogisticModel
 from tablelearn.operators.logistic.record_blocks import RecordBlocks, fold_rows
+from tablelearn.operators.ordering import range_count
 
-SCORES_PER_RANGE = 250_000
-_MODELS_PER_BATCH = 32
-
-# A score's range is interpolated from these quantiles of a sample's distinct scores.
-_LEVELS = np.linspace(0, 1, 1025)
-_MOST_RANGES = len(_LEVELS) // 2
+_COUNTS = "model_no INT, score DOUBLE, positives INT, negatives INT"
 
-_TALLY = np.dtype([("score", "f8"), ("positives", "i4"), ("negatives", "i4")])
-_PIECES = "share BIGINT, range_no BIGINT, model_no BIGINT, tallies BINARY"
-_COUNTS = "model_no BIGINT, score DOUBLE, positives INT, negatives INT"
-_RANGES = "model_no BIGINT, range_no BIGINT, positives BIGINT, negatives BIGINT, won DOUBLE"
+# So many scores per range are enough to place the ranges evenly.
+_SAMPLED_PER_RANGE = 200
 
 
 def held_out_areas(
-    records: RecordBlocks,
-    models: Sequence[LogisticModel],
-    folds: Sequence[int],
-    scores_per_range: int = SCORES_PER_RANGE,
+    records: RecordBlocks, models: Sequence[LogisticModel], folds: Sequence[int]
 ) -> list[float | None]:
     """The area under ROC of each model on the records of the fold given with it."""
     weights = np.array([model.coefficients for model in models]) * records.scale
     # A fit that has converged is the same model at every later iteration limit.
     distinct, model_nos = np.unique(np.column_stack([folds, weights]), axis=0, return_inverse=True)
-    fold_size = max(records.census.inside(fold).n_records for fold in set(folds))
-    n_ranges = math.ceil(fold_size / scores_per_range)
-    if n_ranges > _MOST_RANGES:
-        area_of = _areas_from_rows(records, distinct)
-    else:
-        # With small folds, several models share a shuffle group.
-        models_per_share = max(1, scores_per_range // fold_size)
-        area_of = _areas_from_arrays(records, distinct, n_ranges, models_per_share)
-    return [area_of.get(model_no) for model_no in model_nos]
-
-
-def _areas_from_arrays(
-    records: RecordBlocks, models: np.ndarray, n_ranges: int, models_per_share: int
-) -> dict[int, float]:
-    quantiles = _sample_quantiles(records, models) if n_ranges > 1 else None
-    with broadcast_value(records.blocks.frame.sparkSession, (models, quantiles)) as shared:
-        cut = partial(_pieces, shared, n_ranges, models_per_share)
-        ranges = (
-            unpack_blocks(records.blocks.frame, cut, _PIECES)
-            .groupBy("share", "range_no")
-            .applyInArrow(_count_pairs, _RANGES)
-        )
-        return dict(roc.area_from_ranges(ranges, ["model_no"]).select("model_no", "auc").collect())
-
-
-def _areas_from_rows(records: RecordBlocks, models: np.ndarray) -> dict[int, float]:
-    def count_by_score(block: Block) -> Iterator[Columns]:
-        for model_no, tally in _tallies(models, block):
-            columns = {name: tally[name].copy() for name in _TALLY.names}
-            yield {"model_no": np.full(len(tally), model_no), **columns}
-
-    counts = (
-        unpack_blocks(records.blocks.frame, count_by_score, _COUNTS)
-        .groupBy("model_no", "score")
-        .agg(F.expr("sum(positives) AS positives"), F.expr("sum(negatives) AS negatives"))
+    blocks = records.blocks.frame
+    n_scores = len(distinct) * records.census.n_records // len(set(folds))
+    counts, sample = (
+        unpack_blocks(blocks, partial(_count_by_score, distinct, step), _COUNTS)
+        for step in (1, max(1, n_scores // (_SAMPLED_PER_RANGE * range_count(blocks))))
     )
-    areas = roc.area_from_counts(counts, "score", ["model_no"])
-    return dict(areas.select("model_no", "auc").collect())
+    areas = roc.area_from_counts(counts, "score", ["model_no"], sample)
+    area_of = dict(areas.select("model_no", "auc").collect())
+    return [area_of.get(model_no) for model_no in model_nos]
 
 
-def _tallies(models: np.ndarray, block: Block) -> Iterator[tuple[int, np.ndarray]]:
-    """Per model, its distinct scores on the block's share of its fold, ascending, with counts."""
+def _count_by_score(models: np.ndarray, step: int, block: Block) -> Iterator[Columns]:
+    """Each model's distinct scores on every ``step``-th record of the block's share of its fold."""
     for fold, rows in fold_rows(block):
-        labels, features = block["labels"][rows], block["design"][rows, :-1].T.copy()
+        labels, features = block["labels"][rows][::step], block["design"][rows][::step, :-1].T.copy()
+        tallies = []
         for model_no in np.flatnonzero(models[:, 0] == fold):
             # Term by term, unlike a matrix product, so that equal features give equal scores.
             scores = sum(map(np.multiply, models[model_no, 1:], features))
             distinct, position = np.unique(scores, return_inverse=True)
-            tally = np.empty(len(distinct), _TALLY)
-            tally["score"] = distinct
-            tally["positives"] = np.bincount(position, labels)
-            tally["negatives"] = np.bincount(position, 1 - labels)
-            yield model_no, tally
-
-
-def _sample_quantiles(records: RecordBlocks, models: np.ndarray) -> np.ndarray:
-    """Each model's score quantiles in any one block, which is a fair sample of the records."""
-
-    def of_first_block(blocks: Iterator[Block]) -> Iterator[Block]:
-        quantiles = np.zeros((len(models), len(_LEVELS)))
-        for model_no, tally in _tallies(models, next(blocks)):
-            quantiles[model_no] = np.quantile(tally["score"], _LEVELS, method="nearest")
-        yield {"quantiles": quantiles}
-
-    samples = map_blocks(records.blocks.frame, of_first_block, "quantiles BINARY")
-    return collect_blocks(samples.limit(1))[0]["quantiles"]
-
-
-def _pieces(
-    shared: Broadcast, n_ranges: int, models_per_share: int, block: Block
-) -> Iterator[Columns]:
-    models, quantiles = shared.value
-    for some_models in batched(_tallies(models, block), _MODELS_PER_BATCH):
-        pieces = []
-        for model_no, tally in some_models:
-            range_nos, starts = [0], [0]
-            if n_ranges > 1:
-                levels = np.interp(tally["score"], quantiles[model_no], _LEVELS)
-                range_nos, starts = np.unique((levels * n_ranges).astype(int), return_index=True)
-            pieces += [
-                (model_no // models_per_share, range_no, model_no, piece.tobytes())
-                for range_no, piece in zip(range_nos, np.split(tally, starts[1:]))
-            ]
-        yield dict(zip(["share", "range_no", "model_no", "tallies"], map(list, zip(*pieces))))
-
-
-def _count_pairs(pieces: pa.Table) -> pa.Table:
-    """For the models of a share, the totals of one range and the pairs won inside it."""
-    model_nos, rows = pieces["model_no"].to_numpy(), []
-    for model_no in np.unique(model_nos):
-        own = pieces["tallies"].filter(model_nos == model_no)
-        tallies = np.frombuffer(b"".join(own.to_pylist()), _TALLY)
-        position = np.unique(tallies["score"], return_inverse=True)[1]
-        positives = np.bincount(position, tallies["positives"])
-        negatives = np.bincount(position, tallies["negatives"])
-        rows.append(
-            {
-                "model_no": model_no,
-                "range_no": pieces["range_no"][0].as_py(),
-                "positives": int(positives.sum()),
-                "negatives": int(negatives.sum()),
-                "won": positives @ (negatives.cumsum() - negatives / 2),
-            }
-        )
-    return pa.Table.from_pylist(rows)
+            counts = (np.bincount(position, hits).astype(np.int32) for hits in (labels, 1 - labels))
+            tallies.append((np.full(len(distinct), model_no, np.int32), distinct, *counts))
+        if tallies:
+            columns = map(np.concatenate, zip(*tallies))
+            yield dict(zip(["model_no", "score", "positives", "negatives"], columns))

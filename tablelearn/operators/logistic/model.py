@@ -1,27 +1,35 @@
 """Logistic models, and scoring with them in plain Spark SQL on tables and streams alike."""
 
-from collections.abc import Sequence
+import math
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelearn.functions import literals
-from tablelearn.functions.numeric import dot, entries, sigmoid
-from tablelearn.operators.lookup import collect_bounded
-from tablelearn.sources.files import Folder
+from tablelearn.functions.numeric import dot, entries, last_not_above, sigmoid
+from tablelearn.operators.lookup import join_each, join_lookup
+from tablelearn.operators.ordering import number_rows
+from tablelearn.sources.files import Folder, child
 from tablelearn.sources.models import ModelFolder
+from tablelearn.sources.scratch import materialize
 
-_KIND = "logistic"
+# The entries of a model that Spark ML has saved, and the prefix of an export's working folders.
+_SPARK_ML_PARTS = ["data", "metadata"]
+_EXPORT_PREFIX = "_export-"
 
-# A model history gains one row per retraining, not per record. It travels inside the query plan.
-MAX_MODELS = 20_000
+# The history is cut into at most this many periods, whose first instants travel inside the plan.
+_MOST_PERIODS = 2_048
 
-_HISTORY = (
-    "ARRAY<STRUCT<model_id BIGINT, saved_at TIMESTAMP_NTZ, intercept DOUBLE, "
-    "coefficients ARRAY<DOUBLE>>>"
-)
+
+def logistic_folder(spark: SparkSession, path: str) -> ModelFolder:
+    """A folder of logistic models."""
+    return ModelFolder(spark, path, "logistic")
 
 
 @dataclass(frozen=True)
@@ -34,19 +42,51 @@ class LogisticModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The current model of a folder, or the binary model that Spark ML has saved there."""
-        if Folder(spark, path).find("*") == ["data", "metadata"]:
+        if _exported_parts(Folder(spark, path)) == _SPARK_ML_PARTS:
             fitted = LogisticRegressionModel.load(str(path))
             return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
-        return cls(**ModelFolder(spark, path, _KIND).load().parameters)
+        return cls(**logistic_folder(spark, path).load().parameters)
 
     @staticmethod
     def check_target(spark: SparkSession, path: str) -> None:
         """Fail now, not after a long fit, if ``save`` would refuse the path."""
-        ModelFolder(spark, path, _KIND).check_target()
+        logistic_folder(spark, path).check_target()
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Make this the current model of a folder that holds nothing but logistic models."""
-        ModelFolder(spark, path, _KIND).save(asdict(self))
+    @staticmethod
+    def check_export_target(spark: SparkSession, path: str) -> None:
+        """Refuse a path that holds anything but a logistic model in Spark ML's form."""
+        folder = Folder(spark, path)
+        if folder.is_file():
+            raise FileExistsError(f"{path} is a file, not a model folder")
+        parts = _exported_parts(folder)
+        described = "".join(map(folder.read_text, folder.find("metadata/part-*")))
+        if parts and (set(parts) - set(_SPARK_ML_PARTS) or "LogisticRegression" not in described):
+            raise FileExistsError(f"{path} holds other files than an exported logistic model")
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Make this the current model of a folder of logistic models, and return its version."""
+        return logistic_folder(spark, path).save(asdict(self))
+
+    def export(self, spark: SparkSession, path: str) -> None:
+        """Save this so that Spark ML's ``LogisticRegressionModel.load(path)`` reads it.
+
+        The model is written out of sight and then changes places with an earlier export, which
+        stays in that hidden subfolder for a rollback.
+        """
+        self.check_export_target(spark, path)
+        folder, work = Folder(spark, path), f"{_EXPORT_PREFIX}{uuid.uuid4().hex}"
+        # Spark ML makes its models only by fitting, so this one is built on the JVM side.
+        model = LogisticRegressionModel._new_java_obj(
+            "org.apache.spark.ml.classification.LogisticRegressionModel",
+            "logistic",
+            Vectors.dense(self.coefficients),
+            float(self.intercept),
+        )
+        LogisticRegressionModel(model).save(child(path, work, "new"))
+        for part in _exported_parts(folder):
+            folder.move(part, child(work, "earlier", part))
+        for part in reversed(_SPARK_ML_PARTS):
+            folder.move(child(work, "new", part), part)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``risk``, ``margin``, ``probability`` and ``prediction`` to rows with ``features``.
@@ -59,41 +99,57 @@ class LogisticModel:
 
 
 class ModelHistory:
-    """A table of saved models: ``model_id``, ``saved_at``, ``intercept`` and ``coefficients``."""
+    """A table of saved models: ``model_id``, ``saved_at``, ``intercept`` and ``coefficients``.
+
+    It may be of any length. ``current`` is the model with the highest id, ``current_id``.
+    """
 
     def __init__(self, models: DataFrame):
-        rows = collect_bounded(
-            models.selectExpr("model_id", "string(saved_at)", "intercept", "coefficients"),
-            MAX_MODELS,
-            "saved models",
-        )
-        if not rows:
+        latest = models.orderBy(F.desc("model_id")).drop("saved_at").first()
+        if latest is None:
             raise ValueError("there is no saved model")
-        self._rows = [row.asDict() for row in sorted(rows)]
-        self.by_id = {
-            row["model_id"]: LogisticModel(row["intercept"], row["coefficients"])
-            for row in self._rows
-        }
+        self._models = models
+        self._weights = models.select("model_id", "intercept", "coefficients")
+        self.ids = models.select("model_id")
+        self.current_id = latest.model_id
+        self.current = LogisticModel(latest.intercept, latest.coefficients)
 
-    @property
-    def current(self) -> LogisticModel:
-        """The model with the highest id."""
-        return self.by_id[max(self.by_id)]
+    def __iter__(self) -> Iterator[tuple[int, LogisticModel]]:
+        """The ids in rising order with their models, fetched one partition at a time."""
+        for row in self._weights.orderBy("model_id").toLocalIterator():
+            yield row.model_id, LogisticModel(row.intercept, row.coefficients)
 
     def score_with_each(self, rows: DataFrame) -> DataFrame:
-        """Every row once per model, with that ``model_id`` and its scores. One scan, no join."""
-        return self._score(rows, f"explode({literals.nested(self._rows, _HISTORY)})")
+        """Every row once per model, with that ``model_id`` and its scores."""
+        return self._score(join_each(rows, self._weights))
 
     def score_as_of(self, rows: DataFrame, time: str) -> DataFrame:
-        """Score each row with the model in use at its ``time``; nulls if there was none yet."""
-        newest_first = sorted(self._rows, key=lambda row: (row["saved_at"], row["model_id"]))[::-1]
-        in_use = f"filter({literals.nested(newest_first, _HISTORY)}, m -> m.saved_at <= {time})"
-        return self._score(rows, f"explode_outer(slice({in_use}, 1, 1))")
-
-    def _score(self, rows: DataFrame, model: str) -> DataFrame:
-        paired = rows.selectExpr("*", f"{model} AS _model").selectExpr("*", "_model.model_id")
-        coefficients = entries("_model.coefficients", len(self.current.coefficients))
-        return _score(paired, "_model.intercept", coefficients).drop("_model")
+        """Score each row with the model in use at its ``time``; nulls if there was none yet.
+
+        A binary search finds the row's period, a lookup the few changes of model within it, and
+        another lookup the weights. The work per row thus hardly grows with the history.
+        """
+        in_use = self._models.groupBy("saved_at").agg(F.max("model_id").alias("model_id"))
+        changes, n_changes = number_rows(in_use, ["saved_at"], "change_no")
+        period = F.expr(f"int(change_no div {math.ceil(n_changes / _MOST_PERIODS)}) AS _period")
+        listed = F.expr("sort_array(collect_list(struct(saved_at, model_id))) AS _changes")
+        periods = materialize(changes.groupBy(period).agg(listed))
+        firsts = sorted(periods.selectExpr("_period", "string(_changes[0].saved_at)").collect())
+        starts = literals.nested([start for _, start in firsts], "ARRAY<TIMESTAMP_NTZ>")
+        dated = rows.selectExpr("*", f"{last_not_above(starts, time)} AS _period")
+        chosen = join_lookup(dated, periods, "_period", "left").selectExpr(
+            *rows.columns,
+            f"get(_changes, {last_not_above('_changes.saved_at', time)}).model_id AS model_id",
+        )
+        return self._score(join_lookup(chosen, self._weights, "model_id", "left"))
+
+    def _score(self, paired: DataFrame) -> DataFrame:
+        coefficients = entries("coefficients", len(self.current.coefficients))
+        return _score(paired, "intercept", coefficients).drop("intercept", "coefficients")
+
+
+def _exported_parts(folder: Folder) -> list[str]:
+    return [name for name in folder.find("*") if not name.startswith(_EXPORT_PREFIX)]
 
 
 def _score(rows: DataFrame, intercept: str, coefficients: Sequence[str]) -> DataFrame:

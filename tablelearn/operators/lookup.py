@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "tablelearn.broadcast.maxBytes"
@@ -15,34 +15,46 @@ _HOT_SHARE = 0.001
 # The salts of all hot keys together. Each key gets its share, so the lookup table hardly grows.
 _SALTS_PER_TASK = 64
 
+# A task that pairs rows with a table holds about this much of that table at a time.
+_PART_BYTES = 1 << 20
+
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    n_bytes: int | None = None,
 ) -> DataFrame:
     """Add the columns of ``lookup`` to ``rows`` by an inner or left join.
 
-    The lookup table is measured first, so pass a stored one unless it is cheap to compute. Up to
-    ``tablelearn.broadcast.maxBytes`` it is broadcast, and the rows stay where they are. Beyond that
-    both sides are shuffled, with the frequent keys salted; finding those reads the rows once more.
+    The lookup table is measured first, so pass a stored one unless it is cheap to compute, or give
+    the ``n_bytes`` of an earlier measurement. Up to ``tablelearn.broadcast.maxBytes`` it is
+    broadcast, and the rows stay where they are. Beyond that both sides are shuffled, with the
+    frequent keys salted; finding those reads the rows once more.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, got {how!r}")
     keys = [keys] if isinstance(keys, str) else list(keys)
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    if _size_in_bytes(lookup) <= limit:
+    if (size_in_bytes(lookup) if n_bytes is None else n_bytes) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how)
 
 
-def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a frame that is small by nature, such as a model's classes; fail if it is not."""
-    rows = frame.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"found more than {limit} {what}")
-    return rows
+def join_each(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Every row beside each of ``others``, such as the models that must all score it.
+
+    ``others`` is cut into parts of bounded size, and each row looks up all the parts.
+    """
+    n_bytes = size_in_bytes(others)
+    n_parts = max(1, math.ceil(n_bytes / _PART_BYTES))
+    asking = rows.selectExpr("*", f"explode(sequence(0, {n_parts - 1})) AS _part")
+    parts = others.selectExpr("*", f"pmod(hash(*), {n_parts}) AS _part")
+    return join_lookup(asking, parts, "_part", n_bytes=n_bytes).drop("_part")
 
 
-def _size_in_bytes(frame: DataFrame) -> int:
+def size_in_bytes(frame: DataFrame) -> int:
     """About what a table of scalars, texts and numeric vectors takes as a join's hash table."""
     terms = [f"{32 + 8 * len(frame.columns)}L"]
     for name, data_type in frame.dtypes:

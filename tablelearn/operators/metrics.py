@@ -24,7 +24,8 @@ NOTHING_SCORED = {"n_requested": 0, "n_scored": 0, "mae": None, "r2": None}
 def error_sums(actual: str, predicted: str, weight: str = "1L") -> list[str]:
     """SQL for what one row, standing for ``weight`` ratings, adds to the sums behind the errors.
 
-    A row with a null prediction counts as requested but not as scored.
+    A row with a null prediction counts as requested but not as scored. Give both values less a
+    typical rating, or R2 is left to a difference of large sums.
     """
     scored = f"if({predicted} IS NULL, NULL, {actual})"
     return [
@@ -96,25 +97,18 @@ def calibration(scored: DataFrame, group_by: Sequence[str], n_bands: int = 10) -
     )
 
 
-def class_metrics(
-    classified: DataFrame, label: str, classes: Sequence[str], group_by: Sequence[str]
-) -> DataFrame:
-    """Accuracy and cross-entropy of rows with ``probabilities`` and a ``predicted_class``.
+def class_metrics(judged: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Accuracy and cross-entropy of rows with their label's ``chance`` and whether it ``is_right``.
 
-    A row whose label is not among the model's classes is *unseen*: wrong for the accuracy, and
-    left out of the cross-entropy.
+    A row whose label is not among the model's classes has no chance and is *unseen*: wrong for the
+    accuracy, and left out of the cross-entropy.
     """
-    position = f"int(array_position({literals.nested(list(classes), 'ARRAY<STRING>')}, {label}))"
-    chance = f"greatest(get(probabilities, _position - 1), {literals.double(PROBABILITY_FLOOR)})"
-    return (
-        classified.selectExpr("*", f"{position} AS _position")
-        .groupBy(*group_by)
-        .agg(
-            F.expr(f"count({label}) AS n_rows"),
-            F.expr("count_if(_position = 0) AS n_unseen"),
-            F.expr(f"try_divide(count_if({label} = predicted_class), count({label})) AS accuracy"),
-            F.expr(f"avg(-ln({chance})) FILTER (WHERE _position > 0) AS cross_entropy"),
-        )
+    charged = f"greatest(chance, {literals.double(PROBABILITY_FLOOR)})"
+    return judged.groupBy(*group_by).agg(
+        F.expr("count(is_right) AS n_rows"),
+        F.expr("count(is_right) - count(chance) AS n_unseen"),
+        F.expr("try_divide(count_if(is_right), count(is_right)) AS accuracy"),
+        F.expr(f"avg(-ln({charged})) FILTER (WHERE chance IS NOT NULL) AS cross_entropy"),
     )
 
 

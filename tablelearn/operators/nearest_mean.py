@@ -3,36 +3,48 @@
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablelearn.functions.numeric import entries
-from tablelearn.operators.classes import classify, collect_classes
+from tablelearn.functions.numeric import dot, entries
+from tablelearn.operators.lookup import join_each, join_lookup
+from tablelearn.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class NearestMean:
-    """A class is as probable as its size times ``exp(-squared distance to its centre)``."""
+    """A class is as probable as its size times ``exp(-squared distance to its centre)``.
 
-    classes: list[str]
-    sizes: np.ndarray
-    centres: np.ndarray
+    The ``centres`` stay a table, so there may be any number of classes.
+    """
+
+    centres: DataFrame
+    n_features: int
 
     @classmethod
     def fit(cls, train: DataFrame, label: str, n_features: int) -> Self:
         """Find the size and the mean ``features`` of every class."""
         means = ", ".join(f"avg({entry})" for entry in entries("features", n_features))
-        rows = collect_classes(train, label, f"array({means}) AS centre")
-        centres = np.reshape([row.centre for row in rows], (len(rows), n_features))
-        return cls([row[label] for row in rows], np.array([row.n_rows for row in rows]), centres)
-
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities`` and ``predicted_class`` to rows with ``features``."""
-        return classify(rows, self.classes, self.centres.shape[1], self._probabilities)
-
-    def _probabilities(self, features: np.ndarray) -> np.ndarray:
-        gaps = (np.subtract.outer(*axis) for axis in zip(features.T, self.centres.T))
-        logits = np.log(self.sizes) - sum(gap**2 for gap in gaps)
-        # Measured from the nearest class, even a far outlier keeps a probability above zero.
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        centres = train.groupBy(F.col(label).alias("class_name")).agg(
+            F.expr("ln(count(*)) AS log_size"), F.expr(f"array({means}) AS centre")
+        )
+        return cls(materialize(centres), n_features)
+
+    def judge(self, rows: DataFrame, label: str) -> DataFrame:
+        """Replace ``features`` by the ``chance`` of each row's label and whether it ``is_right``.
+
+        The other columns must identify a row. A label that is no class has a null chance, and of
+        equally probable classes the first in byte order is predicted.
+        """
+        gaps = [f"(features[{axis}] - centre[{axis}])" for axis in range(self.n_features)]
+        logit = f"log_size - {dot(gaps, gaps)}"
+        own_centres = self.centres.withColumnRenamed("class_name", label)
+        with_own = join_lookup(rows, own_centres, label, "left").selectExpr(
+            *rows.columns, f"{logit} AS own_logit"
+        )
+        # Odds against the row's own class stay meaningful even for a far outlier.
+        rivals = join_each(with_own, self.centres).selectExpr("*", f"{logit} - own_logit AS lead")
+        return rivals.groupBy(*rows.drop("features").columns).agg(
+            F.expr("try_divide(1, sum(exp(lead))) AS chance"),
+            F.expr(f"bool_and(lead < 0 OR lead = 0 AND class_name >= {label}) <=> true AS is_right"),
+        )

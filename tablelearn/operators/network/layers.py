@@ -14,6 +14,9 @@ Layers = list[np.ndarray]
 _MEAN_DECAY = 0.9
 _SQUARE_DECAY = 0.999
 
+# A task holds no more class probabilities than this at a time, however many classes there are.
+_PROBABILITIES_AT_ONCE = 1 << 20
+
 
 def activations(n_layers: int) -> list[str]:
     """The activation of each layer. The first is bounded, which keeps outliers harmless."""
@@ -28,6 +31,12 @@ def initial_layers(sizes: Sequence[int], seed: int) -> Layers:
     return [np.pad(matrix, ((0, 1), (0, 0))) for matrix in weights]
 
 
+def in_chunks(layers: Layers, rows: np.ndarray) -> list[np.ndarray]:
+    """Rows, or their positions, in runs whose outputs take a bounded amount of memory."""
+    size = max(1, _PROBABILITIES_AT_ONCE // layers[-1].shape[1])
+    return [rows[first : first + size] for first in range(0, len(rows), size)]
+
+
 def forward(layers: Layers, features: np.ndarray) -> list[np.ndarray]:
     """The features followed by the output of every layer; the last is the class probabilities."""
     outputs = [features]
@@ -68,9 +77,19 @@ def adam_epoch(
     squares = [np.zeros_like(layer) for layer in layers]
     for step, batch in enumerate(batches, start=1):
         rate = learning_rate * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
-        slopes = gradients(layers, features[batch], labels[batch])
+        slopes = _batch_gradients(layers, features, labels, batch)
         for layer, slope, mean, square in zip(layers, slopes, means, squares):
             mean += (1 - _MEAN_DECAY) * (slope - mean)
             square += (1 - _SQUARE_DECAY) * (slope * slope - square)
             layer -= rate * mean / (np.sqrt(square) + 1e-8)
     return layers
+
+
+def _batch_gradients(
+    layers: Layers, features: np.ndarray, labels: np.ndarray, batch: np.ndarray
+) -> Layers:
+    total = [0.0] * len(layers)
+    for chunk in in_chunks(layers, batch):
+        slopes = gradients(layers, features[chunk], labels[chunk])
+        total = [so_far + len(chunk) / len(batch) * slope for so_far, slope in zip(total, slopes)]
+    return total

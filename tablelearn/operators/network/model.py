@@ -1,13 +1,17 @@
 """A trained net with the order of its classes."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablelearn.operators.classes import classify
-from tablelearn.operators.network.layers import Layers, activations, forward
+from tablelearn.operators.blocks import to_matrix, to_vectors
+from tablelearn.operators.network.layers import Layers, activations, forward, in_chunks
 from tablelearn.sources.models import ModelFolder
 from tablelearn.sources.tables import small_table
 
@@ -49,8 +53,38 @@ class Network:
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities`` and ``predicted_class`` to rows with ``features``."""
-        layers = self.layers
-        return classify(rows, self.classes, len(layers[0]) - 1, lambda x: forward(layers, x)[-1])
+        layers, classes = self.layers, pa.array(self.classes, pa.string())
+
+        @F.arrow_udf("probabilities ARRAY<DOUBLE>, predicted_class STRING")
+        def outputs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for features in batches:
+                for chunk in in_chunks(layers, to_matrix(features, len(layers[0]) - 1)):
+                    chances = forward(layers, chunk)[-1]
+                    columns = to_vectors(chances), classes.take(chances.argmax(axis=1))
+                    yield pa.StructArray.from_arrays(columns, ["probabilities", "predicted_class"])
+
+        return rows.withColumn("_outputs", outputs("features")).select(*rows.columns, "_outputs.*")
+
+    def judge(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add the ``chance`` of each row's label, null if it is no class, and whether it ``is_right``.
+
+        Unlike ``classify``, this hands back two values per row however many classes there are.
+        """
+        layers, classes = self.layers, pa.array(self.classes, pa.string())
+
+        @F.arrow_udf("chance DOUBLE, is_right BOOLEAN")
+        def verdict(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for features, labels in batches:
+                matrix = to_matrix(features, len(layers[0]) - 1)
+                numbers = pc.index_in(labels, classes).fill_null(-1).to_numpy()
+                for chunk, own in zip(in_chunks(layers, matrix), in_chunks(layers, numbers)):
+                    chances = forward(layers, chunk)[-1]
+                    chance = pa.array(chances[np.arange(len(own)), own], mask=own < 0)
+                    is_right = pa.array(chances.argmax(axis=1) == own)
+                    yield pa.StructArray.from_arrays([chance, is_right], ["chance", "is_right"])
+
+        judged = rows.withColumn("_verdict", verdict("features", label))
+        return judged.select(*rows.columns, "_verdict.*")
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per layer. The weight from input i to output j is at ``i * n_outputs + j``."""

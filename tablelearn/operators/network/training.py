@@ -8,6 +8,7 @@ the net that it starts from, so the learning curves cost a single extra pass in
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +24,14 @@ from tablelearn.operators.blocks import (
     sum_blocks,
     to_matrix,
 )
-from tablelearn.operators.classes import collect_classes
 from tablelearn.operators.metrics import PROBABILITY_FLOOR
-from tablelearn.operators.network.layers import Layers, adam_epoch, forward, initial_layers
+from tablelearn.operators.network.layers import (
+    Layers,
+    adam_epoch,
+    forward,
+    in_chunks,
+    initial_layers,
+)
 from tablelearn.operators.network.model import Network
 
 # The number of blocks does not depend on the cluster, so neither does the trained net.
@@ -78,12 +84,12 @@ def train_network(
     """Train on rows with a unique key, ``features`` and a label; None if there are no rows.
 
     The key decides blocks and batches, so the result does not depend on how rows are laid out.
+    Each class is a unit of the last layer, so their names are collected as part of the net.
     """
-    class_rows = collect_classes(train, label)
-    if not class_rows:
+    sizes = train.groupBy(label).count().toArrow().sort_by(label)
+    if not len(sizes):
         return None
-    classes = [row[label] for row in class_rows]
-    n_train = sum(row.n_rows for row in class_rows)
+    classes, n_train = sizes[label].to_pylist(), pc.sum(sizes["count"]).as_py()
     rows = train.selectExpr(f"{key} AS key", f"{label} AS label", "features")
     n_blocks = block_count(n_train, _ROWS_PER_BLOCK, _BLOCK_MULTIPLE)
     pack = partial(_pack, classes, n_features)
@@ -158,7 +164,7 @@ def _pass_sums(
 def _loss_and_hits(
     layers: Layers, features: np.ndarray, labels: np.ndarray, batches: list[np.ndarray]
 ) -> Iterator[np.ndarray]:
-    for batch in batches:
+    for batch in chain.from_iterable(in_chunks(layers, batch) for batch in batches):
         probabilities = forward(layers, features[batch])[-1]
         chances = probabilities[np.arange(len(batch)), labels[batch]]
         loss = -np.log(np.maximum(chances, PROBABILITY_FLOOR)).sum()

@@ -1,8 +1,10 @@
 """Ranks, row numbers and running totals that never bring a whole group to one task."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from tablelearn.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# Ranges reach their tasks by a hash, which is even only if each task gets several.
+_RANGES_PER_TASK = 8
+
 
 class Numbered(NamedTuple):
     """Rows with their numbers, and how many there are."""
@@ -50,19 +55,40 @@ def number_rows(rows: DataFrame, order_by: Order, name: str, first: int = 0) ->
     return Numbered(ordered.withColumn(name, number).drop("_range", "_position"), n_rows)
 
 
+def range_count(rows: DataFrame) -> int:
+    """Into how many ranges ``with_range_no`` cuts."""
+    return _RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_range_no(rows: DataFrame, key: str, sample: DataFrame | None = None) -> DataFrame:
+    """Add a ``range_no`` that ascends with the numeric expression ``key``, without a shuffle.
+
+    The ranges lie between quantiles of a sample, by default all rows, so they are about equally
+    full. A window over them then needs no other exchange than its own.
+    """
+    n_ranges = range_count(rows)
+    levels = literals.nested([step / n_ranges for step in range(1, n_ranges)], "ARRAY<DOUBLE>")
+    sketch = f"percentile_approx(double({key}), {levels}, {4 * n_ranges})"
+    quantiles = (rows if sample is None else sample).selectExpr(sketch).first()[0] or []
+    splits = sorted({-math.inf, 0.0, math.inf, *filter(math.isfinite, quantiles)})
+    cutter = Bucketizer(splits=splits, inputCol="_key", outputCol="_range", handleInvalid="keep")
+    # Adding zero makes -0.0 and 0.0 the same key.
+    ranged = cutter.transform(rows.selectExpr("*", f"double({key}) + 0D AS _key"))
+    return ranged.selectExpr("* EXCEPT (_key, _range)", "nvl(int(_range), -1) AS range_no")
+
+
 def running_totals(
-    rows: DataFrame, group_by: Sequence[str], order_by: Order, columns: Sequence[str]
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<column>``, up to and including each row, and the group's ``total_<column>``.
 
-    The order is cut into ranges. Each range is summed on its own and then raised by the totals of
-    the ranges before it. The checkpoint fixes the cuts, which Spark picks by sampling.
+    ``order_by`` holds SQL expressions, of which the first is numeric and is cut into ranges. Each
+    range is summed on its own and then raised by the totals of the ranges before it. The rows are
+    checkpointed and shuffled once.
     """
-    in_range = [*group_by, "_range"]
-    ranged = materialize(
-        rows.repartitionByRange(*group_by, *order_by).withColumn("_range", F.spark_partition_id())
-    )
-    ranges = Window.partitionBy(*group_by).orderBy("_range")
+    in_range = [*group_by, "range_no"]
+    ranged = with_range_no(materialize(rows), order_by[0])
+    ranges = Window.partitionBy(*group_by).orderBy("range_no")
     earlier_ranges = ranges.rowsBetween(Window.unboundedPreceding, -1)
     all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = materialize(
@@ -76,11 +102,11 @@ def running_totals(
     )
     so_far = (
         Window.partitionBy(*in_range)
-        .orderBy(*order_by)
+        .orderBy(*map(F.expr, order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     totals = {
         f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(name).over(so_far)
         for name in columns
     }
-    return join_lookup(ranged, offsets, in_range).withColumns(totals).drop("_range")
+    return join_lookup(ranged, offsets, in_range).withColumns(totals).drop("range_no")

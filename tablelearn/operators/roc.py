@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions import literals
-from tablelearn.operators.ordering import running_totals
+from tablelearn.operators.lookup import join_lookup
+from tablelearn.operators.ordering import running_totals, with_range_no
+from tablelearn.sources.scratch import materialize
 
 # An estimate keeps this many quantiles per label, each within 1 / _SKETCH_ACCURACY of its rank.
 _N_QUANTILES = 500
@@ -23,30 +25,71 @@ ESTIMATE_ERROR = 2 * (0.5 / _N_QUANTILES + 1 / _SKETCH_ACCURACY)
 
 def exact_area(scored: DataFrame, score: str, group_by: Sequence[str] = ()) -> DataFrame:
     """``n_positives``, ``n_negatives`` and ``auc`` per group; null unless both labels occur."""
-    return area_from_counts(_count_by_score(scored, score, group_by), score, group_by)
+    return area_from_counts(materialize(_count_by_score(scored, score, group_by)), score, group_by)
 
 
-def area_from_counts(counts: DataFrame, score: str, group_by: Sequence[str]) -> DataFrame:
-    """The area from the ``positives`` and ``negatives`` of each distinct score.
+def area_from_counts(
+    counts: DataFrame, score: str, group_by: Sequence[str], sample: DataFrame | None = None
+) -> DataFrame:
+    """The area from the ``positives`` and ``negatives`` of scores, which may have several rows each.
 
-    The scores are cut into ranges, which are reduced to one row each in parallel.
+    The scores are cut into ranges, by the quantiles of ``sample`` if it is given. One shuffle
+    sorts the ranges, and each is reduced to a row in parallel.
     """
-    ties = counts.repartitionByRange(*group_by, score).selectExpr(
-        "*", "spark_partition_id() AS range_no", "0.5D * positives * negatives AS won"
+    in_range = [*group_by, "range_no"]
+    up_to_equals = Window.partitionBy(*in_range).orderBy(score)
+    up_to = {f"{name}_up_to": F.sum(name).over(up_to_equals) for name in ("positives", "negatives")}
+    # The lead is the rightly ordered pairs less the wrongly ordered ones; ties cancel out in it.
+    lead = "sum(double(positives) * negatives_up_to - double(negatives) * positives_up_to) AS lead"
+    totals = "sum(positives) AS positives", "sum(negatives) AS negatives"
+    ranges = (
+        with_range_no(counts, score, sample)
+        .withColumns(up_to)
+        .groupBy(*in_range)
+        .agg(*map(F.expr, [*totals, lead]))
+    )
+    with_own = F.sum("negatives").over(Window.partitionBy(*group_by).orderBy("range_no"))
+    won = "sum(lead / 2 + positives * (negatives_up_to - negatives / 2)) AS won"
+    return (
+        ranges.withColumn("negatives_up_to", with_own)
+        .groupBy(*group_by)
+        .agg(*map(F.expr, [*totals, won]))
+        .selectExpr(
+            *group_by,
+            "coalesce(positives, 0) AS n_positives",
+            "coalesce(negatives, 0) AS n_negatives",
+            "try_divide(won, double(positives) * negatives) AS auc",
+        )
     )
-    return area_from_ranges(_concatenate(ties, [*group_by, "range_no"], score), group_by)
 
 
-def area_from_ranges(ranges: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """The area from score ranges that ascend with ``range_no``.
+def compare_areas(scored: DataFrame, first: str, second: str) -> DataFrame:
+    """One row with the areas of two scores of the same stored rows, and their difference's error.
 
-    A range has its ``positives`` and ``negatives``, and the pairs ``won`` among them.
+    A row's *placement* is the share of the other label's rows that it is rightly ordered with.
+    ``first_auc`` and ``second_auc`` are mean placements, and ``std_error`` follows from how their
+    differences vary within each label (DeLong, DeLong and Clarke-Pearson, 1988).
     """
-    return _concatenate(ranges, group_by, "range_no").selectExpr(
-        *group_by,
-        "coalesce(positives, 0) AS n_positives",
-        "coalesce(negatives, 0) AS n_negatives",
-        "try_divide(won, double(positives) * negatives) AS auc",
+    placed = scored.select("label", first, second)
+    for name, score in [("first", first), ("second", second)]:
+        counts = _count_by_score(scored, score, [])
+        shares = running_totals(counts, [], [score], ["positives", "negatives"]).selectExpr(
+            score,
+            "try_divide(running_negatives - negatives / 2, total_negatives) AS of_positive",
+            "1 - try_divide(running_positives - positives / 2, total_positives) AS of_negative",
+        )
+        placed = join_lookup(placed, materialize(shares), score).selectExpr(
+            *placed.columns, f"if(label = 1, of_positive, of_negative) AS {name}_placement"
+        )
+    variances = (
+        f"var_samp(if(label = {label}, first_placement - second_placement, NULL))"
+        f" / greatest(count_if(label = {label}), 1)"
+        for label in (0, 1)
+    )
+    return placed.selectExpr(
+        "avg(if(label = 1, first_placement, NULL)) AS first_auc",
+        "avg(if(label = 1, second_placement, NULL)) AS second_auc",
+        f"sqrt({' + '.join(variances)}) AS std_error",
     )
 
 
@@ -85,7 +128,7 @@ def estimate_area(scored: DataFrame, score: str, group_by: Sequence[str]) -> Dat
 def curve(scored: DataFrame, score: str, group_by: Sequence[str] = ()) -> DataFrame:
     """One point per distinct score, from the highest down: what an alarm at that score catches."""
     points = _count_by_score(scored, score, group_by).selectExpr("*", "1L AS points")
-    totals = running_totals(points, group_by, [F.desc(score)], ["points", "positives", "negatives"])
+    totals = running_totals(points, group_by, [f"-{score}"], ["points", "positives", "negatives"])
     return totals.selectExpr(
         *group_by,
         "running_points AS point_no",

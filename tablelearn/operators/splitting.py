@@ -2,14 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelearn.functions import hashing
 from tablelearn.operators.ordering import number_rows
-from tablelearn.sources.scratch import materialize
 from tablelearn.sources.tables import small_table
 
 
@@ -44,14 +41,3 @@ def exact_split(
         "* EXCEPT (_digest)",
         f"if(shuffle_no <= {int(share * n_rows)}, 'train', 'test') AS split_name",
     )
-
-
-def random_split(rows: DataFrame, shares: Mapping[str, float], seed: int) -> DataFrame:
-    """Add a ``split_name`` by Spark's ``randomSplit``, for rows that have no key.
-
-    The checkpoint keeps the sets disjoint when tasks are run again. Which row goes where still
-    depends on how the input is partitioned.
-    """
-    parts = materialize(rows).randomSplit([float(share) for share in shares.values()], seed)
-    named = (part.withColumn("split_name", F.lit(name)) for name, part in zip(shares, parts))
-    return reduce(DataFrame.unionByName, named)

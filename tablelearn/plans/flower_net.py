@@ -64,7 +64,7 @@ def run_flower_classifier(
     network, last = trained.network, trained.history[-1]
     network.save(spark, model_dir)
 
-    measured = metrics_by_split(network.classify(split_flowers(checked.accepted)), network.classes)
+    measured = metrics_by_split(network.judge(split_flowers(checked.accepted), "species"))
     test = measured.where("split_name = 'test'").first()
     summary = {
         "n_train": last.n_train,

@@ -97,7 +97,7 @@ def flower_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and cross-entropy of the nearest-mean classifier on train and test."""
     split = split_flowers(read_valid(spark, data_dir))
     model = NearestMean.fit(split.where("split_name = 'train'"), "species", len(MEASURES))
-    measured = metrics_by_split(model.classify(split), model.classes)
+    measured = metrics_by_split(model.judge(split, "species"))
     return measured.withColumnRenamed("n_rows", "n_flowers")
 
 
@@ -111,10 +111,10 @@ def split_flowers(flowers: DataFrame) -> DataFrame:
     return hash_split(flowers, ["sample_id"], SHARES, SEED)
 
 
-def metrics_by_split(classified: DataFrame, species: list[str]) -> DataFrame:
+def metrics_by_split(judged: DataFrame) -> DataFrame:
     """The class metrics of both splits, even of an empty one."""
-    both = metrics.with_empty_groups(classified, split_names(classified.sparkSession, SHARES))
-    return metrics.class_metrics(both, "species", species, ["split_name"])
+    both = metrics.with_empty_groups(judged, split_names(judged.sparkSession, SHARES))
+    return metrics.class_metrics(both, ["split_name"])
 
 
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Training logistic mortality models on the intensive-care files, and judging saved ones."""
 
+from collections.abc import Iterator
 from dataclasses import asdict
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +11,13 @@ from tablelearn.operators import metrics, records, roc
 from tablelearn.operators.concurrency import run_together
 from tablelearn.operators.logistic.census import Census
 from tablelearn.operators.logistic.fitting import Setting, fit_logistic
-from tablelearn.operators.logistic.model import LogisticModel, ModelHistory
+from tablelearn.operators.logistic.model import LogisticModel, ModelHistory, logistic_folder
 from tablelearn.operators.logistic.tuning import Grid, search_by_folds
 from tablelearn.plans.icu import SOURCES, TEST, TRAIN, load_records, read_both, read_records
 from tablelearn.plans.outputs import Outputs
 from tablelearn.sources.inputs import input_path, read_input, read_lines
-from tablelearn.sources.scratch import materialize
-from tablelearn.sources.tables import small_table
+from tablelearn.sources.scratch import materialize, new_folder
+from tablelearn.sources.tables import BatchTable, small_table
 
 __all__ = [
     "mortality_training_job",
@@ -39,6 +41,8 @@ RIDGE = Setting(reg_param=0.01)
 # The shares of all deaths that an alarm might be asked to catch.
 SENSITIVITIES = (0.5, 0.8, 0.9, 0.95, 0.99)
 
+_TERMS_PER_BATCH = 100_000
+
 _WEIGHTS = "intercept DOUBLE, coefficients ARRAY<DOUBLE>"
 _WINNER = (
     "n_train BIGINT, n_test BIGINT, max_iter INT, reg_param DOUBLE, fit_intercept BOOLEAN, "
@@ -62,16 +66,19 @@ def run_training(
     model_dir: str | None = None,
     grid: Grid = Grid(),
     refuse_shared: bool = False,
+    export_dir: str | None = None,
 ) -> DataFrame:
     """Tune on the training file, save the winner, and describe it with its test results.
 
     The model goes to ``model_dir``, by default ``model`` in the output folder. There is no winner,
     and no row, if no fold has both labels. ``refuse_shared`` fails the run when the test file
-    repeats training records.
+    repeats training records. ``export_dir`` also gets the winner, in Spark ML's form.
     """
     outputs = Outputs(spark, output_dir)
     model_dir = model_dir or outputs.path("model")
     LogisticModel.check_target(spark, model_dir)
+    if export_dir:
+        LogisticModel.check_export_target(spark, export_dir)
     lines = [read_lines(spark, path) for path in (train_path, test_path)]
     loaded, counts = load_records(*lines, outputs)
     train, test = (loaded.where(F.col("source_name") == name) for name in SOURCES)
@@ -83,6 +90,8 @@ def run_training(
     if search.model is None:
         return outputs.report_rows("winner", [], _WINNER)
     search.model.save(spark, model_dir)
+    if export_dir:
+        search.model.export(spark, export_dir)
 
     scored = search.model.score(test)
     confusion, area = run_together(
@@ -147,15 +156,20 @@ def mortality_model_save_load(
 ) -> DataFrame:
     """Publish the saved models to the scorer's folder in turn, and list what loads after each."""
     model_dir = Outputs(spark, output_dir).path("model")
-    rows = []
-    for model_id, model in read_history(spark, data_dir).by_id.items():
-        model.save(spark, model_dir)
-        loaded = LogisticModel.load(spark, model_dir)
-        rows += (
-            {"model_id": model_id, "term_no": term_no, "weight": weight}
-            for term_no, weight in enumerate([loaded.intercept, *loaded.coefficients], start=-1)
-        )
-    return small_table(spark, rows, "model_id BIGINT, term_no INT, weight DOUBLE")
+    folder = logistic_folder(spark, model_dir)
+
+    def loaded_terms() -> Iterator[dict]:
+        for model_id, model in read_history(spark, data_dir):
+            folder.save(asdict(model))
+            loaded = LogisticModel.load(spark, model_dir)
+            for term_no, weight in enumerate([loaded.intercept, *loaded.coefficients], start=-1):
+                yield {"model_id": model_id, "term_no": term_no, "weight": weight}
+
+    schema = "model_id BIGINT, term_no INT, weight DOUBLE"
+    terms = BatchTable(spark, new_folder(spark, "terms"))
+    for batch_no, rows in enumerate(batched(loaded_terms(), _TERMS_PER_BATCH)):
+        terms.append(batch_no, small_table(spark, rows, schema))
+    return terms.read(schema)
 
 
 def mortality_batch_scores(
@@ -172,7 +186,7 @@ def mortality_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right and wrong predictions of every saved model on the test file, with its accuracy."""
     history = read_history(spark, data_dir)
     scored = history.score_with_each(read_records(spark, data_dir, TEST))
-    every_model = metrics.with_empty_groups(scored, _model_ids(spark, history))
+    every_model = metrics.with_empty_groups(scored, history.ids)
     return metrics.confusion_counts(every_model, ["model_id"])
 
 
@@ -186,7 +200,7 @@ def mortality_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under ROC of every saved model on the test file."""
     history = read_history(spark, data_dir)
     scored = history.score_with_each(read_records(spark, data_dir, TEST))
-    every_model = metrics.with_empty_groups(scored, _model_ids(spark, history))
+    every_model = metrics.with_empty_groups(scored, history.ids)
     return roc.exact_area(every_model, "risk", ["model_id"])
 
 
@@ -194,7 +208,7 @@ def mortality_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's area under ROC on both files, to within 0.003, from a single scan."""
     history = read_history(spark, data_dir)
     scored = history.score_with_each(read_both(spark, data_dir).accepted)
-    groups = _model_ids(spark, history).withColumn("source_name", F.explode(F.lit(list(SOURCES))))
+    groups = history.ids.withColumn("source_name", F.explode(F.lit(list(SOURCES))))
     return roc.estimate_area(metrics.with_empty_groups(scored, groups), "risk", groups.columns)
 
 
@@ -202,7 +216,7 @@ def mortality_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of the current model's ROC curve on the test file, to choose an alarm level."""
     history = read_history(spark, data_dir)
     scored = history.current.score(read_records(spark, data_dir, TEST))
-    named = scored.withColumn("model_id", F.lit(max(history.by_id)))
+    named = scored.withColumn("model_id", F.lit(history.current_id))
     return roc.curve(named, "margin", ["model_id"]).drop("model_id")
 
 
@@ -216,8 +230,8 @@ def mortality_best_model_by_folds(spark: SparkSession, data_dir: str) -> DataFra
     """The saved models' areas under ROC over ten folds of the training file, and the best one."""
     history = read_history(spark, data_dir)
     scored = history.score_with_each(records.fold_records(read_records(spark, data_dir, TRAIN)))
-    groups = _model_ids(spark, history).selectExpr("*", "0 AS fold")
-    summaries = (
+    groups = history.ids.selectExpr("*", "0 AS fold")
+    summaries = materialize(
         roc.exact_area(metrics.with_empty_groups(scored, groups), "risk", groups.columns)
         .groupBy("model_id")
         .agg(
@@ -227,20 +241,11 @@ def mortality_best_model_by_folds(spark: SparkSession, data_dir: str) -> DataFra
             F.expr("max(auc) AS max_auc"),
         )
     )
-    rows = sorted(summaries.collect())
-    best = metrics.position_of_highest((row.mean_auc for row in rows), metrics.TIE_DECIMALS)
-    return small_table(
-        spark,
-        (row.asDict() | {"is_best": position == best} for position, row in enumerate(rows)),
-        "model_id BIGINT, n_folds INT, mean_auc DOUBLE, min_auc DOUBLE, max_auc DOUBLE, "
-        "is_best BOOLEAN",
-    )
+    merit = F.bround("mean_auc", metrics.TIE_DECIMALS)
+    best = summaries.where("n_folds > 0").orderBy(merit.desc(), "model_id").first()
+    return summaries.withColumn("is_best", F.col("model_id").eqNullSafe(best and best.model_id))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> ModelHistory:
     """The saved models of a data folder."""
     return ModelHistory(read_input(spark, data_dir, "mortality_models"))
-
-
-def _model_ids(spark: SparkSession, history: ModelHistory) -> DataFrame:
-    return small_table(spark, ({"model_id": key} for key in history.by_id), "model_id BIGINT")

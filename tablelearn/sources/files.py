@@ -51,6 +51,19 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another place in the folder, at one instant where renaming is atomic."""
+        target = self._entry(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._entry(name), target):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
+
+    def remember(self, name: str, value: object) -> str:
+        """The value that the folder was first given under this name, which later runs must share."""
+        if not self.find(f"{name}-*"):
+            self.write_text(f"{name}-{value}")
+        return self.find(f"{name}-*")[0].removeprefix(f"{name}-")
+
     def _entry(self, *names: str):
         return self._as_path(child(self.path, *names))
 

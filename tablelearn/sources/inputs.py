@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators.lookup import join_lookup
-from tablelearn.operators.ordering import running_totals
+from tablelearn.operators.ordering import number_rows, running_totals
 from tablelearn.sources import schemas
 from tablelearn.sources.files import child
 from tablelearn.sources.scratch import materialize
@@ -60,7 +60,8 @@ def _number_lines(text: DataFrame) -> DataFrame:
         )
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("position").alias("first"))
-    shifts = running_totals(splits, [], split, ["n"]).selectExpr(
+    in_order = number_rows(splits, split, "split_no").rows
+    shifts = running_totals(in_order, [], ["split_no"], ["n"]).selectExpr(
         *split, "running_n - n + 1 - first AS shift"
     )
     return join_lookup(lines, shifts, split).selectExpr("position + shift AS line_id", "line_text")

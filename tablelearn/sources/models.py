@@ -10,6 +10,9 @@ from tablelearn.sources.files import COMPLETE_MARKER, VersionedFolder, child
 
 _DESCRIPTION = "model.json"
 
+# How many of the models that one object saves in a row it keeps for readers that are still at work.
+_KEPT_FOR_READERS = 8
+
 
 class SavedModel(NamedTuple):
     """A model's small parameters and its large ones, which stay distributed."""
@@ -38,8 +41,8 @@ class ModelFolder:
         if strangers := self._versions.strangers():
             raise FileExistsError(f"{path} holds {strangers[0]}, which is no {self._kind} model")
 
-    def save(self, parameters: Mapping, **tables: DataFrame) -> None:
-        """Make a model the folder's current one."""
+    def save(self, parameters: Mapping, **tables: DataFrame) -> str:
+        """Make a model the folder's current one, and return the name of that version."""
         self.check_target()
         version = self._versions.reserve()
         schemas = {name: table.schema.toDDL() for name, table in tables.items()}
@@ -48,6 +51,9 @@ class ModelFolder:
         for name, table in tables.items():
             table.write.parquet(child(self._versions.path, version, name))
         self._versions.write_text(child(version, COMPLETE_MARKER))
+        self._versions.written(version)
+        self._versions.prune(_KEPT_FOR_READERS)
+        return version
 
     def load(self) -> SavedModel:
         """The current model."""

@@ -15,26 +15,29 @@ from pyspark.sql.types import StructType
 from tablelearn.sources.schemas import INPUT_TABLES
 from tablelearn.sources.tables import small_table
 
-_FILES_PER_TABLE = 3
-
 
 def on(*folders: str):
     """Run a test once for each of the named data folders, which it gets as ``data_dir``."""
     return pytest.mark.parametrize("data_dir", [f"{name}_dir" for name in folders], indirect=True)
 
 
-def write_data_folder(folder: Path, tables: dict[str, list[tuple]]) -> str:
+def write_data_folder(folder: Path, tables: dict[str, list[tuple]], n_files: int = 3) -> str:
     """Store every input table as a folder of several files. Tables not given are empty."""
-    for name, columns in INPUT_TABLES.items():
-        schema = to_arrow_schema(StructType.fromDDL(columns))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        (folder / f"{name}.parquet").mkdir(parents=True)
-        for part in range(_FILES_PER_TABLE):
-            share = pa.Table.from_pylist(rows[part::_FILES_PER_TABLE], schema)
-            pq.write_table(share, folder / f"{name}.parquet" / f"part-{part}.parquet")
+    for name in INPUT_TABLES:
+        for part in range(n_files):
+            add_file(folder, name, tables.get(name, [])[part::n_files])
     return str(folder)
 
 
+def add_file(folder: Path | str, name: str, rows: list[tuple]) -> None:
+    """Let one more file arrive in an input table, at one instant."""
+    table, schema = Path(folder, f"{name}.parquet"), StructType.fromDDL(INPUT_TABLES[name])
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(named, to_arrow_schema(schema)), table / "_arriving")
+    (table / "_arriving").rename(table / f"part-{len(list(table.glob('part-*')))}.parquet")
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -111,19 +111,19 @@ def test_cross_validation_equals_separate_fits(spark, data_dir):
             assert row.cv_auc == pytest.approx(np.mean(areas), abs=2e-5)
 
 
-@pytest.mark.parametrize(("scores_per_range", "as_rows"), [(3, False), (1_000, False), (3, True)])
+@pytest.mark.parametrize(("n_tasks", "sampled_per_range"), [(1, 1), (1, 1_000), (40, 1_000)])
 def test_held_out_areas_are_exact_however_the_scores_are_cut(
-    spark, odd_dir, monkeypatch, scores_per_range, as_rows
+    spark, odd_dir, monkeypatch, configure, n_tasks, sampled_per_range
 ):
-    if as_rows:
-        monkeypatch.setattr(fold_auc, "_MOST_RANGES", 1)
+    configure("spark.sql.shuffle.partitions", n_tasks)
+    monkeypatch.setattr(fold_auc, "_SAMPLED_PER_RANGE", sampled_per_range)
     features, labels, folds = arrays_of(TRAIN, odd_dir)
     records = spark.createDataFrame(run_sql(TRAIN, odd_dir))
     census = Census.of(records)
     models = [LogisticModel(0, row[-1]) for row in odd_tables.TABLES["mortality_models"]]
     cases = list(product(models, census.usable_folds()))
     with open_records(records, census) as packed:
-        found = fold_auc.held_out_areas(packed, *zip(*cases), scores_per_range)
+        found = fold_auc.held_out_areas(packed, *zip(*cases))
     for area, (model, fold) in zip(found, cases, strict=True):
         scores = brute_force.margins(features[folds == fold], 0, model.coefficients)
         assert area == pytest.approx(brute_force.area(labels[folds == fold], scores))

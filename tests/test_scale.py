@@ -1,15 +1,23 @@
 """The shape of the plans, and the ways taken when a table is too large or a key too frequent."""
 
+import re
+from datetime import timedelta
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablelearn.operators import ordering
+from tablelearn.operators import ordering, roc
 from tablelearn.operators.blocks import group_into_blocks
-from tablelearn.operators.lookup import BROADCAST_SETTING, collect_bounded, join_lookup
+from tablelearn.operators.lookup import BROADCAST_SETTING, join_lookup
+from tablelearn.operators.network.training import Training
 from tablelearn.operators.parsing import parse_records
 from tablelearn.plans import (
     baseline,
     baseline_sql,
+    biosignals,
+    biosignals_sql,
+    flower_net,
     flowers,
     flowers_sql,
     icu,
@@ -20,7 +28,8 @@ from tablelearn.plans import (
     ratings_sql,
 )
 from tablelearn.sources.inputs import read_input
-from tests.support import assert_same_table, plan_of, rows_of, run_sql
+from tests import odd_tables
+from tests.support import assert_same_table, plan_of, rows_of, run_sql, write_data_folder
 
 
 def largest_share(frame):
@@ -60,6 +69,8 @@ def test_a_large_lookup_is_not_copied_when_no_key_is_hot(spark, configure, n_row
         (icu.icu_train_test_overlap, icu_sql.SHARED_RECORDS),
         (mortality.mortality_auc_exact, mortality_sql.TEST_AREAS),
         (mortality.mortality_roc_curve, mortality_sql.ROC_CURVE),
+        (biosignals.biosignal_stream_model_switch, biosignals_sql.SCORES_BY_MODEL_IN_USE),
+        (flowers.flower_baseline_metrics, flowers_sql.NEAREST_MEAN_METRICS),
         (flowers.flower_one_hot, flowers_sql.ONE_HOT_SPECIES),
         (flowers.flower_split_exact_sizes, flowers_sql.EXACT_SPLIT),
     ],
@@ -74,10 +85,64 @@ def test_results_hold_without_broadcasts_and_over_many_ranges(
     assert_same_table(query(spark, odd_dir), run_sql(statement, odd_dir))
 
 
-def test_what_should_be_small_is_not_collected_if_it_is_large(spark):
-    assert len(collect_bounded(spark.range(3), 3, "classes")) == 3
-    with pytest.raises(ValueError, match="more than 3 classes"):
-        collect_bounded(spark.range(4), 3, "classes")
+@pytest.fixture(scope="module")
+def crowded_dir(spark, tmp_path_factory):
+    """20,001 saved models, two of each instant, and over 5,000 species to train on."""
+    random = np.random.default_rng(0)
+    models = [
+        (number, odd_tables.NIGHT + timedelta(seconds=2 + number * 7 % 10_001 * 2), 0.5, weights)
+        for number, weights in enumerate(random.normal(0, 0.01, (20_001, 21)).tolist())
+    ]
+    measures = random.uniform(0, 9, (7_500, 4)).round(1).tolist()
+    tables = {
+        "mortality_models": models,
+        "biosignal_messages": odd_tables.TABLES["biosignal_messages"][:12],
+        **dict.fromkeys(icu.SOURCES, odd_tables.numbered(odd_tables.stay_lines(14, seed=1))),
+        "flowers": [(number, *row, f"kind {number}") for number, row in enumerate(measures)],
+    }
+    return write_data_folder(tmp_path_factory.mktemp("crowded"), tables)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (mortality.mortality_batch_scores, mortality_sql.TEST_SCORES),
+        (mortality.mortality_confusion_matrix, mortality_sql.CONFUSION_MATRICES),
+        (mortality.mortality_alarm_levels, mortality_sql.ALARM_LEVELS),
+        (mortality.mortality_best_model_by_folds, mortality_sql.AREAS_OVER_FOLDS),
+        (biosignals.biosignal_stream_model_switch, biosignals_sql.SCORES_BY_MODEL_IN_USE),
+        (flowers.flower_baseline_metrics, flowers_sql.NEAREST_MEAN_METRICS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_results_hold_with_very_many_models_and_species(spark, crowded_dir, query, statement):
+    assert_same_table(query(spark, crowded_dir), run_sql(statement, crowded_dir))
+
+
+def test_the_net_has_an_output_for_each_of_thousands_of_species(spark, crowded_dir, tmp_path):
+    paths = f"{crowded_dir}/flowers.parquet", str(tmp_path)
+    summary = flower_net.run_flower_classifier(spark, *paths, training=Training(max_iterations=1))
+    n_train, n_test, n_unseen, n_classes, n_weights, *_ = summary.first()
+    assert n_classes == n_train > 5_000 and n_unseen == n_test
+    assert n_weights == 1744 + 17 * n_classes
+    some = flowers.read_valid(spark, crowded_dir).limit(500)
+    classified = flower_net.Network.load(spark, f"{tmp_path}/model").classify(some)
+    chances = np.stack(classified.toArrow()["probabilities"].to_numpy())
+    assert chances.shape == (500, n_classes) and np.allclose(chances.sum(axis=1), 1)
+
+
+@pytest.mark.parametrize("measure", [roc.exact_area, roc.curve])
+def test_scores_are_shuffled_once_to_be_counted_and_once_to_be_sorted(spark, monkeypatch, measure):
+    plans, checkpoint = [], type(spark.range(0)).checkpoint
+    monkeypatch.setattr(
+        type(spark.range(0)), "checkpoint", lambda f: plans.append(plan_of(f)) or checkpoint(f)
+    )
+    scored = spark.range(999).selectExpr("id % 2 AS label", "id % 3 AS g", "sin(id) AS score")
+    plans.append(plan_of(measure(scored, "score", ["g"])))
+    steps = "\n".join(plans).splitlines()
+    shuffled = [below for step, below in zip(steps, steps[1:]) if "Exchange" in step]
+    range_totals = re.compile(r"Aggregate\(keys=\[g#\w+, range_no#\w+\]")
+    assert sum(not range_totals.search(rows) for rows in shuffled) == 2
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark):

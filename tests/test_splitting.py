@@ -29,10 +29,3 @@ def test_senseless_shares_are_refused(spark, shares):
 def test_an_exact_split_is_not_thrown_by_the_rounding_of_its_share(spark):
     split = splitting.exact_split(spark.range(100), ["id"], train_share=0.29, seed=1)
     assert rows_of(split.groupBy("split_name").count()) == [("test", 71), ("train", 29)]
-
-
-def test_a_random_split_puts_every_row_in_one_set(spark):
-    split = splitting.random_split(spark.range(2_000), {"train": 7, "test": 3}, seed=42)
-    ids, names = zip(*rows_of(split))
-    assert ids == tuple(range(2_000))
-    assert names.count("train") == pytest.approx(1_400, abs=80)
