@@ -20,6 +20,7 @@ from tablelearn.plans import (
     flowers,
     icu,
     mortality,
+    mortality_release,
     rating_files,
     ratings,
     recommender,
@@ -37,6 +38,7 @@ _PLANS = (
     recommender,
     icu,
     mortality,
+    mortality_release,
     biosignals,
     flowers,
     flower_net,
@@ -83,12 +85,15 @@ def suggest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Tune a logistic mortality model by cross-validation, save it and test it."""
     paths = options.train, options.test, options.output, options.model
-    return mortality.run_training(spark, *paths, refuse_shared=options.refuse_shared)
+    return mortality.run_training(
+        spark, *paths, refuse_shared=options.refuse_shared, export_dir=options.export
+    )
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Send the lines of a labelled file to a topic without their labels."""
-    biosignals.run_publisher(spark, options.lines, _topic(options), options.separator)
+    topic = _topic(options)
+    biosignals.run_publisher(spark, options.lines, topic, options.separator, options.sender)
 
 
 def replay(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -181,8 +186,10 @@ def _parser() -> argparse.ArgumentParser:
     add = command(train, train=labelled, test=labelled, output=output)
     add("--model", help="the model's folder, if not below the output")
     add("--refuse-shared", action="store_true", help="fail if test records occur in training")
+    add("--export", help="a folder for the winner in Spark ML's form")
 
-    command(publish, lines=labelled, topic=topic)
+    add = command(publish, lines=labelled, topic=topic)
+    add("--sender", help="a name under which a folder topic gets each line only once")
 
     add = command(replay, lines=labelled, topic=topic, output=output)
     add("--seconds-per-message", type=int, default=Pace.seconds_per_message)

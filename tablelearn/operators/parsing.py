@@ -139,12 +139,14 @@ def parse_messages(messages: DataFrame, n_features: int = N_BIOSIGNALS) -> Check
 def unlabelled_messages(lines: DataFrame, separator: str | None = None) -> DataFrame:
     """One message per line: all tokens but the first, unchecked, joined by spaces, as UTF-8.
 
-    Tokens lie between white space, or between occurrences of ``separator`` if one is given.
+    Tokens are never empty. They lie between white space of any kind and amount, or between the
+    occurrences of a ``separator`` that is more than white space.
     """
-    if separator is None:
-        tokens = text.tokens("line_text")
+    if separator := (separator or "").strip(text.WHITE_SPACE):
+        pieces = f"transform({text.fields('line_text', separator)}, t -> {text.trimmed('t')})"
+        tokens = f"array_remove({pieces}, '')"
     else:
-        tokens = f"transform({text.fields('line_text', separator)}, t -> {text.trimmed('t')})"
+        tokens = text.tokens("line_text")
     return lines.selectExpr("line_id", f"{tokens} AS tokens").selectExpr(
         "line_id", "binary(array_join(slice(tokens, 2, size(tokens)), ' ')) AS payload"
     )

@@ -1,9 +1,13 @@
 """Publishing biosignal messages to a topic, and scoring and monitoring that stream."""
 
+import logging
 import math
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tablelearn.functions import text
 from tablelearn.operators import metrics, profiling
@@ -13,12 +17,18 @@ from tablelearn.plans.icu import TEST, TRAIN, read_records
 from tablelearn.plans.mortality import RIDGE, read_history
 from tablelearn.plans.outputs import Outputs
 from tablelearn.sources.inputs import input_path, read_input, read_lines
-from tablelearn.sources.tables import BatchTable, small_table
+from tablelearn.sources.tables import small_table
 from tablelearn.streaming import scoring
 from tablelearn.streaming.backfill import stream_input
+from tablelearn.streaming.relay import Relay
 from tablelearn.streaming.replay import Pace, replay
 from tablelearn.streaming.runs import Schedule
-from tablelearn.streaming.sinks import append_rows, keep_totals
+from tablelearn.streaming.sinks import (
+    append_rows,
+    append_transformed,
+    keep_totals,
+    session_for_totals,
+)
 from tablelearn.streaming.topics import FolderTopic, Topic
 
 __all__ = [
@@ -27,6 +37,8 @@ __all__ = [
     "biosignal_scoring_job",
     "biosignal_timed_run",
     "biosignal_scoring_restart",
+    "biosignal_live_job",
+    "biosignal_alarm_reasons",
     "biosignal_stream_rejects",
     "biosignal_stream_model_switch",
     "biosignal_stream_profile",
@@ -39,16 +51,30 @@ __all__ = [
 _MESSAGES = "biosignal_messages"
 _MESSAGE_KEY = ["partition_no", "msg_offset"]
 
+# A drill delivers its messages in this many parts, unless it is given a pace.
+_N_DELIVERIES = 3
+
+_log = logging.getLogger("tablelearn")
+
 
 def run_publisher(
-    spark: SparkSession, lines_path: str, topic: Topic, separator: str | None = None
+    spark: SparkSession,
+    lines_path: str,
+    topic: Topic,
+    separator: str | None = None,
+    sender: str | None = None,
 ) -> None:
     """Send every line of a labelled file to a topic without its label, as fast as possible.
 
     The call returns only when every delivery is confirmed. Lines are cut at white space unless a
-    ``separator`` is given.
+    ``separator`` is given. With a ``sender``, a folder topic gets only the lines that it does not
+    have from that sender yet, so the call can be repeated, also after the file has grown.
     """
-    topic.publish(unlabelled_messages(read_lines(spark, lines_path), separator))
+    messages = unlabelled_messages(read_lines(spark, lines_path), separator)
+    if sender is None:
+        topic.publish(messages)
+    else:
+        topic.publish_new(messages, sender)
 
 
 def run_replay(
@@ -87,7 +113,7 @@ def biosignal_publish_job(
 ) -> DataFrame:
     """Publish the test file as unlabelled messages to a folder topic, and list what it holds."""
     topic = FolderTopic(Outputs(spark, output_dir).path("topic"))
-    run_publisher(spark, input_path(data_dir, TEST), topic)
+    run_publisher(spark, input_path(data_dir, TEST), topic, sender=TEST)
     return topic.delivered(spark, headers=["line_id"]).selectExpr(
         "line_id", "payload", f"size({text.tokens('string(payload)')}) AS n_tokens"
     )
@@ -123,31 +149,117 @@ def biosignal_scoring_job(
 
 
 def biosignal_timed_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
-    """Score and print a batch every 2 seconds, for 240 seconds or until no message is left."""
-    schedule = Schedule(stop_when_idle=True)
-    return biosignal_scoring_job(spark, data_dir, output_dir, schedule, show=True)
+    """Score a live topic and print a batch every 2 seconds, for 240 seconds.
+
+    The stored messages are delivered to the topic during the first half of the run.
+    """
+    outputs = Outputs(spark, output_dir)
+    model_dir = _publish_current_model(spark, data_dir, outputs)
+    feeding_seconds = schedule.run_seconds / 2
+    n_deliveries = max(1, round(feeding_seconds / schedule.interval_seconds))
+    topic, relay = _relay_messages(spark, data_dir, outputs, n_deliveries)
+    outcomes = scoring.run_scorer(
+        topic.stream(spark),
+        model_dir,
+        outputs.path("scorer"),
+        schedule,
+        show=True,
+        meanwhile=lambda scorer: relay.release(feeding_seconds),
+    )
+    return _scores(outcomes, _MESSAGE_KEY)
 
 
 def biosignal_scoring_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A restart drill: stop the scorer midway, resume it twice, and list all outcomes."""
+    """A restart drill: stop the scorer with a backlog, resume it twice, and list all outcomes."""
     outputs = Outputs(spark, output_dir)
     model_dir = _publish_current_model(spark, data_dir, outputs)
-    topic = FolderTopic(outputs.path("topic"))
+    topic, relay = _relay_messages(spark, data_dir, outputs, _N_DELIVERIES)
+    relay.release()
+
+    def score(topic: FolderTopic, schedule: Schedule | None = None) -> DataFrame:
+        return scoring.run_scorer(topic.stream(spark), model_dir, outputs.path("scorer"), schedule)
+
+    # The first batch starts at once, and the long interval lets the stop come before the second.
+    one_batch = Schedule(interval_seconds=86_400, run_seconds=math.inf, max_batches=1)
+    score(replace(topic, files_per_batch=relay.files_per_delivery()), one_batch)
+    score(topic)
+    return score(topic).select(*_MESSAGE_KEY, "outcome", "probability", "prediction")
+
+
+def biosignal_live_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace | None = None,
+    interval_seconds: float = Schedule.interval_seconds,
+) -> DataFrame:
+    """Replay the test file to a topic while the scorer runs, and list the outcome of every line.
 
-    def score_until_caught_up() -> DataFrame:
-        return run_topic_scorer(spark, topic, model_dir, outputs.path("scorer"), schedule=None)
+    Without a pace, the lines go out in thirds without waiting. The producer lets the scorer store
+    each of its first two deliveries before it goes on, which shows that the whole chain works.
+    Deliveries and stored batches are logged with their times, and kept in ``reports/events``.
+    """
+    outputs = Outputs(spark, output_dir)
+    model_dir = _publish_current_model(spark, data_dir, outputs)
+    lines, topic = read_input(spark, data_dir, TEST), FolderTopic(outputs.path("topic"))
+    third = max(1, lines.count() // _N_DELIVERIES)
+    pace = pace or Pace(speedup=math.inf, messages_per_batch=third)
+    pace = replace(pace, messages_per_batch=min(pace.messages_per_batch, third))
+    deliveries, batches = [], {}
+
+    def produce(scorer: StreamingQuery) -> None:
+        def note_stored_batches() -> None:
+            for batch in scorer.recentProgress:
+                if batch.numInputRows and batch.batchId not in batches:
+                    began = datetime.fromisoformat(batch.timestamp).timestamp()
+                    ended = datetime.fromtimestamp(began + batch.batchDuration / 1000, UTC)
+                    batches[batch.batchId] = _event("stored", ended, batch.numInputRows)
+
+        def on_delivery(n_messages: int) -> None:
+            deliveries.append(_event("delivered", datetime.now(UTC), n_messages))
+            if len(deliveries) < _N_DELIVERIES:
+                scorer.processAllAvailable()
+            note_stored_batches()
+
+        messages = unlabelled_messages(lines)
+        replay(messages, topic, outputs.path("replay"), pace, on_delivery=on_delivery)
+        scorer.processAllAvailable()
+        note_stored_batches()
+
+    outcomes = scoring.run_scorer(
+        topic.stream(spark, headers=["line_id"]),
+        model_dir,
+        outputs.path("scorer"),
+        Schedule(interval_seconds, run_seconds=0),
+        meanwhile=produce,
+    )
+    events, schema = [*deliveries, *batches.values()], "event STRING, at TIMESTAMP, n_messages BIGINT"
+    outputs.report("events", small_table(spark, events, schema))
+    return outcomes.select("line_id", "outcome", "features", "probability", "prediction")
 
-    messages = read_input(spark, data_dir, _MESSAGES)
-    midway = messages.selectExpr("coalesce(floor(avg(msg_offset)), 0)").first()[0]
-    is_early = messages.msg_offset <= midway
-    for delivery_no, arriving in enumerate([is_early, ~is_early]):
-        BatchTable(spark, topic.path).append(delivery_no, messages.where(arriving))
-        score_until_caught_up()
-    return score_until_caught_up().select(*_MESSAGE_KEY, "outcome", "probability", "prediction")
+
+def biosignal_alarm_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule | None = None,
+) -> DataFrame:
+    """Append the three biosignals that raise each alarm most above the average training stay."""
+    values = profiling.by_position(read_records(spark, data_dir, TRAIN))
+    profile = profiling.summarise(values, ["feature_no"], "n_records")
+    means = [mean for _, mean in sorted(profile.select("feature_no", "mean_value").collect())]
+    valid = parse_messages(stream_input(spark, data_dir, _MESSAGES)).accepted
+    reasons = scoring.alarm_reasons(valid, read_history(spark, data_dir).current, means)
+    columns = ["place", "feature_no", "feature_value", "train_mean", "contribution", "probability"]
+    folder = Outputs(spark, output_dir).path("reasons")
+    return append_rows(reasons.select(*_MESSAGE_KEY, *columns), folder, schedule)
 
 
 def biosignal_stream_rejects(
@@ -167,11 +279,22 @@ def biosignal_stream_model_switch(
     output_dir: str | None = None,
     schedule: Schedule | None = None,
 ) -> DataFrame:
-    """Score each message with the saved model that was in use when it was sent."""
-    valid = parse_messages(stream_input(spark, data_dir, _MESSAGES)).accepted
-    scored = read_history(spark, data_dir).score_as_of(valid, "sent_at")
-    scores = scored.select(*_MESSAGE_KEY, "model_id", "probability", "prediction")
-    return append_rows(scores, Outputs(spark, output_dir).path("scores"), schedule)
+    """Score each message with the saved model that was in use when it was sent.
+
+    Every batch reads the saved models anew, so one that is saved during the run is put to use.
+    """
+
+    def score(valid: DataFrame) -> DataFrame:
+        scored = read_history(valid.sparkSession, data_dir).score_as_of(valid, "sent_at")
+        return scored.select(*_MESSAGE_KEY, "model_id", "probability", "prediction")
+
+    return append_transformed(
+        parse_messages(stream_input(spark, data_dir, _MESSAGES)).accepted,
+        score,
+        "partition_no INT, msg_offset BIGINT, model_id BIGINT, probability DOUBLE, prediction INT",
+        Outputs(spark, output_dir).path("scores"),
+        schedule,
+    )
 
 
 def biosignal_stream_profile(
@@ -181,7 +304,7 @@ def biosignal_stream_profile(
     schedule: Schedule | None = None,
 ) -> DataFrame:
     """Keep mean, spread and extremes of each live biosignal, to hold against the training file."""
-    valid = parse_messages(stream_input(spark, data_dir, _MESSAGES)).accepted
+    valid = parse_messages(stream_input(session_for_totals(spark), data_dir, _MESSAGES)).accepted
     profile = profiling.summarise(profiling.by_position(valid), ["feature_no"], "n_messages")
     return keep_totals(profile, Outputs(spark, output_dir).path("profile"), schedule)
 
@@ -193,7 +316,7 @@ def biosignal_stream_hourly_risk(
     schedule: Schedule | None = None,
 ) -> DataFrame:
     """Keep hourly totals of received, scored and high-risk messages."""
-    messages = stream_input(spark, data_dir, _MESSAGES)
+    messages = stream_input(session_for_totals(spark), data_dir, _MESSAGES)
     outcomes = scoring.score_messages(messages, read_history(spark, data_dir).current)
     folder = Outputs(spark, output_dir).path("hourly_risk")
     return keep_totals(scoring.hourly_risk(outcomes), folder, schedule)
@@ -212,7 +335,7 @@ def mortality_stream_accuracy(
     schedule: Schedule | None = None,
 ) -> DataFrame:
     """Keep the current model's confusion matrix as labelled test lines arrive."""
-    arriving = parse_records(stream_input(spark, data_dir, TEST)).accepted
+    arriving = parse_records(stream_input(session_for_totals(spark), data_dir, TEST)).accepted
     cells = metrics.confusion_cells(read_history(spark, data_dir).current.score(arriving))
     return keep_totals(cells, Outputs(spark, output_dir).path("accuracy"), schedule)
 
@@ -220,7 +343,10 @@ def mortality_stream_accuracy(
 def mortality_train_publish_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The whole chain: fit and save a model, publish the test file, and score that stream."""
+    """The whole chain: fit and save a model, publish the test file, and score that stream.
+
+    Each saved model scores the topic from its start into an output of its own.
+    """
     outputs = Outputs(spark, output_dir)
     train = outputs.load("records", parse_records(read_input(spark, data_dir, TRAIN)))
     fits = fit_logistic(train, [RIDGE])
@@ -228,10 +354,25 @@ def mortality_train_publish_score(
         schema = "line_id BIGINT, features ARRAY<DOUBLE>, probability DOUBLE, prediction INT"
         return small_table(spark, [], schema)
     model_dir, topic = outputs.path("model"), FolderTopic(outputs.path("topic"))
-    fits[0].model.save(spark, model_dir)
-    run_publisher(spark, input_path(data_dir, TEST), topic)
-    outcomes = run_topic_scorer(spark, topic, model_dir, outputs.path("scorer"), schedule=None)
-    return _scores(outcomes, ["line_id"])
+    version = fits[0].model.save(spark, model_dir)
+    run_publisher(spark, input_path(data_dir, TEST), topic, sender=TEST)
+    folder = outputs.path(f"scorer-{version}")
+    return _scores(run_topic_scorer(spark, topic, model_dir, folder, schedule=None), ["line_id"])
+
+
+def _relay_messages(
+    spark: SparkSession, data_dir: str, outputs: Outputs, n_deliveries: int
+) -> tuple[FolderTopic, Relay]:
+    """A topic, and a relay that holds the stored messages which the topic has not had yet."""
+    topic = FolderTopic(outputs.path("topic"))
+    relay = Relay(spark, topic)
+    relay.take_in(stream_input(spark, data_dir, _MESSAGES), n_deliveries, outputs.path("relay"))
+    return topic, relay
+
+
+def _event(name: str, at: datetime, n_messages: int) -> dict:
+    _log.info("%s %d messages at %s", name, n_messages, at.isoformat())
+    return {"event": name, "at": at, "n_messages": n_messages}
 
 
 def _publish_current_model(spark: SparkSession, data_dir: str, outputs: Outputs) -> str:

@@ -42,6 +42,36 @@ SELECT partition_no, msg_offset, if(features IS NULL, 'rejected', 'scored') AS o
 FROM outcomes
 """
 
+LINE_OUTCOMES = f"""
+WITH biosignal_messages AS (
+    SELECT 0 AS partition_no, line_id AS msg_offset, 0 AS sent_at, payload
+    FROM ({UNLABELLED_MESSAGES})
+)
+SELECT msg_offset AS line_id, if(features IS NULL, 'rejected', 'scored') AS outcome,
+       features, probability, prediction
+FROM ({_WITH_MESSAGES} FROM outcomes)
+"""
+
+ALARM_REASONS = f"""{_WITH_MESSAGES},
+means AS (
+    SELECT feature_no::INT AS feature_no, avg(x) AS train_mean
+    FROM ({WITH_RECORDS} SELECT unnest(range(21)) AS feature_no, unnest(features) AS x FROM train)
+    GROUP BY feature_no
+),
+terms AS (
+    SELECT *, features[feature_no + 1] AS feature_value,
+           coefficients[feature_no + 1] * (feature_value - train_mean) AS contribution
+    FROM scored, means WHERE prediction = 1
+)
+SELECT partition_no, msg_offset, row_number() OVER strongest::INT AS place,
+       feature_no, feature_value, train_mean, contribution, probability
+FROM terms
+WINDOW strongest AS (
+    PARTITION BY partition_no, msg_offset ORDER BY round(contribution, 9) DESC, feature_no
+)
+QUALIFY place <= 3
+"""
+
 INVALID_MESSAGES = f"""{_WITH_MESSAGES}
 SELECT partition_no, msg_offset, sent_at, payload, len(features)::INT AS n_tokens, reason
 FROM checked WHERE reason IS NOT NULL

@@ -9,10 +9,10 @@ from tablelearn.operators import parsing
 from tablelearn.operators.ratings import PAIR, highest_per_pair
 from tablelearn.operators.titles import latest_titles
 from tablelearn.plans.outputs import Outputs
-from tablelearn.sources.files import child
+from tablelearn.sources.files import Folder, child
 from tablelearn.sources.inputs import read_input
 from tablelearn.sources.tables import BatchTable
-from tablelearn.streaming.backfill import stream_in_batches
+from tablelearn.streaming.backfill import stream_input
 from tablelearn.streaming.runs import Schedule, run_stream
 from tablelearn.streaming.upserts import MergedTable
 
@@ -91,24 +91,32 @@ def rating_lines_stream_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
     """Build the clean ratings by upserting the rating lines batch by batch, as a stream."""
-    outputs = Outputs(spark, output_dir)
-    stream = stream_in_batches(spark, data_dir, "rating_lines", n_batches, outputs.path("arrivals"))
-    return run_rating_merge(stream, outputs.path("merge"))
+    lines = stream_input(spark, data_dir, "rating_lines")
+    return run_rating_merge(lines, Outputs(spark, output_dir).path("merge"), n_slices=n_batches)
 
 
-def run_rating_merge(lines: DataFrame, folder: str, schedule: Schedule | None = None) -> DataFrame:
+def run_rating_merge(
+    lines: DataFrame, folder: str, schedule: Schedule | None = None, n_slices: int = 1
+) -> DataFrame:
     """Upsert a stream of rating lines by user and movie, and return the clean ratings so far.
 
+    Spark streams whole files, so what it takes at once can be cut into ``n_slices`` batches by
+    ``line_id``. A folder keeps the number that it was started with, since batches are known by it.
     Pairs rated 0 stay in the stored table, since they decide what a later line makes of the pair.
     """
     spark = lines.sparkSession
     pairs = MergedTable(spark, child(folder, "pairs"), _PAIR_TOTALS, _merge_pairs)
     quarantine = BatchTable(spark, child(folder, "quarantine"))
-
-    def upsert(batch: DataFrame, batch_no: int) -> None:
-        with parsing.parse_rating_lines(batch).cached() as checked:
-            quarantine.append(batch_no, checked.rejected)
-            pairs.upsert(batch_no, checked.accepted.selectExpr(*PAIR, "rating", "1L AS n_lines"))
+    n_slices = int(Folder(spark, folder).remember("slices", n_slices))
+
+    def upsert(arrived: DataFrame, arrival_no: int) -> None:
+        with parsing.parse_rating_lines(arrived).cached() as checked:
+            for slice_no in range(n_slices):
+                batch_no = arrival_no * n_slices + slice_no
+                in_slice = f"pmod(hash(line_id), {n_slices}) = {slice_no}"
+                quarantine.append(batch_no, checked.rejected.where(in_slice))
+                rated = checked.accepted.where(in_slice)
+                pairs.upsert(batch_no, rated.selectExpr(*PAIR, "rating", "1L AS n_lines"))
 
     run_stream(lines.writeStream.foreachBatch(upsert), folder, schedule)
     return pairs.read().where("rating <> 0")

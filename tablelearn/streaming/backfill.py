@@ -5,18 +5,20 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tablelearn.sources import schemas
 from tablelearn.sources.files import child
-from tablelearn.sources.inputs import read_input
-from tablelearn.sources.tables import Table
 
 # A batch takes at most this much input per core, so a failure repeats a bounded amount of work.
 _BYTES_PER_CORE = 256 << 20
-_FILES_PER_CORE = 8
 
 
-def file_stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
-    """A reader that works through any backlog of files in batches of bounded size."""
+def file_stream_reader(
+    spark: SparkSession, schema: str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader that works through any backlog in batches of bounded size, or of so many files."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
     batch_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.option("maxBytesPerTrigger", batch_bytes)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,26 +26,6 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return file_stream_reader(spark, schemas.INPUT_TABLES[name]).parquet(_pattern(data_dir, name))
 
 
-def stream_in_batches(
-    spark: SparkSession, data_dir: str, name: str, n_batches: int, folder: str
-) -> DataFrame:
-    """An input table as a stream of at least so many batches, unless it has hardly any rows.
-
-    A stream takes whole files, so a table of too few files is first copied to more in ``folder``,
-    one for each batch and core. A later call finds them there and reads the same files.
-    """
-    table, path = read_input(spark, data_dir, name), _pattern(data_dir, name)
-    n_cores = spark.sparkContext.defaultParallelism
-    copy = Table(spark, folder)
-    if not copy.exists() and len(table.inputFiles()) < n_batches:
-        copy.write(table.repartition(n_batches * n_cores))
-    if copy.exists():
-        table, path = copy.read(table.schema), copy.location()
-    batch_files = min(_FILES_PER_CORE * n_cores, max(1, len(table.inputFiles()) // n_batches))
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", batch_files).parquet(path)
-
-
 def _pattern(data_dir: str, name: str) -> str:
     # A file stream takes a folder or a pattern. The braces make a pattern, which fits a file too.
     return child(data_dir, f"{{{name}.parquet}}")

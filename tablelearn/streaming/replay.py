@@ -2,17 +2,22 @@
 
 import math
 import threading
+import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tablelearn.operators.ordering import number_rows
 from tablelearn.sources.files import Folder, child
-from tablelearn.sources.tables import Table
+from tablelearn.sources.tables import BatchTable
 from tablelearn.streaming.runs import Schedule, follow, start_stream
 from tablelearn.streaming.topics import Delivery, Topic
 
+_FINISHED = "finished"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,17 +39,41 @@ def replay(
     folder: str,
     pace: Pace = Pace(),
     run_seconds: float = math.inf,
+    on_delivery: Callable[[int], None] = lambda n_messages: None,
 ) -> None:
     """Deliver messages in ``line_id`` order, each with its ``sequence_no`` and ``due_second``.
 
-    The first run stores the numbered messages in ``folder``, in order. A stream then counts out
-    sequence numbers, and each batch sends that stretch of the timetable; Parquet statistics skip
-    the rest of it. A run with the same folder continues with the first undelivered message.
+    The numbered messages are stored in ``folder``, in order. A stream then counts out sequence
+    numbers, and each batch sends that stretch of the timetable; Parquet statistics skip the rest of
+    it. A run with the same folder continues with the first undelivered message, and lines that
+    have come since are put at the end. ``on_delivery`` is told the size of each confirmed batch.
     """
-    spark = messages.sparkSession
-    timetable = _timetable(messages, Table(spark, child(folder, "timetable")), pace)
-    n_messages = timetable.count()
-    sender = _sender(Folder(spark, folder))
+    spark, deadline = messages.sparkSession, time.monotonic() + run_seconds
+    timetables = BatchTable(spark, child(folder, "timetables"))
+    _add_new_lines(messages, timetables, pace)
+    name = Folder(spark, folder).remember("sender", uuid.uuid4().hex)
+    for number in range(timetables.last_batch_no() + 1):
+        progress = Folder(spark, child(folder, f"timetable-{number}"))
+        if not progress.find(_FINISHED):
+            schedule = Schedule(pace.batch_seconds, deadline - time.monotonic())
+            send = partial(_send, topic, f"{name}-{number}", on_delivery)
+            if not _play(timetables.batch(number).read(), send, progress.path, pace, schedule):
+                return
+            progress.write_text(_FINISHED)
+
+
+def _add_new_lines(messages: DataFrame, timetables: BatchTable, pace: Pace) -> None:
+    planned = timetables.read("line_id BIGINT")
+    new = messages.join(planned, "line_id", "left_anti")
+    numbered, n_new = number_rows(new, ["line_id"], "sequence_no", first=planned.count())
+    if n_new:
+        due = numbered.selectExpr("*", f"sequence_no * {pace.seconds_per_message} AS due_second")
+        timetables.append(timetables.last_batch_no() + 1, due)
+
+
+def _play(timetable: DataFrame, send: Callable, folder: str, pace: Pace, schedule: Schedule) -> bool:
+    """Send a timetable batch by batch, and say whether its end was reached in time."""
+    start, n_messages = timetable.selectExpr("min(sequence_no)", "count(*)").first()
     finished = threading.Event()
 
     def deliver(ticks: DataFrame, batch_no: int) -> None:
@@ -52,28 +81,20 @@ def replay(
             return
         first, last = ticks.selectExpr("min(value)", "max(value)").first()
         if first < n_messages:
-            due = timetable.where(f"sequence_no BETWEEN {first} AND {last}")
-            topic.publish(due, Delivery(sender, batch_no))
+            due = timetable.where(f"sequence_no BETWEEN {start + first} AND {start + last}")
+            send(due, batch_no, min(last + 1, n_messages) - first)
         if last + 1 >= n_messages:
             finished.set()
 
-    clock = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=pace.messages_per_batch)
-    schedule = Schedule(pace.batch_seconds, run_seconds)
+    reader = timetable.sparkSession.readStream.format("rate-micro-batch")
+    clock = reader.load(rowsPerBatch=pace.messages_per_batch)
     query = start_stream(clock.writeStream.foreachBatch(deliver), folder, schedule)
     follow(query, schedule, finished.is_set)
+    return finished.is_set()
 
 
-def _sender(folder: Folder) -> str:
-    """A name for the replay that stays the same when it is resumed."""
-    if not folder.find("sender-*"):
-        folder.write_text(f"sender-{uuid.uuid4().hex}")
-    return folder.find("sender-*")[0]
-
-
-def _timetable(messages: DataFrame, table: Table, pace: Pace) -> DataFrame:
-    if table.exists():
-        return table.read()
-    numbered = number_rows(messages, ["line_id"], "sequence_no").rows
-    return table.write(
-        numbered.selectExpr("*", f"sequence_no * {pace.seconds_per_message} AS due_second")
-    )
+def _send(
+    topic: Topic, sender: str, on_delivery: Callable, due: DataFrame, batch_no: int, size: int
+) -> None:
+    topic.publish(due, Delivery(sender, batch_no))
+    on_delivery(size)

@@ -18,20 +18,30 @@ _GRACE_SECONDS = 60
 class Schedule:
     """A live run: one batch every ``interval_seconds``, for ``run_seconds``.
 
-    With ``stop_when_idle`` the run ends sooner, as soon as a batch finds nothing new.
+    Having nothing to do never ends it. With ``max_batches`` it ends once that many are done,
+    counting a first one that finds nothing.
     """
 
     interval_seconds: float = 2
     run_seconds: float = 240
-    stop_when_idle: bool = False
+    max_batches: int | None = None
 
 
-def run_stream(writer: DataStreamWriter, folder: str, schedule: Schedule | None = None) -> None:
+# What the caller does while a query runs. The run lasts at least until that is done.
+Meanwhile = Callable[[StreamingQuery], None]
+
+
+def run_stream(
+    writer: DataStreamWriter,
+    folder: str,
+    schedule: Schedule | None = None,
+    meanwhile: Meanwhile | None = None,
+) -> None:
     """Run a query whose progress is kept in ``folder``, and raise its error if it fails.
 
     Without a schedule the query catches up: it takes everything that has arrived and then ends.
     """
-    follow(start_stream(writer, folder, schedule), schedule)
+    follow(start_stream(writer, folder, schedule), schedule, meanwhile=meanwhile)
 
 
 def start_stream(
@@ -47,17 +57,23 @@ def start_stream(
 
 
 def follow(
-    query: StreamingQuery, schedule: Schedule | None, is_done: Callable[[], bool] = lambda: False
+    query: StreamingQuery,
+    schedule: Schedule | None,
+    is_done: Callable[[], bool] = lambda: False,
+    meanwhile: Meanwhile | None = None,
 ) -> None:
     """Wait until a started query's run is over. The query is stopped however the wait ends."""
+    started = time.monotonic()
     try:
+        if meanwhile:
+            meanwhile(query)
         if schedule is None:
             query.awaitTermination()
             return
         _wait(
             query,
-            schedule.run_seconds,
-            lambda: is_done() or (schedule.stop_when_idle and _is_idle(query)),
+            started + schedule.run_seconds - time.monotonic(),
+            lambda: is_done() or _has_done(query, schedule.max_batches),
         )
         under_way = _last_batch_no(query)
         _wait(
@@ -77,10 +93,10 @@ def _wait(query: StreamingQuery, seconds: float, until: Callable[[], bool]) -> N
         raise error
 
 
-def _is_idle(query: StreamingQuery) -> bool:
-    status = query.status
-    waiting = status["message"].startswith("Waiting")
-    return waiting and not status["isDataAvailable"] and not status["isTriggerActive"]
+def _has_done(query: StreamingQuery, n_batches: int | None) -> bool:
+    if n_batches is None:
+        return False
+    return len(query.recentProgress) >= n_batches
 
 
 def _last_batch_no(query: StreamingQuery) -> int | None:

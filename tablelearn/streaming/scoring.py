@@ -1,15 +1,17 @@
 """Scoring a stream of biosignal messages with a saved logistic model."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.functions import literals
 from tablelearn.operators.logistic.model import LogisticModel
+from tablelearn.operators.metrics import TIE_DECIMALS
 from tablelearn.operators.parsing import parse_messages
 from tablelearn.sources.files import Folder, child
-from tablelearn.streaming.runs import Schedule, start_stream
+from tablelearn.streaming.runs import Meanwhile, Schedule, start_stream
 from tablelearn.streaming.sinks import append_rows, appended_rows_path
 
 _SHOWN_ROWS = 20
@@ -34,6 +36,7 @@ def run_scorer(
     folder: str,
     schedule: Schedule | None = None,
     show: bool = False,
+    meanwhile: Meanwhile | None = None,
 ) -> DataFrame:
     """Score a stream with the model in ``model_dir``, and return all outcomes stored so far.
 
@@ -45,7 +48,34 @@ def run_scorer(
     spark = messages.sparkSession
     outcomes = score_messages(messages, LogisticModel.load(spark, model_dir))
     with _showing_scores(spark, folder) if show else nullcontext():
-        return append_rows(outcomes, folder, schedule, partition_by=["outcome"])
+        return append_rows(outcomes, folder, schedule, ["outcome"], meanwhile)
+
+
+def alarm_reasons(
+    valid: DataFrame, model: LogisticModel, train_means: Sequence[float], k: int = 3
+) -> DataFrame:
+    """For each row that the model flags, the ``k`` features that raise its margin most, by ``place``.
+
+    A feature's ``contribution`` is its coefficient times its distance from its training mean. Ties
+    go to the lower ``feature_no``. Each row is ranked by itself, so this works on a stream too.
+    """
+    terms = [
+        {"feature_no": number, "weight": weight, "train_mean": mean}
+        for number, (weight, mean) in enumerate(zip(model.coefficients, train_means))
+    ]
+    listed = literals.nested(terms, "ARRAY<STRUCT<feature_no INT, weight DOUBLE, train_mean DOUBLE>>")
+    contribution = "term.weight * (features[term.feature_no] - term.train_mean)"
+    ranked = f"""sort_array(transform({listed}, term -> struct(
+        -round({contribution}, {TIE_DECIMALS}) AS _order, term.feature_no,
+        features[term.feature_no] AS feature_value, term.train_mean,
+        {contribution} AS contribution)))"""
+    return (
+        model.score(valid)
+        .where("prediction = 1")
+        .selectExpr("*", f"posexplode(slice({ranked}, 1, {k})) AS (_position, _reason)")
+        .selectExpr("*", "_position + 1 AS place", "_reason.*")
+        .drop("_position", "_reason", "_order")
+    )
 
 
 def hourly_risk(outcomes: DataFrame) -> DataFrame:

@@ -3,14 +3,13 @@
 Each function runs a stream into a folder of its own and returns what the output then holds.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.sources.files import child
 from tablelearn.sources.tables import BatchTable, Schema, Table
-from tablelearn.streaming.runs import Schedule, follow, run_stream, start_stream
+from tablelearn.streaming.runs import Meanwhile, Schedule, run_stream
 
 # How many superseded versions of its own totals a run keeps for readers that are still at work.
 _KEPT_FOR_READERS = 32
@@ -24,11 +23,12 @@ def append_rows(
     folder: str,
     schedule: Schedule | None = None,
     partition_by: Sequence[str] = (),
+    meanwhile: Meanwhile | None = None,
 ) -> DataFrame:
     """Append to ``<folder>/rows`` with Spark's file sink, whose log commits each batch once."""
     path = appended_rows_path(folder)
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", path)
-    run_stream(writer.partitionBy(*partition_by), folder, schedule)
+    run_stream(writer.partitionBy(*partition_by), folder, schedule, meanwhile)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
@@ -48,12 +48,27 @@ def append_transformed(
     batches = BatchTable(stream.sparkSession, child(folder, "batches"))
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        batches.append(batch_no, transform(batch))
+        if not batches.batch(batch_no).exists():
+            batches.append(batch_no, transform(batch))
 
     run_stream(stream.writeStream.foreachBatch(store), folder, schedule)
     return batches.read(schema)
 
 
+def session_for_totals(spark: SparkSession) -> SparkSession:
+    """A session like the given one, in which to read a stream for ``keep_totals``.
+
+    A stream takes its number of state partitions from its session when it first starts.
+    """
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+    return own
+
+
 def keep_totals(totals: DataFrame, folder: str, schedule: Schedule | None = None) -> DataFrame:
     """Keep the table ``<folder>/totals`` equal to a streaming aggregation with few groups.
 
@@ -66,20 +81,5 @@ def keep_totals(totals: DataFrame, folder: str, schedule: Schedule | None = None
         table.write(current)
         table.prune(_KEPT_FOR_READERS)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    with _shuffle_partitions(spark, _STATE_PARTITIONS):
-        query = start_stream(writer, folder, schedule)
-    follow(query, schedule)
+    run_stream(totals.writeStream.outputMode("complete").foreachBatch(store), folder, schedule)
     return table.read(totals.schema) if table.exists() else spark.createDataFrame([], totals.schema)
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
-    """A stream takes its number of state partitions from this setting when it first starts."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, number)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

@@ -6,6 +6,7 @@ read from the earliest message, as ``partition_no``, ``msg_offset``, ``sent_at``
 the headers asked for.
 """
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.sources import schemas
 from tablelearn.sources.files import Folder, child
-from tablelearn.sources.tables import BatchTable
 from tablelearn.streaming.backfill import file_stream_reader
 
 # A Kafka partition with more new messages than this is read by several tasks, and a batch takes no
@@ -45,6 +45,10 @@ class KafkaTopic:
         """
         to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()
 
+    def publish_new(self, messages: DataFrame, sender: str) -> None:
+        """Send all the messages: Kafka cannot tell which of them a sender has sent before."""
+        self.publish(messages)
+
     def stream(self, spark: SparkSession, headers: Sequence[str] = ()) -> DataFrame:
         """The messages as a stream."""
         batch_size = _MESSAGES_PER_TASK * spark.sparkContext.defaultParallelism
@@ -72,18 +76,22 @@ class KafkaTopic:
 class FolderTopic:
     """A folder of Parquet messages.
 
-    Each sender gets a partition of its own, and a message's ``line_id`` is its offset there. As on
-    Kafka, a stream may get a message twice if its sender dies just while it is being committed.
+    Each sender gets a partition of its own, and a message's ``line_id`` is its offset there. A
+    delivery is written out of sight and then renamed into place, so readers see all of it once or
+    none of it. Like Spark's streaming checkpoints, that needs a file system with atomic renames.
     """
 
     path: str
+    files_per_batch: int | None = None
 
     def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
         """Store messages, and return once they are committed. A repeated delivery is ignored."""
-        spark = messages.sparkSession
+        folder = Folder(messages.sparkSession, self.path)
         sender, batch_no = delivery or Delivery(uuid.uuid4().hex, 0)
-        senders = [name.split("-", 2)[2] for name in self._partitions(spark)]
-        partition_no = [*senders, sender].index(sender)
+        partition_no, partition = _partition_of(folder, sender)
+        target, draft = child(partition, f"batch-{batch_no:09d}"), f"_draft-{uuid.uuid4().hex}"
+        if folder.find(target):
+            return
         stamped = messages.selectExpr(
             f"int({partition_no}) AS partition_no",
             "bigint(line_id) AS msg_offset",
@@ -91,23 +99,30 @@ class FolderTopic:
             "payload",
             *(f"bigint({name})" for name in _headers(messages)),
         )
-        partition = child(self.path, f"partition-{partition_no:06d}-{sender}")
-        BatchTable(spark, partition).append(batch_no, stamped)
+        stamped.write.parquet(child(self.path, draft))
+        folder.move(draft, target)
+
+    def publish_new(self, messages: DataFrame, sender: str) -> None:
+        """Deliver the messages whose ``line_id`` this sender has not delivered yet."""
+        spark, folder = messages.sparkSession, Folder(messages.sparkSession, self.path)
+        if earlier := folder.find(child(_partition_of(folder, sender)[1], "batch-*")):
+            sent = self._read(spark, earlier).selectExpr("msg_offset AS line_id")
+            messages = messages.join(sent, "line_id", "left_anti")
+        self.publish(messages, Delivery(sender, len(earlier)))
 
     def stream(self, spark: SparkSession, headers: Sequence[str] = ()) -> DataFrame:
         """The messages as a stream, which may start before the first delivery."""
         Folder(spark, self.path).make()
-        reader = file_stream_reader(spark, _message_schema(headers))
+        reader = file_stream_reader(spark, _message_schema(headers), self.files_per_batch)
         return reader.parquet(str(self.path), recursiveFileLookup=True)
 
     def delivered(self, spark: SparkSession, headers: Sequence[str] = ()) -> DataFrame:
         """All messages delivered so far, as a table."""
-        partitions = (BatchTable(spark, child(self.path, name)) for name in self._partitions(spark))
-        batches = [location for partition in partitions for location in partition.locations()]
-        return spark.read.schema(_message_schema(headers)).parquet(*batches)
+        return self._read(spark, Folder(spark, self.path).find("[^_]*/batch-*"), headers)
 
-    def _partitions(self, spark: SparkSession) -> list[str]:
-        return Folder(spark, self.path).find("partition-*-*")
+    def _read(self, spark: SparkSession, batches: list[str], headers: Sequence[str] = ()):
+        paths = (child(self.path, batch) for batch in batches)
+        return spark.read.schema(_message_schema(headers)).parquet(*paths)
 
 
 Topic = KafkaTopic | FolderTopic
@@ -136,6 +151,15 @@ def from_kafka_records(records: DataFrame, headers: Sequence[str] = ()) -> DataF
     )
 
 
+def _partition_of(topic: Folder, sender: str) -> tuple[int, str]:
+    """The number of a sender's partition, and the name of its folder."""
+    if not re.fullmatch(r"[\w.-]+", sender):
+        raise ValueError(f"a sender's name must be fit for a folder, got {sender!r}")
+    senders = [name.split("-", 2)[2] for name in topic.find("partition-*-*")]
+    number = [*senders, sender].index(sender)
+    return number, f"partition-{number:06d}-{sender}"
+
+
 def _headers(messages: DataFrame) -> list[str]:
     return [name for name in messages.columns if name != "payload"]
 

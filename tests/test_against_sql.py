@@ -18,6 +18,7 @@ from tablelearn.plans import (
     ratings,
     ratings_sql,
 )
+from tablelearn.streaming.runs import Schedule
 from tests.support import assert_same_table, on, run_sql
 
 STATEMENTS = {
@@ -58,6 +59,8 @@ STATEMENTS = {
     biosignals.biosignal_scoring_job: biosignals_sql.MESSAGE_SCORES,
     biosignals.biosignal_timed_run: biosignals_sql.MESSAGE_SCORES,
     biosignals.biosignal_scoring_restart: biosignals_sql.MESSAGE_OUTCOMES,
+    biosignals.biosignal_live_job: biosignals_sql.LINE_OUTCOMES,
+    biosignals.biosignal_alarm_reasons: biosignals_sql.ALARM_REASONS,
     biosignals.biosignal_stream_rejects: biosignals_sql.INVALID_MESSAGES,
     biosignals.biosignal_stream_model_switch: biosignals_sql.SCORES_BY_MODEL_IN_USE,
     biosignals.biosignal_stream_profile: biosignals_sql.MESSAGE_PROFILE,
@@ -74,8 +77,15 @@ STATEMENTS = {
     flowers.flower_baseline_metrics: flowers_sql.NEAREST_MEAN_METRICS,
 }
 
+# Queries that run by the clock are given a faster one.
+FAST_CLOCKS = {
+    biosignals.biosignal_timed_run: {"schedule": Schedule(interval_seconds=1.25, run_seconds=5)},
+    biosignals.biosignal_live_job: {"interval_seconds": 0.1},
+}
+
 
 @on("medium", "odd", "empty")
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_returns_what_its_sql_states(spark, query, data_dir):
-    assert_same_table(query(spark, data_dir), run_sql(STATEMENTS[query], data_dir))
+    found = query(spark, data_dir, **FAST_CLOCKS.get(query, {}))
+    assert_same_table(found, run_sql(STATEMENTS[query], data_dir))
