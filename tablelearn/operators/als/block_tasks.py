@@ -74,7 +74,7 @@ def movie_evidence(step: Step, blocks: Iterable[Block]) -> Iterator[Block]:
     def send(trial_no: int, shard: int, **content) -> Block:
         return {"group_no": trial_no * step.n_shards + shard, **content}
 
-    totals = [np.zeros((step.n_popular, t.n_sums), step.method.precision) for t in step.trials]
+    totals = [np.zeros((step.n_popular, t.n_sums)) for t in step.trials]
     for block in blocks:
         for trial_nos, training in _training_sets(block, step.trials):
             by_user = _user_stacks(block, training)
@@ -125,7 +125,7 @@ def user_rows(trial: Trial, method: Method, movies: Broadcast, block: Block) ->
 
 
 def error_rows(
-    trials: Sequence[Trial], method: Method, snapshots: Broadcast, block: Block
+    trials: Sequence[Trial], method: Method, snapshots: Broadcast, centre: float, block: Block
 ) -> Iterator[Columns]:
     """A block's error sums by trial, marked iteration and part."""
     rows, pieces = [], list(_pieces_by_part(block))
@@ -136,12 +136,34 @@ def error_rows(
                 solved = _solve_users(block, by_user, before, method)
                 rows += (
                     {"trial_no": trial_no, "iteration": iteration, "part": part}
-                    | _error_sums(ratings, solved.take(users, axis=0), after.take(movies, axis=0))
+                    | error_sums(ratings, solved.take(users, 0), after.take(movies, 0), centre)
                     for part, users, movies, ratings in pieces
                 )
     yield {name: [row[name] for row in rows] for name in rows[0]}
 
 
+def error_sums(ratings: np.ndarray, users: np.ndarray, movies: np.ndarray, centre: float) -> dict:
+    """The sums of ``metrics.error_sums`` over many ratings, each given with its two vectors.
+
+    The ratings are measured from ``centre``, a typical one, so that their variation keeps its digits.
+    """
+    errors = ratings - np.einsum("ij,ij->i", users, movies)
+    lengths = np.einsum("ij,ij->i", users, users) + np.einsum("ij,ij->i", movies, movies)
+    scored = ~np.isnan(errors)
+    errors, actual = errors[scored], ratings[scored] - centre
+    return {
+        "n_requested": len(ratings),
+        "n_scored": len(actual),
+        "absolute_error": np.abs(errors).sum(),
+        "squared_error": errors @ errors,
+        "actual_sum": actual.sum(),
+        "actual_squares": actual @ actual,
+        "actual_min": actual.min(initial=np.inf),
+        "actual_max": actual.max(initial=-np.inf),
+        "squared_lengths": lengths[scored].sum(dtype=float),
+    }
+
+
 def _training_sets(block: Block, trials: Sequence[Trial]) -> Iterator[tuple[list[int], np.ndarray]]:
     """The numbers of the trials that share a training set, and which ratings belong to it."""
     sharing = defaultdict(list)
@@ -196,7 +218,7 @@ def _solve_users(
     block: Block, stacks: list[Stack], movies: np.ndarray, method: Method
 ) -> np.ndarray:
     """The vectors of the block's users; NaN for users without a training rating."""
-    users = np.full((len(block["user_ids"]), movies.shape[1]), np.nan, method.precision)
+    users = np.full((len(block["user_ids"]), movies.shape[1]), np.nan)
     for owners, vectors in least_squares.solve_stacks(stacks, least_squares.padded(movies), method):
         users[owners] = vectors
     return users
@@ -208,22 +230,3 @@ def _pieces_by_part(block: Block) -> Iterator[tuple]:
         members = np.flatnonzero(block["parts"] == part)
         for start in range(0, len(members), _RATINGS_PER_PRODUCT):
             yield part, *_ratings_at(block, members[start : start + _RATINGS_PER_PRODUCT])
-
-
-def _error_sums(ratings: np.ndarray, users: np.ndarray, movies: np.ndarray) -> dict:
-    """The sums of ``metrics.error_sums`` over many ratings, each given with its two vectors."""
-    errors = ratings - np.einsum("ij,ij->i", users, movies)
-    lengths = np.einsum("ij,ij->i", users, users) + np.einsum("ij,ij->i", movies, movies)
-    scored = ~np.isnan(errors)
-    errors, actual = errors[scored], ratings[scored]
-    return {
-        "n_requested": len(ratings),
-        "n_scored": len(actual),
-        "absolute_error": np.abs(errors).sum(),
-        "squared_error": errors @ errors,
-        "actual_sum": actual.sum(),
-        "actual_squares": actual @ actual,
-        "actual_min": actual.min(initial=np.inf),
-        "actual_max": actual.max(initial=-np.inf),
-        "squared_lengths": lengths[scored].sum(dtype=float),
-    }

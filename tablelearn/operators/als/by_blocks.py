@@ -57,11 +57,18 @@ class Catalogue(NamedTuple):
     movie_ids: np.ndarray
     counts: np.ndarray
     n_ratings: int
+    typical_rating: float
+    saved_vectors: np.ndarray | None
 
+    def first_vectors(self, method: Method, rank: int) -> np.ndarray:
+        """Each movie's saved vector, or the method's start where that is NaN."""
+        fresh, saved = method.start(self.movie_ids, rank), self.saved_vectors
+        return fresh if saved is None else np.where(np.isnan(saved), fresh, saved)
 
-def bytes_per_movie(trial: Trial, n_marks: int, method: Method) -> int:
+
+def bytes_per_movie(trial: Trial, n_marks: int) -> int:
     """The memory that a trial takes per movie: its sums, and two vectors for each mark."""
-    return np.dtype(method.precision).itemsize * (trial.n_sums + 2 * n_marks * trial.rank)
+    return 8 * (trial.n_sums + 2 * n_marks * trial.rank)
 
 
 class BlockTrainer:
@@ -106,7 +113,7 @@ class BlockTrainer:
     def _within_memory(self, trials: Sequence[Trial], n_marks: int) -> Iterator[list[Trial]]:
         together, used = [], 0
         for trial in trials:
-            needed = self._n_movies * bytes_per_movie(trial, n_marks, self._method)
+            needed = self._n_movies * bytes_per_movie(trial, n_marks)
             if together and used + needed > self._max_bytes:
                 yield together
                 together, used = [], 0
@@ -118,13 +125,13 @@ class BlockTrainer:
         self._alternate(trials, marks)
         snapshots = [{mark: self._snapshots[trial, mark] for mark in marks} for trial in trials]
         with broadcast_value(self._spark, snapshots) as shared:
-            measure = partial(block_tasks.error_rows, trials, self._method, shared)
+            centre = self._catalogue.typical_rating
+            measure = partial(block_tasks.error_rows, trials, self._method, shared, centre)
             sums = unpack_blocks(self._blocks.frame, measure, block_tasks.ERROR_ROWS)
             return collect_errors(sums, trials, self._method)
 
     def _alternate(self, trials: Sequence[Trial], marks: Sequence[int]) -> None:
-        movie_ids, method = self._catalogue.movie_ids, self._method
-        before = [method.start(movie_ids, trial.rank).astype(method.precision) for trial in trials]
+        before = [self._catalogue.first_vectors(self._method, trial.rank) for trial in trials]
         for iteration in range(1, max(marks) + 1):
             after = self._iterate(trials, before) if self._n_movies else before
             if iteration in marks:
@@ -135,7 +142,7 @@ class BlockTrainer:
     def _iterate(self, trials: Sequence[Trial], vectors: list[np.ndarray]) -> list[np.ndarray]:
         """The movie vectors one iteration later; NaN for movies without a training rating."""
         blocks, method = self._blocks, self._method
-        task_bytes = self._n_movies * sum(bytes_per_movie(trial, 0, method) for trial in trials)
+        task_bytes = self._n_movies * sum(bytes_per_movie(trial, 0) for trial in trials)
         n_solvers = min(blocks.n_tasks, math.ceil(task_bytes / _LEAST_SHARD_BYTES))
         n_shards = math.ceil(n_solvers / len(trials))
         with broadcast_value(self._spark, vectors) as shared:

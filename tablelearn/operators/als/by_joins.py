@@ -1,95 +1,262 @@
-"""ALS as joins and aggregations, for catalogues of any size. Nothing is collected."""
+"""ALS as joins, for catalogues of any size. Nothing is collected.
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+A table of one side has an ``id``, its rating ``counts`` by trial, and its ``vectors`` of all trials
+end to end, so that all trials share each join and each shuffle. A vector is NaN where the trial has
+no rating of that id.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.numeric import dot, entries
-from tablelearn.operators import metrics
-from tablelearn.operators.als import least_squares
+from tablelearn.operators.als import block_tasks, least_squares
 from tablelearn.operators.als.errors import Errors, collect_errors
 from tablelearn.operators.als.model import FactorModel
 from tablelearn.operators.als.settings import Method, Trial
-from tablelearn.operators.blocks import to_matrix, to_vectors
+from tablelearn.operators.blocks import block_count, group_into_blocks, to_matrix, to_vectors
 from tablelearn.operators.lookup import join_lookup
-from tablelearn.sources.scratch import materialize
-
+from tablelearn.sources.scratch import new_folder, store
+from tablelearn.sources.tables import Table
 
-def solve_side(
-    ratings: DataFrame, owner: str, partners: DataFrame, rank: int, method: Method
-) -> DataFrame:
-    """The best vector for each ``owner`` id, given the vectors of the other side.
+_SOLVED = "id BIGINT, counts ARRAY<DOUBLE>, vectors BINARY, sums BINARY"
 
-    Ratings whose partner has no vector are left out. Spark adds up the normal sums before the
-    shuffle, so an owner with a third of all ratings is no more than one row per task.
-    """
-    partner = "movie_id" if owner == "user_id" else "user_id"
-    terms = [*entries("factors", rank), "rating"]
-    sums = [f"sum({terms[i]} * {terms[j]})" for i, j in zip(*least_squares.sum_positions(rank))]
-    sums.append("double(count(*))")
-
-    @F.arrow_udf("ARRAY<DOUBLE>")
-    def solve(owner_sums: pa.Array) -> pa.Array:
-        return to_vectors(least_squares.solve_sums(to_matrix(owner_sums, len(sums)), rank, method))
-
-    return (
-        join_lookup(ratings, partners.select(partner, "factors"), partner)
-        .groupBy(owner)
-        .agg(F.expr("count(*) AS n_ratings"), F.expr(f"array({', '.join(sums)}) AS sums"))
-        .select(owner, "n_ratings", solve("sums").alias("factors"))
-    )
+# A block holds ratings with this many bytes of their partners' vectors. An id with more than one
+# piece of a block has its ratings spread over several blocks.
+_BYTES_PER_BLOCK = 32 << 20
+_PIECES_PER_BLOCK = 4
 
 
 class JoinTrainer:
-    """Fits one trial after the other, with a checkpoint of each side in every iteration."""
+    """Fits all trials together. Of its iterations it keeps only the marked ones on storage."""
 
-    def __init__(self, ratings: DataFrame, method: Method):
+    def __init__(self, ratings: DataFrame, method: Method, start_from: DataFrame | None = None):
         self._ratings = ratings
         self._method = method
-        self._measured: dict[tuple[Trial, int], FactorModel] = {}
+        self._start_from = start_from
+        self._fitted: dict[tuple[Trial, int], tuple] = {}
 
     def model(self, trial: Trial, iterations: int) -> FactorModel:
         """A trial's model after so many iterations; it is fitted unless it was measured before."""
-        if (trial, iterations) in self._measured:
-            return self._measured[trial, iterations]
-        return next(islice(self._alternate(trial), iterations - 1, None))
+        if (trial, iterations) not in self._fitted:
+            self._alternate([trial], [iterations])
+        trials, users, movies = self._fitted[trial, iterations]
+        sides = (users, "user_id"), (movies, "movie_id")
+        return FactorModel(trial.rank, *(store(_of_trial(*side, trials, trial)) for side in sides))
 
     def errors(self, trials: Sequence[Trial], marks: Sequence[int]) -> Errors:
         """The errors of every trial on every part after each marked number of iterations."""
+        self._alternate(trials, marks)
+        centre = self._ratings.selectExpr("nvl(percentile_approx(rating, 0.5, 100), 0)").first()[0]
         errors = Errors()
-        for trial in trials:
-            for iteration, model in enumerate(islice(self._alternate(trial), max(marks)), start=1):
-                if iteration in marks:
-                    self._measured[trial, iteration] = model
-                    errors.update(self._measure(model, trial, iteration))
+        for mark in marks:
+            sums = _error_rows(self._ratings, *self._fitted[trials[0], mark], mark, centre)
+            errors.update(collect_errors(sums, trials, self._method))
         return errors
 
-    def _alternate(self, trial: Trial) -> Iterator[FactorModel]:
-        method, rank = self._method, trial.rank
-
-        @F.arrow_udf("ARRAY<DOUBLE>")
-        def start(movie_ids: pa.Array) -> pa.Array:
-            return to_vectors(method.start(np.asarray(movie_ids), rank))
-
-        training = self._ratings.where(trial.is_training)
-        movie_ids = training.select("movie_id").distinct()
-        movies = materialize(movie_ids.withColumn("factors", start("movie_id")))
-        while True:
-            users = materialize(solve_side(training, "user_id", movies, rank, method))
-            movies = materialize(solve_side(training, "movie_id", users, rank, method))
-            yield FactorModel(rank, users, movies)
-
-    def _measure(self, model: FactorModel, trial: Trial, iteration: int) -> Errors:
-        components = [*entries("user_factors", model.rank), *entries("movie_factors", model.rank)]
-        sums = model.with_vectors(self._ratings).selectExpr(
-            "0 AS trial_no",
-            f"{iteration} AS iteration",
-            "part",
-            *metrics.error_sums("rating", "score"),
-            f"{dot(components, components)} AS squared_lengths",
+    def _alternate(self, trials: Sequence[Trial], marks: Sequence[int]) -> None:
+        training = self._ratings.where(" OR ".join({trial.is_training for trial in trials}))
+        by_user, by_movie = (
+            _Side(training, owner, trials, self._method) for owner in ("user_id", "movie_id")
         )
-        return collect_errors(sums, [trial], self._method)
+        superseded = _new_table(training)
+        movies = superseded.write(self._first_vectors(training, trials))
+        for iteration in range(1, max(marks) + 1):
+            table = _new_table(training)
+            users = by_user.solve(movies, table)
+            movies = by_movie.solve(users, table)
+            if iteration - 1 not in marks:
+                superseded.prune(keep=0)
+            superseded = table
+            if iteration in marks:
+                self._fitted |= {(trial, iteration): (trials, users, movies) for trial in trials}
+
+    def _first_vectors(self, training: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+        method = self._method
+
+        @F.arrow_udf("BINARY")
+        def start(ids: pa.Array) -> pa.Array:
+            return _pack(np.hstack([method.start(np.asarray(ids), trial.rank) for trial in trials]))
+
+        movies = training.selectExpr("movie_id AS id").distinct()
+        if self._start_from is None:
+            return movies.withColumn("vectors", start("id"))
+        known = movies.join(_packed(self._start_from, "movie_id", trials[0].rank), "id", "left")
+        return known.withColumn("vectors", F.coalesce("vectors", start("id")))
+
+
+def solve_users(ratings: DataFrame, movies: DataFrame, rank: int, method: Method) -> DataFrame:
+    """The best vector of each user, given those of the movies. Other movies are left out."""
+    trials = [Trial(rank)]
+    side = _Side(ratings.withColumn("part", F.lit(0)), "user_id", trials, method)
+    solved = side.solve(_packed(movies, "movie_id", rank), _new_table(ratings))
+    return _of_trial(solved, "user_id", trials, trials[0])
+
+
+class _Side:
+    """The ratings as the users, or the movies, solve their vectors from them.
+
+    Most owners are solved where their ratings meet. The pieces of a crowded one are reduced to
+    normal sums first, so an owner with a third of all ratings overloads no task.
+    """
+
+    def __init__(self, ratings: DataFrame, owner: str, trials: Sequence[Trial], method: Method):
+        partner = "movie_id" if owner == "user_id" else "user_id"
+        pairs = ratings.selectExpr(
+            f"bigint({owner}) AS owner", f"bigint({partner}) AS id", "double(rating)", "part"
+        )
+        per_block = max(1, _BYTES_PER_BLOCK // (64 + 8 * sum(trial.rank for trial in trials)))
+        n_pieces = F.expr(f"ceil(count(*) * {_PIECES_PER_BLOCK} / {per_block}) AS n_pieces")
+        crowded = store(pairs.groupBy("owner").agg(n_pieces).where("n_pieces > 1"))
+        self._pairs = store(
+            join_lookup(pairs, crowded, "owner", "left").selectExpr(
+                *pairs.columns,
+                "n_pieces IS NOT NULL AS is_crowded",
+                "xxhash64(owner, pmod(hash(id), n_pieces)) AS piece",
+            )
+        )
+        n_cores = ratings.sparkSession.sparkContext.defaultParallelism
+        self._n_blocks = block_count(self._pairs.count(), per_block, n_cores)
+        self._any_crowded = not crowded.isEmpty()
+        self._trials, self._method = trials, method
+
+    def solve(self, partners: DataFrame, table: Table) -> DataFrame:
+        """This side's vectors for those of the other side, stored as versions of ``table``."""
+        trials, method = self._trials, self._method
+
+        def solve_block(block: pa.Table) -> pa.Table:
+            return _solve_block(block, trials, method)
+
+        def solve_pieces(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from _solve_pieces(pieces, trials, method).to_batches()
+
+        joined = join_lookup(self._pairs, partners.select("id", "vectors"), "id")
+        blocks = group_into_blocks(joined, "piece", self._n_blocks)
+        solved = table.write(blocks.applyInArrow(solve_block, _SOLVED))
+        if not self._any_crowded:
+            return solved
+        crowded = solved.where("sums IS NOT NULL").drop("vectors").groupBy("id")
+        merged = table.write(crowded.applyInArrow(solve_pieces, _SOLVED))
+        return solved.where("vectors IS NOT NULL").union(merged)
+
+
+def _solve_block(block: pa.Table, trials: Sequence[Trial], method: Method) -> pa.Table:
+    """The vectors of the whole owners in a block, and the normal sums of the crowded ones."""
+    partners, found = _unpack(block["vectors"]), []
+    ids, partner_ids, ratings, parts, is_crowded = (
+        block[name].to_numpy() for name in ("owner", "id", "rating", "part", "is_crowded")
+    )
+    order = np.lexsort([partner_ids, ids])
+    for crowded in np.unique(is_crowded):
+        rows = order[is_crowded[order] == crowded]
+        owner_ids, owners = np.unique(ids[rows], return_inverse=True)
+        counts, results = [], []
+        for trial, columns in zip(trials, _slices(trial.rank for trial in trials)):
+            used = np.isin(parts[rows], trial.training_parts)
+            stacks = list(least_squares.stacks(owners[used], rows[used], ratings[rows[used]]))
+            vectors = least_squares.padded(partners[:, columns])
+            if crowded:
+                result = np.zeros((len(owner_ids), trial.n_sums))
+                shares = ((s.owners, least_squares.normal_sums(s, vectors)) for s in stacks)
+            else:
+                result = np.full((len(owner_ids), trial.rank), np.nan)
+                shares = least_squares.solve_stacks(stacks, vectors, method)
+            for positions, values in shares:
+                result[positions] = values
+            counts.append(np.bincount(owners[used], minlength=len(owner_ids)))
+            results.append(result)
+        found.append(_solved(owner_ids, np.column_stack(counts), np.hstack(results), crowded))
+    return pa.concat_tables(found)
+
+
+def _solve_pieces(
+    pieces: Iterator[pa.RecordBatch], trials: Sequence[Trial], method: Method
+) -> pa.Table:
+    sums = counts = 0
+    for batch in pieces:
+        sums = sums + _unpack(batch["sums"]).sum(axis=0, keepdims=True)
+        counts = counts + to_matrix(batch["counts"], len(trials)).sum(axis=0, keepdims=True)
+    vectors = [
+        least_squares.solve_sums(sums[:, columns], trial.rank, method)
+        if count
+        else np.full((1, trial.rank), np.nan)
+        for trial, columns, count in zip(trials, _slices(t.n_sums for t in trials), counts[0])
+    ]
+    return _solved(batch["id"][:1], counts, np.hstack(vectors), are_sums=False)
+
+
+def _solved(ids: np.ndarray, counts: np.ndarray, values: np.ndarray, are_sums: bool) -> pa.Table:
+    given, absent = _pack(values), pa.nulls(len(ids), pa.binary())
+    vectors, sums = (absent, given) if are_sums else (given, absent)
+    return pa.table({"id": ids, "counts": to_vectors(counts), "vectors": vectors, "sums": sums})
+
+
+def _error_rows(
+    ratings: DataFrame,
+    trials: Sequence[Trial],
+    users: DataFrame,
+    movies: DataFrame,
+    iteration: int,
+    centre: float,
+) -> DataFrame:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch["part"].unique().to_pylist():
+                own = batch.filter(batch["part"].to_numpy() == part)
+                rated, ours, theirs = own["rating"].to_numpy(), *map(_unpack, own.columns[-2:])
+                rows = [
+                    {"trial_no": trial_no, "iteration": iteration, "part": part}
+                    | block_tasks.error_sums(rated, ours[:, columns], theirs[:, columns], centre)
+                    for trial_no, columns in enumerate(_slices(trial.rank for trial in trials))
+                ]
+                yield pa.RecordBatch.from_pylist(rows)
+
+    unknown = F.lit(np.full(sum(trial.rank for trial in trials), np.nan).tobytes())
+    for side, table in [("user", users), ("movie", movies)]:
+        vectors = table.selectExpr(f"id AS {side}_id", f"vectors AS of_{side}")
+        ratings = join_lookup(ratings, vectors, f"{side}_id", "left")
+    sides = (F.coalesce(name, unknown).alias(name) for name in ("of_user", "of_movie"))
+    return ratings.select("part", "rating", *sides).mapInArrow(measure, block_tasks.ERROR_ROWS)
+
+
+def _of_trial(side: DataFrame, key: str, trials: Sequence[Trial], trial: Trial) -> DataFrame:
+    """One trial's share of a side, in the columns of a ``FactorModel``."""
+    trial_no = trials.index(trial)
+    columns = _slices(other.rank for other in trials)[trial_no]
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def factors(vectors: pa.Array) -> pa.Array:
+        return to_vectors(_unpack(vectors)[:, columns])
+
+    counted = side.selectExpr(f"id AS {key}", f"bigint(counts[{trial_no}]) AS n_ratings", "vectors")
+    rated = counted.where("n_ratings > 0")
+    return rated.select(key, "n_ratings", factors("vectors").alias("factors"))
+
+
+def _packed(side: DataFrame, key: str, rank: int) -> DataFrame:
+    @F.arrow_udf("BINARY")
+    def vectors(factors: pa.Array) -> pa.Array:
+        return _pack(to_matrix(factors, rank))
+
+    return side.select(F.expr(f"bigint({key}) AS id"), vectors("factors").alias("vectors"))
+
+
+def _new_table(frame: DataFrame) -> Table:
+    return Table(frame.sparkSession, new_folder(frame.sparkSession, "vectors"))
+
+
+def _slices(widths: Iterable[int]) -> list[slice]:
+    return [slice(*bounds) for bounds in pairwise([0, *accumulate(widths)])]
+
+
+def _pack(matrix: np.ndarray) -> pa.Array:
+    content = pa.py_buffer(np.ascontiguousarray(matrix, np.float64))
+    rows = pa.Array.from_buffers(pa.binary(8 * matrix.shape[1]), len(matrix), [None, content])
+    return rows.cast(pa.binary())
+
+
+def _unpack(rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False))).reshape(len(rows), -1)

@@ -10,12 +10,13 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tablelearn.operators.als import top_products
 from tablelearn.operators.als.fitting import catalogue_limit
 from tablelearn.operators.als.model import FactorModel
-from tablelearn.operators.blocks import block_count, group_into_blocks, to_matrix
+from tablelearn.operators.blocks import block_count, broadcast_value, group_into_blocks, to_matrix
 from tablelearn.operators.titles import LIST_LENGTH, best_per_user
 from tablelearn.sources.scratch import materialize
 
@@ -33,8 +34,8 @@ def best_unrated(
     have kept it going longest, get the best films found by then. Scores are exact either way.
     ``n_candidates`` counts the user's unrated films.
 
-    A catalogue beyond ``tablelearn.als.maxCatalogueBytes`` is searched in slices of that size, and
-    the lists of all slices are merged.
+    A catalogue beyond ``tablelearn.als.maxCatalogueBytes`` is searched in slices of that size, of
+    which one is held at a time, and the lists of all slices are merged.
     """
     context, rank = rated.sparkSession.sparkContext, model.rank
     n_movies, n_ratings = model.movies.selectExpr("count(*)", "coalesce(sum(n_ratings), 0)").first()
@@ -43,9 +44,15 @@ def best_unrated(
     unproven_share = (1 - exact_share) / max(1, n_slices)
     users = model.users.select("user_id", "n_ratings", "factors")
 
-    def search(in_slice: str) -> DataFrame:
-        movies = model.movies.where(in_slice).selectExpr("bigint(movie_id)", "factors").toArrow()
-        shared = context.broadcast(movies.sort_by("movie_id"))
+    def vectors_of(in_slice: str) -> pa.Table:
+        movies = model.movies.where(in_slice).selectExpr("bigint(movie_id)", "factors")
+        return movies.toArrow().sort_by("movie_id")
+
+    def search_and_release(in_slice: str) -> DataFrame:
+        with broadcast_value(rated.sparkSession, vectors_of(in_slice)) as shared:
+            return materialize(search(in_slice, shared))
+
+    def search(in_slice: str, shared: Broadcast) -> DataFrame:
         # Empty, not null: Spark takes quadratic time to convert a run of null arrays to Arrow.
         seen = rated.where(in_slice).selectExpr("user_id", "bigint(movie_id)", "array() AS factors")
         rows = users.unionByName(seen, allowMissingColumns=True)
@@ -56,10 +63,10 @@ def best_unrated(
         return group_into_blocks(rows, "user_id", n_blocks).applyInArrow(search_block, _LISTS)
 
     if n_slices <= 1:
-        best = search("true")
+        best = search("true", context.broadcast(vectors_of("true")))
     else:
         slice_no = f"pmod(xxhash64(bigint(movie_id)), {n_slices})"
-        lists = (materialize(search(f"{slice_no} = {number}")) for number in range(n_slices))
+        lists = (search_and_release(f"{slice_no} = {number}") for number in range(n_slices))
         best = best_per_user(reduce(DataFrame.unionByName, lists), k)
     return best.selectExpr("* EXCEPT (n_ratings)", f"{n_movies}L - n_ratings AS n_candidates")
 

@@ -4,6 +4,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tablelearn.operators.als.by_blocks import (
     bytes_per_movie,
     open_block_trainer,
 )
-from tablelearn.operators.als.by_joins import JoinTrainer, solve_side
+from tablelearn.operators.als.by_joins import JoinTrainer, solve_users
 from tablelearn.operators.als.model import FactorModel
 from tablelearn.operators.als.settings import Method, Trial
 from tablelearn.operators.blocks import to_matrix
@@ -22,9 +24,6 @@ from tablelearn.sources.scratch import materialize
 CATALOGUE_SETTING = "tablelearn.als.maxCatalogueBytes"
 _CATALOGUE_BYTES = 384 << 20
 
-# The squares of larger ratings would drown the penalty in float32, or overflow it.
-_LARGEST_SINGLE_PRECISION_RATING = 100
-
 Trainer = BlockTrainer | JoinTrainer
 
 
@@ -35,13 +34,19 @@ def catalogue_limit(ratings: DataFrame) -> int:
 
 @contextmanager
 def open_trainer(
-    ratings: DataFrame, part: str, trials: Sequence[Trial], marks: Sequence[int], method: Method
+    ratings: DataFrame,
+    part: str,
+    trials: Sequence[Trial],
+    marks: Sequence[int],
+    method: Method,
+    start_from: DataFrame | None = None,
 ) -> Iterator[Trainer]:
     """A trainer for clean ratings, which the SQL expression ``part`` divides into numbered parts.
 
     The catalogue is collected and broadcast only if it fits ``tablelearn.als.maxCatalogueBytes``
-    for each of the trials. Otherwise the same models are fitted by joins. Either way the ratings
-    are read more than once, so pass stored ones.
+    for each of the trials. Otherwise the same models are fitted by joins, in the same number of
+    iterations. Either way the ratings are read more than once, so pass stored ones. The movies in
+    ``start_from`` begin with their ``factors`` there instead of the method's start.
     """
     if min(marks) < 1 or min(trial.rank for trial in trials) < 1:
         raise ValueError("ranks and numbers of iterations must be positive")
@@ -49,39 +54,43 @@ def open_trainer(
         "bigint(user_id)", "bigint(movie_id)", "double(rating)", f"int({part}) AS part"
     )
     max_bytes = catalogue_limit(ratings)
-
-    def most_movies(method: Method) -> int:
-        return max_bytes // max(bytes_per_movie(trial, len(marks), method) for trial in trials)
-
+    most_movies = max_bytes // max(bytes_per_movie(trial, len(marks)) for trial in trials)
     n_parts = 1 + max(max(trial.training_parts) for trial in trials)
-    movies = _count_by_movie(ratings, n_parts).limit(most_movies(method) + 1).toArrow()
-    if movies["largest"].to_numpy().max(initial=0) > _LARGEST_SINGLE_PRECISION_RATING:
-        method = replace(method, precision="float64")
-    if len(movies) > most_movies(method):
-        yield JoinTrainer(ratings, method)
+    counted = _count_by_movie(ratings, n_parts)
+    if start_from is not None:
+        counted = counted.join(start_from.select("movie_id", "factors"), "movie_id", "left")
+    movies = counted.limit(most_movies + 1).toArrow()
+    if len(movies) > most_movies:
+        yield JoinTrainer(ratings, method, start_from)
         return
     movies = movies.sort_by([("n_ratings", "descending"), ("movie_id", "ascending")])
     catalogue = Catalogue(
         movies["movie_id"].to_numpy(),
         to_matrix(movies["counts"], n_parts),
         int(movies["n_ratings"].to_numpy().sum()),
+        float(np.median(movies["mean_rating"])) if len(movies) else 0.0,
+        None if start_from is None else _saved_vectors(movies["factors"], trials[0].rank),
     )
     with open_block_trainer(ratings, catalogue, len(trials), method, max_bytes) as trainer:
         yield trainer
 
 
 def fit_factors(
-    clean: DataFrame, rank: int, iterations: int, method: Method = Method()
+    clean: DataFrame,
+    rank: int,
+    iterations: int,
+    method: Method = Method(),
+    start_from: DataFrame | None = None,
 ) -> FactorModel:
-    """Fit one model to stored ratings that hold each pair once."""
+    """Fit one model to stored ratings that hold each pair once, or go on from saved movies."""
     trial = Trial(rank)
-    with open_trainer(clean, "0", [trial], [iterations], method) as trainer:
+    with open_trainer(clean, "0", [trial], [iterations], method, start_from) as trainer:
         return trainer.model(trial, iterations)
 
 
 def fold_in_users(model: FactorModel, clean: DataFrame, method: Method = Method()) -> FactorModel:
     """A model of the users whom ``model`` lacks, solved from their ratings of movies it knows."""
-    solved = solve_side(clean, "user_id", model.movies, model.rank, method)
+    solved = solve_users(clean, model.movies, model.rank, method)
     return replace(model, users=materialize(solved.join(model.users, "user_id", "left_anti")))
 
 
@@ -90,5 +99,11 @@ def _count_by_movie(ratings: DataFrame, n_parts: int) -> DataFrame:
     return ratings.groupBy("movie_id").agg(
         F.expr("count(*) AS n_ratings"),
         F.expr(f"array({counts}) AS counts"),
-        F.expr("max(abs(rating)) AS largest"),
+        F.expr("avg(rating) AS mean_rating"),
     )
+
+
+def _saved_vectors(factors: pa.ChunkedArray, rank: int) -> np.ndarray:
+    vectors = np.full((len(factors), rank), np.nan)
+    vectors[factors.is_valid().to_numpy()] = to_matrix(factors.drop_null(), rank)
+    return vectors

@@ -1,6 +1,7 @@
 """A fitted factor model: two distributed tables of vectors."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelearn.functions.numeric import dot, entries
 from tablelearn.operators.lookup import join_lookup
 from tablelearn.sources.models import ModelFolder
-from tablelearn.sources.scratch import materialize
 
 _KIND = "factors"
 
@@ -45,20 +45,15 @@ class FactorModel:
         )
         return users.unionByName(movies)
 
-    def with_vectors(self, pairs: DataFrame) -> DataFrame:
-        """Add ``user_factors``, ``movie_factors`` and their dot product ``score`` to pairs."""
+    def score(self, pairs: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
+        """Add each pair's ``score``; it is null if the user or the movie has no vector.
+
+        ``sizes`` may give the bytes of the ``user`` and ``movie`` tables, to spare measuring them.
+        """
+        joined = pairs
         # Users go first: theirs is the join that may shuffle, and the rows are still narrow.
         for side, table in [("user", self.users), ("movie", self.movies)]:
             vectors = table.selectExpr(f"{side}_id", f"factors AS {side}_factors")
-            pairs = join_lookup(pairs, vectors, f"{side}_id", "left")
+            joined = join_lookup(joined, vectors, f"{side}_id", "left", (sizes or {}).get(side))
         score = dot(entries("user_factors", self.rank), entries("movie_factors", self.rank))
-        return pairs.selectExpr("*", f"{score} AS score")
-
-    def score(self, pairs: DataFrame) -> DataFrame:
-        """Add each pair's ``score``; it is null if the user or the movie has no vector."""
-        return self.with_vectors(pairs).select(*pairs.columns, "score")
-
-    def for_users_of(self, pairs: DataFrame) -> Self:
-        """The model cut down to the users of some pairs, which spares a few pairs a large join."""
-        wanted = pairs.select("user_id").distinct()
-        return replace(self, users=materialize(join_lookup(self.users, wanted, "user_id")))
+        return joined.selectExpr("*", f"{score} AS score").select(*pairs.columns, "score")

@@ -40,14 +40,12 @@ class Method:
     """What all trials of a fit have in common.
 
     ``start`` gives the first movie vectors. An iteration then solves all users and after them all
-    movies. ``float32`` precision halves the traffic and is ample for comparing settings; ratings
-    far off any usual scale are fitted in ``float64`` all the same.
+    movies, in double precision.
     """
 
     penalty: float = PENALTY
     nonnegative: bool = False
     start: Callable[[np.ndarray, int], np.ndarray] = seeded_start
-    precision: str = "float64"
 
     def __post_init__(self) -> None:
         if self.penalty <= 0:

@@ -8,10 +8,18 @@ from tablelearn.operators.als import tuning
 from tablelearn.operators.als.catalogue import best_unrated
 from tablelearn.operators.als.fitting import fit_factors, fold_in_users
 from tablelearn.operators.als.model import FactorModel
+from tablelearn.operators.als.serving import ServingModel
 from tablelearn.operators.als.settings import FIXED_START_MODULI, Method, fixed_start
+from tablelearn.operators.als.similar import similar_movies
 from tablelearn.operators.lookup import join_lookup
 from tablelearn.operators.metrics import TIE_DECIMALS
-from tablelearn.operators.ratings import PAIR, highest_per_pair
+from tablelearn.operators.ratings import (
+    PAIR,
+    clean_ratings,
+    highest_per_pair,
+    merge_ratings,
+    unrated_pairs,
+)
 from tablelearn.plans.baseline import read_titles
 from tablelearn.plans.outputs import Outputs
 from tablelearn.plans.ratings import read_clean, read_split
@@ -34,7 +42,9 @@ __all__ = [
     "als_recommend_catalogue",
     "als_catalogue_top5_approx",
     "als_new_user_top5",
+    "als_similar_movies",
     "als_stream_score_candidates",
+    "recommender_refresh_job",
 ]
 
 # The setting that is fitted when none is searched for.
@@ -147,6 +157,19 @@ def als_new_user_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def als_similar_movies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the five films most like each film, to recommend from when the user is unknown."""
+    similar = similar_movies(_fit_from_fixed_start(_stored_clean(spark, data_dir)))
+    named = read_titles(spark, data_dir).selectExpr("movie_id AS similar_id", "title")
+    titled = join_lookup(similar, named, "similar_id", "left")
+    return Outputs(spark, output_dir).write(
+        "similar_movies",
+        titled.select("movie_id", "place", "similar_id", "title", "similarity", "n_ratings"),
+    )
+
+
 def als_stream_score_candidates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -163,13 +186,57 @@ def run_candidate_scorer(
     requests = lists.where("rating = 0").select(*PAIR).dropna()
     return append_transformed(
         requests,
-        lambda batch: model.for_users_of(batch).score(batch),
+        ServingModel(model).score,
         "user_id BIGINT, movie_id BIGINT, score DOUBLE",
         folder,
         schedule,
     )
 
 
+def recommender_refresh_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit and save a model, then take the personal ratings into it and renew the lists."""
+    outputs, clean = Outputs(spark, output_dir), _stored_clean(spark, data_dir)
+    _fit_from_fixed_start(clean).save(outputs.path("model"))
+    personal, movies = (read_input(spark, data_dir, name) for name in ("personal_ratings", "movies"))
+    return run_refresh(clean, personal, movies, outputs.path("model"), outputs.folder, _FIXED_START)
+
+
+def run_refresh(
+    clean: DataFrame,
+    personal: DataFrame,
+    movies: DataFrame,
+    model_dir: str,
+    output_dir: str | None,
+    method: Method = Method(),
+    iterations: int = _FIXED_ITERATIONS,
+) -> DataFrame:
+    """Merge personal ratings into clean ones, and continue the fit of a saved model on them all.
+
+    The refreshed model supersedes the saved one once it is complete. Returned are the five best
+    unrated films of each list, with the ``old_score`` that the saved model gave them.
+    """
+    outputs = Outputs(clean.sparkSession, output_dir)
+    saved = FactorModel.load(clean.sparkSession, model_dir)
+    merged = outputs.write("ratings", merge_ratings(clean, clean_ratings(personal)))
+    model = fit_factors(merged, saved.rank, iterations, method, start_from=saved.movies)
+    newcomers = {
+        "n_new_users": model.users.join(saved.users, "user_id", "left_anti").count(),
+        "n_new_movies": model.movies.join(saved.movies, "movie_id", "left_anti").count(),
+    }
+    outputs.report_rows("newcomers", [newcomers], "n_new_users BIGINT, n_new_movies BIGINT")
+    model.save(model_dir)
+
+    scored = model.score(materialize(unrated_pairs(personal))).where("score IS NOT NULL")
+    best = titles.best_per_user(scored, by=f"round(score, {TIE_DECIMALS})")
+    compared = saved.score(materialize(best.withColumnRenamed("score", "new_score")))
+    lists = titles.with_titles(compared, titles.smallest_titles(movies)).selectExpr(
+        "user_id", "place", "movie_id", "title", "new_score AS score", "score AS old_score"
+    )
+    return outputs.write("recommendations", lists)
+
+
 def _stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(read_clean(spark, data_dir).drop("n_rows"))
 

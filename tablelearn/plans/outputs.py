@@ -18,11 +18,11 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, folder: str | None):
         self._spark = spark
-        self._folder = new_folder(spark, "output") if folder is None else folder
+        self.folder = new_folder(spark, "output") if folder is None else folder
 
     def path(self, name: str) -> str:
         """Where an output of that name lies."""
-        return child(self._folder, name)
+        return child(self.folder, name)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table and return the stored rows."""

@@ -20,7 +20,7 @@ from tablelearn.plans import factors
 from tablelearn.plans.outputs import Outputs
 from tablelearn.plans.rating_files import PARSERS
 from tablelearn.sources.inputs import input_path, read_input, read_lines
-from tablelearn.sources.scratch import store
+from tablelearn.sources.scratch import materialize, store
 
 __all__ = ["recommender_holdout_job", "recommender_cv_job", "recommend_from_tables"]
 
@@ -201,7 +201,8 @@ def _recommend(
     model: FactorModel, personal: DataFrame, movie_titles: DataFrame, k: int, outputs: Outputs
 ) -> DataFrame:
     """Store the best of each user's unrated films, and report how many could be scored."""
-    candidates = outputs.write("candidates", model.score(ratings.unrated_pairs(personal)))
+    requested = materialize(ratings.unrated_pairs(personal))
+    candidates = outputs.write("candidates", model.score(requested))
     coverage = candidates.selectExpr("count(*) AS n_requested", "count(score) AS n_scored")
     scored = candidates.where("score IS NOT NULL")
     # Counted apart from the ranking, so that both are reduced before a long list is shuffled.

@@ -1,13 +1,14 @@
 """Factor models against plain alternating least squares, by every way of fitting them."""
 
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from tablelearn.operators.als import by_blocks, tuning
+from tablelearn.operators.als import by_blocks, by_joins, serving, similar, tuning
 from tablelearn.operators.als.catalogue import best_unrated
 from tablelearn.operators.als.fitting import CATALOGUE_SETTING, fit_factors
 from tablelearn.operators.als.model import FactorModel
@@ -18,9 +19,10 @@ from tablelearn.operators.ratings import PAIR
 from tablelearn.plans import factors, ratings_sql
 from tablelearn.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, frame_of, on, run_sql, sql_frame, to_pandas
+from tests.support import assert_same_rows, frame_of, on, rows_of, run_sql, sql_frame, to_pandas
 
 LISTED = f"{ratings_sql.WITH_PREPARED_RATINGS} SELECT * FROM listed"
+TITLES = "SELECT movie_id, min(title) AS title FROM movies WHERE movie_id NOTNULL GROUP BY ALL"
 
 
 def clean_of(data_dir):
@@ -77,7 +79,7 @@ def test_many_blocks_per_task_and_many_shards_change_nothing(
     assert_same_rows(model.vectors(), as_table(fixed_model(clean, 2), clean))
 
 
-def test_ratings_too_large_for_single_precision_are_all_scored(spark, odd_dir):
+def test_absurdly_large_ratings_are_all_scored(spark, odd_dir):
     split = spark.createDataFrame(run_sql(ratings_sql.SPLIT_RATINGS, odd_dir))
     absurd = split.withColumn("rating", split.rating * 1e30)
     with tuning.search_on_validation(absurd, ranks=[3], iterations=[2]) as search:
@@ -255,8 +257,7 @@ def test_without_ratings_the_smallest_setting_wins(spark, empty_dir, query):
 def test_catalogue_lists_equal_scoring_all_pairs(spark, data_dir):
     clean = clean_of(data_dir)
     best = brute_force.top_five(all_unrated(seeded_models(clean, 8, 10)[-1], clean))
-    titles = "SELECT movie_id, min(title) AS title FROM movies WHERE movie_id NOTNULL GROUP BY ALL"
-    titled = best.merge(sql_frame(titles, data_dir), "left", "movie_id")
+    titled = best.merge(sql_frame(TITLES, data_dir), "left", "movie_id")
     assert_same_rows(factors.als_recommend_catalogue(spark, data_dir), titled)
 
 
@@ -313,3 +314,94 @@ def test_every_streamed_request_is_scored_once_across_a_restart(spark, data_dir,
     for _ in range(2):
         found = factors.als_stream_score_candidates(spark, data_dir, str(tmp_path))
         assert_same_rows(found, wanted)
+
+
+def test_a_grid_by_joins_shares_20_iterations_and_keeps_only_the_marked(
+    spark, odd_dir, configure, monkeypatch, tmp_path
+):
+    by_broadcast = rows_of(factors.als_grid_holdout_report(spark, odd_dir))
+    configure(CATALOGUE_SETTING, 100)
+    configure("spark.sql.shuffle.partitions", 2)
+    folders = (str(tmp_path / str(number)) for number in range(99))
+    monkeypatch.setattr(by_joins, "new_folder", lambda *_: next(folders))
+    found = rows_of(factors.als_grid_holdout_report(spark, odd_dir))
+    assert len(found) == 28 and found == [pytest.approx(row, abs=1e-7) for row in by_broadcast]
+    assert len(list(tmp_path.iterdir())) == 1 + 20
+    assert {int(path.parent.name) for path in tmp_path.glob("*/version-*")} == {5, 10, 15, 20}
+
+
+def test_folds_by_joins_with_crowded_ids_equal_those_by_blocks(
+    spark, odd_dir, configure, monkeypatch
+):
+    split = spark.createDataFrame(run_sql(ratings_sql.SPLIT_RATINGS, odd_dir))
+
+    def fold_errors():
+        with tuning.search_by_folds(split, ranks=[2, 5], iterations=[2]) as search:
+            return np.array(rows_of(search.report.select("fold_maes")))
+
+    wanted = fold_errors()
+    configure(CATALOGUE_SETTING, 100)
+    monkeypatch.setattr(by_joins, "_BYTES_PER_BLOCK", 2_000)
+    assert fold_errors() == pytest.approx(wanted, abs=1e-7)
+
+
+def test_r2_keeps_its_digits_when_all_ratings_are_large(spark, odd_dir):
+    split = sql_frame(ratings_sql.SPLIT_RATINGS, odd_dir)
+    split["rating"] += 1e9
+    winner = tuning.fit_and_test(spark.createDataFrame(split), 2, 1, Method())
+    model = brute_force.factors_of(to_pandas(winner.model.vectors()))
+    wanted = brute_force.errors(model.score(split[split.split_name == "test"]))
+    assert winner.test["r2"] == pytest.approx(wanted[2])
+
+
+def test_a_small_batch_reads_only_the_buckets_of_its_users(spark, monkeypatch):
+    monkeypatch.setattr(serving, "_BUCKET_BYTES", 4_000)
+    users, movies = (
+        spark.range(1_000).selectExpr(f"id AS {side}_id", "array(double(id)) AS factors")
+        for side in ("user", "movie")
+    )
+    model = serving.ServingModel(FactorModel(1, users, movies))
+    pairs = frame_of(spark, [(7, 2), (7, 3), (-1, 3)], "user_id BIGINT, movie_id BIGINT")
+    needed, _ = model.users_of(pairs)
+    read = {Path(name).parent for (name,) in rows_of(needed.selectExpr("input_file_name()"))}
+    assert len(read) <= 2 and len(needed.inputFiles()) > 10
+    assert rows_of(model.score(pairs)) == [(-1, 3, None), (7, 2, 14), (7, 3, 21)]
+
+
+@on("odd", "small", "empty")
+def test_similar_films_equal_comparing_all_pairs(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(similar, "_FILMS_PER_BLOCK", 400)
+    clean = clean_of(data_dir)
+    vectors = {key: v for key, v in fixed_model(clean).movies.items() if np.linalg.norm(v) >= 1e-9}
+    ids = np.array(sorted(vectors), np.int64)
+    directions = np.reshape([vectors[key] / np.linalg.norm(vectors[key]) for key in ids], (-1, 4))
+    rows = []
+    for key, cosines in zip(ids, directions @ directions.T):
+        ranked = [at for at in np.argsort(-cosines.round(9), stable=True)[:6] if ids[at] != key]
+        rows += [(key, place + 1, ids[at], cosines[at]) for place, at in enumerate(ranked[:5])]
+    wanted = pd.DataFrame(rows, columns=["movie_id", "place", "similar_id", "similarity"])
+    wanted["title"] = wanted.similar_id.map(sql_frame(TITLES, data_dir).set_index("movie_id").title)
+    wanted["n_ratings"] = wanted.similar_id.map(clean.movie_id.value_counts())
+    assert_same_rows(factors.als_similar_movies(spark, data_dir), wanted)
+
+
+@pytest.mark.parametrize(
+    ("data_dir", "catalogue_bytes"),
+    [("odd_dir", 1 << 28), ("odd_dir", 100), ("empty_dir", 1 << 28)],
+    indirect=["data_dir"],
+)
+def test_a_refresh_continues_the_saved_fit(spark, data_dir, catalogue_bytes, configure, tmp_path):
+    configure(CATALOGUE_SETTING, catalogue_bytes)
+    saved, merged = fixed_model(clean_of(data_dir)), sql_frame(ratings_sql.MERGED_RATINGS, data_dir)
+    *_, refreshed = brute_force.alternate(
+        merged, 5, lambda key: saved.movies.get(key, brute_force.modular_start(key))
+    )
+    listed = sql_frame(LISTED, data_dir)
+    best = brute_force.top_five(refreshed.score(listed[listed.rating == 0]))
+    best = best.assign(old_score=saved.score(best).score)
+    found = factors.recommender_refresh_job(spark, data_dir, str(tmp_path))
+    assert_same_rows(found, best.merge(sql_frame(TITLES, data_dir), "left", "movie_id"))
+    in_use = FactorModel.load(spark, f"{tmp_path}/model")
+    assert_same_rows(in_use.vectors(), as_table(refreshed, merged))
+    newcomers = tuple(len(new.keys() - old.keys()) for new, old in zip(refreshed, saved))
+    assert rows_of(read_table(spark, f"{tmp_path}/reports/newcomers")) == [newcomers]

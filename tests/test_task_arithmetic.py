@@ -25,7 +25,7 @@ def test_task_code_loads_without_importing_the_package(tmp_path):
 
 def solve_all(owners, partners, ratings, vectors, method):
     stacks = list(least_squares.stacks(owners, partners, ratings))
-    padded = least_squares.padded(vectors.astype(method.precision))
+    padded = least_squares.padded(vectors)
     solved = np.full((owners.max() + 1, vectors.shape[1]), np.nan)
     for own, own_vectors in least_squares.solve_stacks(stacks, padded, method):
         solved[own] = own_vectors
@@ -34,17 +34,16 @@ def solve_all(owners, partners, ratings, vectors, method):
 
 @pytest.mark.parametrize("rank", [1, 4, 22])
 @pytest.mark.parametrize("nonnegative", [False, True])
-@pytest.mark.parametrize(("precision", "tolerance"), [("float64", 1e-7), ("float32", 2e-3)])
-def test_batched_regressions_equal_single_ones(rank, nonnegative, precision, tolerance):
+def test_batched_regressions_equal_single_ones(rank, nonnegative):
     random = np.random.default_rng(rank)
     vectors = random.normal(0.2, 0.5, (50, rank))
     owners = np.repeat(np.arange(3 * len(RATING_COUNTS)), RATING_COUNTS * 3)
     partners, ratings = random.integers(0, 50, len(owners)), random.uniform(-1, 5, len(owners))
-    method = Method(nonnegative=nonnegative, precision=precision)
+    method = Method(nonnegative=nonnegative)
     for owner, found in enumerate(solve_all(owners, partners, ratings, vectors, method)):
         own = owners == owner
         wanted = brute_force.best_vector(vectors[partners[own]], ratings[own], nonnegative)
-        assert found == pytest.approx(wanted, abs=tolerance)
+        assert found == pytest.approx(wanted, abs=1e-7)
 
 
 @pytest.mark.parametrize("nonnegative", [False, True])
