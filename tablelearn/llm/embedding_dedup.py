@@ -97,7 +97,8 @@ def _search(nodes: DataFrame, width: int, n_vectors: int, search: VectorSearch)
     random = np.random.default_rng(search.seed)
     drawn = lowest_draws(nodes.select("vector"), search.sample_rows, search.seed)
     sample = unit_rows(_matrix(drawn.toArrow().sort_by("draw")["vector"], width))
-    quantiser = Quantiser.fit(sample, max(1, min(math.isqrt(n_vectors), len(sample) // 16)), random)
+    n_lists = max(1, min(math.isqrt(n_vectors), len(sample) // 16))
+    quantiser = Quantiser.fit(sample, n_lists, search.min_cosine, random)
     n_probes = quantiser.probes_for(sample, search.min_cosine, search.recall, random)
     index = _index(nodes, width, quantiser, n_probes)
 

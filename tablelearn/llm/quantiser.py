@@ -1,6 +1,7 @@
 """Inverted lists with product-quantised residuals (Jégou, Douze and Schmid, 2011)."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -10,6 +11,7 @@ _POINTS_PER_CENTRE = 64
 _K_MEANS_STEPS = 8
 _ROWS_AT_ONCE = 2048
 _RECALL_TRIALS = 4096
+_RECALL_QUERIES = 512
 
 
 @dataclass(frozen=True)
@@ -23,10 +25,16 @@ class Quantiser:
     codebooks: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_lists: int, random: np.random.Generator) -> "Quantiser":
-        """Learn both by k-means."""
+    def fit(
+        cls, sample: np.ndarray, n_lists: int, cosine: float, random: np.random.Generator
+    ) -> Self:
+        """Learn both by k-means, for searches down to this cosine.
+
+        Of centroids that lie closer together than linked vectors do, only one stays. A crowd of
+        near copies would otherwise be strewn over more lists than a vector probes.
+        """
         sample = sample.astype(np.float32)
-        centroids = _k_means(sample, n_lists, random)
+        centroids = _thinned(_k_means(sample, n_lists, random), 2 - 2 * cosine)
         residuals = _subspaces(sample - centroids[_nearest(sample, centroids)])
         return cls(centroids, np.stack([_k_means(part, _CODEWORDS, random) for part in residuals]))
 
@@ -37,20 +45,19 @@ class Quantiser:
     def probes_for(
         self, sample: np.ndarray, cosine: float, recall: float, random: np.random.Generator
     ) -> int:
-        """The fewest probes that find the share ``recall`` of pairs at exactly this cosine.
+        """The fewest probes that find the share ``recall`` of the pairs down to this cosine.
 
-        That is measured on sample vectors and partners turned away from them in random directions.
-        A pair is found if either of the two probes the list of the other.
+        That must hold both for pairs made up right at the threshold, in random directions, and for
+        the sample's own pairs. A pair is found if either of the two probes the list of the other.
         """
         if len(self.centroids) == 1 or sample.shape[1] == 1:
             return len(self.centroids)
-        firsts = sample[random.integers(len(sample), size=_RECALL_TRIALS)]
-        aside = random.standard_normal(firsts.shape)
-        aside = unit_rows(aside - firsts * (aside * firsts).sum(axis=1, keepdims=True))
-        seconds = cosine * firsts + np.sqrt(1 - cosine**2) * aside
-        ours, theirs = self.lists_by_distance(firsts), self.lists_by_distance(seconds)
-        needed = np.minimum((ours == theirs[:, :1]).argmax(1), (theirs == ours[:, :1]).argmax(1))
-        return int(np.quantile(needed, recall, method="higher")) + 1
+        n_probes = 1
+        for draw_pairs in (_turned_pairs, _own_pairs):
+            ours, theirs = map(self.lists_by_distance, draw_pairs(sample, cosine, random))
+            ranks = np.minimum((ours == theirs[:, :1]).argmax(1), (theirs == ours[:, :1]).argmax(1))
+            n_probes = max(n_probes, 1 + int(np.quantile([0, *ranks], recall, method="higher")))
+        return n_probes
 
     def encode(self, vectors: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A byte per subspace of each vector's residual, and the length of what the code misses."""
@@ -75,6 +82,32 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _turned_pairs(sample: np.ndarray, cosine: float, random: np.random.Generator) -> tuple:
+    firsts = sample[random.integers(len(sample), size=_RECALL_TRIALS)]
+    aside = random.standard_normal(firsts.shape)
+    aside = unit_rows(aside - firsts * (aside * firsts).sum(axis=1, keepdims=True))
+    return firsts, cosine * firsts + np.sqrt(1 - cosine**2) * aside
+
+
+def _own_pairs(sample: np.ndarray, cosine: float, random: np.random.Generator) -> tuple:
+    """Some sample vectors, each with a few of its true neighbours in the sample."""
+    singles, pairs = sample.astype(np.float32), []
+    for asked in np.array_split(random.permutation(len(sample))[:_RECALL_QUERIES], 8):
+        for query, is_near in zip(asked, singles[asked] @ singles.T >= cosine):
+            is_near[query] = False
+            chosen = random.permutation(np.flatnonzero(is_near))[: _RECALL_TRIALS // _RECALL_QUERIES]
+            pairs += [(query, neighbour) for neighbour in chosen]
+    return tuple(sample[np.array(pairs, np.intp).reshape(-1, 2).T])
+
+
+def _thinned(centres: np.ndarray, squared_gap: float) -> np.ndarray:
+    kept = centres[:1]
+    for centre in centres[1:]:
+        if np.square(kept - centre).sum(axis=1).min() > squared_gap:
+            kept = np.vstack([kept, centre])
+    return kept
+
+
 def _subspaces(vectors: np.ndarray) -> np.ndarray:
     padded = np.pad(vectors.astype(np.float32), [(0, 0), (0, -vectors.shape[1] % _SUBSPACE_WIDTH)])
     return padded.reshape(len(vectors), -1, _SUBSPACE_WIDTH).swapaxes(0, 1)
