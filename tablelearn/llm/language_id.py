@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.language_model import N_FEATURES, Ftrl, Layout, ngram_counts, softmax, tf_idf
 from tablelearn.llm.rows import text_of, unwrapped, wrapped
-from tablelearn.llm.sampling import lowest_draws
+from tablelearn.llm.sampling import balanced_draws
 
 UNDETERMINED = "und"
 
@@ -59,7 +59,7 @@ def fit_language_model(
         text_of(text_column).alias("text"), F.col(label_column).cast("string").alias("label")
     ).where(r"label IS NOT NULL AND text RLIKE r'\p{L}'")
     idf = _inverse_frequencies(examples)
-    sample = lowest_draws(examples, sample_rows, seed, stratum="label")
+    sample = balanced_draws(examples, "label", sample_rows, seed)
     sizes = dict(sample.groupBy("label").count().collect())
     model = LanguageModel(tuple(sorted(sizes)), idf, np.zeros(0, np.float32))
     if not sizes:

@@ -140,7 +140,7 @@ def _leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     all before one of them are used up and the others share the rest: the true rate is the largest
     that any such supposition gives.
     """
-    order = [F.expr("capacity / weight"), "node"]
+    order = ["capacity / weight", "node"]
     totals = running_totals(_branches(leaves, recipe), ["parent"], order, ["capacity", "weight"])
     branches = store(
         totals.selectExpr(

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.functions.numeric import last_not_above
 from tablelearn.functions.text import tokens
 from tablelearn.llm.rows import group_key, text_of, unwrapped, wrapped
 from tablelearn.operators.lookup import join_lookup
@@ -148,7 +149,7 @@ def _repeated_words() -> str:
 
 
 def _cleaning() -> str:
-    is_boilerplate = _sorted_contains("boilerplate", "key")
+    is_boilerplate = f"get(boilerplate, {last_not_above('boilerplate', 'key')}) = key IS TRUE"
     removed = _let(
         "removed",
         "filter(lines, (line, at) -> unwanted[at])",
@@ -166,14 +167,6 @@ def _cleaning() -> str:
     return f"if(boilerplate IS NULL, {untouched}, {cleaned})"
 
 
-def _sorted_contains(values: str, wanted: str) -> str:
-    """Binary search in a sorted array that is not empty. False for a null."""
-    further = "found + shiftleft(1, power)"
-    last_not_above = f"""aggregate(sequence(int(ceil(log2(size({values})))), 0, -1), 0,
-        (found, power) -> if(get({values}, {further}) <= {wanted}, {further}, found))"""
-    return f"{values}[{last_not_above}] <=> {wanted}"
-
-
 def _let(name: str, value: str, body: str) -> str:
     """Compute a value once for a body. Spark would copy an alias into the loops that use it."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -1,24 +1,41 @@
-"""Bounded samples to fit models on. They depend on the rows and a seed, not on the partitions."""
+"""Bounded samples to fit models on. They depend on the rows and a seed, not on the partitions.
 
-from pyspark.sql import DataFrame, Window
+A first pass estimates how many distinct rows there are. The second can then drop nearly all rows
+that will not be taken, before anything is shuffled.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.operators.lookup import join_lookup
 from tablelearn.sources.scratch import store
 
 
-def lowest_draws(rows: DataFrame, n_rows: int, seed: int, stratum: str | None = None) -> DataFrame:
-    """At most ``n_rows`` distinct rows, with the seeded hash that chose them as ``draw``.
+def lowest_draws(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
+    """At most ``n_rows`` distinct rows, with the seeded hash that chose them as ``draw``."""
+    drawn = _with_draws(rows, seed)
+    size = drawn.agg(F.approx_count_distinct("draw")).first()[0]
+    likely = drawn.where(_has_chance(n_rows, F.lit(size)))
+    return store(likely.distinct().orderBy("draw").limit(n_rows))
+
 
-    With a ``stratum`` column that is never null, its values take turns, and ``place`` says in which
-    turn a row was taken. A first pass estimates how many distinct rows each stratum has. The second
-    can then drop nearly all rows that will not be taken, before anything is shuffled.
+def balanced_draws(rows: DataFrame, stratum: str, n_rows: int, seed: int) -> DataFrame:
+    """Like ``lowest_draws``, but the values of a column that is never null take turns.
+
+    ``place`` says in which turn a row was taken, from 1.
     """
-    key = F.col(stratum) if stratum else F.lit("")
-    drawn = rows.withColumns({"draw": F.xxhash64(F.lit(seed), *rows.columns), "stratum": key})
-    sizes = store(drawn.groupBy("stratum").agg(F.approx_count_distinct("draw").alias("size")))
-    has_chance = f"draw / pow(2, 64) + 0.5 <= {1.3 * n_rows + 32} / size"
-    likely = join_lookup(drawn, sizes, "stratum").where(has_chance).drop("size").distinct()
-    place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
-    taken = likely.withColumn("place", place).orderBy("place", "draw").limit(n_rows)
-    return store(taken.drop("stratum", *([] if stratum else ["place"])))
+    drawn = _with_draws(rows, seed)
+    sizes = store(drawn.groupBy(stratum).agg(F.approx_count_distinct("draw").alias("size")))
+    likely = join_lookup(drawn, sizes, stratum).where(_has_chance(n_rows, F.col("size")))
+    place = F.row_number().over(Window.partitionBy(stratum).orderBy("draw"))
+    placed = likely.select(drawn.columns).distinct().withColumn("place", place)
+    return store(placed.orderBy("place", "draw").limit(n_rows))
+
+
+def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    return rows.withColumn("draw", F.xxhash64(F.lit(seed), *rows.columns))
+
+
+def _has_chance(n_rows: int, size: Column) -> Column:
+    """Whether a row's expected rank is within the sample, with ample room for both estimates."""
+    return (F.col("draw") / 2.0**64 + 0.5) * size <= 1.3 * n_rows + 32
