@@ -145,7 +145,7 @@ def error_rows(
 def error_sums(ratings: np.ndarray, users: np.ndarray, movies: np.ndarray, centre: float) -> dict:
     """The sums of ``metrics.error_sums`` over many ratings, each given with its two vectors.
 
-    The ratings are measured from ``centre``, a typical one, so that their variation keeps its digits.
+    Ratings are measured from ``centre``, a typical one, so that their variation keeps its digits.
     """
     errors = ratings - np.einsum("ij,ij->i", users, movies)
     lengths = np.einsum("ij,ij->i", users, users) + np.einsum("ij,ij->i", movies, movies)

@@ -23,7 +23,7 @@ class ServingModel:
     def __init__(self, model: FactorModel):
         spark = model.users.sparkSession
         self._model = model
-        self._user_bytes, self._movie_bytes = size_in_bytes(model.users), size_in_bytes(model.movies)
+        self._user_bytes, self._movie_bytes = map(size_in_bytes, [model.users, model.movies])
         self._n_buckets = min(_MOST_BUCKETS, max(1, math.ceil(self._user_bytes / _BUCKET_BYTES)))
         self._bucket = F.expr(f"pmod(hash(bigint(user_id)), {self._n_buckets})")
         bucketed = model.users.withColumn("bucket", self._bucket).repartition("bucket")

@@ -19,7 +19,7 @@ _FILMS_PER_BLOCK = 2_048
 # A vector shorter than this has no direction to speak of.
 _SHORTEST = 1e-9
 
-_NEIGHBOURS = "movie_id BIGINT, similar_id BIGINT, similarity DOUBLE, n_ratings BIGINT, merit DOUBLE"
+_FOUND = "movie_id BIGINT, similar_id BIGINT, similarity DOUBLE, n_ratings BIGINT, merit DOUBLE"
 
 
 def similar_movies(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
@@ -54,7 +54,7 @@ def similar_movies(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
         )
 
     tiles = films.groupBy("i", "j").cogroup(others.groupBy("i", "j"))
-    found = tiles.applyInArrow(best_in_tile, _NEIGHBOURS)
+    found = tiles.applyInArrow(best_in_tile, _FOUND)
     return top_per_group(found, ["movie_id"], [F.desc("merit"), "similar_id"], k).drop("merit")
 
 

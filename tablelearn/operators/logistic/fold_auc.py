@@ -42,7 +42,8 @@ def held_out_areas(
 def _count_by_score(models: np.ndarray, step: int, block: Block) -> Iterator[Columns]:
     """Each model's distinct scores on every ``step``-th record of the block's share of its fold."""
     for fold, rows in fold_rows(block):
-        labels, features = block["labels"][rows][::step], block["design"][rows][::step, :-1].T.copy()
+        rows = slice(rows.start, rows.stop, step)
+        labels, features = block["labels"][rows], block["design"][rows, :-1].T.copy()
         tallies = []
         for model_no in np.flatnonzero(models[:, 0] == fold):
             # Term by term, unlike a matrix product, so that equal features give equal scores.

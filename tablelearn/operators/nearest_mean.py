@@ -46,5 +46,5 @@ class NearestMean:
         rivals = join_each(with_own, self.centres).selectExpr("*", f"{logit} - own_logit AS lead")
         return rivals.groupBy(*rows.drop("features").columns).agg(
             F.expr("try_divide(1, sum(exp(lead))) AS chance"),
-            F.expr(f"bool_and(lead < 0 OR lead = 0 AND class_name >= {label}) <=> true AS is_right"),
+            F.expr(f"bool_and(lead < 0 OR lead = 0 AND class_name >= {label}) IS TRUE AS is_right"),
         )

@@ -66,7 +66,7 @@ class Network:
         return rows.withColumn("_outputs", outputs("features")).select(*rows.columns, "_outputs.*")
 
     def judge(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add the ``chance`` of each row's label, null if it is no class, and whether it ``is_right``.
+        """Add the ``chance`` of each row's label, null if unseen, and whether it ``is_right``.
 
         Unlike ``classify``, this hands back two values per row however many classes there are.
         """

@@ -31,7 +31,7 @@ def exact_area(scored: DataFrame, score: str, group_by: Sequence[str] = ()) -> D
 def area_from_counts(
     counts: DataFrame, score: str, group_by: Sequence[str], sample: DataFrame | None = None
 ) -> DataFrame:
-    """The area from the ``positives`` and ``negatives`` of scores, which may have several rows each.
+    """The area from the ``positives`` and ``negatives`` of scores, each in any number of rows.
 
     The scores are cut into ranges, by the quantiles of ``sample`` if it is given. One shuffle
     sorts the ranges, and each is reduced to a row in parallel.

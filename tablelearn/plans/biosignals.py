@@ -240,8 +240,8 @@ def biosignal_live_job(
         Schedule(interval_seconds, run_seconds=0),
         meanwhile=produce,
     )
-    events, schema = [*deliveries, *batches.values()], "event STRING, at TIMESTAMP, n_messages BIGINT"
-    outputs.report("events", small_table(spark, events, schema))
+    schema = "event STRING, at TIMESTAMP, n_messages BIGINT"
+    outputs.report("events", small_table(spark, [*deliveries, *batches.values()], schema))
     return outcomes.select("line_id", "outcome", "features", "probability", "prediction")
 
 

@@ -199,8 +199,8 @@ def recommender_refresh_job(
     """Fit and save a model, then take the personal ratings into it and renew the lists."""
     outputs, clean = Outputs(spark, output_dir), _stored_clean(spark, data_dir)
     _fit_from_fixed_start(clean).save(outputs.path("model"))
-    personal, movies = (read_input(spark, data_dir, name) for name in ("personal_ratings", "movies"))
-    return run_refresh(clean, personal, movies, outputs.path("model"), outputs.folder, _FIXED_START)
+    tables = (read_input(spark, data_dir, name) for name in ("personal_ratings", "movies"))
+    return run_refresh(clean, *tables, outputs.path("model"), outputs.folder, _FIXED_START)
 
 
 def run_refresh(

@@ -25,6 +25,10 @@ class Folder:
         """Whether a plain file stands at the folder's path."""
         return self._system.isFile(self._entry())
 
+    def file_size(self) -> int:
+        """The bytes of the plain file that stands at the folder's path, or 0 if none does."""
+        return self._system.getFileStatus(self._entry()).getLen() if self.is_file() else 0
+
     def make(self) -> None:
         """Create the folder unless it exists."""
         self._system.mkdirs(self._entry())
@@ -59,7 +63,7 @@ class Folder:
             raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
     def remember(self, name: str, value: object) -> str:
-        """The value that the folder was first given under this name, which later runs must share."""
+        """The value first given under this name, for what all runs in the folder must share."""
         if not self.find(f"{name}-*"):
             self.write_text(f"{name}-{value}")
         return self.find(f"{name}-*")[0].removeprefix(f"{name}-")

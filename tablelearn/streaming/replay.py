@@ -71,7 +71,9 @@ def _add_new_lines(messages: DataFrame, timetables: BatchTable, pace: Pace) -> N
         timetables.append(timetables.last_batch_no() + 1, due)
 
 
-def _play(timetable: DataFrame, send: Callable, folder: str, pace: Pace, schedule: Schedule) -> bool:
+def _play(
+    timetable: DataFrame, send: Callable, folder: str, pace: Pace, schedule: Schedule
+) -> bool:
     """Send a timetable batch by batch, and say whether its end was reached in time."""
     start, n_messages = timetable.selectExpr("min(sequence_no)", "count(*)").first()
     finished = threading.Event()

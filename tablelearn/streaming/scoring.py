@@ -54,7 +54,7 @@ def run_scorer(
 def alarm_reasons(
     valid: DataFrame, model: LogisticModel, train_means: Sequence[float], k: int = 3
 ) -> DataFrame:
-    """For each row that the model flags, the ``k`` features that raise its margin most, by ``place``.
+    """For each flagged row, the ``k`` features that raise its margin most, by ``place``.
 
     A feature's ``contribution`` is its coefficient times its distance from its training mean. Ties
     go to the lower ``feature_no``. Each row is ranked by itself, so this works on a stream too.
@@ -63,7 +63,8 @@ def alarm_reasons(
         {"feature_no": number, "weight": weight, "train_mean": mean}
         for number, (weight, mean) in enumerate(zip(model.coefficients, train_means))
     ]
-    listed = literals.nested(terms, "ARRAY<STRUCT<feature_no INT, weight DOUBLE, train_mean DOUBLE>>")
+    term_type = "STRUCT<feature_no INT, weight DOUBLE, train_mean DOUBLE>"
+    listed = literals.nested(terms, f"ARRAY<{term_type}>")
     contribution = "term.weight * (features[term.feature_no] - term.train_mean)"
     ranked = f"""sort_array(transform({listed}, term -> struct(
         -round({contribution}, {TIE_DECIMALS}) AS _order, term.feature_no,

@@ -28,7 +28,8 @@ def test_the_promotion_follows_from_all_pairs_of_unseen_records(spark, data_dir,
     history, unseen = mortality.read_history(spark, data_dir), sql_frame(UNSEEN, data_dir)
     candidate = LogisticModel(row.intercept, row.coefficients)
     features, died = np.stack(unseen.features), unseen.label.to_numpy() == 1
-    margins = (brute_force.margins(features, 0, m.coefficients) for m in (candidate, history.current))
+    models = candidate, history.current
+    margins = (brute_force.margins(features, 0, model.coefficients) for model in models)
     new, old = ((np.sign(np.subtract.outer(own[died], own[~died])) + 1) / 2 for own in margins)
     gains = [(new - old).mean(axis) for axis in (0, 1)]
     error = sum(own.var(ddof=1) / len(own) for own in gains) ** 0.5
@@ -62,7 +63,8 @@ def test_spark_ml_scores_alike_with_the_exported_model(spark, data_dir):
 def test_an_export_replaces_an_earlier_one_but_no_other_files(spark, odd_dir, tmp_path):
     target = f"{tmp_path}/export"
     LogisticModel(1.0, [2.0]).export(spark, target)
-    paths, grid = (f"{odd_dir}/{name}.parquet" for name in icu.SOURCES), Grid([1], [0.1], [True], [0])
+    paths = (f"{odd_dir}/{name}.parquet" for name in icu.SOURCES)
+    grid = Grid([1], [0.1], [True], [0])
     (winner,) = mortality.run_training(spark, *paths, None, grid=grid, export_dir=target).collect()
     assert list(LogisticRegressionModel.load(target).coefficients) == winner.coefficients
     assert LogisticModel.load(spark, target) == LogisticModel(winner.intercept, winner.coefficients)

@@ -140,7 +140,7 @@ def test_scores_are_shuffled_once_to_be_counted_and_once_to_be_sorted(spark, mon
     scored = spark.range(999).selectExpr("id % 2 AS label", "id % 3 AS g", "sin(id) AS score")
     plans.append(plan_of(measure(scored, "score", ["g"])))
     steps = "\n".join(plans).splitlines()
-    shuffled = [below for step, below in zip(steps, steps[1:]) if "Exchange" in step]
+    shuffled = [below for step, below in zip(steps, steps[1:]) if "- Exchange" in step]
     range_totals = re.compile(r"Aggregate\(keys=\[g#\w+, range_no#\w+\]")
     assert sum(not range_totals.search(rows) for rows in shuffled) == 2
 
