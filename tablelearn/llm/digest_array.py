@@ -2,7 +2,7 @@
 
 A shard file holds little-endian 64-bit words: the shard's number, its count ``n`` of entries,
 ``n`` sorted xxHash digests, and ``2n + 1`` offsets. The UTF-8 bytes of the keys and values follow
-in turn. The Python workers of an executor share its pages, and read only those that a search visits.
+in turn. An executor's Python workers share its pages, and read only those that a search visits.
 """
 
 import math
@@ -36,7 +36,8 @@ class DigestFiles:
 
 def size_in_bytes(entries: DataFrame) -> int:
     """What the files of ``key`` and ``value`` strings would take."""
-    return entries.selectExpr("nvl(sum(24 + octet_length(key) + octet_length(value)), 0)").first()[0]
+    total = "nvl(sum(24 + octet_length(key) + octet_length(value)), 0)"
+    return entries.selectExpr(total).first()[0]
 
 
 def distribute(entries: DataFrame, n_bytes: int) -> DigestFiles:
@@ -46,9 +47,8 @@ def distribute(entries: DataFrame, n_bytes: int) -> DigestFiles:
     keyed = entries.selectExpr("*", "xxhash64(key) AS digest", f"pmod(digest, {n_shards}) AS shard")
     shards = keyed.groupBy("shard").applyInArrow(pack_shard, "content BINARY")
     # The text writer stores a string's bytes as they are; readers ignore the line end after them.
-    shards.selectExpr("string(content)").write.options(maxRecordsPerFile=1, compression="none").text(
-        folder.path
-    )
+    writer = shards.selectExpr("string(content)").write.option("maxRecordsPerFile", 1)
+    writer.text(folder.path, compression="none")
     names = tuple(folder.find("part-*"))
     for name in names:
         spark.sparkContext.addFile(child(folder.path, name))
@@ -98,7 +98,7 @@ class Shard:
         self._strings = memoryview(content)[24 + 24 * n_entries :]
 
     def find(self, keys: Sequence[bytes], digests: np.ndarray, asked: np.ndarray) -> dict[int, str]:
-        """Search for the digests at the ``asked`` positions at once, then compare the hits' keys."""
+        """Search for all ``asked`` digests at once, then compare the keys of the hits."""
         firsts = np.searchsorted(self._digests, digests[asked], "left")
         ends = np.searchsorted(self._digests, digests[asked], "right")
         hits = np.stack([asked, firsts, ends], axis=1)[firsts < ends]

@@ -62,7 +62,7 @@ def parse_page(html: str) -> Page:
 
 def _attributes(source: str) -> dict[str, str]:
     found = _ATTRIBUTE.findall(source)
-    return {name.lower(): _unescaped(double or single or bare) for name, double, single, bare in found}
+    return {name.lower(): _unescaped("".join(spellings)) for name, *spellings in found}
 
 
 def _plain(source: str) -> str:

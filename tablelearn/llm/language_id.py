@@ -17,7 +17,7 @@ UNDETERMINED = "und"
 
 _ROWS_PER_SHARD = 512
 
-# Every so-manieth sampled text of a language calibrates the model instead of training it.
+# One sampled text of a language in this many calibrates the model instead of training it.
 _CALIBRATION_STEP = 5
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
@@ -71,7 +71,9 @@ def fit_language_model(
     return replace(model, temperature=_best_temperature(sample.where(set_aside), model))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of each whole text, and its probability ``score``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text for a model

@@ -88,6 +88,6 @@ def _best_splits(cells: np.ndarray, nodes: np.ndarray, width: int, slopes: tuple
         .cumsum(axis=2)
         for slope in slopes
     )
-    gains = gradient**2 / (curvature + _LEAF_PENALTY)
-    gains += (gradient[..., -1:] - gradient) ** 2 / (curvature[..., -1:] - curvature + _LEAF_PENALTY)
+    sides = (gradient, curvature), (gradient[..., -1:] - gradient, curvature[..., -1:] - curvature)
+    gains = sum(first**2 / (second + _LEAF_PENALTY) for first, second in sides)
     return np.divmod(gains.reshape(width, -1).argmax(axis=1), _BINS)

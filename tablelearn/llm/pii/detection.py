@@ -42,12 +42,16 @@ class SpanClassifier:
 
 
 def planted_examples(
-    docs: DataFrame, n_texts: int = 256, per_text: int = 32, seed: int = 42, text_column: str = "text"
+    docs: DataFrame,
+    n_texts: int = 256,
+    per_text: int = 32,
+    seed: int = 42,
+    text_column: str = "text",
 ) -> DataFrame:
-    """``n_texts * per_text`` labelled examples for a corpus without any: ``text`` and ``spans``.
+    """About ``n_texts * per_text`` examples for a corpus without labels: ``text`` and ``spans``.
 
     Invented personal data and harmless look-alikes are set among words from at most ``n_texts``
-    documents. With few documents each lends its words more often, and with none a few stock words do.
+    documents. Of few documents each lends its words more often, and without any, stock words do.
     """
     sample = lowest_draws(docs.select(text_of(text_column).alias("text")), n_texts, seed)
     lenders = sample.unionByName(
@@ -113,7 +117,7 @@ def fit_span_classifier(
 def find_personal_data(
     docs: DataFrame, classifier: SpanClassifier, miss_cost: float = 2.0, text_column: str = "text"
 ) -> DataFrame:
-    """Add ``spans``: the ``kind``, ``start``, ``end``, ``probability`` and ``is_base`` of each find.
+    """Add ``spans``, each with ``kind``, ``start``, ``end``, ``probability`` and ``is_base``.
 
     Positions count code points, and ends are exclusive. Base spans are certain by their form and
     always stay. A candidate joins them if its calibrated probability reaches
@@ -140,7 +144,9 @@ def find_personal_data(
     return unwrapped(wrapped(docs, spans=find(text_of(text_column))), "spans")
 
 
-def redacted(classifier: SpanClassifier, miss_cost: float = 2.0, text_column: str = "text") -> Column:
+def redacted(
+    classifier: SpanClassifier, miss_cost: float = 2.0, text_column: str = "text"
+) -> Column:
     """The text with a marker such as ``[EMAIL]`` for each span of ``find_personal_data``.
 
     Spans that overlap share the marker of the first. A null text stays null.

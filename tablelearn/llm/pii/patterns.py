@@ -26,19 +26,22 @@ _REACH = 256
 
 _AT = r"(?:@| @ | ?[\[(](?i:at)[\])] ?)"
 _DOT = r"(?:\.| ?[\[(](?:\.|(?i:dot))[\])] ?)"
+_LABEL = r"[\w-]{1,63}+"
+_COUNTRY_AND_AREA = r"(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-]?"
+_HAS_DIGIT = "(?=[A-Za-z_+/-]{0,127}+[0-9])"
 _HEX_GROUP = "[0-9A-Fa-f]{0,4}"
 _GENERATORS = [
     (kind, re.compile(pattern))
     for kind, pattern in [
-        (EMAIL, rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,5}}"),
+        (EMAIL, rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,5}}"),
         (IP, r"[0-9](?<![0-9]{2})[0-9]{0,2}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])"),
         (IP, rf"(?<![\w:]){_HEX_GROUP}(?::{_HEX_GROUP}){{2,7}}(?![\w:])"),
         (CARD, r"[0-9](?<![0-9]{2})[0-9]{12,18}(?![0-9])"),
         (CARD, r"[0-9](?<![0-9]{2})[0-9]{3}(?:[ ./_-][0-9]{4,6}){2,3}(?![0-9])"),
         (PHONE, r"[+(0-9](?<![\w+(].)[0-9 ()./-]{6,20}[0-9](?![0-9])"),
-        (PHONE, r"(?<![\w+(])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
+        (PHONE, rf"(?<![\w+(]){_COUNTRY_AND_AREA}[0-9]{{3}}[ .-][0-9]{{4}}(?![0-9])"),
         (NATIONAL_ID, r"[0-9](?<![0-9]{2})[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
-        (SECRET, r"(?<![\w+/-])(?=[A-Za-z_+/-]{0,127}+[0-9])[A-Za-z0-9_+/-]{16,128}+(?![\w+/-])=?=?"),
+        (SECRET, rf"(?<![\w+/-]){_HAS_DIGIT}[A-Za-z0-9_+/-]{{16,128}}+(?![\w+/-])=?=?"),
     ]
 ]
 

@@ -139,7 +139,8 @@ def _repeated_words() -> str:
         "sorted",
         "sort_array(transform(windows, (key, at) -> named_struct('key', key, 'at', at)))",
         """sort_array(filter(sorted, (entry, place) ->
-            entry.key = get(sorted, place - 1).key OR entry.key = get(sorted, place + 1).key).at)""",
+            entry.key = get(sorted, place - 1).key OR entry.key = get(sorted, place + 1).key
+        ).at)""",
     )
     covered = f"""aggregate(
         transform(starts, (at, place) -> least({_WINDOW}, at - get(starts, place - 1))),

@@ -12,6 +12,7 @@ _K_MEANS_STEPS = 8
 _ROWS_AT_ONCE = 2048
 _RECALL_TRIALS = 4096
 _RECALL_QUERIES = 512
+_PAIRS_PER_QUERY = 8
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ def _own_pairs(sample: np.ndarray, cosine: float, random: np.random.Generator) -
     for asked in np.array_split(random.permutation(len(sample))[:_RECALL_QUERIES], 8):
         for query, is_near in zip(asked, singles[asked] @ singles.T >= cosine):
             is_near[query] = False
-            chosen = random.permutation(np.flatnonzero(is_near))[: _RECALL_TRIALS // _RECALL_QUERIES]
+            chosen = random.permutation(np.flatnonzero(is_near))[:_PAIRS_PER_QUERY]
             pairs += [(query, neighbour) for neighbour in chosen]
     return tuple(sample[np.array(pairs, np.intp).reshape(-1, 2).T])
 

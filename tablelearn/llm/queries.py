@@ -12,12 +12,16 @@ from tablelearn.llm.quality import judge_quality
 from tablelearn.llm.sharding import interleave_into_shards
 from tablelearn.llm.text_dedup import near_duplicate_groups
 from tablelearn.llm.tokens import token_count
+from tablelearn.sources.files import Folder
 from tablelearn.sources.inputs import input_path
 from tablelearn.sources.scratch import store
 from tablelearn.sources.tables import small_table
 
 N_SHARDS = 8
 
+# The sizes of a file that is one Parquet row group, and more than a moment's work.
+_WORTH_DEALING = range(4 << 20, 128 << 20)
+
 URL_RULES = [
     {"host": "com", "path": "/", "verdict": "allow"},
     {"host": "example.com", "path": "/en/", "verdict": "block"},
@@ -45,6 +49,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a data folder, for work on their texts.
+
+    One small file would keep only one core busy, so its rows are dealt out to all of them.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    if Folder(spark, input_path(data_dir, "documents")).file_size() in _WORTH_DEALING:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in eight shards of equal row counts, with its size and checksum."""
     sharded = interleave_into_shards(read_corpus_table(spark, data_dir, "documents"), N_SHARDS)
@@ -67,18 +82,18 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at 75% of shared five-word shingles."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(read_documents(spark, data_dir))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the certain spans, and all spans."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    """Each document's personal data: counts and a digest of the certain spans, then all spans."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     classifier = detection.fit_span_classifier(detection.planted_examples(docs))
     found = detection.find_personal_data(docs, classifier)
-    as_text = "concat_ws(',', transform({}, it -> concat_ws(':', it.kind, it.start, it.end)))".format
+    as_text = "concat_ws(',', transform({}, s -> concat_ws(':', s.kind, s.start, s.end)))".format
     return found.selectExpr("*", "filter(spans, it -> it.is_base) AS base").selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(base, it -> it.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
         f"sha2({as_text('base')}, 256) AS base_sha256",
         f"{as_text('spans')} AS spans",
     )
@@ -86,7 +101,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of a document lies in sequences of 2,048 tokens, with its ids' checksum."""
-    pieces = checked_pieces(read_corpus_table(spark, data_dir, "documents"))
+    pieces = checked_pieces(read_documents(spark, data_dir))
     return packing.pack_pieces(pieces.drop("token_ids"))
 
 
@@ -97,7 +112,7 @@ def checked_pieces(docs: DataFrame) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each use of a document in a mixture of the corpus's size, by domain, language and source."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     sized = store(docs.select("doc_id", "lang", "source", token_count().alias("n_tokens")))
     mixed = mixing.mix_sources(sized, MIXTURE, F.col("n_tokens"))
     return mixed.selectExpr("doc_id", "epoch", f"{DOMAIN} AS domain", "lang", "source", "n_tokens")
@@ -111,15 +126,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality measures, what it loses as its source's boilerplate, and its verdict."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    """Each document's measures, what it loses as its source's boilerplate, and its verdict."""
+    docs = read_documents(spark, data_dir).select("doc_id", "source", "text")
     judged = judge_quality(docs).withColumn("clean_crc32", F.expr("crc32(binary(clean_text))"))
     return judged.drop("source", "text", "clean_text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third is held out of training, to measure accuracy."""
-    docs = read_corpus_table(spark, data_dir, "documents").selectExpr(
+    docs = read_documents(spark, data_dir).selectExpr(
         "doc_id", "text", "lang", "crc32(binary(string(doc_id))) % 3 <=> 1 AS held_out"
     )
     model = fit_language_model(docs.where("NOT held_out"))

@@ -28,9 +28,9 @@ WITH texts AS MATERIALIZED (
     FROM documents
 ),
 windows AS (
-    SELECT row_no, place, list(word) OVER next_five AS five
+    SELECT row_no, place, list(word) OVER ahead AS five
     FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
-    WINDOW next_five AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
 ),
 repeated AS (
     SELECT row_no, unnest(range(place, place + 5)) AS covered

@@ -70,7 +70,7 @@ def _entries(rules: DataFrame) -> DataFrame:
         AND verdict IN ('allow', 'block')"""
     if invalid := tidy.where(f"({valid}) IS NOT TRUE").first():
         raise ValueError(f"not a valid rule: {invalid}")
-    verdicts = tidy.groupBy(F.concat("host", "path").alias("key")).agg(F.max("verdict").alias("value"))
+    verdicts = tidy.groupBy(F.expr("host || path AS key")).agg(F.expr("max(verdict) AS value"))
     lengths = tidy.groupBy(F.concat("host", F.lit("#"))).agg(
         F.expr("concat_ws(' ', sort_array(collect_set(string(length(path)))))")
     )
@@ -94,8 +94,8 @@ def _longest_rules(index: DigestArray, hosts: tuple[str, ...], paths: tuple[str,
     candidates = []
     for position, lengths in index.find([f"{domain}#" for _, domain in domains]).items():
         row, domain = domains[position]
-        fitting = (length for length in map(int, lengths.split()) if length <= len(paths[row]))
-        candidates += [(len(domain) + n, len(domain), row, domain + paths[row][:n]) for n in fitting]
+        rules = (domain + paths[row][:n] for n in map(int, lengths.split()) if n <= len(paths[row]))
+        candidates += [(len(rule), len(domain), row, rule) for rule in rules]
     verdicts = index.find([rule for *_, rule in candidates])
     best = [(None, None)] * len(hosts)
     for position in sorted(verdicts, key=candidates.__getitem__):
@@ -111,11 +111,8 @@ def _domains(host: str) -> list[str]:
 
 def _join(urls: DataFrame, entries: DataFrame) -> DataFrame:
     tails = urls.selectExpr("host", "path", f"right(host, {_MAX_HOST + 1}) AS tail").distinct()
-    n_labels = r"size(split(tail, r'\.'))"
-    domains = tails.selectExpr(
-        "*",
-        f"explode(transform(sequence(1, {n_labels}), n -> substring_index(tail, '.', -n))) AS domain",
-    )
+    parents = r"transform(split(tail, r'\.'), (label, n) -> substring_index(tail, '.', -n - 1))"
+    domains = tails.selectExpr("*", f"explode({parents}) AS domain")
     listed = join_lookup(domains.selectExpr("*", "domain || '#' AS key"), entries, "key")
     candidates = (
         listed.selectExpr("*", "explode(cast(split(value, ' ') AS ARRAY<INT>)) AS n")

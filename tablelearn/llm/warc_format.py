@@ -116,7 +116,8 @@ def _parse_message(content: bytes, protocol: str) -> Message:
     end = _HEAD_END.search(content) if content.startswith(protocol.encode()) else None
     if end is None:
         raise ValueError(f"no {protocol.rstrip('/')} header")
-    first_line, *lines = _FOLD.sub(" ", content[: end.start()].decode("utf-8", "replace")).split("\n")
+    head = content[: end.start()].decode("utf-8", "replace")
+    first_line, *lines = _FOLD.sub(" ", head).split("\n")
     split = (line.partition(":") for line in lines)
     fields = [(name.strip(), value.strip()) for name, _, value in split]
     by_name = {name.lower(): value for name, value in reversed(fields)}
@@ -140,7 +141,7 @@ def _read_up_to(stream: BinaryIO, length: int) -> bytes:
 
 
 def _join_chunks(body: bytes) -> bytes:
-    """Some crawlers join the chunks but keep the header, so a body without chunks stays as it is."""
+    """Some crawlers join the chunks but keep the header, so a body may have no chunks."""
     stream, chunks = io.BytesIO(body), []
     while size := re.fullmatch(rb"([0-9A-Fa-f]{1,8})(;.*)?\r?\n", stream.readline()):
         chunks.append(stream.read(int(size[1], 16)))

@@ -1,4 +1,4 @@
-"""Budgets against worked examples and repeated redistribution, and the documents that they select."""
+"""Budgets against worked examples and repeated redistribution, and what they select."""
 
 import random
 from collections import Counter, defaultdict

@@ -83,7 +83,7 @@ def test_the_segment_tree_finds_the_tightest_bin(data, capacity):
 
 
 def test_the_query_holds_every_token_in_as_few_sequences_as_best_fit(spark, small_dir):
-    texts = rows_of(queries.read_corpus_table(spark, small_dir, "documents").select("doc_id", "text"))
+    texts = rows_of(queries.read_documents(spark, small_dir).select("doc_id", "text"))
     pieces = [piece for row in texts for piece in pieces_by_hand(*row, 2048)]
     found = rows_of(queries.packed_sequences(spark, small_dir))
     assert [row[:5] for row in found] == [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]

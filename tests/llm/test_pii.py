@@ -24,7 +24,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"a@.-+ (é1\U0001f600", "b.c", "@d.e", "255.", "256.", "0.0", "0000", "4242 4242", "+49"]
+FRAGMENTS = [*"a@.-+ (é1\U0001f600", *"b.c|@d.e|255.|256.|0.0|0000|4242 4242|+49".split("|")]
 
 REDACTIONS = {
     "Write to ann.lee@example.org today.": "Write to [EMAIL] today.",

@@ -51,7 +51,7 @@ def test_fewer_rows_than_shards(spark, n_rows):
 def test_the_query_places_every_document_without_python(spark, small_dir):
     found = queries.interleaved_shards(spark, small_dir)
     assert_even_and_gapless(found, 8)
-    texts = rows_of(queries.read_corpus_table(spark, small_dir, "documents").select("doc_id", "text"))
+    texts = rows_of(queries.read_documents(spark, small_dir).select("doc_id", "text"))
     digests = [(key, len(text.encode()) + 1, zlib.crc32(text.encode())) for key, text in texts]
     assert rows_of(found.select("doc_id", "size", "text_crc32")) == digests
     assert "Python" not in plan_of(found) and "Arrow" not in plan_of(found)
