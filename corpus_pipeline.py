@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.llm import stages
-from tablelearn.llm.queries import read_corpus_table
+from tablelearn.llm.queries import read_documents
 from tablelearn.sources.scratch import store
 
 STAGES = [
@@ -20,7 +20,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each stage's result is written as Parquet to the shared folder, and the next one reads that.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
