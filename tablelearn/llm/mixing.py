@@ -153,7 +153,7 @@ def _leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
         )
     )
     whole = F.sum("tokens") if recipe.budget is None else F.lit(recipe.budget)
-    shares = leaves.agg(group_key().alias("parent"), whole.cast("double").alias("share"))
+    shares = store(leaves.agg(group_key().alias("parent"), whole.cast("double").alias("share")))
     for _ in recipe.levels:
         siblings = join_lookup(branches, shares, "parent").groupBy("parent")
         rates = store(siblings.agg(F.expr("max((share - used_up) / open_weight) AS rate")))
