@@ -17,6 +17,7 @@ from tablelearn.llm.pii.patterns import KINDS, Span
 from tablelearn.llm.rows import text_of, text_slices, unwrapped, wrapped
 from tablelearn.llm.sampling import lowest_draws
 from tablelearn.operators.blocks import to_matrix
+from tablelearn.sources.scratch import store
 from tablelearn.sources.tables import small_table
 
 _SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
@@ -69,7 +70,8 @@ def planted_examples(
                     {"text": texts, "spans": pa.array(named, pa.list_(pa.struct(_SPAN)))}
                 )
 
-    return lenders.mapInArrow(plant, f"text STRING, spans ARRAY<STRUCT<{_SPAN_FIELDS}>>")
+    # Stored, since a second Python step in the same task would double an executor's workers.
+    return store(lenders.mapInArrow(plant, f"text STRING, spans ARRAY<STRUCT<{_SPAN_FIELDS}>>"))
 
 
 def fit_span_classifier(
