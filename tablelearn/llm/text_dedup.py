@@ -7,7 +7,9 @@ expanded into pairs:
 1. Documents with equal sets are collapsed into one.
 2. Each document is compared with one pivot, its most central bucket mate. That settles a group of
    near copies in linear time, however large it is.
-3. What is still unconnected within a bucket is compared in tiles of bounded size, and a tile
+3. In a crowded bucket, documents with too many shingles of their own to match anything are set
+   aside. That settles pages which merely share a template, also in linear time.
+4. What is still unconnected within a bucket is compared in tiles of bounded size, and a tile
    returns only the links that it needs to connect its documents.
 """
 
@@ -138,16 +140,47 @@ def _remaining_links(
         .where("mixed")
     )
     seats = join_lookup(labelled, unsettled, "bucket").selectExpr(
-        "anchor", "node", "label", f"n_shingles + {_DOCUMENT_COST} AS cost"
+        "anchor", "node", "label", "n_shingles", f"n_shingles + {_DOCUMENT_COST} AS cost"
     )
 
     def compare(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, search)
 
-    tiles = _tiles(store(seats.distinct()), sets, search.block_shingles)
+    hopeful = _without_hopeless(store(seats.distinct()), sets, search)
+    tiles = _tiles(hopeful, sets, search.block_shingles)
     return tiles.groupBy("anchor", "low", "high").applyInArrow(compare, "a BIGINT, b BIGINT")
 
 
+def _without_hopeless(seats: DataFrame, sets: DataFrame, search: ShingleSearch) -> DataFrame:
+    """Take out of the crowded groups the documents that provably have no link there.
+
+    A shingle that only one crowded document has cannot be shared. The smaller document of a link
+    has enough others to match a set of its own size, and the larger one enough to match the
+    smallest such document of the group.
+    """
+    costs = seats.groupBy("anchor").agg(F.sum("cost").alias("total"))
+    crowded = store(costs.where(F.col("total") > search.block_shingles))
+    if crowded.isEmpty():
+        return seats
+    marked = join_lookup(seats, crowded, "anchor", "left")
+    private = store(
+        sets.join(marked.where("total IS NOT NULL"), "node", "left_semi")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n_users"), F.min("node").alias("node"))
+        .where("n_users = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_private"))
+    )
+    counted = join_lookup(marked, private, "node", "left")
+    size = F.col("n_shingles")
+    sharable = size - F.expr("if(total IS NULL, 0, nvl(n_private, 0))")
+    could_be_smaller = counted.where(search.links(sharable, size, size))
+    floors = store(could_be_smaller.groupBy("anchor").agg(F.min(size).alias("smallest")))
+    has_hope = search.links(sharable, size, F.greatest(sharable, "smallest"))
+    return store(join_lookup(counted, floors, "anchor").where(has_hope).select(seats.columns))
+
+
 def _tiles(seats: DataFrame, sets: DataFrame, block_cost: int) -> DataFrame:
     """Cut each group into blocks and bring every two together, unless both are of the anchor.
 
@@ -162,7 +195,7 @@ def _tiles(seats: DataFrame, sets: DataFrame, block_cost: int) -> DataFrame:
             ),
         )
     )
-    placed = join_lookup(seats, counts, "anchor").selectExpr(
+    placed = join_lookup(seats, counts.where("n_other > 0"), "anchor").selectExpr(
         "*",
         "if(label = anchor AND n_own > 0, n_other + pmod(xxhash64(node), n_own),"
         " pmod(xxhash64(node), n_other)) AS block",

@@ -84,7 +84,15 @@ def test_borderline_groups_are_exact_in_small_tiles_and_without_broadcasts(spark
     assert Counter(rows_of(found)) == by_all_pairs(range(len(texts)), texts)
 
 
-def test_a_large_group_of_near_copies_needs_no_tiles(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("text_of", "n_groups"),
+    [
+        (lambda seed: edited(prose(200, 0), 1, seed), 1),
+        (lambda seed: f"{prose(100, -1)} {prose(20, seed + 2)}", 1_500),
+    ],
+    ids=["near copies", "one template"],
+)
+def test_a_crowded_bucket_needs_no_tiles(spark, monkeypatch, text_of, n_groups):
     seats, tiles = [], text_dedup._tiles
 
     def count_seats(members, *arguments):
@@ -92,9 +100,11 @@ def test_a_large_group_of_near_copies_needs_no_tiles(spark, monkeypatch):
         return tiles(members, *arguments)
 
     monkeypatch.setattr(text_dedup, "_tiles", count_seats)
-    texts = [edited(prose(200, 0), 1, seed) for seed in range(1_500)]
-    found = near_duplicate_groups(of_texts(spark, texts))
-    assert rows_of(found.groupBy("component_id").count()) == [(0, 1_500)]
+    # With blocks this small, every bucket of several hundred documents counts as crowded.
+    docs = of_texts(spark, list(map(text_of, range(1_500))))
+    found = near_duplicate_groups(docs, ShingleSearch(block_shingles=50_000))
+    sizes = rows_of(found.groupBy("component_id").count())
+    assert sizes == [(group, 1_500 // n_groups) for group in range(n_groups)]
     assert seats == [0]
 
 
