@@ -1,6 +1,7 @@
 """Joining many rows to a table with one row per key, at any size and with any skew."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -76,11 +77,18 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -
     by_key = f"map({', '.join(f'{key}L, {n_salts}' for key, n_salts in hot.items())})"
     salts = f"if({is_hot}, element_at({by_key}, {key_hash}), 1)"
     # The partition tells copies of a row apart, and stays the same when a task is run again.
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64(spark_partition_id(), *), {salts})) AS _salt")
+    row_hash = F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows))
+    salted = rows.withColumn("_salt", F.pmod(row_hash, F.expr(salts)).cast("int"))
     copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    """Spark hashes no maps or variants, however deep in a column they lie."""
+    names = (name for name, data_type in rows.dtypes if not re.search("map<|variant", data_type))
+    return [f"`{name.replace('`', '``')}`" for name in names]
+
+
 def _salts_of_hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
     """How many salts each hot key needs, by its hash, from a sketch of the most frequent keys."""
     sketch = f"approx_top_k({key_hash}, {round(1 / _HOT_SHARE)})"

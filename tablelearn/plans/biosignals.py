@@ -187,7 +187,7 @@ def biosignal_scoring_restart(
         return scoring.run_scorer(topic.stream(spark), model_dir, outputs.path("scorer"), schedule)
 
     # The first batch starts at once, and the long interval lets the stop come before the second.
-    one_batch = Schedule(interval_seconds=86_400, run_seconds=math.inf, max_batches=1)
+    one_batch = Schedule(interval_seconds=86_400, max_batches=1)
     score(replace(topic, files_per_batch=relay.files_per_delivery()), one_batch)
     score(topic)
     return score(topic).select(*_MESSAGE_KEY, "outcome", "probability", "prediction")

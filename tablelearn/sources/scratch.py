@@ -1,5 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from urllib.parse import urlparse
@@ -12,14 +14,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only local mode can do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only local mode can do without the setting. It gets a temporary folder, until the process ends.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tablelearn-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder

@@ -74,9 +74,11 @@ def test_the_restart_drill_stops_with_a_backlog_and_ends_with_an_idle_start(
         return outcomes
 
     monkeypatch.setattr(scoring, "run_scorer", counting)
-    biosignals.biosignal_scoring_restart(spark, with_half_of(MESSAGES, tmp_path), f"{tmp_path}/out")
+    data_dir = with_half_of(MESSAGES, tmp_path)
+    for _ in range(2):
+        biosignals.biosignal_scoring_restart(spark, data_dir, f"{tmp_path}/out")
     assert 0 < counts[0][0] < counts[0][1] == 40
-    assert counts[1:] == [(40, 40), (40, 40)]
+    assert counts[1:] == [(40, 40)] * 5
 
 
 def test_a_timed_run_is_fed_while_it_runs_and_outlasts_its_input(spark, odd_dir, capsys):

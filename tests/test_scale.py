@@ -51,6 +51,12 @@ def test_copies_of_a_hot_row_are_spread_when_the_lookup_is_large(spark, configur
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
 
 
+def test_rows_with_maps_can_be_salted(spark, configure):
+    configure(BROADCAST_SETTING, 0)
+    rows = spark.range(9).selectExpr("id % 2 AS key", "struct(map(id, 1)) AS `odd``.name`")
+    assert join_lookup(rows, spark.range(1).toDF("key"), "key").count() == 5
+
+
 @pytest.mark.parametrize("n_rows", [0, 50_000])
 def test_a_large_lookup_is_not_copied_when_no_key_is_hot(spark, configure, n_rows):
     configure(BROADCAST_SETTING, 0)
