@@ -78,7 +78,8 @@ def identify_languages(
 
     A text that is null or has no letter is ``und`` with score 0, as is every text for a model
     without languages. A tie goes to the first language in sorted order. Long texts are counted in
-    pieces, repeated rows get equal results, and nothing is shuffled.
+    pieces, repeated rows get equal results, and no rows give no rows. Input columns named like
+    the added ones are replaced, and nothing is shuffled.
     """
 
     @F.arrow_udf("lang_pred STRING, score DOUBLE")

@@ -129,7 +129,12 @@ def apply_mixture(
 def mix_sources(
     docs: DataFrame, recipe: Recipe, n_tokens: Column, id_column: str = "doc_id"
 ) -> DataFrame:
-    """``plan_mixture`` and ``apply_mixture`` in one step."""
+    """``plan_mixture`` and ``apply_mixture`` in one step: each document once per ``epoch`` of use.
+
+    Null is a branch like any other, and rows whose ids are null or repeated are taken or left
+    together. Texts are only carried along. No rows give no rows, and an input column named
+    ``epoch`` is replaced.
+    """
     return apply_mixture(docs, recipe, plan_mixture(docs, recipe, n_tokens, id_column), id_column)
 
 

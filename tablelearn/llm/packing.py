@@ -31,7 +31,8 @@ def cut_into_pieces(
     ``length``, ``token_ids`` (little-endian unsigned 32-bit) and a unique ``piece_key``. All pieces
     but a document's first have ``capacity`` tokens, however long the text. A null or empty text is
     one piece with the end id alone. Repeated rows and null ids give pieces like any others, and
-    other columns are ignored. The result is stored, so a lost executor repeats no tokenising.
+    other columns are ignored. No rows give no rows. The result is stored, so a lost executor
+    repeats no tokenising.
     """
     _check_capacity(capacity)
     definition = read_tokenizer(tokenizer_file)
@@ -57,13 +58,14 @@ def pack_pieces(
     pool_size: int = 100_000,
     id_column: str = "doc_id",
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to the rows of ``cut_into_pieces``, for its ``piece_key``.
+    """Add ``sequence_id`` and ``offset`` to the rows of ``cut_into_pieces``, and drop their key.
 
     The pieces are dealt into pools of about ``pool_size``, each a fair sample of all lengths. A
     task sees only the lengths of its pool, and puts each piece, longest first, into the sequence
     that it fills best. Offsets have no gaps. Pieces of equal length are taken in the order of
     their ids. Copies are dealt out like any other pieces, by their place in the input, so the same
-    input files give the same sequences.
+    input files give the same sequences. No pieces give no rows, and input columns named like the
+    added ones are replaced.
     """
     _check_capacity(capacity)
     n_pools = max(1, math.ceil(pieces.count() / pool_size))

@@ -62,7 +62,8 @@ def judge_quality(
 
     Equal texts, and so repeated rows, count as one document: being copied is no fault of a text,
     and deduplication keeps one. A count that ties with a limit is within it. A null text is empty
-    and fails, and null is a host like any other. The work is n log n in a text's length.
+    and fails, and null is a host like any other. The work is n log n in a text's length. No rows
+    give no rows, and input columns named like the added ones are replaced.
     """
     return unwrapped(_judged(docs, rules, host_column, text_column), *_MEASURES, *_VERDICT)
 

@@ -28,7 +28,8 @@ def interleave_into_shards(
     Only keys are sorted, in parallel ranges that split a large source; the other columns move
     once. Null is a source like any other, and texts of any length are just carried along. Rows
     whose ids are null or tie each get a slot of their own, in no particular order among
-    themselves. With fewer rows than shards, some shards stay empty.
+    themselves. With fewer rows than shards, some shards stay empty, and no rows give no rows.
+    Input columns named like the two added ones are replaced.
     """
     if n_shards < 1:
         raise ValueError(f"the number of shards must be positive, got {n_shards}")

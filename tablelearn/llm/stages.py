@@ -1,7 +1,8 @@
 """The steps from raw documents to training sequences, with their production settings.
 
 Each takes a session, the documents that the step before it kept, and the data folder. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. Every step reads whole texts of
+any length, takes nulls in any column, and returns no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +17,45 @@ from tablelearn.llm.tokens import token_count
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Strip boilerplate lines, and drop null, short, repetitive and depleted texts."""
+    """Strip boilerplate lines, and drop null, empty, short, repetitive and depleted texts.
+
+    A null source is a host of its own. Repeated rows count as one document, and share its verdict.
+    """
     return _recounted(drop_low_quality(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row with the smallest id of each group of near copies. Wordless texts all stay."""
+    """Keep one row with the smallest id of each group of near copies.
+
+    Of repeated rows one stays, and a null id yields to any other. Null and wordless texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data and secrets by markers. Every row stays, and a null text stays null."""
+    """Replace personal data and secrets by markers.
+
+    Every row stays, repeated ones are redacted alike, and null and empty texts are unchanged.
+    """
     classifier = detection.fit_span_classifier(detection.planted_examples(docs))
     return _recounted(docs.withColumn("text", detection.redacted(classifier)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out or repeat documents to meet the target weights. A repeated row keeps its id."""
+    """Leave out or repeat documents to meet the target weights. A repeated row keeps its id.
+
+    A null language or source is a branch of its own, and a null or empty text is one token. Rows
+    of a branch whose ids tie are taken or left together.
+    """
     plan = mixing.plan_mixture(docs, MIXTURE, token_count())
     return mixing.apply_mixture(docs, MIXTURE, plan, epoch_column=None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise every row, even a null text, and place its pieces and their ids in sequences."""
+    """Tokenise every row, and place its pieces and their ids in sequences.
+
+    A null or empty text is one token, and each repeated row has pieces of its own.
+    """
     packed = packing.pack_pieces(checked_pieces(docs))
     return packed.select(*(name for name in packed.columns if name != "token_ids"), "token_ids")
 

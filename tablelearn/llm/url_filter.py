@@ -39,8 +39,9 @@ def judge_urls(
     Rules of more than ``max_index_bytes`` are joined with the URLs instead, to the same effect.
 
     A URL that is null or lacks ``://`` has an empty host and path and gets the default. The work is
-    linear in a URL's length, and repeated rows are judged alike. A rule with a null path fits every
-    path; one without a possible host or with another verdict is an error.
+    linear in a URL's length, repeated rows are judged alike, and no rows give no rows. Input
+    columns named like the added ones are replaced. A rule with a null path fits every path; one
+    without a possible host or with another verdict is an error.
     """
     if default not in ("allow", "block"):
         raise ValueError(f"the default must be allow or block, got {default!r}")

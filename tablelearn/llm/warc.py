@@ -48,7 +48,8 @@ def derive_records(
 
     Other types of record give no rows, and an empty page gives an empty text. A body that cannot
     be read gives only metadata, with the ``problem``. A null, empty or broken record gives one row
-    with nothing but its problem. Other columns are ignored, and nothing is shuffled.
+    with nothing but its problem. Other columns are ignored, no rows give no rows, and nothing is
+    shuffled.
     """
     sources = records.select(
         F.col(id_column).alias("id"), F.col(record_column).cast("binary").alias("record")
