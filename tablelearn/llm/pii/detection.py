@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,12 @@ _CANDIDATES_AT_ONCE = 4096
 _CALIBRATION_STEP = 4
 
 
+class _Find(NamedTuple):
+    span: Span
+    probability: float
+    is_base: bool
+
+
 @dataclass(frozen=True)
 class SpanClassifier:
     """Boosted trees, and the line that calibrates their margins."""
@@ -135,10 +142,7 @@ def find_personal_data(
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in _as_strings(batches):
             described = [
-                [
-                    _named(span) | {"probability": chance or 1.0, "is_base": chance is None}
-                    for span, chance in sorted(finds.items())
-                ]
+                [_named(span) | {"probability": p, "is_base": base} for span, p, base in finds]
                 for finds in _select(texts, classifier, miss_cost)
             ]
             yield pa.array(described, pa.list_(span_type))
@@ -158,7 +162,7 @@ def redacted(
     def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in _as_strings(batches):
             finds = _select(texts, classifier, miss_cost)
-            changed = [_mask(text, sorted(own)) if own else None for text, own in zip(texts, finds)]
+            changed = [_mask(text, own) if own else None for text, own in zip(texts, finds)]
             yield pa.array(changed, pa.string())
 
     return F.coalesce(redact(text_of(text_column)), F.col(text_column))
@@ -166,30 +170,32 @@ def redacted(
 
 def _select(
     texts: Sequence[str], classifier: SpanClassifier, miss_cost: float
-) -> list[dict[Span, float | None]]:
-    """The spans of each text with their probabilities; base spans need none."""
-    suspects = [row for row, text in enumerate(texts) if patterns.TRIGGER.search(text)]
-    likely = {row: [] for row in suspects}
-    proposed = ((row, span) for row in suspects for span in patterns.candidate_spans(texts[row]))
+) -> list[list[_Find]]:
+    """The sorted finds of each text. The candidates of many texts are scored together."""
+    likely = {row: [] for row, text in enumerate(texts) if patterns.TRIGGER.search(text)}
+    proposed = ((row, span) for row in likely for span in patterns.candidate_spans(texts[row]))
     for some in batched(proposed, _CANDIDATES_AT_ONCE):
         features = np.array([describe(texts[row], span) for row, span in some], np.float32)
         chances = classifier.probabilities(features)
         for (row, span), chance in compress(zip(some, chances), chances >= 1 / (1 + miss_cost)):
-            likely[row].append((-chance, span))
-    finds = [{} for _ in texts]
-    for row in suspects:
-        certain = [(None, span) for span in patterns.base_spans(texts[row])]
-        covered = np.zeros(len(texts[row]), bool)
-        for doubt, span in [*certain, *sorted(likely[row])]:
-            if doubt is None or not covered[span.start : span.end].all():
-                covered[span.start : span.end] = True
-                finds[row][span] = doubt and -doubt
-    return finds
-
-
-def _mask(text: str, spans: Sequence[Span]) -> str:
+            likely[row].append(_Find(span, chance, is_base=False))
+    return [_with_base(text, likely[no]) if no in likely else [] for no, text in enumerate(texts)]
+
+
+def _with_base(text: str, likely: list[_Find]) -> list[_Find]:
+    certain = [_Find(span, 1.0, is_base=True) for span in patterns.base_spans(text)]
+    covered, chosen = np.zeros(len(text), bool), []
+    for find in [*certain, *sorted(likely, key=lambda find: -find.probability)]:
+        start, _, end = find.span
+        if find.is_base or not covered[start:end].all():
+            covered[start:end] = True
+            chosen.append(find)
+    return sorted(chosen)
+
+
+def _mask(text: str, finds: Sequence[_Find]) -> str:
     parts, done = [], 0
-    for span in spans:
+    for span, *_ in finds:
         if span.start >= done:
             parts += [text[done : span.start], f"[{KINDS[span.kind].upper()}]"]
         done = max(done, span.end)
