@@ -1,7 +1,6 @@
 """Bounded samples to fit models on. They depend on the rows and a seed, not on the partitions.
 
-A first pass estimates how many distinct rows there are. The second can then drop nearly all rows
-that will not be taken, before anything is shuffled.
+A threshold on the hash drops nearly all rows that will not be taken, before anything is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +12,14 @@ from tablelearn.sources.scratch import store
 
 def lowest_draws(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
     """At most ``n_rows`` distinct rows, with the seeded hash that chose them as ``draw``."""
-    drawn = _with_draws(rows, seed)
-    size = drawn.agg(F.approx_count_distinct("draw")).first()[0]
-    likely = drawn.where(_has_chance(n_rows, F.lit(size)))
-    return store(likely.distinct().orderBy("draw").limit(n_rows))
+    drawn, size = _with_draws(rows, seed), rows.count()
+    while True:
+        likely = drawn.where(_has_chance(n_rows, F.lit(size)))
+        sample = store(likely.distinct().orderBy("draw").limit(n_rows))
+        if size <= n_rows or sample.count() == n_rows:
+            return sample
+        # Most rows are copies, so there are fewer distinct ones than the threshold assumed.
+        size //= 16
 
 
 def balanced_draws(rows: DataFrame, stratum: str, n_rows: int, seed: int) -> DataFrame:
@@ -37,5 +40,5 @@ def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def _has_chance(n_rows: int, size: Column) -> Column:
-    """Whether a row's expected rank is within the sample, with ample room for both estimates."""
-    return (F.col("draw") / 2.0**64 + 0.5) * size <= 1.3 * n_rows + 32
+    """Whether a row's expected rank is within the sample, with ample room for error."""
+    return (F.col("draw") / 2.0**64 + 0.5) * size <= 2 * n_rows + 32

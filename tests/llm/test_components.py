@@ -44,7 +44,7 @@ def test_bytes_that_are_not_text_are_replaced(spark):
 
 
 def test_a_sample_is_bounded_balanced_and_independent_of_the_layout(spark):
-    rows = spark.range(3_000).selectExpr("id % 1000 value", "if(value < 5, 'rare', 'usual') kind")
+    rows = spark.range(30_000).selectExpr("id % 1000 value", "if(value < 5, 'rare', 'usual') kind")
     first, second = (rows_of(balanced_draws(rows.repartition(n), "kind", 20, 1)) for n in (1, 5))
     assert first == second
     assert len({value for value, *_ in first}) == 20

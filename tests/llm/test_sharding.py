@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablelearn.llm import queries
@@ -41,6 +42,15 @@ def test_odd_rows_and_clashing_columns_are_carried_along(spark, tmp_path):
     assert rows_of(write_shards(sharded, str(tmp_path)).select(docs.columns)) == rows_of(docs)
 
 
+def test_the_files_of_a_shard_hold_its_slots_in_order(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = spark.range(600).selectExpr("id AS doc_id", "'src0' AS source")
+    write_shards(interleave_into_shards(docs, 2), str(tmp_path))
+    files = sorted(tmp_path.glob("*/shard=1/*.parquet"))
+    slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+    assert len(files) > 1 and slots == list(range(300))
+
+
 @pytest.mark.parametrize("n_rows", [0, 3])
 def test_fewer_rows_than_shards(spark, n_rows):
     sharded = interleave_into_shards(documents(spark, ODD_ROWS[:n_rows]), 8)
