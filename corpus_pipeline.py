@@ -1,10 +1,17 @@
-"""From raw documents to packed training sequences."""
+"""From raw documents to packed training sequences.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py --data TABLES --output OUT
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.llm import stages
+from tablelearn.llm.packing import assemble_sequences
 from tablelearn.llm.queries import read_documents
 from tablelearn.sources.scratch import store
+from tablelearn.sources.tables import Table
 
 STAGES = [
     ("quality", stages.filter_quality),
@@ -24,3 +31,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and store one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the table of sequences")
+    options = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
+    Table(spark, options.output).write(assemble_sequences(run(spark, options.data)))
+
+
+if __name__ == "__main__":
+    main()
