@@ -18,8 +18,8 @@ _GRACE_SECONDS = 60
 class Schedule:
     """A live run: one batch every ``interval_seconds``, for ``run_seconds``.
 
-    Having nothing to do never ends it. With ``max_batches`` it ends once that many are done,
-    counting a first one that finds nothing.
+    Having nothing to do does not end it, unless it is limited to ``max_batches``: Spark's reports
+    of idleness count towards those.
     """
 
     interval_seconds: float = 2

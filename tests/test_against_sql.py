@@ -79,7 +79,7 @@ STATEMENTS = {
 
 # Queries that run by the clock are given a faster one.
 FAST_CLOCKS = {
-    biosignals.biosignal_timed_run: {"schedule": Schedule(interval_seconds=1.25, run_seconds=5)},
+    biosignals.biosignal_timed_run: {"schedule": Schedule(interval_seconds=2, run_seconds=5)},
     biosignals.biosignal_live_job: {"interval_seconds": 0.1},
 }
 
