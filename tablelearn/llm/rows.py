@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablelearn.sources.scratch import materialize
 
 # Tasks work on this much text at a time, since their arrays take several times as much.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def wrapped(rows: DataFrame, **columns: Column) -> DataFrame:

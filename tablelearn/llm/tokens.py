@@ -1,8 +1,10 @@
 """Token ids of texts, by a tokenizer file of the ``tokenizers`` library."""
 
+import codecs
 import os
+import re
+from array import array
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +20,15 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A task forgets the words it has tokenised once they take this much memory.
 _CACHE_BYTES = 48 << 20
-_WORDS_PER_CALL = 512
+
+# A byte-level tokenizer spells a printable byte as itself, and the others as U+0100 and onwards.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+
+# Latin or Cyrillic letters after at most one blank: a word that such a tokenizer never splits.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
 
 # The last byte but one of the UTF-8 form of each white space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -54,14 +64,16 @@ def token_count(text_column: str = "text", tokenizer_file: str | None = None) ->
 class Encoder:
     """Gives the tokenizer's own ids, but tokenises each distinct word only once.
 
-    A byte-level tokenizer never joins the end of a word with the white space after it, so a text
-    may be cut there without changing its ids. Other tokenizers are given whole texts.
+    A byte-level tokenizer never joins the end of a word with the white space, comma or full stop
+    after it, so a text may be cut there without changing its ids, and a plain word can go straight
+    to the merging step. Other tokenizers are given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._cuts_words = _never_joins_words(self._tokenizer)
         self._forget()
 
@@ -69,20 +81,19 @@ class Encoder:
         """The ids of all texts in a row, and the ``len(texts) + 1`` bounds of the texts in it."""
         words, first_words = self._words(texts.cast(pa.large_string()))
         coded = words.dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_words]
+        ids, bounds = _bytes_of(self._ids_of(coded.dictionary).take(coded.indices))
+        return ids.view(np.uint32), bounds[first_words] // 4
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """A finer division of the texts' own bytes, and where in it each text begins."""
-        _, offsets, content = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-        data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
-        bounds = bounds - bounds[0]
+        data, bounds = _bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts_words:
             here, last, before = data[2:], data[1:-1], data[:-2]
             after_space = (last <= 0x20) | ((last >= 0x80) & _is_any(before, _WIDE_SPACE_BYTES))
+            after_letter = (last >= ord("a")) & (last <= ord("z"))
             is_cut[2:-1] = _is_any(here, b" \n") & ~after_space
+            is_cut[2:-1] |= _is_any(here, b",.") & after_letter
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -96,19 +107,22 @@ class Encoder:
         is_new = places < 0
         places[is_new] = len(self._known) + np.arange(is_new.sum())
         new = words.filter(is_new)
-        calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        new_ids = pa.array(map(self._tokenise, np.asarray(new)), pa.large_binary())
         self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._tokenise, calls)])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
         return self._known_ids.take(places)
 
-    def _tokenise(self, words: tuple[str, ...]) -> pa.Array:
-        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(bounds, np.array(found.ids, np.uint32))
+    def _tokenise(self, word: str) -> bytes:
+        if self._cuts_words and _PLAIN_WORD.fullmatch(word):
+            spelled, _ = codecs.charmap_decode(word.encode(), "strict", _BYTE_ALPHABET)
+            ids = [token.id for token in self._merge(spelled)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._known_ids = pa.array([], pa.large_binary())
 
 
 def _never_joins_words(tokenizer: Tokenizer) -> bool:
@@ -119,9 +133,17 @@ def _never_joins_words(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(token.rstrip or any(map(str.isspace, token.content)) for token in added)
+        and not any(token.rstrip or token.content.isalpha() for token in added)
+        and not any(re.search(r"[\s,.]", token.content) for token in added)
     )
 
 
+def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of large strings or binaries in a row, and the bounds of the values in it."""
+    _, offsets, content = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def _is_any(data: np.ndarray, values) -> np.ndarray:
     return np.logical_or.reduce([data == value for value in values])
