@@ -23,7 +23,7 @@ from tablelearn.sources.tables import small_table
 _FINDINGS = "node BIGINT, partner BIGINT, n BIGINT"
 
 # More than the rounding of an estimate in single precision.
-_ESTIMATE_SLACK = 1e-4
+_SLACK = 1e-4
 _ROWS_AT_ONCE = 1024
 
 
@@ -60,8 +60,10 @@ def near_duplicate_vectors(
     ``n_links`` counts the other rows linked with it directly. The component is the smallest id
     that links reach, and the rows with that id are kept. Each link is confirmed in double
     precision, and a cosine that ties with the threshold links. Equal vectors, repeated rows among
-    them, are searched once and counted with their number. A crowded list is cut into tiles, which
-    return counts and spanning links instead of pairs.
+    them, are searched once and counted with their number. Vectors within half the link angle of
+    their list's centroid, its *core*, are all linked by the triangle inequality, so a crowd of near
+    copies is counted in linear time. The rest is cut into tiles, which return counts and spanning
+    links instead of pairs.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, has no links.
     Vectors of different lengths are never linked. A null id names a component only if it has no
@@ -100,31 +102,8 @@ def _search(nodes: DataFrame, width: int, n_vectors: int, search: VectorSearch)
     n_lists = max(1, min(math.isqrt(n_vectors), len(sample) // 16))
     quantiser = Quantiser.fit(sample, n_lists, search.min_cosine, random)
     n_probes = quantiser.probes_for(sample, search.min_cosine, search.recall, random)
-    index = _index(nodes, width, quantiser, n_probes)
-
-    visits = index.selectExpr("*", "explode(probes) AS list_no")
-    blocks = store(
-        visits.groupBy("list_no").agg(
-            F.expr(f"ceil(count_if(list_no = probes[0]) / {search.block_rows}) AS n_rows"),
-            F.expr(f"ceil(count(*) / {search.block_rows}) AS n_columns"),
-        )
-    )
-    visits = join_lookup(visits, blocks.where("n_rows > 0"), "list_no")
-    both = ["list_no", "node", "copies", "vector"]
-    members = visits.where("list_no = probes[0]").selectExpr(
-        *both,
-        "code",
-        "error",
-        "probes",
-        "pmod(xxhash64(node), n_rows) AS tile_row",
-        "explode(sequence(0, n_columns - 1)) AS tile_column",
-    )
-    queries = visits.selectExpr(
-        *both,
-        "probes[0] AS home",
-        "explode(sequence(0, n_rows - 1)) AS tile_row",
-        "pmod(xxhash64(node), n_columns) AS tile_column",
-    )
+    index = _index(nodes, quantiser, n_probes, search.min_cosine)
+    members, queries = _tiles(index, search.block_rows)
 
     def search_tile(members: pa.Table, queries: pa.Table) -> pa.Table:
         if not len(members) or not len(queries):
@@ -135,25 +114,68 @@ def _search(nodes: DataFrame, width: int, n_vectors: int, search: VectorSearch)
     tile = ["list_no", "tile_row", "tile_column"]
     # Renaming tells Spark that the two sides have columns of their own.
     tiles = members.groupBy(*tile).cogroup(queries.toDF(*queries.columns).groupBy(*tile))
-    return tiles.applyInArrow(search_tile, _FINDINGS)
+    return tiles.applyInArrow(search_tile, _FINDINGS).union(_links_in_cores(index))
 
 
-def _index(nodes: DataFrame, width: int, quantiser: Quantiser, n_probes: int) -> DataFrame:
-    """Add the lists that each vector ``probes``, its own first, its ``code`` and that's ``error``."""
+def _index(nodes: DataFrame, quantiser: Quantiser, n_probes: int, cosine: float) -> DataFrame:
+    """Add each vector's ``probes``, its own list first, its ``code``, ``error`` and ``in_core``."""
+    width, of_half_angle = quantiser.centroids.shape[1], math.sqrt((1 + cosine) / 2) + _SLACK
 
-    @F.arrow_udf("probes ARRAY<INT>, code BINARY, error FLOAT")
+    def entries(vectors: pa.Array) -> pa.Array:
+        units = unit_rows(_matrix(vectors, width))
+        probes = quantiser.lists_by_distance(units)[:, :n_probes].astype(np.int32)
+        codes, errors = quantiser.encode(units, probes[:, 0])
+        centres = quantiser.centroids[probes[:, 0]].astype(np.float64)
+        in_core = np.vecdot(units, centres) > of_half_angle * np.linalg.norm(centres, axis=1)
+        columns = map(pa.array, [list(probes), map(bytes, codes), errors, in_core])
+        return pa.StructArray.from_arrays(list(columns), ["probes", "code", "error", "in_core"])
+
+    @F.arrow_udf("probes ARRAY<INT>, code BINARY, error FLOAT, in_core BOOLEAN")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for first in range(0, len(batch), _ROWS_AT_ONCE):
-                units = unit_rows(_matrix(batch[first : first + _ROWS_AT_ONCE], width))
-                probes = quantiser.lists_by_distance(units)[:, :n_probes].astype(np.int32)
-                codes, errors = quantiser.encode(units, probes[:, 0])
-                columns = pa.array(list(probes)), pa.array(map(bytes, codes)), pa.array(errors)
-                yield pa.StructArray.from_arrays(columns, ["probes", "code", "error"])
+                yield entries(batch[first : first + _ROWS_AT_ONCE])
 
     return store(nodes.withColumn("entry", encode("vector")).select(*nodes.columns, "entry.*"))
 
 
+def _links_in_cores(index: DataFrame) -> DataFrame:
+    inside = index.where("in_core").selectExpr("probes[0] AS list_no", "node", "copies")
+    totals = F.min("node").alias("partner"), F.sum("copies").alias("total")
+    cores = store(inside.groupBy("list_no").agg(*totals))
+    return join_lookup(inside, cores, "list_no").selectExpr("node", "partner", "total - copies n")
+
+
+def _tiles(index: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """A list's members in blocks of rows, and the vectors that probe it in blocks of columns.
+
+    On both axes the blocks of the list's core come last, and those never meet each other.
+    """
+    visits = index.selectExpr("*", "explode(probes) AS list_no").selectExpr(
+        "*", "list_no = probes[0] AS is_member", "list_no = probes[0] AND in_core AS is_core"
+    )
+    sizes = {"n_rows": "is_member AND NOT is_core", "n_columns": "NOT is_core", "n_core": "is_core"}
+    counts = (F.expr(f"ceil(count_if({sizes[name]}) / {block_rows}) AS {name}") for name in sizes)
+    visits = join_lookup(visits, store(visits.groupBy("list_no").agg(*counts)), "list_no")
+
+    def own(n_blocks: str) -> str:
+        draw = "xxhash64(node)"
+        return f"if(is_core, {n_blocks} + pmod({draw}, n_core), pmod({draw}, {n_blocks}))"
+
+    def every(n_blocks: str) -> str:
+        return f"explode(array_remove(sequence(-1, {n_blocks} + if(is_core, 0, n_core) - 1), -1L))"
+
+    both = ["list_no", "node", "copies", "vector"]
+    entry = ["code", "error", "probes"]
+    members = visits.where("is_member").selectExpr(
+        *both, *entry, f"{own('n_rows')} tile_row", f"{every('n_columns')} tile_column"
+    )
+    queries = visits.selectExpr(
+        *both, "probes[0] AS home", f"{every('n_rows')} tile_row", f"{own('n_columns')} tile_column"
+    )
+    return members, queries
+
+
 def _links(members: pa.Table, queries: pa.Table, quantiser: Quantiser, cosine: float) -> np.ndarray:
     """Which members (rows) are linked with which queries, leaving out what another tile reports.
 
@@ -164,7 +186,7 @@ def _links(members: pa.Table, queries: pa.Table, quantiser: Quantiser, cosine: f
     held, asked = _matrix(members["vector"], width), _matrix(queries["vector"], width)
     codes = np.frombuffer(b"".join(members["code"].to_pylist()), np.uint8).reshape(len(held), -1)
     estimates = quantiser.estimates(members["list_no"][0].as_py(), codes, unit_rows(asked))
-    linked = estimates >= (cosine - _ESTIMATE_SLACK - members["error"].to_numpy())[:, None]
+    linked = estimates >= (cosine - _SLACK - members["error"].to_numpy())[:, None]
 
     rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
     held, asked = held[rows], asked[columns]
@@ -182,14 +204,16 @@ def _links(members: pa.Table, queries: pa.Table, quantiser: Quantiser, cosine: f
 
 def _summarise(linked: np.ndarray, members: pa.Table, queries: pa.Table) -> pa.Table:
     rows, columns = linked.any(axis=1), linked.any(axis=0)
-    linked, members, queries = linked[rows][:, columns], members.filter(rows), queries.filter(columns)
+    members, queries = members.filter(rows), queries.filter(columns)
+    linked = linked[rows][:, columns]
+    counts = linked @ queries["copies"].to_numpy(), members["copies"].to_numpy() @ linked
     labels = queries["node"].to_numpy().copy()
     for partners in linked:
         merge_labels(labels, partners)
     return _findings(
         np.concatenate([members["node"].to_numpy(), queries["node"].to_numpy()]),
         np.concatenate([labels[[partners.argmax() for partners in linked]], labels]),
-        np.concatenate([linked @ queries["copies"].to_numpy(), members["copies"].to_numpy() @ linked]),
+        np.concatenate(counts),
     )
 
 

@@ -5,7 +5,7 @@ from math import inf, nan
 
 import numpy as np
 
-from tablelearn.llm import queries
+from tablelearn.llm import embedding_dedup, queries
 from tablelearn.llm.embedding_dedup import VectorSearch, near_duplicate_vectors
 from tablelearn.llm.quantiser import Quantiser, unit_rows
 from tests.llm import corpus
@@ -49,6 +49,25 @@ def test_a_crowded_list_is_counted_exactly_in_small_tiles(spark):
     assert search(spark, matrix, recall=1.0, block_rows=48) == by_all_pairs(matrix)
 
 
+def test_a_tight_crowd_is_counted_without_meeting_itself_in_tiles(spark, monkeypatch):
+    random, tiles, compared = np.random.default_rng(4), embedding_dedup._tiles, []
+
+    def count_pairs(*arguments):
+        sides = tiles(*arguments)
+        keys = ["list_no", "tile_row", "tile_column"]
+        members, queries = (Counter(rows_of(side.select(keys))) for side in sides)
+        compared.append(sum(n * queries[tile] for tile, n in members.items()))
+        return sides
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", count_pairs)
+    others = unit_rows(random.standard_normal((100, 32)))
+    crowd = turned(np.tile(others[0], (900, 1)), 0.99, random)
+    rim = turned(np.tile(others[0], (20, 1)), 0.91, random)
+    matrix = np.vstack([others, crowd, rim, crowd[:3]])
+    assert search(spark, matrix, recall=1.0, block_rows=256) == by_all_pairs(matrix)
+    assert compared[0] < 900**2 / 3
+
+
 def test_near_copies_that_are_a_third_of_all_vectors_probe_each_other():
     random = np.random.default_rng(3)
     vectors = unit_rows(random.standard_normal((15_000, 64)))
