@@ -5,7 +5,7 @@ up either compared on their full shingle sets or connected through others, yet n
 expanded into pairs:
 
 1. Documents with equal sets are collapsed into one.
-2. Each document is compared with one pivot, its most central bucket mate. That settles a group of
+2. Each document is compared with one pivot, a central bucket mate. That settles a group of
    near copies in linear time, however large it is.
 3. In a crowded bucket, documents with too many shingles of their own to match anything are set
    aside. That settles pages which merely share a template, also in linear time.
@@ -102,14 +102,24 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     entries = sketches.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = store(entries.groupBy("bucket").count().where("count > 1"))
     weight = F.sum("count").over(Window.partitionBy("node"))
-    return store(join_lookup(entries, shared, "bucket").withColumn("weight", weight).drop("count"))
+    return store(join_lookup(entries, shared, "bucket").withColumn("weight", weight))
 
 
 def _pivots(members: DataFrame) -> DataFrame:
-    """For each node the heaviest of its bucket mates, which is the likeliest to be the original."""
-    heads = store(members.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("head")))
-    best = join_lookup(members, heads, "bucket").groupBy("node").agg(F.max("head").alias("head"))
-    return store(best.selectExpr("node", "head.node AS pivot"))
+    """For each node the likeliest original among its bucket mates.
+
+    A bucket votes for its heaviest member, by the logarithm of its size. So neither a few huge
+    buckets nor many tiny ones draw a node away from the centre of its own group.
+    """
+    heaviest = F.expr("max(struct(weight, node)).node AS pivot")
+    heads = store(members.groupBy("bucket").agg(heaviest))
+    return store(
+        join_lookup(members, heads, "bucket")
+        .groupBy("node", "pivot")
+        .agg(F.expr("sum(ceil(log2(count))) AS votes"))
+        .groupBy("node")
+        .agg(F.expr("max(struct(votes, pivot)).pivot AS pivot"))
+    )
 
 
 def _pivot_links(sets: DataFrame, search: ShingleSearch) -> DataFrame:
