@@ -1,20 +1,21 @@
-"""Bounded samples to fit models on. They depend on the rows and a seed, not on the partitions.
+"""Bounded samples to fit models on. They depend on the rows and a seed, not on the partitions."""
 
-A threshold on the hash drops nearly all rows that will not be taken, before anything is shuffled.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.operators.lookup import join_lookup
+from tablelearn.operators.ordering import top_per_group
 from tablelearn.sources.scratch import store
 
 
 def lowest_draws(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
-    """At most ``n_rows`` distinct rows, with the seeded hash that chose them as ``draw``."""
+    """At most ``n_rows`` distinct rows, with the seeded hash that chose them as ``draw``.
+
+    Rows whose expected rank is far beyond the sample are dropped before anything is shuffled.
+    """
     drawn, size = _with_draws(rows, seed), rows.count()
     while True:
-        likely = drawn.where(_has_chance(n_rows, F.lit(size)))
+        likely = drawn.where((F.col("draw") / 2.0**64 + 0.5) * size <= 2 * n_rows + 32)
         sample = store(likely.distinct().orderBy("draw").limit(n_rows))
         if size <= n_rows or sample.count() == n_rows:
             return sample
@@ -25,20 +26,13 @@ def lowest_draws(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
 def balanced_draws(rows: DataFrame, stratum: str, n_rows: int, seed: int) -> DataFrame:
     """Like ``lowest_draws``, but the values of a column that is never null take turns.
 
-    ``place`` says in which turn a row was taken, from 1.
+    ``place`` says in which turn a row was taken, from 1. The choice is made on the hashes alone.
     """
     drawn = _with_draws(rows, seed)
-    sizes = store(drawn.groupBy(stratum).agg(F.approx_count_distinct("draw").alias("size")))
-    likely = join_lookup(drawn, sizes, stratum).where(_has_chance(n_rows, F.col("size")))
-    place = F.row_number().over(Window.partitionBy(stratum).orderBy("draw"))
-    placed = likely.select(drawn.columns).distinct().withColumn("place", place)
-    return store(placed.orderBy("place", "draw").limit(n_rows))
+    placed = top_per_group(drawn.select(stratum, "draw").distinct(), [stratum], ["draw"], n_rows)
+    chosen = store(placed.orderBy("place", "draw").limit(n_rows).select("draw", "place"))
+    return store(join_lookup(drawn, chosen, "draw").select(*drawn.columns, "place").distinct())
 
 
 def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
     return rows.withColumn("draw", F.xxhash64(F.lit(seed), *rows.columns))
-
-
-def _has_chance(n_rows: int, size: Column) -> Column:
-    """Whether a row's expected rank is within the sample, with ample room for error."""
-    return (F.col("draw") / 2.0**64 + 0.5) * size <= 2 * n_rows + 32
