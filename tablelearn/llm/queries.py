@@ -31,12 +31,12 @@ URL_RULES = [
 ]
 
 # The curated sources by domain; every other source is web text.
-DOMAIN = """CASE WHEN source IN ('src1', 'src2', 'src3', 'src4') THEN 'reference'
+DOMAIN = """CASE WHEN source IN ('src1', 'src2', 'src3', 'src4') THEN 'science'
     WHEN source IN ('src5', 'src6') THEN 'books' ELSE 'web' END"""
 
 MIXTURE = mixing.Recipe(
     levels=[
-        mixing.Level(DOMAIN, {"web": 0.6, "reference": 0.25, "books": 0.15}),
+        mixing.Level(DOMAIN, {"web": 0.6, "science": 0.25, "books": 0.15}),
         mixing.Level("lang", {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}, default=0.02),
         mixing.Level("source"),
     ],
