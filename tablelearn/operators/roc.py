@@ -160,21 +160,6 @@ def alarm_levels(
     )
 
 
-def _concatenate(ranges: DataFrame, group_by: Sequence[str], order_by: str) -> DataFrame:
-    """Each group's ranges as one: a positive also beats all negatives of the ranges below it."""
-    ascending = Window.partitionBy(*group_by).orderBy(order_by)
-    below = F.sum("negatives").over(ascending.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        ranges.withColumn("below", below)
-        .groupBy(*group_by)
-        .agg(
-            F.expr("sum(positives) AS positives"),
-            F.expr("sum(negatives) AS negatives"),
-            F.expr("sum(won + double(positives) * coalesce(below, 0)) AS won"),
-        )
-    )
-
-
 def _count_by_score(scored: DataFrame, score: str, group_by: Sequence[str]) -> DataFrame:
     return scored.groupBy(*group_by, score).agg(
         F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
