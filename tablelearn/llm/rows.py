@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablelearn.sources.scratch import materialize
 
 # Tasks work on this much text at a time, since their arrays take several times as much.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def wrapped(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -54,8 +54,12 @@ def group_key(*columns: Column) -> Column:
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, each of a few megabytes unless one text is longer."""
+    """Consecutive runs of whole texts, each of a few megabytes unless one text is longer.
+
+    What Arrow has freed while a run was worked on goes back to the system before the next.
+    """
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     firsts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
     for first, end in zip(firsts, [*firsts[1:], len(texts)]):
         yield texts[first:end]
+        pa.default_memory_pool().release_unused()

@@ -103,7 +103,10 @@ class Encoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
             self._forget()
-        places = pc.index_in(words, self._known).fill_null(-1).to_numpy().copy()
+        # Arrow builds its hash table of the second argument, so that is the shorter list.
+        met = pc.index_in(self._known, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
         is_new = places < 0
         places[is_new] = len(self._known) + np.arange(is_new.sum())
         new = words.filter(is_new)
