@@ -108,6 +108,46 @@ def test_a_crowded_bucket_needs_no_tiles(spark, monkeypatch, text_of, n_groups):
     assert seats == [0]
 
 
+def crowds_of(originals, size, most_edits):
+    """Near copies of each original, with edits that no two of them share."""
+    return [
+        edited(original, 1 + seed % most_edits, seed)
+        for no, original in enumerate(originals)
+        for seed in range(no * size, (no + 1) * size)
+    ]
+
+
+def test_crowds_that_share_buckets_do_not_meet_in_tiles(spark, monkeypatch):
+    sent, tiles = [], text_dedup._tiles
+
+    def count_sent(*arguments, **options):
+        found = tiles(*arguments, **options)
+        sent.append(found.count())
+        return found
+
+    monkeypatch.setattr(text_dedup, "_tiles", count_sent)
+    # Two windows of a text that just fail to link, two that link, and one within another.
+    windows = [(0, 0, 300), (0, 52, 352), (1, 0, 300), (1, 30, 330), (2, 0, 300), (2, 0, 205)]
+    originals = [" ".join(prose(400, seed).split()[first:end]) for seed, first, end in windows]
+    strays = [edited(original, 20, seed=-no) for no, original in enumerate(originals, 1)]
+    texts = [*originals, *strays, *crowds_of(originals, 299, most_edits=1)]
+    found = near_duplicate_groups(of_texts(spark, texts), ShingleSearch(block_shingles=30_000))
+    crowds = [(0, 300), (1, 300), (2, 600), (4, 300), (5, 300)]
+    alone = [(no, 1) for no in range(6, 12)]
+    assert rows_of(found.groupBy("component_id").count()) == crowds + alone
+    assert sum(sent) < 4 * len(texts)
+
+
+def test_crowds_that_only_a_few_copies_link_are_exact(spark):
+    words, others = prose(400, 0).split(), prose(400, 1).split()
+    originals = [" ".join(text[at : at + 150]) for text in (words, others) for at in (0, 26, 52)]
+    # The first two link their crowds only with each other, and the third is near both of its own.
+    bridges = [" ".join(part) for part in (words[3:153], words[23:173], others[39:189])]
+    texts = [*originals, *bridges, *crowds_of(originals, 40, most_edits=6)]
+    found = near_duplicate_groups(of_texts(spark, texts), ShingleSearch(block_shingles=12_000))
+    assert Counter(rows_of(found)) == by_all_pairs(range(len(texts)), texts)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*ODD_ROWS, (7, prose(40, 4), "en", "src0")]
     docs = corpus.with_clashes(documents(spark, rows), "kept", "is_first")
