@@ -1,6 +1,6 @@
 """Bounded samples to fit models on. They depend on the rows and a seed, not on the partitions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.operators.lookup import join_lookup
@@ -15,7 +15,7 @@ def lowest_draws(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
     """
     drawn, size = _with_draws(rows, seed), rows.count()
     while True:
-        likely = drawn.where((F.col("draw") / 2.0**64 + 0.5) * size <= 2 * n_rows + 32)
+        likely = drawn.where(_may_be_among_lowest(n_rows, F.lit(size)))
         sample = store(likely.distinct().orderBy("draw").limit(n_rows))
         if size <= n_rows or sample.count() == n_rows:
             return sample
@@ -26,13 +26,22 @@ def lowest_draws(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
 def balanced_draws(rows: DataFrame, stratum: str, n_rows: int, seed: int) -> DataFrame:
     """Like ``lowest_draws``, but the values of a column that is never null take turns.
 
-    ``place`` says in which turn a row was taken, from 1. The choice is made on the hashes alone.
+    ``place`` says in which turn a row was taken, from 1. The choice is made on the hashes alone,
+    and only about ``2 * n_rows`` of a stratum are ranked, however large it is.
     """
     drawn = _with_draws(rows, seed)
-    placed = top_per_group(drawn.select(stratum, "draw").distinct(), [stratum], ["draw"], n_rows)
+    draws = store(drawn.select(stratum, "draw").distinct())
+    sized = join_lookup(draws, draws.groupBy(stratum).agg(F.count("*").alias("n_draws")), stratum)
+    likely = sized.where(_may_be_among_lowest(n_rows, F.col("n_draws")))
+    placed = top_per_group(likely, [stratum], ["draw"], n_rows)
     chosen = store(placed.orderBy("place", "draw").limit(n_rows).select("draw", "place"))
     return store(join_lookup(drawn, chosen, "draw").select(*drawn.columns, "place").distinct())
 
 
+def _may_be_among_lowest(n_rows: int, n_draws: Column) -> Column:
+    """Whether a draw's expected rank is close enough. The margin fails less than once in 1e13."""
+    return (F.col("draw") / 2.0**64 + 0.5) * n_draws <= 2 * n_rows + 32
+
+
 def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
     return rows.withColumn("draw", F.xxhash64(F.lit(seed), *rows.columns))
