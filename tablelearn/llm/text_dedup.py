@@ -9,7 +9,9 @@ expanded into pairs:
    near copies in linear time, however large it is.
 3. In a crowded bucket, documents with too many shingles of their own to match anything are set
    aside. That settles pages which merely share a template, also in linear time.
-4. What is still unconnected within a bucket is compared in tiles of bounded size, and a tile
+4. Large groups of near copies that share buckets are compared by their pivots, and then by the
+   shingles that they have in common. That settles versions of one much copied text.
+5. What is still unconnected within a bucket is compared in tiles of bounded size, and a tile
    returns only the links that it needs to connect its documents.
 """
 
@@ -31,6 +33,9 @@ from tablelearn.sources.scratch import store
 # In a block, a document counts as this many shingles more than it has, which bounds their number.
 _DOCUMENT_COST = 1024
 
+# A seat is a document's place in one group of buckets.
+_SEAT = ["anchor", "node", "label", "n_shingles", "cost"]
+
 
 @dataclass(frozen=True)
 class ShingleSearch:
@@ -92,7 +97,7 @@ def _grouped(rows: DataFrame, search: ShingleSearch) -> DataFrame:
     members = _shared_buckets(sketches.where("row_id = node"))
     texts = join_lookup(rows.selectExpr("row_id AS node", "text"), _pivots(members), "node")
     sets = store(texts.select("node", "pivot", _shingles(search).alias("shingles")))
-    labels = _pivot_links(sets, search)
+    labels = _pivot_links(sets.where("node != pivot"), sets, search)
     links = labels.union(_remaining_links(members, labels, sets, search))
     return label_components(sketches.select("row_id", "id", "node", "n_shingles"), links)
 
@@ -122,10 +127,10 @@ def _pivots(members: DataFrame) -> DataFrame:
     )
 
 
-def _pivot_links(sets: DataFrame, search: ShingleSearch) -> DataFrame:
+def _pivot_links(nodes: DataFrame, sets: DataFrame, search: ShingleSearch) -> DataFrame:
     """The nodes that are near duplicates of their pivots, with the pivot as their ``label``."""
     pivot_sets = sets.selectExpr("node AS pivot", "shingles AS theirs")
-    pairs = salted_join(sets.where("node != pivot"), pivot_sets, ["pivot"], "inner")
+    pairs = salted_join(nodes, pivot_sets, ["pivot"], "inner")
     sets_compared = F.array_intersect("shingles", "theirs"), "shingles", "theirs"
     linked = search.links(*(F.size(shingles).cast("bigint") for shingles in sets_compared))
     return store(pairs.where(linked).selectExpr("node", "pivot AS label"))
@@ -137,7 +142,8 @@ def _remaining_links(
     """The links between labels within the buckets that hold several labels.
 
     Buckets whose heaviest members have the same label, their ``anchor``, are searched as one
-    group, so that near copies are compared once and not once per band.
+    group, so that near copies are compared once and not once per band. A label that fills more
+    than a block of a group is a *crowd* there.
     """
     labelled = join_lookup(members, labels, "node", "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "node"))
@@ -152,27 +158,78 @@ def _remaining_links(
     seats = join_lookup(labelled, unsettled, "bucket").selectExpr(
         "anchor", "node", "label", "n_shingles", f"n_shingles + {_DOCUMENT_COST} AS cost"
     )
+    seats = store(seats.distinct())
+    crowded = _beyond_a_block(seats, ["anchor"], search)
+    if not crowded.isEmpty():
+        seats = _without_hopeless(join_lookup(seats, crowded, "anchor", "left"), sets, search)
+        crowds = _beyond_a_block(seats, ["anchor", "label"], search)
+        if not crowds.where("label != anchor").isEmpty():
+            return _links_around_crowds(seats, crowds, sets, search)
+    return _compared(_tiles(seats, sets, search.block_shingles), search)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, search)
 
-    hopeful = _without_hopeless(store(seats.distinct()), sets, search)
-    tiles = _tiles(hopeful, sets, search.block_shingles)
-    return tiles.groupBy("anchor", "low", "high").applyInArrow(compare, "a BIGINT, b BIGINT")
+def _beyond_a_block(seats: DataFrame, keys: list[str], search: ShingleSearch) -> DataFrame:
+    """The keys whose seats cost more than one block, with their ``total``."""
+    costs = seats.groupBy(*keys).agg(F.sum("cost").alias("total"))
+    return store(costs.where(F.col("total") > search.block_shingles))
+
+
+def _links_around_crowds(
+    seats: DataFrame, crowds: DataFrame, sets: DataFrame, search: ShingleSearch
+) -> DataFrame:
+    """The links of groups with *guests*, crowds other than the anchor, that must not fill tiles.
+
+    A guest moves to a group of its own, where the documents outside any crowd visit it.
+    """
+    guests = crowds.where("label != anchor").select("anchor", "label")
+    marked = join_lookup(seats, crowds, ["anchor", "label"], "left")
+    loose, crowded = (marked.where(f"total IS {it}").select(_SEAT) for it in ("NULL", "NOT NULL"))
+    staying = loose.union(crowded.where("label = anchor"))
+    moved = crowded.where("label != anchor").withColumn("anchor", F.col("label"))
+    visits = store(moved.union(_reseated(loose, guests)).distinct())
+
+    centres = guests.toDF("pivot", "node").join(sets.drop("pivot").hint("merge"), "node")
+    merged = _pivot_links(centres, sets, search)
+    known = merged.selectExpr("label AS anchor", "node AS label", "true AS is_merged")
+    relabelled = join_lookup(crowded, known, ["anchor", "label"], "left").withColumn(
+        "label", F.expr("if(is_merged, anchor, label)")
+    )
+    rivals = _rivals(store(relabelled.select(_SEAT)), sets, search)
+    return (
+        merged.union(_compared(_tiles(staying, sets, search.block_shingles), search))
+        .union(_compared(_tiles(visits, sets, search.block_shingles, only_anchor=True), search))
+        .union(_compared(_tiles(rivals, sets, search.block_shingles), search))
+    )
+
+
+def _rivals(crowded: DataFrame, sets: DataFrame, search: ShingleSearch) -> DataFrame:
+    """The members of crowds that share enough with the other crowds of their group to link.
+
+    The crowd with most such members becomes the anchor, whose own blocks never meet.
+    """
+    is_mixed = F.expr("min(label) != max(label) AS mixed")
+    groups = store(crowded.groupBy("anchor").agg(is_mixed).where("mixed").drop("mixed"))
+    members = join_lookup(crowded, groups, "anchor").join(sets.hint("merge"), "node")
+    spelled = members.select(*_SEAT, F.explode("shingles").alias("shingle"))
+    common = store(spelled.groupBy("anchor", "shingle").agg(is_mixed).where("mixed"))
+    counted = join_lookup(spelled, common, ["anchor", "shingle"]).groupBy(_SEAT).count()
+    hopeful = _hopeful(store(counted), F.col("count"), search)
+    sizes = hopeful.groupBy("anchor", "label").count()
+    largest = store(sizes.groupBy("anchor").agg(F.expr("max(struct(count, label)).label AS label")))
+    return store(_reseated(hopeful, largest).distinct())
+
 
+def _reseated(seats: DataFrame, moves: DataFrame) -> DataFrame:
+    """The seats under each new anchor that ``moves`` pairs with their present one."""
+    joined = join_lookup(seats, moves.toDF("anchor", "target"), "anchor")
+    return joined.withColumn("anchor", F.col("target")).select(_SEAT)
 
-def _without_hopeless(seats: DataFrame, sets: DataFrame, search: ShingleSearch) -> DataFrame:
-    """Take out of the crowded groups the documents that provably have no link there.
 
-    A shingle that only one crowded document has cannot be shared. The smaller document of a link
-    has enough others to match a set of its own size, and the larger one enough to match the
-    smallest such document of the group.
+def _without_hopeless(marked: DataFrame, sets: DataFrame, search: ShingleSearch) -> DataFrame:
+    """Take out of the crowded groups, which have a ``total``, what provably has no link there.
+
+    A shingle that only one crowded document has cannot be shared.
     """
-    costs = seats.groupBy("anchor").agg(F.sum("cost").alias("total"))
-    crowded = store(costs.where(F.col("total") > search.block_shingles))
-    if crowded.isEmpty():
-        return seats
-    marked = join_lookup(seats, crowded, "anchor", "left")
     private = store(
         sets.join(marked.where("total IS NOT NULL"), "node", "left_semi")
         .select("node", F.explode("shingles").alias("shingle"))
@@ -182,19 +239,30 @@ def _without_hopeless(seats: DataFrame, sets: DataFrame, search: ShingleSearch)
         .groupBy("node")
         .agg(F.count("*").alias("n_private"))
     )
-    counted = join_lookup(marked, private, "node", "left")
+    sharable = F.expr("n_shingles - if(total IS NULL, 0, nvl(n_private, 0))")
+    return _hopeful(join_lookup(marked, private, "node", "left"), sharable, search)
+
+
+def _hopeful(counted: DataFrame, sharable: Column, search: ShingleSearch) -> DataFrame:
+    """The seats that could have a link, given how many shingles each can share at most.
+
+    The smaller document of a link has enough of them to match a set of its own size, and the
+    larger one enough to match the smallest such document of the group.
+    """
     size = F.col("n_shingles")
-    sharable = size - F.expr("if(total IS NULL, 0, nvl(n_private, 0))")
     could_be_smaller = counted.where(search.links(sharable, size, size))
     floors = store(could_be_smaller.groupBy("anchor").agg(F.min(size).alias("smallest")))
     has_hope = search.links(sharable, size, F.greatest(sharable, "smallest"))
-    return store(join_lookup(counted, floors, "anchor").where(has_hope).select(seats.columns))
+    return store(join_lookup(counted, floors, "anchor").where(has_hope).select(_SEAT))
 
 
-def _tiles(seats: DataFrame, sets: DataFrame, block_cost: int) -> DataFrame:
+def _tiles(
+    seats: DataFrame, sets: DataFrame, block_cost: int, only_anchor: bool = False
+) -> DataFrame:
     """Cut each group into blocks and bring every two together, unless both are of the anchor.
 
-    The blocks of the other labels come first. A group that fits one block is one tile.
+    The blocks of the other labels come first; with ``only_anchor`` they do not meet each other
+    either. A group that fits one block is one tile.
     """
     counts = store(
         seats.groupBy("anchor").agg(
@@ -210,8 +278,9 @@ def _tiles(seats: DataFrame, sets: DataFrame, block_cost: int) -> DataFrame:
         "if(label = anchor AND n_own > 0, n_other + pmod(xxhash64(node), n_own),"
         " pmod(xxhash64(node), n_other)) AS block",
     )
+    first = "if(block < n_other, n_other, 0)" if only_anchor else "0"
     met = placed.join(sets.hint("merge"), "node").selectExpr(
-        "*", "explode(sequence(0, n_other - 1 + if(block < n_other, n_own, 0))) AS partner"
+        "*", f"explode(sequence({first}, n_other - 1 + if(block < n_other, n_own, 0))) AS partner"
     )
     return met.selectExpr(
         "anchor",
@@ -223,6 +292,13 @@ def _tiles(seats: DataFrame, sets: DataFrame, block_cost: int) -> DataFrame:
     )
 
 
+def _compared(tiles: DataFrame, search: ShingleSearch) -> DataFrame:
+    def compare(tile: pa.Table) -> pa.Table:
+        return _links_in_tile(tile, search)
+
+    return tiles.groupBy("anchor", "low", "high").applyInArrow(compare, "a BIGINT, b BIGINT")
+
+
 def _links_in_tile(tile: pa.Table, search: ShingleSearch) -> pa.Table:
     """Compare each probing document with the whole tile, and say which labels have merged."""
     sets = tile["shingles"].combine_chunks()
