@@ -44,7 +44,8 @@ def derive_records(
     ``WARC-Refers-To`` and keep its target and date, and the metadata names the conversion in
     ``WARC-Concurrent-To``. Their ids follow from the response's, so a rerun, a repeated task or a
     repeated row gives the same bytes. Digests are carried over as stated, and
-    ``source_digests_ok`` says whether they were right, or is null if there were none.
+    ``source_digests_ok`` says whether they were right, or is null if there were none. The text of
+    a response that the crawler cut short keeps its ``WARC-Truncated``.
 
     Other types of record give no rows, and an empty page gives an empty text. A body that cannot
     be read gives only metadata, with the ``problem``. A null, empty or broken record gives one row
@@ -110,7 +111,7 @@ def _derivatives(record: bytes) -> list[dict]:
     except ValueError as error:
         problem = str(error)
 
-    digests = _digests(source, response.body if response else source.body)
+    digests = _digests(source, response)
     description = {"warc_headers": source.fields, "digests": digests, "problem": problem}
     if response:
         description["http"] = {"status_line": response.first_line, "headers": response.fields}
@@ -139,12 +140,17 @@ def _page_of(response: Message) -> Page | None:
     return Page(warc_format.body_text(response)) if media_type == "text/plain" else None
 
 
-def _digests(source: Message, payload: bytes) -> dict:
-    """The stated digests of a response, computed where absent, and whether the stated ones hold."""
+def _digests(source: Message, response: Message | None) -> dict:
+    """The stated digests of a response, computed where absent, and whether the stated ones hold.
+
+    Some crawlers digest a chunked body as it was sent instead of its payload, so either will do.
+    """
     of_block, of_payload = source.field("WARC-Block-Digest"), source.field("WARC-Payload-Digest")
+    payload = warc_format.payload_of(response) if response else source.body
     checks = {
         warc_format.digest_matches(of_block, source.body),
-        warc_format.digest_matches(of_payload, payload),
+        warc_format.digest_matches(of_payload, payload)
+        or warc_format.digest_matches(of_payload, (response or source).body),
     }
     return {
         "block": of_block or warc_format.digest_of(source.body),
@@ -166,6 +172,7 @@ def _linked_record(
         "WARC-Target-URI": source.field("WARC-Target-URI"),
         "WARC-Refers-To": source_id,
         "WARC-Concurrent-To": sibling,
+        "WARC-Truncated": source.field("WARC-Truncated") if record_type == "conversion" else None,
         "WARC-Block-Digest": digest,
         "Content-Type": content_type,
     }

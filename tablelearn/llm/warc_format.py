@@ -1,6 +1,7 @@
 """WARC records (ISO 28500) and the HTTP responses in them, as bytes."""
 
 import base64
+import codecs
 import hashlib
 import io
 import re
@@ -21,6 +22,29 @@ _LENGTH = re.compile(r"[0-9]{1,15}")
 # Browsers look for a page's own declaration of its encoding in this many bytes.
 _CHARSET_WINDOW = 1024
 
+# The byte order marks that overrule any declaration, with the codecs that strip them.
+_MARKS = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
+
+# The encodings that browsers read as a superset, by Python's names.
+_SUPERSETS = {
+    "ascii": "cp1252",
+    "big5": "big5hkscs",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "shift_jis": "cp932",
+    "tis-620": "cp874",
+}
+
+# Python's codecs that no browser accepts as the encoding of a page.
+_NO_CHARSETS = ("idna", "punycode", "raw-unicode-escape", "unicode-escape", "utf-7")
+
 
 class Message(NamedTuple):
     """A WARC record or an HTTP response: a first line, named fields in their order, and a body."""
@@ -94,24 +118,37 @@ def digest_matches(labelled: str | None, content: bytes) -> bool | None:
     return value == actual.hex().upper() or value == base64.b32encode(actual).decode().rstrip("=")
 
 
+def payload_of(response: Message) -> bytes:
+    """The body without its chunking, which is what a payload digest stands for."""
+    is_chunked = "chunked" in (response.field("Transfer-Encoding") or "").lower()
+    return _join_chunks(response.body) if is_chunked else response.body
+
+
 def body_text(response: Message) -> str:
-    """The body without chunking and compression, read in its declared encoding or else UTF-8."""
-    body = response.body
-    if "chunked" in (response.field("Transfer-Encoding") or "").lower():
-        body = _join_chunks(body)
+    """The unpacked payload, read by its byte order mark, its declared encoding or else as UTF-8."""
+    body = payload_of(response)
     coding = (response.field("Content-Encoding") or "identity").lower()
     if coding in ("gzip", "x-gzip", "deflate"):
         body = _inflate(body)
     elif coding != "identity":
         raise ValueError("unknown content encoding")
-    in_header = _CHARSET.search((response.field("Content-Type") or "").encode())
-    declared = in_header or _CHARSET.search(body, 0, _CHARSET_WINDOW)
     try:
-        return body.decode(declared[1].decode() if declared else "utf-8", "replace")
+        return body.decode(_encoding_of(body, response.field("Content-Type") or ""), "replace")
     except (LookupError, UnicodeError):
         return body.decode("utf-8", "replace")
 
 
+def _encoding_of(body: bytes, content_type: str) -> str:
+    if marked := _MARKS.get(body[:3]) or _MARKS.get(body[:2]):
+        return marked
+    in_header = _CHARSET.search(content_type.encode())
+    declared = in_header or _CHARSET.search(body, 0, _CHARSET_WINDOW)
+    name = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+    # A page whose own declaration could be read as ASCII is not in a wide encoding.
+    is_refuted = not in_header and name.startswith(("utf-16", "utf-32"))
+    return "utf-8" if is_refuted or name in _NO_CHARSETS else _SUPERSETS.get(name, name)
+
+
 def _parse_message(content: bytes, protocol: str) -> Message:
     end = _HEAD_END.search(content) if content.startswith(protocol.encode()) else None
     if end is None:

@@ -83,6 +83,37 @@ def test_bodies_are_unpacked_and_read_whole(spark):
     assert texts == ["größer", "<as is>", "", long_text]
 
 
+def test_a_chunked_payload_is_digested_without_its_chunking(spark):
+    chunked, header = b"3\r\none\r\n4\r\n two\r\n0\r\n\r\n", "Transfer-Encoding: chunked"
+    stated = [digest_of(b"one two"), digest_of(chunked), digest_of(b"other"), None]
+    rows = derived(spark, *(response(chunked, header, WARC_Payload_Digest=it) for it in stated))
+    assert [row.source_digests_ok for row in rows[::2]] == [True, True, False, True]
+    assert [row.source_payload_digest for row in rows[::2]] == [*stated[:3], stated[0]]
+
+
+def test_the_text_of_a_truncated_response_says_so(spark):
+    rows = derived(spark, response(b"<p>the first ha", WARC_Truncated="length"))
+    assert [parse_record(row.record).field("WARC-Truncated") for row in rows] == [None, "length"]
+
+
+@pytest.mark.parametrize(
+    ("text", "codec", "declared"),
+    [
+        ("“5 €”", "cp1252", "; charset=ISO-8859-1"),
+        ("größer", "utf-8-sig", "; charset=ISO-8859-1"),
+        ("größer", "utf-16", ""),
+        ("größer", "utf-16-le", "; charset=utf-16le"),
+        ("<meta charset=utf-16>größer", "utf-8", ""),
+        ("電腦", "gbk", "; charset=gb2312"),
+        ("größer \\n", "utf-8", "; charset=unicode_escape"),
+        ("größer", "utf-8", "; charset=base64"),
+    ],
+)
+def test_a_body_is_decoded_as_browsers_do(text, codec, declared):
+    record = parse_record(response(text.encode(codec), f"Content-Type: text/html{declared}"))
+    assert warc_format.body_text(warc_format.parse_response(record.body)) == text
+
+
 def test_faults_are_reported_and_other_records_skipped(spark):
     # Corrupted on purpose.
     rows = derived(
