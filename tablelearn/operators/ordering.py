@@ -29,7 +29,9 @@ def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Order, k:
     """The first ``k`` rows of each group with their ``place``, counted from 1.
 
     Spark applies the limit on both sides of the shuffle, so a task sends at most ``k`` rows of a
-    group however large the group is.
+    group however large the group is. It does so only for a ``k`` up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default; beyond that, thin out the
+    groups first.
     """
     place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
     return rows.withColumn("place", place).where(f"place <= {int(k)}")

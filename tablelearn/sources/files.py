@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -72,6 +73,17 @@ class Folder:
         return self._as_path(child(self.path, *names))
 
 
+class TemporaryFolder(Folder):
+    """A folder with a new, random name, so that all it ever holds comes from this run."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, child(parent, f"temporary-{uuid.uuid4().hex}"))
+
+    def remove(self) -> None:
+        """Delete the folder with its content."""
+        self._system.delete(self._entry(), True)
+
+
 class VersionedFolder(Folder):
     """A folder whose content is replaced by adding a numbered subfolder.
 

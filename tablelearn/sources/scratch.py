@@ -4,14 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelearn.sources.files import child
+from tablelearn.sources.files import TemporaryFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_path: ContextVar[str | None] = ContextVar("temporary_path", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -48,6 +53,22 @@ def store(frame: DataFrame) -> DataFrame:
     That pays for many narrow rows that are read several times: a reader skips the columns it does
     not need, and decodes the others in batches instead of row by row.
     """
-    path = new_folder(frame.sparkSession, "stored")
+    spark = frame.sparkSession
+    path = child(_temporary_path.get() or shared_folder(spark), f"stored-{uuid.uuid4().hex}")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Free on leaving all that this thread has passed to ``store`` inside the context.
+
+    Write the result to a table of its own before that, since frames that read them then fail.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _temporary_path.set(folder.path)
+    try:
+        yield
+    finally:
+        _temporary_path.reset(outer)
+        folder.remove()

@@ -20,6 +20,20 @@ def files_in(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def test_temporary_tables_are_freed_and_no_others(spark):
+    earlier = scratch.store(spark.range(1))
+    shared = Path(scratch.shared_folder(spark))
+    before = set(shared.iterdir())
+    with scratch.temporary_tables(spark):
+        outer = scratch.store(spark.range(2))
+        with pytest.raises(InterruptedError), scratch.temporary_tables(spark):
+            scratch.store(spark.range(3))
+            raise InterruptedError
+        assert len(set(shared.iterdir()) - before) == 1 and outer.count() == 2
+    assert set(shared.iterdir()) == before
+    assert rows_of(scratch.store(earlier)) == [(0,)]
+
+
 def test_a_write_replaces_a_table_and_a_failed_one_does_not(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
