@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelearn.llm import stages
 from tablelearn.llm.packing import assemble_sequences
 from tablelearn.llm.queries import read_documents
-from tablelearn.sources.scratch import store
+from tablelearn.sources.scratch import new_folder, temporary_tables
 from tablelearn.sources.tables import Table
 
 STAGES = [
@@ -26,10 +26,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the ``documents`` of a data folder through all stages, and return the packed pieces.
 
     Each stage's result is written as Parquet to the shared folder, and the next one reads that.
+    Once it is written, the stage's working tables and its predecessor's result are freed.
     """
-    docs = read_documents(spark, sf_dir)
+    docs, results = read_documents(spark, sf_dir), Table(spark, new_folder(spark, "corpus"))
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with temporary_tables(spark):
+            docs = results.write(stage(spark, docs, sf_dir))
+        results.prune(keep=1)
     return docs
 
 

@@ -1,6 +1,7 @@
 """Each stage of the pipeline takes effect, on ordinary, odd and no documents."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tablelearn.llm.tokens import read_tokenizer
-from tablelearn.sources.scratch import store
+from tablelearn.sources.scratch import shared_folder, store
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import rows_of
@@ -17,6 +18,10 @@ from tests.support import rows_of
 STAGES = dict(corpus_pipeline.STAGES)
 
 
+def stored_tables(spark):
+    return {file.parent for file in Path(shared_folder(spark)).rglob("*.parquet")}
+
+
 def test_the_packed_tokens_spell_the_cleaned_documents(spark, tmp_path):
     # The address is made up.
     texts = {
@@ -29,7 +34,9 @@ def test_the_packed_tokens_spell_the_cleaned_documents(spark, tmp_path):
     }
     docs = documents(spark, [(no, text, "en", "src0") for no, text in texts.items()])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
+    earlier = stored_tables(spark)
     packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(stored_tables(spark) - earlier) == 1
     ids, tokenizer = {}, Tokenizer.from_str(read_tokenizer())
     for key, _, content in rows_of(packed.select("doc_id", "piece", "token_ids")):
         ids.setdefault(key, []).extend(np.frombuffer(content, "<u4").tolist())
