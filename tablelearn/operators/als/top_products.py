@@ -45,9 +45,11 @@ def search(
     rated_by, rated_movie = rated
     sizes = np.bincount(cone_of[rated_by], minlength=len(cones))
     by_cone = np.split(np.argsort(cone_of[rated_by]), sizes.cumsum())
+    movie_directions, movie_lengths = _directions(movies), np.linalg.norm(movies, axis=1)
     for members, theirs in zip(cones, by_cone):
         hidden = row_in_cone[rated_by[theirs]], rated_movie[theirs]
-        found = _search_cone(users[members], hidden, movies, k, unproven_share)
+        bounds = movie_lengths * _highest_cosines(users[members], movie_directions)
+        found = _search_cone(users[members], hidden, movies, bounds, k, unproven_share)
         lists.scores[members], lists.movies[members] = found
     return lists
 
@@ -71,25 +73,27 @@ def _similar_rows(directions: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarr
         yield from _similar_rows(directions, half)
 
 
-def _bounds(users: np.ndarray, movies: np.ndarray) -> np.ndarray:
-    """For each film, at least its score with any of the users, were their vectors of length 1."""
+def _highest_cosines(users: np.ndarray, movie_directions: np.ndarray) -> np.ndarray:
+    """For each film, at least its cosine with any of the users."""
     directions = _directions(users)
     axis = _directions(directions.sum(axis=0))
-    width, angles = (np.arccos(np.clip(d @ axis, -1, 1)) for d in (directions, _directions(movies)))
+    width, angles = (np.arccos(np.clip(d @ axis, -1, 1)) for d in (directions, movie_directions))
     least_angles = np.maximum(angles - width.max(initial=0) - _ANGLE_MARGIN, 0)
-    return np.linalg.norm(movies, axis=1) * (np.cos(least_angles) + _ANGLE_MARGIN)
+    return np.cos(least_angles) + _ANGLE_MARGIN
 
 
 def _search_cone(
     users: np.ndarray,
     rated: tuple[np.ndarray, np.ndarray],
     movies: np.ndarray,
+    bounds: np.ndarray,
     k: int,
     unproven_share: float,
 ) -> Lists:
-    bounds, lengths = _bounds(users, movies), np.linalg.norm(users, axis=1)
-    order = np.argsort(-bounds)
-    rated_by, rated_turn = rated[0], np.argsort(order)[rated[1]]
+    order, lengths = np.argsort(-bounds), np.linalg.norm(users, axis=1)
+    turns = np.empty_like(order)
+    turns[order] = np.arange(len(order))
+    rated_by, rated_turn = rated[0], turns[rated[1]]
     best = _empty_lists(len(users), k)
     for start in range(0, len(movies), _MOVIES_PER_PRODUCT):
         searching = lengths * bounds[order[start]] >= best.scores[:, -1]

@@ -85,6 +85,26 @@ def test_bounded_search_equals_sorting_all_scores(monkeypatch, kind, k):
     assert (found.movies == wanted)[found.scores > -np.inf].all()
 
 
+def test_leaving_few_lists_unproven_spares_many_steps_in_a_large_catalogue(monkeypatch):
+    steps, admit = [], top_products._admit
+
+    def count_scores(best, rows, tried, scores):
+        steps[-1].append(scores.size)
+        admit(best, rows, tried, scores)
+
+    def search(unproven_share):
+        steps.append([])
+        return top_products.search(users, np.empty((2, 0), int), movies, 5, unproven_share)
+
+    monkeypatch.setattr(top_products, "_admit", count_scores)
+    random = np.random.default_rng(0)
+    users, movies = (random.normal([1.8, 0, 0, 0], 0.3, (n, 4)) for n in (8_000, 300_000))
+    exact, rough = search(0), search(0.05)
+    assert (rough.scores >= exact.scores[:, -1:]).mean() > 0.99
+    assert len(steps[1]) < len(steps[0]) / 2
+    assert sum(steps[1]) < sum(steps[0]) < 0.02 * len(users) * len(movies)
+
+
 def slopes(function, point, step=1e-6):
     steps = step * np.eye(point.size).reshape(-1, *point.shape)
     return np.array([(function(point + s) - function(point - s)) / (2 * step) for s in steps])
