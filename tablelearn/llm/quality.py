@@ -30,8 +30,11 @@ class QualityRules:
     A document fails by itself with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated five-word windows. A line is boilerplate on a host
     if it is in more than ``max_line_documents`` of the host's documents and also in more than
-    ``max_line_share`` of them. A document is depleted if removing those lines leaves fewer than
-    ``min_words`` words, or less than ``min_left_percent`` of its words.
+    ``max_line_share`` of them. The share only spares short stock phrases: a long line, which has
+    ``long_line_words`` words or more besides numbers in any of its spellings, is boilerplate in
+    more than ``max_long_line_documents`` documents of a host of any size. A document is depleted if
+    removing those lines leaves fewer than ``min_words`` words, or less than ``min_left_percent`` of
+    its words.
     """
 
     min_words: int = 10
@@ -39,10 +42,12 @@ class QualityRules:
     max_line_documents: int = 5
     max_line_share: float = 0.01
     min_left_percent: int = 30
+    long_line_words: int = 3
+    max_long_line_documents: int = 5
 
     def __post_init__(self):
-        if not 0 < self.max_line_share <= 1:
-            raise ValueError(f"max_line_share must be in (0, 1], got {self.max_line_share}")
+        if not 0 <= self.max_line_share <= 1:
+            raise ValueError(f"max_line_share must be in [0, 1], got {self.max_line_share}")
 
 
 def judge_quality(
@@ -82,8 +87,9 @@ def drop_low_quality(
 
 def _judged(docs: DataFrame, rules: QualityRules, host_column: str, text_column: str) -> DataFrame:
     rows = wrapped(docs, host=group_key(F.col(host_column)), text=text_of(text_column))
+    rows = rows.withColumn("content", F.xxhash64("text"))
     # A generator is evaluated once per row; an alias would be, again, by each filter that uses it.
-    measured = join_lookup(rows, _boilerplate(rows, rules), "host", "left").selectExpr(
+    measured = join_lookup(rows, _boilerplate(rows, rules), ["host", "content"], "left").selectExpr(
         "row", f"inline(array(struct({_measures()} AS measures, {_cleaning()} AS cleaning)))"
     )
     return measured.select("row", "measures.*", "cleaning.*").selectExpr(
@@ -97,26 +103,37 @@ def _judged(docs: DataFrame, rules: QualityRules, host_column: str, text_column:
 
 
 def _boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each host's sorted ``boilerplate`` line keys.
+    """The sorted keys of the ``boilerplate`` lines in each text, by ``host`` and ``content``.
 
-    However large the host, they are fewer than the lines of its average document divided by
-    ``max_line_share``. Only hashes are shuffled. Every document is given the null key as well, so
-    that the same pass counts the documents of each host.
+    Lines are looked up by a join, so a host may have any number of them, and no list is longer than
+    its own text. Only hashes are shuffled. Every document is given the null key as well, so that
+    the same pass counts the documents of each host.
     """
-    keys = f"array_distinct(array_append({_LINE_KEYS}, bigint(NULL)))"
+    keys = f"array_append({_LINE_KEYS}, bigint(NULL))"
+    enough_words = rf"\A(?:[\s0-9]*+\S++){{{rules.long_line_words}}}"
+    are_long = rf"transform(split(text, '\n'), line -> line RLIKE r'{enough_words}')"
+    each_line = f"inline_outer(arrays_zip({keys}, {are_long})) AS (line, is_long)"
+    lines = store(rows.selectExpr("host", "content", each_line))
     counts = store(
-        rows.selectExpr("host", "xxhash64(text) AS content", f"{keys} AS keys")
-        .select("host", "content", F.explode_outer("keys").alias("line"))
+        lines.groupBy("host", "line", "content")
+        .agg(F.bool_or("is_long").alias("is_long"))
         .groupBy("host", "line")
-        .agg(F.count_distinct("content").alias("n"))
-        .where(f"n > {rules.max_line_documents}")
+        .agg(F.count("*").alias("n"), F.bool_or("is_long").alias("is_long"))
+        .where(f"n > {min(rules.max_line_documents, rules.max_long_line_documents)}")
     )
     hosts = counts.where("line IS NULL").selectExpr("host", "n AS n_documents")
-    return store(
+    repeated = store(
         join_lookup(counts.where("line IS NOT NULL"), hosts, "host")
-        .where(f"n > {rules.max_line_share} * n_documents")
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
+        .where(
+            f"(is_long AND n > {rules.max_long_line_documents})"
+            f" OR (n > {rules.max_line_documents} AND n > {rules.max_line_share} * n_documents)"
+        )
+        .select("host", "line")
+    )
+    return store(
+        join_lookup(lines.where("line IS NOT NULL"), repeated, ["host", "line"])
+        .groupBy("host", "content")
+        .agg(F.sort_array(F.collect_set("line")).alias("boilerplate"))
     )
 
 
