@@ -17,7 +17,9 @@ class _Form(NamedTuple):
 
 
 # In a template, # is a digit, % a digit but 0, ^ a number up to 255, & a hex digit, * a letter or
-# digit, $ a capital or digit, ~ a word of the prose, and ! the check digit of a payment card.
+# digit, $ a capital or digit, ? a letter, < a small letter, > a capital, ~ a word of the prose, and
+# ! the check digit of a payment card.
+_WEB_TOKEN = f"eyJ{'*' * 33}.eyJ{'*' * 90}.{'*' * 43}"
 _FORMS = [
     _Form("email", "~@~.com|~.##@~#.~.org|~.~@~.de|~ [at] ~ [dot] com|~(at)~.fr|~_~ @ ~.net"),
     _Form("ip", "^.^.^.^|^[.]^[.]^[.]^|2&&&:&&&:&&&&::&&&|2&&&:&&&&:&&:&&&&:&&&:&&&&:&&&&:&&&&"),
@@ -32,6 +34,10 @@ _FORMS = [
     _Form("secret", f"{'&' * 32}|{'&' * 40}|{'&' * 64}", needs_cue=True),
     _Form("secret", f"#{'*' * 19}|{'*' * 31}#|#{'*' * 39}", needs_cue=True),
     _Form("secret", f"AKIA#{'$' * 15}|ghp_#{'*' * 35}|sk-#{'*' * 47}"),
+    _Form("secret", f"{'?' * 12}|{'?' * 20}|{'?' * 40}|{'?' * 150}|{'*' * 9}#", needs_cue=True),
+    _Form("secret", f"{'<' * 20}|{'<' * 40}|{'<' * 150}|{'>' * 20}|{'>' * 40}", needs_cue=True),
+    _Form("secret", f"{'*' * 130}|{'*' * 342}==|{'&' * 256}|{_WEB_TOKEN}", needs_cue=True),
+    _Form("harmless", "|".join(f"{cue} ~|{cue} is ~" for cue in CUES["secret"].split())),
     _Form("harmless", "~@2x.png|~@%.#.#|~@%.##|~-~@%.##.#"),
     _Form("harmless", "%.#.##.#|%.#.#.###|%#.#.^.^", needs_cue=True),
     _Form("harmless", "%.#.#.#.#.###|^.7##.^.9##|3##.^.^.^|1#:3#:2#|~::~"),

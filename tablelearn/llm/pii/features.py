@@ -2,7 +2,7 @@
 
 import re
 
-from tablelearn.llm.pii.patterns import KINDS, Span, passes_luhn
+from tablelearn.llm.pii.patterns import KINDS, SECRET_CUES, Span, passes_luhn
 
 # Words that announce each kind of value in English, French, German and Spanish.
 CUES = {
@@ -11,7 +11,7 @@ CUES = {
     "card": "card visa mastercard amex carte karte tarjeta",
     "phone": "phone tel call mobile fax telefon téléphone teléfono",
     "national_id": "ssn security taxpayer",
-    "secret": "token key secret password passwd bearer apikey passwort clave",
+    "secret": SECRET_CUES,
     "harmless": """version release build order invoice ref isbn sku serial commit sha checksum
         date total price part commande rechnung pedido""",
 }
@@ -46,6 +46,8 @@ def describe(text: str, span: Span) -> list[float]:
 def _format(value: str) -> list[float]:
     groups = _NUMBERS.findall(value) or [""]
     digits = "".join(groups)
+    # Not int, which refuses a run of thousands of digits.
+    largest = max(float(group or 0) for group in groups)
     return [
         len(value),
         len(set(value)),
@@ -57,8 +59,8 @@ def _format(value: str) -> list[float]:
         len(groups[0]),
         len(groups[-1]),
         max(map(len, groups)),
-        min(max(int(group or 0) for group in groups), 10**6),
-        all(int(group or 0) <= 255 for group in groups),
+        min(largest, 10**6),
+        largest <= 255,
         int(digits[:1] or -1),
         len(digits) >= 12 and passes_luhn(digits),
         *map(value.count, " .-/:_+(["),

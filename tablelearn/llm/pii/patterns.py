@@ -7,6 +7,7 @@ only at the beginning of a run of its characters.
 import re
 import string
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -20,10 +21,21 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NO_DIGITS = re.compile(r"[^0-9]+")
 
-# Every span holds one of these, and reaches less than ``_REACH`` characters from it.
-TRIGGER = re.compile(r"[0-9@\[(](?:(?<![\[(])|(?i:at)[\])])")
+SECRET_CUES = "token key secret password passwd bearer apikey passwort clave"
+
+# A cue word and what leads from it to its value: a sign of assignment or blanks, then any quote.
+_CUE_WORD = rf"(?<![^\W\d_])(?i:{'|'.join(SECRET_CUES.split())})(?![^\W\d_])"
+_CUE = re.compile(rf"""{_CUE_WORD}(?:["']?\s*+(?:=>|[:=]++)|\s++(?:is[\s:])?)\s*+["']?""")
+_QUOTED_VALUE = re.compile(r"""(["'])((?:(?!\1)[^\\\n]|\\.)++)\1""")
+_BARE_VALUE = re.compile(r"""[^\s"']*[^\s"'.,:;!?)]""")
+
+# Every span but a cue's value holds one of these, and reaches less than ``_REACH`` from it.
+_MARK = re.compile(r"[0-9@\[(](?:(?<![\[(])|(?i:at)[\])])")
 _REACH = 256
 
+# A text without any of these has no spans.
+TRIGGER = re.compile(f"{_MARK.pattern}|{_CUE_WORD}")
+
 _AT = r"(?:@| @ | ?[\[(](?i:at)[\])] ?)"
 _DOT = r"(?:\.| ?[\[(](?:\.|(?i:dot))[\])] ?)"
 _LABEL = r"[\w-]{1,63}+"
@@ -79,7 +91,7 @@ def candidate_spans(text: str) -> list[Span]:
         for kind, pattern in _GENERATORS
         for match in pattern.finditer(text, first, end)
     }
-    return sorted(found)
+    return sorted(found.union(_cued_values(text)))
 
 
 def digits_of(value: str) -> str:
@@ -104,13 +116,31 @@ def _emails(text: str) -> Iterator[Span]:
             yield Span(start, EMAIL, floor)
 
 
+def _cued_values(text: str) -> Iterator[Span]:
+    """The whole value after each secret cue: up to its closing quote, or else to white space.
+
+    A bare value within an earlier value ends at the next cue, which keeps the scan linear.
+    """
+    reached = 0
+    for cue, following in pairwise([*_CUE.finditer(text), None]):
+        limit = following.start() if following and cue.end() < reached else len(text)
+        if quoted := _QUOTED_VALUE.match(text, cue.end() - 1):
+            start, end = quoted.span(2)
+        elif bare := _BARE_VALUE.match(text, cue.end(), limit):
+            start, end = bare.span()
+        else:
+            continue
+        reached = max(reached, end)
+        yield Span(start, SECRET, end)
+
+
 def _stretches(text: str) -> Iterator[tuple[int, int]]:
-    """The disjoint parts of a text that lie within reach of a trigger."""
-    trigger = TRIGGER.search(text)
-    while trigger:
-        first, end = max(0, trigger.start() - _REACH), trigger.end() + 2 * _REACH
-        while (trigger := TRIGGER.search(text, end - _REACH)) and trigger.start() - _REACH < end:
-            end = trigger.end() + 2 * _REACH
+    """The disjoint parts of a text that lie within reach of a mark."""
+    mark = _MARK.search(text)
+    while mark:
+        first, end = max(0, mark.start() - _REACH), mark.end() + 2 * _REACH
+        while (mark := _MARK.search(text, end - _REACH)) and mark.start() - _REACH < end:
+            end = mark.end() + 2 * _REACH
         yield first, end
 
 

@@ -5,7 +5,9 @@ All addresses, numbers and keys here are made up for the tests.
 
 import hashlib
 import re
+import string
 import time
+from random import Random
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablelearn.llm import queries
-from tablelearn.llm.pii import boosting, detection, patterns
+from tablelearn.llm.pii import boosting, detection, features, patterns
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, documents, of_texts
 from tests.support import plan_of, rows_of
@@ -104,6 +106,41 @@ def test_other_spellings_are_redacted_and_look_alikes_stay(spark, classifier):
     assert found == [*REDACTIONS.values(), *HARMLESS, None, ""]
 
 
+def test_secrets_of_any_length_and_without_digits_are_redacted_after_a_cue(spark, classifier):
+    # The keys are random characters, made up for the test.
+    alphabets = string.ascii_letters, string.ascii_lowercase, string.ascii_letters + string.digits
+    keys = ["".join(Random(n).choices(own, k=n)) for own in alphabets for n in (24, 129, 5_000)]
+    frames = ['set token = "{}" here', "Password: {}.", "API_KEY={}", '{{"secret": "{}"}}']
+    plain = ["the key is under the mat", "a token of thanks", "the secret garden"]
+    docs = of_texts(spark, [*(frame.format(key) for frame in frames for key in keys), *plain])
+    found = [text for _, text in rows_of(docs.select("doc_id", detection.redacted(classifier)))]
+    assert found == [*(frame.format("[SECRET]") for frame in frames for _ in keys), *plain]
+
+
+@pytest.mark.parametrize(
+    "frame, value",
+    # Made up for the test.
+    [
+        ("passwd = '{}' next", r"two words, \'quoted\'"),
+        ("secret key={}, next", "abc.def+ghi=="),
+        ("Bearer {}", "7" * 5_000),
+    ],
+    ids=["quoted", "two cues", "digits"],
+)
+def test_the_whole_value_after_a_cue_is_proposed_and_described(frame, value):
+    text, start = frame.format(value), frame.index("{")
+    span = patterns.Span(start, patterns.SECRET, start + len(value))
+    assert span in patterns.candidate_spans(text)
+    assert np.isfinite(features.describe(text, span)).all()
+
+
+@pytest.mark.parametrize("unit", ["key=", "key ", 'key="', "key='\\", "key:.", " "])
+def test_runs_of_cues_take_linear_time(unit):
+    text, started = "key" + unit * 100_000, time.process_time()
+    assert sum(span.end - span.start for span in patterns.candidate_spans(text)) <= 2 * len(text)
+    assert time.process_time() - started < 3
+
+
 def test_recall_and_precision_on_other_planted_examples(spark, classifier):
     carriers = of_texts(spark, [corpus.prose(200, seed) for seed in range(20)])
     examples = detection.planted_examples(carriers, 20, 100, seed=7).toDF("text", "planted")
