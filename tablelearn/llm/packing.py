@@ -1,6 +1,5 @@
 """Packing tokenised documents into training sequences by best-fit decreasing."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.rows import text_of, text_slices, unwrapped, wrapped
 from tablelearn.llm.tokens import Encoder, read_tokenizer
+from tablelearn.operators.ordering import number_rows
 from tablelearn.sources.scratch import store
 
 SEQUENCE_LENGTH = 2048
 
 _PIECE = "piece INT, start BIGINT, length BIGINT, token_ids BINARY"
+_PLACE = "key BIGINT, sequence_id BIGINT, offset BIGINT"
 
 
 def cut_into_pieces(
@@ -60,28 +61,16 @@ def pack_pieces(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the rows of ``cut_into_pieces``, and drop their key.
 
-    The pieces are dealt into pools of about ``pool_size``, each a fair sample of all lengths. A
-    task sees only the lengths of its pool, and puts each piece, longest first, into the sequence
-    that it fills best. Offsets have no gaps. Pieces of equal length are taken in the order of
-    their ids. Copies are dealt out like any other pieces, by their place in the input, so the same
-    input files give the same sequences. No pieces give no rows, and input columns named like the
-    added ones are replaced.
+    Each piece, longest first, goes into the sequence that it fills best, among all sequences of the
+    corpus. Up to ``pool_size`` pieces are placed by one task and more in parallel, to the same
+    result. Offsets have no gaps. Pieces of equal length are taken in the order of their ids, and
+    copies by their place in the input, so the same input files give the same sequences. No pieces
+    give no rows, and input columns named like the added ones are replaced.
     """
     _check_capacity(capacity)
-    n_pools = max(1, math.ceil(pieces.count() / pool_size))
-
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("id", "piece", "piece_key")]
-        pool = pool.sort_by([("length", "descending"), *ties])
-        bins, offsets = best_fit(pool["length"].to_pylist(), capacity)
-        sequences = bins * n_pools + pool["pool"].to_numpy()
-        return pa.table({"key": pool["piece_key"], "sequence_id": sequences, "offset": offsets})
-
-    pool = F.pmod(F.xxhash64("piece_key"), F.lit(n_pools)).alias("pool")
-    lengths = pieces.select(pool, F.col(id_column).alias("id"), "piece", "piece_key", "length")
-    places = lengths.groupBy("pool").applyInArrow(
-        pack_pool, "key BIGINT, sequence_id BIGINT, offset BIGINT"
-    )
+    lengths = pieces.select(F.col(id_column).alias("id"), "piece", "piece_key", "length")
+    place = _place_in_one_task if pieces.count() <= pool_size else _place_by_rank
+    places = place(lengths, capacity)
     placed = wrapped(pieces, key=F.col("piece_key")).join(places, "key")
     return unwrapped(placed, "sequence_id", "offset").drop("piece_key")
 
@@ -118,8 +107,72 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]
     return places[0], places[1]
 
 
+def best_fit_runs(counts: dict[int, int], capacity: int) -> np.ndarray:
+    """``best_fit`` for items in decreasing order, from the number of items of each length alone.
+
+    The tightest bin stays the tightest until it has no room for the length, so a range of equally
+    full bins is filled in one step. A column describes such a run: the rank of its first item, its
+    first bin, the step to the next bin, the items per bin, their first offset and their length. The
+    number of runs has a bound that depends on the capacity, and not on the number of items.
+    """
+    if counts and not 0 < min(counts) <= max(counts) <= capacity:
+        raise ValueError(f"lengths must be between 1 and {capacity}")
+    open_bins, runs = _OpenBins(capacity), []
+    n_bins = n_items = 0
+    for length, left in sorted(counts.items(), reverse=True):
+        while left:
+            if room := open_bins.tightest_room(length):
+                bins = open_bins.take(room)[::-1]
+            else:
+                bins, room = range(n_bins, n_bins + left), capacity
+            each = min(room // length, left)
+            used, spare = bins[: left // each], bins[left // each :]
+            if room == capacity:
+                n_bins += len(used)
+            elif spare:
+                open_bins.add(spare[::-1], room)
+            if room > each * length:
+                open_bins.add(used, room - each * length)
+            runs.append((n_items, used.start, used.step, each, capacity - room, length))
+            n_items, left = n_items + each * len(used), left - each * len(used)
+    return np.array(runs, np.int64).reshape(-1, 6).T
+
+
+def places_in_runs(runs: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bin and the offset that ``best_fit_runs`` gives the items of these ranks."""
+    own = np.searchsorted(runs[0], ranks, side="right") - 1
+    first_rank, first_bin, step, each, first_offset, length = runs[:, own]
+    nth_bin, nth_item = np.divmod(ranks - first_rank, each)
+    return first_bin + step * nth_bin, first_offset + length * nth_item
+
+
+def _place_in_one_task(lengths: DataFrame, capacity: int) -> DataFrame:
+    def place(pool: pa.Table) -> pa.Table:
+        ties = [(name, "ascending") for name in ("id", "piece", "piece_key")]
+        pool = pool.sort_by([("length", "descending"), *ties])
+        bins, offsets = best_fit(pool["length"].to_pylist(), capacity)
+        return pa.table({"key": pool["piece_key"], "sequence_id": bins, "offset": offsets})
+
+    return lengths.withColumn("pool", F.lit("all")).groupBy("pool").applyInArrow(place, _PLACE)
+
+
+def _place_by_rank(lengths: DataFrame, capacity: int) -> DataFrame:
+    """Only one count per length is collected. A parallel sort tells each piece its turn."""
+    runs = best_fit_runs(dict(lengths.groupBy("length").count().collect()), capacity)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, ranks = batch.columns
+            bins, offsets = places_in_runs(runs, ranks.to_numpy())
+            yield pa.record_batch({"key": keys, "sequence_id": bins, "offset": offsets})
+
+    order = [F.desc("length"), F.asc_nulls_last("id"), "piece", "piece_key"]
+    ranked, _ = number_rows(lengths, order, "rank")
+    return ranked.select("piece_key", "rank").mapInArrow(place, _PLACE)
+
+
 class _OpenBins:
-    """Bins by their remaining room, under a segment tree with a leaf for each possible room.
+    """Bins, or ranges of them, by their remaining room, under a segment tree with a leaf per room.
 
     A node holds the largest room that an open bin has in its range, or 0. Every operation takes
     log(capacity) steps, however many bins are open.
@@ -128,7 +181,7 @@ class _OpenBins:
     def __init__(self, capacity: int):
         self._n_leaves = 1 << capacity.bit_length()
         self._largest = [0] * (2 * self._n_leaves)
-        self._bins: dict[int, list[int]] = {}
+        self._bins: dict[int, list[int | range]] = {}
 
     def tightest_room(self, length: int) -> int:
         """The smallest room that is at least ``length``, or 0 if no bin has so much."""
@@ -139,11 +192,11 @@ class _OpenBins:
             node = 2 * node + (largest[2 * node] < length)
         return largest[node]
 
-    def add(self, bin_no: int, room: int) -> None:
+    def add(self, bin_no: int | range, room: int) -> None:
         self._bins.setdefault(room, []).append(bin_no)
         self._refresh(room)
 
-    def take(self, room: int) -> int:
+    def take(self, room: int) -> int | range:
         bin_no = self._bins[room].pop()
         self._refresh(room)
         return bin_no

@@ -109,6 +109,25 @@ def test_odd_rows_come_back_from_sequences_packed_in_several_pools(spark):
     assert corpus.carries_clashes(packed)
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.data(), st.integers(1, 70))
+def test_counts_of_lengths_give_the_places_of_best_fit(data, capacity):
+    counts = data.draw(st.dictionaries(st.integers(1, capacity), st.integers(1, 40)))
+    lengths = sorted(Counter(counts).elements(), reverse=True)
+    found = packing.places_in_runs(packing.best_fit_runs(counts, capacity), np.arange(len(lengths)))
+    assert np.array_equal(found, packing.best_fit(lengths, capacity))
+
+
+def test_more_pieces_than_a_pool_holds_are_packed_as_one_whole(spark):
+    rows = [(n % 50 or None, " a" * (n * 7 % 90), "en", "src0") for n in range(300)]
+    pieces = packing.cut_into_pieces(documents(spark, rows), capacity=64).drop("token_ids")
+    whole, parallel = (packing.pack_pieces(pieces, 64, size).collect() for size in (1_000, 20))
+    assert Counter(parallel) == Counter(whole)
+    places = [(row.sequence_id, row.offset, row.length) for row in parallel]
+    lengths = sorted((row.length for row in parallel), reverse=True)
+    assert count_valid_sequences(places, 64) == plain_best_fit(lengths, 64).count(0)
+
+
 def test_token_counts_include_the_end_of_the_text(spark):
     counts = of_texts(spark, [None, "", "the cat"]).select("doc_id", tokens.token_count())
     assert rows_of(counts) == [(0, 1), (1, 1), (2, 3)]
