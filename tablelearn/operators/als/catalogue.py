@@ -1,24 +1,22 @@
 """Each user's best unrated films of the whole catalogue, without scoring all pairs.
 
 One shuffle brings each user's vector and rated films to the same block. The film vectors are
-broadcast, and bounds on the scores settle most lists after a few percent of the films.
+broadcast if one task can hold them, and bounds on the scores settle most lists after a few percent
+of the films.
 """
 
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tablelearn.operators.als import top_products
 from tablelearn.operators.als.fitting import catalogue_limit
 from tablelearn.operators.als.model import FactorModel
-from tablelearn.operators.blocks import block_count, broadcast_value, group_into_blocks, to_matrix
+from tablelearn.operators.blocks import block_count, group_into_blocks, to_matrix
 from tablelearn.operators.titles import LIST_LENGTH, best_per_user
-from tablelearn.sources.scratch import materialize
 
 _ROWS_PER_BLOCK = 1_000_000
 
@@ -34,41 +32,66 @@ def best_unrated(
     have kept it going longest, get the best films found by then. Scores are exact either way.
     ``n_candidates`` counts the user's unrated films.
 
-    A catalogue beyond ``tablelearn.als.maxCatalogueBytes`` is searched in slices of that size, of
-    which one is held at a time, and the lists of all slices are merged.
+    A catalogue beyond ``tablelearn.als.maxCatalogueBytes`` is never collected. Slices of that size
+    meet blocks of users in tiles, and the lists of a user's tiles are merged.
     """
-    context, rank = rated.sparkSession.sparkContext, model.rank
     n_movies, n_ratings = model.movies.selectExpr("count(*)", "coalesce(sum(n_ratings), 0)").first()
-    n_slices = math.ceil(n_movies * 8 * (rank + 1) / catalogue_limit(rated))
-    n_blocks = block_count(n_ratings, _ROWS_PER_BLOCK, context.defaultParallelism)
-    unproven_share = (1 - exact_share) / max(1, n_slices)
+    n_slices = math.ceil(n_movies * 8 * (model.rank + 1) / catalogue_limit(rated))
+    # Empty, not null: Spark takes quadratic time to convert a run of null arrays to Arrow.
+    seen = rated.selectExpr("user_id", "bigint(movie_id)", "array() AS factors")
     users = model.users.select("user_id", "n_ratings", "factors")
+    rows = users.unionByName(seen, allowMissingColumns=True)
+    if n_slices <= 1:
+        best = _search_at_once(model, rows, n_ratings, k, 1 - exact_share)
+    else:
+        best = _search_in_tiles(model, rows, n_ratings, n_slices, k, (1 - exact_share) / n_slices)
+    return best.selectExpr("* EXCEPT (n_ratings)", f"{n_movies}L - n_ratings AS n_candidates")
 
-    def vectors_of(in_slice: str) -> pa.Table:
-        movies = model.movies.where(in_slice).selectExpr("bigint(movie_id)", "factors")
-        return movies.toArrow().sort_by("movie_id")
 
-    def search_and_release(in_slice: str) -> DataFrame:
-        with broadcast_value(rated.sparkSession, vectors_of(in_slice)) as shared:
-            return materialize(search(in_slice, shared))
+def _search_at_once(
+    model: FactorModel, rows: DataFrame, n_ratings: int, k: int, unproven_share: float
+) -> DataFrame:
+    context, rank = rows.sparkSession.sparkContext, model.rank
+    n_blocks = block_count(n_ratings, _ROWS_PER_BLOCK, context.defaultParallelism)
+    movies = model.movies.selectExpr("bigint(movie_id)", "factors")
+    shared = context.broadcast(movies.toArrow().sort_by("movie_id"))
 
-    def search(in_slice: str, shared: Broadcast) -> DataFrame:
-        # Empty, not null: Spark takes quadratic time to convert a run of null arrays to Arrow.
-        seen = rated.where(in_slice).selectExpr("user_id", "bigint(movie_id)", "array() AS factors")
-        rows = users.unionByName(seen, allowMissingColumns=True)
+    def search_block(block: pa.Table) -> pa.Table:
+        return _lists_of(block, shared.value, rank, k, unproven_share)
 
-        def search_block(block: pa.Table) -> pa.Table:
-            return _lists_of(block, shared.value, rank, k, unproven_share)
+    return group_into_blocks(rows, "user_id", n_blocks).applyInArrow(search_block, _LISTS)
 
-        return group_into_blocks(rows, "user_id", n_blocks).applyInArrow(search_block, _LISTS)
 
-    if n_slices <= 1:
-        best = search("true", context.broadcast(vectors_of("true")))
-    else:
-        slice_no = f"pmod(xxhash64(bigint(movie_id)), {n_slices})"
-        lists = (search_and_release(f"{slice_no} = {number}") for number in range(n_slices))
-        best = best_per_user(reduce(DataFrame.unionByName, lists), k)
-    return best.selectExpr("* EXCEPT (n_ratings)", f"{n_movies}L - n_ratings AS n_candidates")
+def _search_in_tiles(
+    model: FactorModel,
+    rows: DataFrame,
+    n_ratings: int,
+    n_slices: int,
+    k: int,
+    unproven_share: float,
+) -> DataFrame:
+    """A user goes to each slice and a film to each block, but a rating only to its own tile."""
+    context, rank = rows.sparkSession.sparkContext, model.rank
+    rows_per_slice = model.users.count() + n_ratings // n_slices
+    least_blocks = math.ceil(context.defaultParallelism / n_slices)
+    n_blocks = block_count(rows_per_slice, _ROWS_PER_BLOCK, least_blocks)
+    n_tiles = n_blocks * n_slices
+    first_tile = f"pmod(hash(user_id), {n_blocks}) * {n_slices}"
+    slice_no = f"int(pmod(xxhash64(bigint(movie_id)), {n_slices}))"
+    slices = f"if(movie_id IS NULL, sequence(0, {n_slices - 1}), array({slice_no}))"
+    askers = rows.selectExpr("*", f"explode(transform({slices}, at -> {first_tile} + at)) AS tile")
+    films = model.movies.selectExpr(
+        "bigint(movie_id) AS film",
+        "factors AS vector",
+        f"explode(sequence({slice_no}, {n_tiles - 1}, {n_slices})) AS tile",
+    )
+
+    def search_tile(block: pa.Table, films: pa.Table) -> pa.Table:
+        movies = pa.table({"movie_id": films["film"], "factors": films["vector"]})
+        return _lists_of(block, movies.sort_by("movie_id"), rank, k, unproven_share)
+
+    left, right = (f.repartitionById(n_tiles, "tile").groupBy("tile") for f in (askers, films))
+    return best_per_user(left.cogroup(right).applyInArrow(search_tile, _LISTS), k)
 
 
 def _lists_of(

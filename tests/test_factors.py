@@ -294,6 +294,29 @@ def test_slices_of_a_catalogue_with_tied_scores_give_the_same_lists(spark, confi
     assert_same_rows(found, brute_force.top_five(all_unrated(model, rated)))
 
 
+@pytest.mark.parametrize("n_users, n_movies, limit", [(40, 300, 2_000), (1, 6, 24), (1, 9, 120)])
+def test_a_large_catalogue_is_searched_without_collecting_its_vectors(
+    spark, configure, monkeypatch, n_users, n_movies, limit
+):
+    configure(CATALOGUE_SETTING, limit)
+    random = np.random.default_rng(1)
+    sides = [dict(enumerate(random.normal(size=(size, 2)))) for size in (n_users, n_movies)]
+    users, movies = (
+        frame_of(
+            spark,
+            [(key, 1, vector.tolist()) for key, vector in vectors.items()],
+            f"{side}_id BIGINT, n_ratings BIGINT, factors ARRAY<DOUBLE>",
+        )
+        for side, vectors in zip(("user", "movie"), sides)
+    )
+    seen = users.selectExpr("user_id", "user_id AS movie_id")
+    with monkeypatch.context() as patch:
+        patch.setattr(type(movies), "toArrow", lambda _: pytest.fail("vectors were collected"))
+        found = best_unrated(FactorModel(2, users, movies), seen)
+    scored = all_unrated(brute_force.Factors(*sides), to_pandas(seen))
+    assert_same_rows(found, brute_force.top_five(scored))
+
+
 @on("odd", "empty")
 def test_new_users_are_solved_from_their_lists(spark, data_dir):
     model, listed = fixed_model(clean_of(data_dir)), sql_frame(LISTED, data_dir)
