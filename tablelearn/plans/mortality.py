@@ -157,19 +157,23 @@ def mortality_model_save_load(
     """Publish the saved models to the scorer's folder in turn, and list what loads after each."""
     model_dir = Outputs(spark, output_dir).path("model")
     folder = logistic_folder(spark, model_dir)
+    history = read_history(spark, data_dir)
 
-    def loaded_terms() -> Iterator[dict]:
-        for model_id, model in read_history(spark, data_dir):
+    def loaded_models() -> Iterator[dict]:
+        for model_id, model in history:
             folder.save(asdict(model))
-            loaded = LogisticModel.load(spark, model_dir)
-            for term_no, weight in enumerate([loaded.intercept, *loaded.coefficients], start=-1):
-                yield {"model_id": model_id, "term_no": term_no, "weight": weight}
-
-    schema = "model_id BIGINT, term_no INT, weight DOUBLE"
-    terms = BatchTable(spark, new_folder(spark, "terms"))
-    for batch_no, rows in enumerate(batched(loaded_terms(), _TERMS_PER_BATCH)):
-        terms.append(batch_no, small_table(spark, rows, schema))
-    return terms.read(schema)
+            yield {"model_id": model_id, **asdict(LogisticModel.load(spark, model_dir))}
+
+    schema = f"model_id BIGINT, {_WEIGHTS}"
+    models_per_batch = max(1, _TERMS_PER_BATCH // (1 + len(history.current.coefficients)))
+    loaded = BatchTable(spark, new_folder(spark, "loaded"))
+    for batch_no, rows in enumerate(batched(loaded_models(), models_per_batch)):
+        loaded.append(batch_no, small_table(spark, rows, schema))
+    return (
+        loaded.read(schema)
+        .selectExpr("model_id", "posexplode(array_prepend(coefficients, intercept))")
+        .selectExpr("model_id", "pos - 1 AS term_no", "col AS weight")
+    )
 
 
 def mortality_batch_scores(

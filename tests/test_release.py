@@ -82,3 +82,11 @@ def test_saving_many_models_in_a_row_keeps_a_few_and_lists_all(spark, tmp_path,
     found = mortality.mortality_model_save_load(spark, data_dir, str(tmp_path))
     assert_same_table(found, run_sql(mortality_sql.MODEL_WEIGHTS, data_dir))
     assert len(list((tmp_path / "model").iterdir())) < 10
+
+
+def test_each_loaded_model_is_handed_to_spark_as_one_row(spark, tmp_path):
+    models = [(number, odd_tables.NIGHT, -1.5, [at / 7 for at in range(21)]) for number in range(3)]
+    data_dir = write_data_folder(tmp_path / "in", {"mortality_models": models})
+    found = mortality.mortality_model_save_load(spark, data_dir, str(tmp_path))
+    assert_same_table(found, run_sql(mortality_sql.MODEL_WEIGHTS, data_dir))
+    assert spark.read.parquet(*found.inputFiles()).count() == len(models)
