@@ -1,12 +1,17 @@
 """What a blockwise factor fit shuffles and holds in memory. All ratings here are made up."""
 
 import math
+from functools import partial
 
 import pytest
 
 from tablelearn.operators.als import block_tasks, by_blocks, tuning
 from tablelearn.operators.als.settings import Trial
 from tablelearn.operators.ratings import N_FOLDS, split_ratings
+from tablelearn.plans import recommender
+from tablelearn.plans.rating_files import PARSERS
+from tablelearn.sources.inputs import input_path
+from tests.support import write_data_folder
 
 N_MOVIES = 30
 
@@ -19,6 +24,17 @@ def everyone_rates_everything(spark, n_users):
     )
 
 
+def recommend(spark, folder, search):
+    rated = everyone_rates_everything(spark, 600).collect()
+    tables = {
+        "rating_lines": [(no, "::".join(map(str, row))) for no, row in enumerate(rated)],
+        "personal_lines": [(movie, f"0::{movie}::0") for movie in range(N_MOVIES)],
+    }
+    data_dir = write_data_folder(folder, tables)
+    paths = (input_path(data_dir, name) for name in PARSERS)
+    return recommender.run_recommender(spark, *paths, None, partial(search, iterations=[1]))
+
+
 def allowed_bytes(spark, ranks):
     """The sums of all trials, as often as the largest must be cut to keep the cores busy."""
     n_cuts = max(2, math.ceil(spark.sparkContext.defaultParallelism * max(ranks) / sum(ranks)))
@@ -47,3 +63,11 @@ def test_a_fold_search_does_not_shuffle_the_whole_grid_from_every_task(spark, sh
         n_scored = {row.n_scored for row in search.report.collect()}
     assert n_scored == {split.where("split_name = 'train'").count()}
     assert 0 < sum(shuffled) <= allowed_bytes(spark, tuning.RANKS * N_FOLDS)
+
+
+def test_a_job_by_folds_shuffles_few_sums_in_its_search_and_its_refit(spark, shuffled, tmp_path):
+    lists, figures = recommend(spark, tmp_path, tuning.search_by_folds)
+    search, refit = shuffled
+    assert lists.count() == 5
+    assert search <= allowed_bytes(spark, tuning.RANKS * N_FOLDS)
+    assert refit <= allowed_bytes(spark, [figures["model_rank"]])
