@@ -71,3 +71,19 @@ def test_a_job_by_folds_shuffles_few_sums_in_its_search_and_its_refit(spark, shu
     assert lists.count() == 5
     assert search <= allowed_bytes(spark, tuning.RANKS * N_FOLDS)
     assert refit <= allowed_bytes(spark, [figures["model_rank"]])
+
+
+def test_a_validation_search_shuffles_more_only_when_its_shares_are_full(
+    spark, shuffled, monkeypatch
+):
+    split = split_ratings(everyone_rates_everything(spark, 600))
+
+    def errors():
+        with tuning.search_on_validation(split, iterations=[1]) as search:
+            return [row.validation_mae for row in sorted(search.report.collect())]
+
+    in_few_shares = errors()
+    assert shuffled[0] <= allowed_bytes(spark, tuning.RANKS)
+    monkeypatch.setattr(by_blocks, "_MOST_RATINGS_PER_SHARE", 2_000)
+    assert errors() == pytest.approx(in_few_shares, abs=1e-9)
+    assert shuffled[1] > shuffled[0]
