@@ -35,12 +35,14 @@ from tablelearn.operators.blocks import (
     cached_blocks,
     collect_blocks,
     map_blocks,
+    small_batches,
     to_vectors,
     unpack_blocks,
 )
 from tablelearn.sources.scratch import materialize
 
-_RATINGS_PER_BLOCK = 1_000_000
+# A task's working arrays are several times as large as the block that it is at.
+_RATINGS_PER_BLOCK = 250_000
 
 # A larger share would make its tasks costly to repeat.
 _MOST_RATINGS_PER_SHARE = 64_000_000
@@ -203,7 +205,10 @@ def open_block_trainer(
     n_busy = max(2, min(n_cores, math.ceil(catalogue.n_ratings * n_trials / _LEAST_WORK_PER_TASK)))
     n_blocks = block_count(catalogue.n_ratings, _RATINGS_PER_BLOCK, n_busy)
     pack = partial(block_tasks.pack_ratings, catalogue.movie_ids)
-    with cached_blocks(ratings, "user_id", n_blocks, pack, block_tasks.RATING_BLOCKS) as blocks:
+    with (
+        small_batches(ratings.sparkSession),
+        cached_blocks(ratings, "user_id", n_blocks, pack, block_tasks.RATING_BLOCKS) as blocks,
+    ):
         yield BlockTrainer(blocks, catalogue, method, max_bytes)
 
 

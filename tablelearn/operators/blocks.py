@@ -29,6 +29,9 @@ _MOST_BLOCKS_PER_TASK = 32
 # Partial sums up to this size in all are collected; larger ones are shuffled and added up first.
 COLLECTED_BYTES = 32 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
 
 class Blocks(NamedTuple):
     """A cached frame of blocks, and the number of tasks in a pass over it."""
@@ -72,6 +75,20 @@ def cached_blocks(
         frame.unpersist()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand full blocks to Python one at a time in the jobs run inside the context.
+
+    Spark would otherwise fill an Arrow batch with many, and a task's memory would grow with them.
+    """
+    outer = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, outer)
+
+
 def map_blocks(
     blocks: DataFrame, work: Callable[[Iterator[Block]], Iterable[Block]], schema: str
 ) -> DataFrame:

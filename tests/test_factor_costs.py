@@ -3,9 +3,11 @@
 import math
 from functools import partial
 
+import pyarrow as pa
 import pytest
 
 from tablelearn.operators.als import block_tasks, by_blocks, tuning
+from tablelearn.operators.als.fitting import fit_factors
 from tablelearn.operators.als.settings import Trial
 from tablelearn.operators.ratings import N_FOLDS, split_ratings
 from tablelearn.plans import recommender
@@ -87,3 +89,24 @@ def test_a_validation_search_shuffles_more_only_when_its_shares_are_full(
     monkeypatch.setattr(by_blocks, "_MOST_RATINGS_PER_SHARE", 2_000)
     assert errors() == pytest.approx(in_few_shares, abs=1e-9)
     assert shuffled[1] > shuffled[0]
+
+
+def test_a_task_holds_one_small_block_at_a_time(spark, monkeypatch):
+    map_blocks, batch_sizes = by_blocks.map_blocks, []
+
+    def sizes(batches):
+        yield pa.record_batch({"n_bytes": [batch.nbytes for batch in batches]})
+
+    def measure_and_map(blocks, work, schema):
+        if schema == block_tasks.MOVIE_EVIDENCE:
+            measured = blocks.mapInArrow(sizes, "n_bytes BIGINT")
+            batch_sizes.extend(row.n_bytes for row in measured.collect())
+        return map_blocks(blocks, work, schema)
+
+    monkeypatch.setattr(by_blocks, "map_blocks", measure_and_map)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    batch_limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    model = fit_factors(everyone_rates_everything(spark, 50_000), 2, 1)
+    assert model.users.selectExpr("sum(n_ratings)").first()[0] == 50_000 * N_MOVIES
+    assert max(batch_sizes) < 8 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_limit
