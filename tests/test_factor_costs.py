@@ -110,3 +110,10 @@ def test_a_task_holds_one_small_block_at_a_time(spark, monkeypatch):
     assert model.users.selectExpr("sum(n_ratings)").first()[0] == 50_000 * N_MOVIES
     assert max(batch_sizes) < 8 << 20
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_limit
+
+
+def test_a_job_on_a_validation_set_shuffles_few_sums_and_fits_once(spark, shuffled, tmp_path):
+    lists, _ = recommend(spark, tmp_path, tuning.search_on_validation)
+    (search,) = shuffled
+    assert lists.count() == 5
+    assert search <= allowed_bytes(spark, tuning.RANKS)
