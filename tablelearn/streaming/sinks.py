@@ -5,6 +5,7 @@ Each function runs a stream into a folder of its own and returns what the output
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.sources.files import child
@@ -63,8 +64,14 @@ def session_for_totals(spark: SparkSession) -> SparkSession:
     own = spark.newSession()
     inherited = own.conf.getAll
     for name, value in spark.conf.getAll.items():
-        if inherited.get(name) != value:
+        if inherited.get(name) == value:
+            continue
+        try:
             own.conf.set(name, value)
+        except AnalysisException as error:
+            # A builder can give a running session options that only count when Spark starts.
+            if not (error.getCondition() or "").startswith("CANNOT_MODIFY"):
+                raise
     own.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
     return own
 

@@ -163,3 +163,13 @@ def test_totals_have_a_session_of_their_own_with_the_same_settings(spark, config
     own = session_for_totals(spark)
     assert own.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
     assert [s.conf.get("spark.sql.shuffle.partitions") for s in (own, spark)] == ["2", "8"]
+
+
+def test_totals_get_a_session_when_a_builder_has_changed_a_start_up_option(spark, tmp_path):
+    name = "spark.checkpoint.dir"
+    at_start = spark.conf.get(name)
+    try:
+        changed = spark.builder.config(name, str(tmp_path)).getOrCreate()
+        assert session_for_totals(changed).conf.get("spark.sql.shuffle.partitions") == "2"
+    finally:
+        spark.builder.config(name, at_start).getOrCreate()
