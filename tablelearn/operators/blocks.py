@@ -26,6 +26,9 @@ Columns = Mapping[str, Any]
 _TASKS_PER_CORE = 2
 _MOST_BLOCKS_PER_TASK = 32
 
+# A task sorts the rows of all its blocks before it hands over the first, on disk if they are many.
+_MOST_BLOCKS_PER_SORT = 4
+
 # Partial sums up to this size in all are collected; larger ones are shuffled and added up first.
 COLLECTED_BYTES = 32 << 20
 
@@ -46,9 +49,10 @@ def block_count(n_rows: int, rows_per_block: int, multiple_of: int) -> int:
 
 
 def group_into_blocks(rows: DataFrame, key: str, n_blocks: int) -> GroupedData:
-    """Rows grouped by ``block_no``, a hash of their key. Every task gets equally many blocks."""
+    """Rows grouped by ``block_no``, a hash of their key. Every task gets equally few blocks."""
     spark = rows.sparkSession
-    most_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _tasks_per_pass(spark))
+    n_sorts = block_count(n_blocks, _MOST_BLOCKS_PER_SORT, _tasks_per_pass(spark))
+    most_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_sorts)
     numbered = rows.selectExpr("*", f"pmod(hash({key}), {n_blocks}) AS block_no")
     return numbered.repartitionById(min(n_blocks, most_tasks), "block_no").groupBy("block_no")
 

@@ -176,6 +176,14 @@ def test_blocks_are_grouped_by_one_shuffle_however_many_they_are(spark):
     assert sizes.rdd.getNumPartitions() < 1_000
 
 
+@pytest.mark.parametrize("n_blocks", [100, 1_000])
+def test_a_task_sorts_few_blocks_however_many_there_are(spark, n_blocks):
+    sizes = group_into_blocks(spark.range(100_000), "id", n_blocks).count()
+    by_task = sizes.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("count")).collect()
+    assert max(blocks for _, blocks, _ in by_task) <= 4
+    assert sum(rows for _, _, rows in by_task) == 100_000
+
+
 def test_a_line_is_cut_into_tokens_once(spark, odd_dir):
     records = parse_records(read_input(spark, odd_dir, icu.TRAIN)).accepted
     assert plan_of(records).count("regexp_extract_all") == 1
