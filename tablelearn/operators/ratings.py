@@ -4,13 +4,16 @@ A rating of 0 means "not rated". Tables are grouped by the whole pair, so neithe
 nor a busy user weighs on a single task.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.numeric import is_finite
 from tablelearn.operators.lookup import join_lookup
+from tablelearn.operators.options import session_option, size_at_most
 from tablelearn.operators.parsing import Checked, first_fault
 from tablelearn.operators.splitting import hash_folds, hash_split, split_names
 from tablelearn.sources.scratch import materialize, store
@@ -31,6 +34,10 @@ _USABLE = " AND ".join(_REQUIREMENTS.values())
 # Distinct-count sketches keep 2^14 hashes: exact below that, with a standard error of 0.8% above.
 _SKETCH_BITS = 14
 
+# A pair takes about 10 bytes in a file or a shuffle, but 100 in the task that groups it.
+_PAIRS_PER_TASK = 1_000_000
+_PAIR_BYTES_PER_TASK = 8 << 20
+
 
 def check_ratings(ratings: DataFrame) -> Checked:
     """Accept rows with both ids and a finite rating."""
@@ -52,6 +59,24 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     return highest_per_pair(ratings).where("rating <> 0")
 
 
+@contextmanager
+def small_pair_tasks(ratings: DataFrame) -> Iterator[None]:
+    """Size the tasks of the jobs run inside the context for grouping these ratings by pair.
+
+    Few pairs repeat, so a task holds nearly all of its rows, on both sides of the shuffle. Spark
+    sizes tasks by compressed bytes, and would let them grow until both sides spill.
+    """
+    spark, tasks = ratings.sparkSession, "spark.sql.shuffle.partitions"
+    n_tasks = max(int(spark.conf.get(tasks)), math.ceil(ratings.count() / _PAIRS_PER_TASK))
+    n_bytes = _PAIR_BYTES_PER_TASK
+    with (
+        size_at_most(spark, "spark.sql.files.maxPartitionBytes", n_bytes),
+        size_at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", n_bytes),
+        session_option(spark, tasks, n_tasks),
+    ):
+        yield
+
+
 def unrated_pairs(personal: DataFrame) -> DataFrame:
     """The pairs that personal lists mark as not rated yet: the candidates to recommend."""
     return highest_per_pair(personal).where("rating = 0").select(*PAIR)

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tablelearn.operators import baseline, titles
 from tablelearn.operators.lookup import join_lookup
 from tablelearn.operators.ratings import unrated_pairs
-from tablelearn.plans.ratings import ratings_folds, read_clean, read_split
+from tablelearn.plans.ratings import ratings_folds, read_clean, read_split, stored_split
 from tablelearn.sources.inputs import read_input
-from tablelearn.sources.scratch import store
 
 __all__ = [
     "baseline_predictions",
@@ -22,7 +21,7 @@ __all__ = [
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out rating beside the mean of its film's training ratings."""
-    return baseline.predict_held_out(store(read_split(spark, data_dir)))
+    return baseline.predict_held_out(stored_split(spark, data_dir))
 
 
 def baseline_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from tablelearn.operators.ratings import (
 )
 from tablelearn.plans.baseline import read_titles
 from tablelearn.plans.outputs import Outputs
-from tablelearn.plans.ratings import read_clean, read_split
+from tablelearn.plans.ratings import cleaning, read_clean, stored_split
 from tablelearn.sources.inputs import read_input
 from tablelearn.sources.scratch import materialize, store
 from tablelearn.streaming.backfill import stream_input
@@ -81,7 +81,7 @@ def als_predict_pairs(
 ) -> DataFrame:
     """Fit the training ratings, save the model, and predict held-out pairs with it loaded back."""
     outputs = Outputs(spark, output_dir)
-    split = store(read_split(spark, data_dir))
+    split = stored_split(spark, data_dir)
     fit_factors(split.where("split_name = 'train'"), RANK, ITERATIONS).save(outputs.path("model"))
     model = FactorModel.load(spark, outputs.path("model"))
     scored = outputs.write("predictions", model.score(split.where("split_name <> 'train'")))
@@ -94,20 +94,20 @@ def als_predict_pairs(
 
 def als_grid_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation errors of 28 settings, and the test errors of the best."""
-    with tuning.search_on_validation(store(read_split(spark, data_dir))) as search:
+    with tuning.search_on_validation(stored_split(spark, data_dir)) as search:
         return search.report
 
 
 def als_grid_cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of 28 non-negative settings in three-fold cross-validation."""
-    train = store(read_split(spark, data_dir).where("split_name = 'train'"))
+    train = stored_split(spark, data_dir, "split_name = 'train'")
     with tuning.search_by_folds(train) as search:
         return search.report
 
 
 def als_error_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objective, training error and validation error after each of twenty iterations."""
-    split = store(read_split(spark, data_dir))
+    split = stored_split(spark, data_dir)
     curve = tuning.learning_curve(split, _FIXED_RANK, max(tuning.ITERATIONS), _FIXED_START)
     return curve.withColumnRenamed("iteration", "round_no")
 
@@ -238,7 +238,8 @@ def run_refresh(
 
 
 def _stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store(read_clean(spark, data_dir).drop("n_rows"))
+    with cleaning(spark, data_dir):
+        return store(read_clean(spark, data_dir).drop("n_rows"))
 
 
 def _fit_from_fixed_start(clean: DataFrame) -> FactorModel:
@@ -247,7 +248,7 @@ def _fit_from_fixed_start(clean: DataFrame) -> FactorModel:
 
 def _score_validation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The validation ratings that both a model and the film means can score, and train."""
-    split = store(read_split(spark, data_dir).where("split_name <> 'test'"))
+    split = stored_split(spark, data_dir, "split_name <> 'test'")
     train = split.where("split_name = 'train'")
     scored = fit_factors(train, RANK, ITERATIONS).score(baseline.predict_held_out(split))
     return scored.where("score IS NOT NULL"), train

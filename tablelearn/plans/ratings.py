@@ -1,6 +1,7 @@
 """Preparing the ratings table for a fit: cleaning, counting, splitting and merging."""
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from tablelearn.operators import ratings
 from tablelearn.operators.concurrency import run_together
 from tablelearn.plans.outputs import Outputs
 from tablelearn.sources.inputs import read_input
+from tablelearn.sources.scratch import store
 from tablelearn.sources.tables import Table
 
 __all__ = [
@@ -27,11 +29,12 @@ def ratings_clean(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Store one usable rating per user and film, and quarantine rows that lack an id or rating."""
     outputs = Outputs(spark, output_dir)
     raw = read_input(spark, data_dir, "ratings")
-    clean, _ = run_together(
-        spark,
-        lambda: outputs.write("clean_ratings", ratings.clean_ratings(raw)),
-        lambda: outputs.quarantine("ratings", ratings.check_ratings(raw).rejected),
-    )
+    with ratings.small_pair_tasks(raw):
+        clean, _ = run_together(
+            spark,
+            lambda: outputs.write("clean_ratings", ratings.clean_ratings(raw)),
+            lambda: outputs.quarantine("ratings", ratings.check_ratings(raw).rejected),
+        )
     return clean
 
 
@@ -59,7 +62,8 @@ def ratings_split(
 ) -> DataFrame:
     """Store the clean ratings as training, validation and test sets, one partition each."""
     split = ratings.split_ratings(read_clean(spark, data_dir), shares, seed)
-    return Outputs(spark, output_dir).write("splits", split, partition_by=["split_name"])
+    with cleaning(spark, data_dir):
+        return Outputs(spark, output_dir).write("splits", split, partition_by=["split_name"])
 
 
 def ratings_split_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,8 @@ def ratings_merge_personal(
 ) -> DataFrame:
     """Store the clean ratings and upsert the ratings of the personal lists into that table."""
     outputs = Outputs(spark, output_dir)
-    outputs.write("ratings", read_clean(spark, data_dir).drop("n_rows"))
+    with cleaning(spark, data_dir):
+        outputs.write("ratings", read_clean(spark, data_dir).drop("n_rows"))
     personal = read_input(spark, data_dir, "personal_ratings")
     return run_personal_merge(personal, outputs.path("ratings"))
 
@@ -104,3 +109,14 @@ def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean ratings of a data folder with their ``split_name``."""
     return ratings.split_ratings(read_clean(spark, data_dir))
+
+
+def cleaning(spark: SparkSession, data_dir: str) -> AbstractContextManager[None]:
+    """The context in which to write the clean ratings of a data folder."""
+    return ratings.small_pair_tasks(read_input(spark, data_dir, "ratings"))
+
+
+def stored_split(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
+    """The rows of ``read_split`` that meet an SQL condition, stored to be read many times."""
+    with cleaning(spark, data_dir):
+        return store(read_split(spark, data_dir).where(condition))

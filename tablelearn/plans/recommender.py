@@ -93,7 +93,8 @@ def run_recommender(
         personal_lines=personal_path,
         movie_lines=movies_path,
     )
-    split = outputs.write("splits", ratings.split_ratings(ratings.clean_ratings(rated)))
+    with ratings.small_pair_tasks(rated):
+        split = outputs.write("splits", ratings.split_ratings(ratings.clean_ratings(rated)))
 
     def tune() -> tuning.Winner:
         with search(split) as searched:
@@ -130,7 +131,8 @@ def run_recommender_on_tables(
         return table.select(*(table[(columns or {}).get(name, name)].alias(name) for name in names))
 
     rated, personal = (pick(table, *ratings.PAIR, "rating") for table in (rated, personal))
-    split = store(ratings.split_ratings(ratings.clean_ratings(rated)))
+    with ratings.small_pair_tasks(rated):
+        split = store(ratings.split_ratings(ratings.clean_ratings(rated)))
     winner = tuning.fit_and_test(split, rank, iterations, Method(nonnegative=True))
     movie_titles = titles.smallest_titles(pick(movies, "movie_id", "title"))
     return _deliver(winner, personal, movie_titles, k, outputs)

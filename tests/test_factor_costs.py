@@ -5,12 +5,13 @@ from functools import partial
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablelearn.operators.als import block_tasks, by_blocks, tuning
 from tablelearn.operators.als.fitting import fit_factors
 from tablelearn.operators.als.settings import Trial
 from tablelearn.operators.ratings import N_FOLDS, split_ratings
-from tablelearn.plans import recommender
+from tablelearn.plans import factors, recommender
 from tablelearn.plans.rating_files import PARSERS
 from tablelearn.sources.inputs import input_path
 from tests.support import write_data_folder
@@ -117,3 +118,22 @@ def test_a_job_on_a_validation_set_shuffles_few_sums_and_fits_once(spark, shuffl
     (search,) = shuffled
     assert lists.count() == 5
     assert search <= allowed_bytes(spark, tuning.RANKS)
+
+
+def test_a_search_cleans_a_bounded_number_of_pairs_per_task(
+    spark, configure, monkeypatch, tmp_path
+):
+    search_on_validation, by_task = tuning.search_on_validation, []
+
+    def measure_and_search(split):
+        by_task.extend(n for _, n in split.groupBy(F.input_file_name()).count().collect())
+        return search_on_validation(split, ranks=[2], iterations=[1])
+
+    rated = everyone_rates_everything(spark, 40_000).withColumn("rating", F.expr("float(rating)"))
+    rated.write.parquet(input_path(str(tmp_path), "ratings"))
+    configure("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(tuning, "search_on_validation", measure_and_search)
+    factors.als_grid_holdout_report(spark, str(tmp_path))
+    assert sum(by_task) == 40_000 * N_MOVIES
+    assert max(by_task) <= 1_000_000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
