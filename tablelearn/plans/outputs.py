@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelearn.operators.options import session_option
 from tablelearn.operators.parsing import Checked
 from tablelearn.sources.files import child
 from tablelearn.sources.scratch import new_folder
@@ -12,6 +13,12 @@ from tablelearn.sources.tables import Table, small_table
 
 _log = logging.getLogger("tablelearn")
 
+# One more than there are statuses, since a task sorts its rows once it has this many files open.
+_OPEN_FILES = 3
+
+# A row group is the least that a later task can read.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 class Outputs:
     """A job's output folder. Writing a name again replaces what an earlier run left under it."""
@@ -35,8 +42,13 @@ class Outputs:
 
         The typed rows go to the partition ``status=accepted`` and all others, with their reason, to
         ``status=quarantined``. So the input is parsed once, and both are replaced at one instant.
+        A task writes to both as it goes, since sorting its rows by status would spill large inputs.
         """
-        stored = self.write(name, checked.with_status(), partition_by=["status"])
+        with (
+            session_option(self._spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES),
+            session_option(self._spark, "parquet.block.size", _ROW_GROUP_BYTES),
+        ):
+            stored = self.write(name, checked.with_status(), partition_by=["status"])
         return stored.where("status = 'accepted'").select(*checked.accepted_columns)
 
     def quarantine(self, name: str, rejected: DataFrame) -> DataFrame:
